@@ -1,0 +1,17 @@
+"""The whole flow in one run."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from playmart.plans.load import Delivery, Load
+from playmart.quality.validation import summary
+from playmart.warehouse import Warehouse
+from playmart.warehouse.admin import reset
+
+
+def refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> DataFrame:
+    """Reset the warehouse, load the delivery and return the validation summary. A failed stage stops the rest."""
+    reset(warehouse)
+    Load(warehouse, delivery, strict=strict).run()
+    return summary(warehouse)

@@ -1,0 +1,36 @@
+"""Replaying stored rows through streaming jobs, to fill their tables from history."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from playmart.runtime import concurrently, scratch_folder
+from playmart.streaming.runner import StreamJob
+
+
+class Feed:
+    """A file stream of `rows`, to which they are delivered in groups, in the order of the `delivery` column."""
+
+    def __init__(self, rows: DataFrame, delivery: Column):
+        folder = scratch_folder(rows.sparkSession, "feed")
+        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
+        self._undelivered = [name for name in self._waiting.names() if name.startswith("delivery=")]
+        self._inbox.make_folder()
+        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._inbox.uri, recursiveFileLookup=True)
+
+    def deliver_next(self) -> bool:
+        """Let the next group's files arrive, if there is one left."""
+        if not self._undelivered:
+            return False
+        name = self._undelivered.pop(0)
+        (self._waiting / name).move_to(self._inbox / name.replace("=", "-"))
+        return True
+
+
+def replay(feeds: Sequence[Feed], jobs: Sequence[StreamJob]) -> None:
+    """After each delivery, restart the jobs from their saved progress and let them catch up."""
+    while sum(feed.deliver_next() for feed in feeds):
+        concurrently(jobs[0].warehouse.spark, (job.catch_up for job in jobs))
