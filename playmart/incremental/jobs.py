@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.incremental import catalogue, facts, users
 from playmart.incremental.batches import monthly_batches
-from playmart.incremental.star import merge_delivery, merge_staged, merge_table
+from playmart.incremental.star import merge_delivery, merge_table, seed_from_history
 from playmart.ingest.staging import screened
 from playmart.plans.load import Delivery
 from playmart.plans.star import Star
@@ -29,7 +29,7 @@ def append_new_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str |
     def sizes(name: str) -> DataFrame:
         return table_sizes(warehouse, STAR_TABLES).select("table_name", F.col("n_rows").alias(name))
 
-    merge_staged(warehouse, Star.of_history(spark, data_dir))
+    seed_from_history(warehouse, Star.of_history(spark, data_dir))
     before = materialize(sizes("rows_before"), "sizes")
     merge_delivery(warehouse, Delivery.from_archive(Dataset(spark, data_dir)))
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")

@@ -22,6 +22,14 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = Fals
         merge_staged(warehouse, Star(events, songs), strict)
 
 
+def seed_from_history(warehouse: Warehouse, history: Star) -> None:
+    """Merge the history, but only once: a second time, its old events would meet the songs delivered since."""
+    loads = warehouse.table(SONGPLAYS).loads
+    if "history" not in loads:
+        merge_staged(warehouse, history)
+        loads.record("history")
+
+
 def merge_staged(warehouse: Warehouse, new: Star, strict: bool = False) -> None:
     """Merge typed events and songs. The events are matched against every song staged so far."""
 

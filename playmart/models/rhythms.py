@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -24,24 +25,29 @@ SEGMENT_CENTRES = TableSpec(
     "segment_centres", {"segment": "int", **dict.fromkeys(DAY_PARTS, "double")}, primary_key="segment"
 )
 
+_STARTS = 3
 
-def segment_listeners(warehouse: Warehouse, events: DataFrame, n_segments: int = 4, starts: int = 3) -> DataFrame:
-    """Cluster listeners by their shares of plays in each part of the day, and store the centres.
 
-    K-means can settle in a poor optimum, so the best of several starts is kept.
-    """
+def segment_listeners(warehouse: Warehouse, events: DataFrame, n_segments: int = 4) -> DataFrame:
+    """Cluster listeners by their shares of plays in each part of the day, and store the centres."""
     part = truncating_div(hour_of_day("ts"), 6)
     shares = [(F.count_if(part == number) / F.count("*")).alias(name) for number, name in enumerate(DAY_PARTS)]
     listeners = materialize(named_plays(events).distinct().groupBy("userid").agg(*shares), "day-parts")
-    if listeners.isEmpty():
-        return listeners.withColumn("segment", F.lit(0))
+    centres, segments = _cluster(listeners, n_segments)
+    numbered = [(segment, *centre) for segment, centre in enumerate(centres)]
+    warehouse.publish(SEGMENT_CENTRES, literal_rows(warehouse.spark, numbered, **SEGMENT_CENTRES.columns))
+    return segments
+
 
+def _cluster(listeners: DataFrame, n_segments: int) -> tuple[list[Sequence[float]], DataFrame]:
+    """K-means can settle in a poor optimum, so the best of several starts is kept. It needs two distinct points."""
+    examples = listeners.select(*DAY_PARTS).distinct().take(2)
+    if len(examples) < 2:
+        return examples, listeners.withColumn("segment", F.lit(0))
     points = listeners.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    fits = (partial(KMeans(k=n_segments, seed=seed, predictionCol="segment").fit, points) for seed in range(starts))
-    model = min(concurrently(warehouse.spark, fits), key=lambda fitted: fitted.summary.trainingCost)
-    centres = [(segment, *centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]
-    warehouse.publish(SEGMENT_CENTRES, literal_rows(warehouse.spark, centres, **SEGMENT_CENTRES.columns))
-    return model.transform(points).drop("features")
+    fits = (partial(KMeans(k=n_segments, seed=seed, predictionCol="segment").fit, points) for seed in range(_STARTS))
+    model = min(concurrently(points.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
+    return model.clusterCenters(), model.transform(points).drop("features")
 
 
 def forecast_week(events: DataFrame, cutoff: dt.date, n_weeks: int = 4, decay: float = 0.8) -> DataFrame:

@@ -14,6 +14,8 @@ from playmart.sources.files import RawRecords
 from playmart.sources.records import Source
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
+FILES_PER_BATCH = 10_000
+
 
 def _unrounded(spec: TableSpec) -> dict[str, str]:
     return {name: "double" if sql_type == WHOLE else sql_type for name, sql_type in spec.columns.items()}
@@ -44,6 +46,11 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, name: str) -> DataFrame:
+        """A table that is a folder, as a stream of its files. A long backlog is worked off in several batches."""
+        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
     def log_events(self) -> DataFrame:
         """The event history as logged, with the `log_day` on which each record was delivered."""
         return self.table("log_events")

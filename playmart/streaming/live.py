@@ -1,0 +1,27 @@
+"""Following a data folder whose tables keep gaining Parquet files."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from playmart.sources.dataset import Dataset, as_staged
+from playmart.streaming import activity, loading, trending, visits
+from playmart.streaming.runner import StreamJob
+from playmart.warehouse import Warehouse
+
+LIVE_JOBS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
+    "lines": lambda warehouse, data: loading.stage_lines(
+        warehouse, data.stream("log_lines").withColumnRenamed("line_text", "text"), data.log_mapping()
+    ),
+    "songplays": lambda warehouse, data: loading.feed_songplays(
+        warehouse, as_staged(data.stream("log_events")), data.staged_songs()
+    ),
+    "star": lambda warehouse, data: loading.refresh_star(
+        warehouse, as_staged(data.stream("log_events")), as_staged(data.stream("song_records"))
+    ),
+    "users": lambda warehouse, data: loading.track_users(warehouse, data.stream("log_events")),
+    "hours": lambda warehouse, data: activity.count_hours(warehouse, data.stream("log_events")),
+    "late": lambda warehouse, data: activity.set_aside_late(warehouse, data.stream("log_events")),
+    "visits": lambda warehouse, data: visits.track_visits(warehouse, data.stream("log_events")),
+    "trends": lambda warehouse, data: trending.track_trends(warehouse, data.stream("log_events")),
+}
