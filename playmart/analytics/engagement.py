@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, SECOND_MS, month_start, utc_date, week_start
+from playmart.functions.events import is_error, is_play, played_track
 from playmart.functions.text import device_kind
 from playmart.operators.joins import skew_join, union_all
 from playmart.operators.sequences import with_running_total
-from playmart.plans.star import is_error, is_play, played_track
 
 # Longer than the whole calendar, yet short enough to be counted in milliseconds.
 _ENDLESS_SECONDS = 10**12

@@ -1,4 +1,7 @@
-"""Reports on the history in a data folder."""
+"""Reports on the history in a data folder. All dates are UTC, weeks start on Monday, and ties go to the smaller id.
+
+Reports on songplays derive the fact rows on the fly. The functions they call take a stored fact table just as well.
+"""
 
 from __future__ import annotations
 
@@ -12,109 +15,154 @@ from playmart.warehouse.schema import ARTISTS, SONGPLAYS
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most played songs of each week, with last week's place."""
+    """Rank each week's top twenty songs by songplays, for the published chart.
+
+    Each entry has its plays, its listeners, and its place a week earlier; that is null for a new entry.
+    """
     return charts.weekly_chart(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played artists in each listener location."""
+    """Rank the top five artists in each place that people listen from, with their share of its songplays."""
     return charts.top_artists(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def release_decade_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which release decades free and paying listeners play."""
+    """Split each subscription level's songplays by the decade of the song, to see who the back catalogue serves.
+
+    The decade is null where no record of the song has a release year.
+    """
     star = Star.of_history(spark, data_dir)
     return charts.release_decades(star.rows(SONGPLAYS), star.songs)
 
 
 def artist_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's monthly plays, listening time and share of all listening, as a basis for payouts."""
+    """Work out each artist's share of a month's listening time, by which royalties can be divided.
+
+    A songplay counts with its song's full duration. Rows also give all plays, paid plays and seconds.
+    """
     star = Star.of_history(spark, data_dir)
     return charts.monthly_shares(star.rows(SONGPLAYS), star.songs)
 
 
 def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listening by where the artists come from, on whole-degree coordinates."""
+    """Count songplays, artists and listeners for each whole-degree point that artists come from, to draw a map.
+
+    Artists without coordinates share one row with nulls, so the plays add up.
+    """
     star = Star.of_history(spark, data_dir)
     return charts.artist_origins(star.rows(SONGPLAYS), star.rows(ARTISTS))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and listeners for each hour of the week, free against paid."""
+    """Count songplays, free and paid ones, and listeners for all 168 hours of the week, to draw a heat map."""
     return audience.hours_of_week(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def plays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners and songs by year, month and level, with subtotals and a grand total."""
+    """Count songplays, listeners and songs overall, per year, per month, and per month and level.
+
+    Distinct counts cannot be added up afterwards, so every subtotal is exact by itself. `depth`, from 0 to 3, says
+    how many of year, month and level a row is grouped by.
+    """
     return audience.rollup(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listener: volume, variety, active days and favourite artist."""
+    """Sum up each listener's songplays: how many, of how many songs and artists, on how many days, and when.
+
+    `top_artist_id` is the artist that they played most.
+    """
     return audience.listener_profiles(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a daily sketch of each artist's listeners, and estimate monthly and overall listeners from these."""
+    """Estimate each artist's listeners per month and, with a null month, overall. Plays are counted exactly.
+
+    The estimates come from `listener_sketches`, which has a sketch per artist and day. Any other period can be
+    answered from that table without reading a songplay.
+    """
     sketches = audience.daily_sketches(Star.of_history(spark, data_dir).rows(SONGPLAYS))
-    return audience.estimate_listeners(Warehouse(spark, warehouse_dir).publish(audience.LISTENER_SKETCHES, sketches))
+    stored = Warehouse(spark, warehouse_dir).replace(audience.LISTENER_SKETCHES, sketches)
+    return audience.estimate_listeners(stored.read())
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per logged session with its span, size, plays, and entry and exit pages."""
+    """Sum up each user's logged sessions: first and last time, events, plays, and first and last page."""
     return sessions.summarise(Dataset(spark, data_dir).log_events())
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users move from page to page within sessions."""
+    """Count which page follows which within sessions, with each move's share of all moves from its page."""
     return sessions.page_moves(Dataset(spark, data_dir).log_events())
 
 
 def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track is abandoned within thirty seconds."""
+    """Measure how often each track is skipped, meaning that its session logs something else within thirty seconds.
+
+    A session's last play says nothing either way, so the rate is taken over the other plays.
+    """
     return sessions.skip_rates(Dataset(spark, data_dir).log_events())
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and four-weekly active users for every day with activity."""
+    """Count exactly, for each date with activity, the users active that day and in the 7 and 28 days ending with it."""
     return engagement.active_users(Dataset(spark, data_dir).log_events())
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sign-up week, how many of its users are active in each later week."""
+    """Follow the users who registered in the same week: how many, and what share, are active 0, 1, 2... weeks on."""
     return engagement.retention(Dataset(spark, data_dir).log_events())
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many free listeners go on to see the upgrade page and confirm, and how long that takes."""
+    """Follow users from their first free play to the upgrade page and on to its confirmation, in that order.
+
+    Returns, by month of that first play, the users who reach each step and the mean days to an upgrade.
+    """
     return engagement.funnel(Dataset(spark, data_dir).log_events())
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest number of tracks running at once on each day, for capacity planning."""
+    """Find each day's busiest instant, to size the servers that deliver the audio.
+
+    Every play is taken to run its full length. Returns the plays started, the most running at once, and when.
+    """
     return engagement.peak_concurrency(Dataset(spark, data_dir).staged_events())
 
 
 def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, listeners and errors by device kind and subscription level."""
+    """Count events, plays, failed requests and users by subscription level and the device that the client names."""
     return engagement.devices(Dataset(spark, data_dir).log_events())
 
 
 def artists_heard_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related artists: the pairs that at least three sessions played, with their Jaccard similarity."""
+    """Pair the artists that at least three sessions played both of, for "listeners also play" lists.
+
+    `jaccard` relates these sessions to all that played either, so that popularity alone doesn't score.
+    """
     return related.heard_together(Star.of_history(spark, data_dir).rows(SONGPLAYS))
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of artists that are often played in one session, as seeds for playlists."""
+    """Find every group of artists, of any size, that listeners often combine, to start playlists from.
+
+    A group must occur in at least ten sessions and in one of every thousand.
+    """
     return related.frequent_sets(Dataset(spark, data_dir).log_events())
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of artist ids that are probably one act, because shared names link them."""
+    """Suggest which artist ids to merge: those joined by a chain of shared names, ignoring case and outer spaces.
+
+    Returns every id with the smallest id of its group and the group's size.
+    """
     return related.identity_groups(Dataset(spark, data_dir).song_records())
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists ranked by where listening flows within sessions, as a weighted PageRank."""
+    """Score artists by how much listening leads to them, as opposed to how often they are played.
+
+    The score is a PageRank of 20 iterations over the changes of artist within sessions. Scores add up to 1.
+    """
     return related.flow_rank(Dataset(spark, data_dir).log_events())

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import SECOND_MS
+from playmart.functions.events import is_play
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import with_share
 from playmart.operators.sequences import with_next
-from playmart.plans.star import is_play
 
 SESSION = ["userid", "sessionid"]
 

@@ -1,4 +1,4 @@
-"""Build, check and query a star-schema warehouse of listening logs."""
+"""Build, check and query a star-schema warehouse of listening logs. @FILE reads further arguments, one per line."""
 
 from __future__ import annotations
 
@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame
 
 from playmart.errors import RejectedRowsError
 from playmart.incremental.star import merge_delivery
-from playmart.plans.load import Delivery, Load
-from playmart.plans.refresh import refresh
+from playmart.plans.load import Load, refresh
+from playmart.plans.star import Star
 from playmart.quality import validation
 from playmart.registry import all_jobs
 from playmart.runtime import materialize
 from playmart.session import build_session
-from playmart.sources.dataset import Dataset
+from playmart.sources.delivery import Delivery
 from playmart.sources.files import Prefix
-from playmart.streaming.live import LIVE_JOBS
-from playmart.warehouse import Warehouse, admin
-from playmart.warehouse.schema import STAR_TABLES
+from playmart.warehouse import Warehouse, admin, maintenance
+from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_MONTH, STAR_TABLES
 
 # The options of `run` that are passed on to jobs, by the name of the job's parameter.
-_JOB_OPTIONS = {"warehouse_dir": "--warehouse", "strict": "--strict", "cutoff": "--cutoff", "buckets": "--buckets"}
+_JOB_OPTIONS = {
+    "warehouse_dir": "--warehouse",
+    "strict": "--strict",
+    "cutoff": "--cutoff",
+    "buckets": "--buckets",
+    "prefixes": "--prefix",
+    "every": "--every",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _reset(args: argparse.Namespace) -> None:
     """Drop and recreate the two staging tables and the five star tables."""
     warehouse = _warehouse(args)
-    admin.reset(warehouse)
+    admin.reset(warehouse, SONGPLAYS_BY_MONTH if args.by_month else SONGPLAYS)
     _show(admin.describe(warehouse))
 
 
@@ -55,22 +61,15 @@ def _load(args: argparse.Namespace) -> None:
     """Append raw JSON to staging, and all of staging to the star."""
     load = Load(_warehouse(args), _delivery(args), args.load_id, args.strict)
     load.run()
-    _show(load.progress())
-
-
-def _merge(args: argparse.Namespace) -> None:
-    """Add to the star only those rows of a delivery that it doesn't hold yet."""
-    warehouse = _warehouse(args)
-    merge_delivery(warehouse, _delivery(args), args.strict)
-    _show(validation.table_sizes(warehouse, STAR_TABLES))
+    _show(load.progress().orderBy("step_no"))
 
 
 def _validate(args: argparse.Namespace) -> int:
     """Report table sizes and the most repeated keys."""
     warehouse = _warehouse(args)
-    _show(validation.table_sizes(warehouse))
+    _show(validation.table_sizes(warehouse).orderBy("table_no"))
     duplicates = materialize(validation.duplicate_keys(warehouse), "duplicate-keys")
-    _show(duplicates)
+    _show(duplicates.orderBy("table_name", "place"))
     affected = validation.count_tables(duplicates)
     print(f"tables with duplicate keys: {affected}")
     return 1 if affected and args.fail_on_duplicates else 0
@@ -81,31 +80,62 @@ def _refresh(args: argparse.Namespace) -> None:
     _show(refresh(_warehouse(args), _delivery(args), args.strict))
 
 
-def _follow(args: argparse.Namespace) -> None:
-    """Keep tables up to date from the files that arrive in a data folder."""
+def _merge(args: argparse.Namespace) -> None:
+    """Add to the star only those rows of a delivery that it doesn't hold yet."""
+    warehouse = _warehouse(args)
+    merge_delivery(warehouse, _delivery(args), args.strict)
+    _show(validation.table_sizes(warehouse, STAR_TABLES).orderBy("table_no"))
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Compare the star, row by row, with what the staging tables give."""
     warehouse = _warehouse(args)
-    LIVE_JOBS[args.stream](warehouse, Dataset(warehouse.spark, args.data)).start(args.every).awaitTermination()
+    _show(validation.audit(warehouse, Star.of_staging(warehouse)))
+
+
+def _vacuum(args: argparse.Namespace) -> None:
+    """Rewrite the star tables without repeated rows and small files."""
+    _show(maintenance.vacuum(_warehouse(args)))
+
+
+def _storage(args: argparse.Namespace) -> None:
+    """Report each table's files, and list the folders that no table uses any more."""
+    warehouse = _warehouse(args)
+    _show(maintenance.storage_report(warehouse).orderBy("table_name"))
+    for folder in warehouse.unused_folders():
+        print(f"unused: {folder}")
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the stored tables."""
+    _deliver(_warehouse(args).sql(args.query), args.output)
 
 
 def _jobs(args: argparse.Namespace) -> None:
-    """List the jobs that `run` accepts."""
+    """List the jobs that `run` accepts, or describe one."""
+    if args.job:
+        job = _job(args.job)
+        options = [flag for name, flag in _JOB_OPTIONS.items() if name in inspect.signature(job).parameters]
+        print(f"{inspect.getdoc(job)}\n\nOptions: {' '.join(['--data', '--output', *options])}")
+        return
     for name, job in all_jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
-    job = all_jobs().get(args.job)
-    if job is None:
-        raise argparse.ArgumentError(None, f"there is no job {args.job}; see `playmart jobs`")
+    job = _job(args.job)
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
     if unknown := [_JOB_OPTIONS[name] for name in options if name not in inspect.signature(job).parameters]:
         raise argparse.ArgumentError(None, f"{args.job} doesn't take {' or '.join(unknown)}")
-    result = job(build_session(args.master), args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(job(build_session(args.master), args.data, **options), args.output)
+
+
+def _job(name: str) -> Callable[..., DataFrame]:
+    jobs = all_jobs()
+    if name not in jobs:
+        raise argparse.ArgumentError(None, f"there is no job {name}; see `playmart jobs`")
+    return jobs[name]
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -118,20 +148,28 @@ def _delivery(args: argparse.Namespace) -> Delivery:
     for location in (args.logs, args.mapping, args.songs):
         if not Prefix.of(spark, location).covers_anything():
             raise FileNotFoundError(f"nothing found at {location}")
-    return Delivery.from_files(spark, args.logs, args.mapping, args.songs)
+    return Delivery.at(spark, args.logs, args.mapping, args.songs)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(30, truncate=False)
+    rows.show(50, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
+    parser = argparse.ArgumentParser(prog="playmart", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__[1:], help=command.__doc__, description=command.__doc__, parents=shared)
+        name, purpose = command.__name__.removeprefix("_"), command.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         sub.set_defaults(command=command)
         return sub
 
@@ -143,23 +181,28 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--mapping", required=True, help="JSON file with the path of each event column")
     delivery.add_argument("--songs", required=True, help="path prefix of the one-song JSON files")
     delivery.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
-
-    add(_reset, warehouse)
-    add(_load, warehouse, delivery).add_argument("--load-id", help="name under which a stopped load can be resumed")
-    add(_validate, warehouse).add_argument("--fail-on-duplicates", action="store_true", help="exit with 1 if keys repeat")
-    add(_refresh, warehouse, delivery)
-    add(_merge, warehouse, delivery)
-    follow = add(_follow, warehouse, data)
-    follow.add_argument("stream", choices=LIVE_JOBS)
-    follow.add_argument("--every", help="batch interval, such as '5 minutes'; by default catch up and stop")
-    add(_jobs)
-    run = add(_run, data)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")
+
+    reset = add(_reset, warehouse)
+    reset.add_argument("--by-month", action="store_true", help="also split the fact table by month, for faster merges")
+    load = add(_load, warehouse, delivery)
+    load.add_argument("--load-id", help="name under which a stopped load can be resumed")
+    validate = add(_validate, warehouse)
+    validate.add_argument("--fail-on-duplicates", action="store_true", help="exit with 1 if keys repeat")
+    for command in (_refresh, _merge):
+        add(command, warehouse, delivery)
+    for command in (_audit, _vacuum, _storage):
+        add(command, warehouse)
+    add(_sql, warehouse, output).add_argument("query")
+    add(_jobs).add_argument("job", nargs="?")
+    run = add(_run, output)
     run.add_argument("job")
-    run.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")
-    run.add_argument("--warehouse", dest="warehouse_dir", help="folder for the tables that the job writes")
+    run.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
+    run.add_argument("--warehouse", dest="warehouse_dir", help="folder for the job's tables; by default a temporary one")
     run.add_argument("--strict", action="store_true", default=None, help="fail on a rejected row")
     run.add_argument("--cutoff", type=dt.date.fromisoformat, help="cutoff date of a model or backfill")
     run.add_argument("--buckets", type=int, help="buckets of a layout job")
+    run.add_argument("--prefix", dest="prefixes", action="append", help="path prefix to look at; may be repeated")
+    run.add_argument("--every", help="interval at which a stream keeps running, such as '5 minutes'")
     return parser

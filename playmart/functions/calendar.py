@@ -57,6 +57,11 @@ def week_start(moment: Column | str) -> Column:
     return F.trunc(as_column(moment).cast("date"), "week")
 
 
+def week_of(epoch_ms: str) -> str:
+    """SQL for the Monday of the week that holds an instant, as a table declares it for a derived column."""
+    return f"trunc(date_from_unix_date(CAST(floor(({epoch_ms}) / {DAY_MS}) AS int)), 'week')"
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of a date's or timestamp's month."""
     return F.trunc(as_column(moment).cast("date"), "month")

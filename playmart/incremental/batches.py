@@ -1,37 +1,25 @@
-"""Cutting history into batches, and finding the days that a batch touches.
+"""Cutting history into batches, and finding the dates that a batch touches.
 
-The lists of months and days collected here are bounded by the calendar, not by the number of rows.
+The lists of dates collected here are bounded by the calendar, not by the number of rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import month_start, to_second
-from playmart.functions.numbers import as_column
+from playmart.functions.calendar import month_start
+
+
+def distinct_dates(rows: DataFrame, date: Column | str) -> list[dt.date]:
+    """The non-null values of a date column, in order."""
+    return sorted(value for (value,) in rows.select(date).dropna().distinct().collect())
 
 
 def monthly_batches(events: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
     """Each delivery month's first day and events, oldest first."""
-    for (month,) in sorted(events.select(month_start("log_day")).distinct().collect()):
+    for month in distinct_dates(events, month_start("log_day")):
         yield month, events.where(F.col("log_day").between(month, F.last_day(F.lit(month))))
-
-
-def days_of(rows: DataFrame, moment: Column | str) -> set[int]:
-    """The days, counted from 1970-01-01, on which a date or timestamp column has a value."""
-    return {day for (day,) in rows.select(F.unix_date(as_column(moment).cast("date"))).dropna().distinct().collect()}
-
-
-def start_days(events: DataFrame) -> set[int]:
-    """The days of the `start_time` values that these events give."""
-    return days_of(events, to_second("ts"))
-
-
-def on_days(moment: str, days: Collection[int]) -> Column:
-    """Whether a date or timestamp column falls on one of `days`. On a partition column, this prunes folders."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return F.expr(f"CAST({moment} AS date) IN ({dates})") if days else F.lit(False)

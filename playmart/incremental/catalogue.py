@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import commonest
 from playmart.functions.numbers import round_whole
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.revisions import RevisedTable
 from playmart.warehouse.schema import ARTISTS, SONGS
 
 CURRENT_SONGS = TableSpec(
@@ -23,23 +22,22 @@ _ATTRIBUTES = ["year", "duration", "title", "artist_id"]
 
 
 def seed_songs(warehouse: Warehouse, songs: DataFrame) -> None:
-    """Fill an empty song table with the greatest version of each staged song."""
-    current = RevisedTable(warehouse, CURRENT_SONGS)
-    if not current.table.has_files():
+    """Create the song table, if it is absent, from the greatest version of each staged song."""
+    if not warehouse.exists(CURRENT_SONGS):
         greatest = songs.dropna(subset="song_id").groupBy("song_id").agg(F.max(F.struct(*_ATTRIBUTES)).alias("song"))
-        current.revise(greatest.select("song_id", "song.*", F.lit("inserted").alias("action")))
+        warehouse.replace(CURRENT_SONGS, greatest.select("song_id", "song.*", F.lit("inserted").alias("action")))
 
 
 def upsert_songs(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply each song's most recently stored file. `action` tells what this merge did to a row."""
-    current = RevisedTable(warehouse, CURRENT_SONGS)
     attributes = F.struct(*_ATTRIBUTES)
     newest = F.max_by(attributes, F.struct("modified_at", "file_path")).alias("new")
     winners = changes.dropna(subset="song_id").groupBy("song_id").agg(newest)
-    both = current.read().select("song_id", attributes.alias("old")).join(winners, "song_id", "full")
+    both = warehouse.read(CURRENT_SONGS).select("song_id", attributes.alias("old")).join(winners, "song_id", "full")
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    current.revise(both.withColumn("song", F.coalesce(new, old)).select("song_id", "song.*", action.alias("action")))
+    merged = both.withColumn("song", F.coalesce(new, old)).select("song_id", "song.*", action.alias("action"))
+    warehouse.replace(CURRENT_SONGS, merged)
 
 
 def collapse_artists(records: DataFrame) -> DataFrame:

@@ -7,70 +7,63 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.incremental.batches import days_of, on_days, start_days
+from playmart.incremental.batches import distinct_dates
 from playmart.incremental.star import merge_table
-from playmart.operators.joins import skew_join, without
-from playmart.plans.star import TRACK, Star, catalogue, match, plays
-from playmart.runtime import materialize
+from playmart.plans.inserts import quarantine
+from playmart.plans.star import PLAY_FIELDS, Star, play_events
+from playmart.runtime import concurrently, materialize
 from playmart.warehouse import Table, TableSpec, Warehouse
-from playmart.warehouse.constraints import admit, valid_rows
-from playmart.warehouse.revisions import RevisedTable
-from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY
+from playmart.warehouse.revisions import PartitionRewriter
+from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, SONGPLAYS_BY_MONTH, STAGING_EVENTS
 
-# A play as it is before the match: its track in place of the two ids.
-PLAY_COLUMNS = {
-    "artist": "string",
-    "song": "string",
-    "seconds": "bigint",
-    **{name: sql_type for name, sql_type in SONGPLAYS.inputs.items() if name not in ("song_id", "artist_id")},
-}
-PENDING_PLAYS = TableSpec("pending_plays", PLAY_COLUMNS)
+PENDING_PLAYS = TableSpec("pending_plays", {name: STAGING_EVENTS.columns[name] for name in PLAY_FIELDS})
 
-_BATCH = "batch-"
+_MERGED = "merged-"
 
 
 def merge_batch(warehouse: Warehouse, batch: Star, batch_date: dt.date) -> None:
     """Add a batch's new songplays, unless the batch is recorded as finished. Their ids exceed all earlier ones."""
-    table = warehouse.table(SONGPLAYS)
-    if f"{_BATCH}{batch_date}" not in table.loads:
-        merge_table(warehouse, batch, SONGPLAYS)
-        table.loads.record(f"{_BATCH}{batch_date}", next_id=table.next_id())
+    table = warehouse.table(SONGPLAYS_BY_MONTH)
+    if f"{_MERGED}{batch_date}" not in table.ledger:
+        merge_table(warehouse, batch, SONGPLAYS_BY_MONTH)
+        table.ledger.record(f"{_MERGED}{batch_date}", next_id=table.next_id())
 
 
-def with_first_batch(songplays: Table) -> DataFrame:
+def with_first_batch(warehouse: Warehouse) -> DataFrame:
     """The stored songplays with the batch that added each, which follows from the ids recorded per batch."""
-    entries = [entry for entry in songplays.loads.entries() if entry.startswith(_BATCH)]
-    batches = sorted((songplays.loads[entry]["next_id"], entry.removeprefix(_BATCH)) for entry in entries)
+    table = warehouse.table(SONGPLAYS_BY_MONTH)
+    entries = [entry for entry in table.ledger.entries() if entry.startswith(_MERGED)]
+    batches = sorted((table.ledger[entry]["next_id"], entry.removeprefix(_MERGED)) for entry in entries)
     candidates = [F.when(F.col("songplay_id") < next_id, batch_date) for next_id, batch_date in batches]
-    return songplays.read().withColumn("first_batch", F.coalesce(*candidates, F.lit(None)).cast("date"))
+    return table.read().select(*SONGPLAYS.columns, F.coalesce(*candidates, F.lit(None)).cast("date").alias("first_batch"))
 
 
 def append_by_day(warehouse: Warehouse, batch: Star) -> None:
-    """Add a batch's new songplays to the table stored by day, reading only the days that the batch touches."""
+    """Add a batch's new songplays to the table stored by day, as further files."""
     table = warehouse.table(SONGPLAYS_BY_DAY)
-    among = on_days("play_date", start_days(batch.events)) if table.has_files() else None
-    table.append_new(_dated_songplays(warehouse, batch), among)
+    concurrently(
+        warehouse.spark,
+        [lambda: table.append_new(batch.rows(SONGPLAYS)), lambda: quarantine(warehouse, batch, SONGPLAYS)],
+    )
 
 
 def backfill(warehouse: Warehouse, late: Star) -> None:
-    """Fold late events into the table stored by day. Only the days that gain rows are rewritten."""
-    table = RevisedTable(warehouse, SONGPLAYS_BY_DAY)
-    stored = table.read()
-    same_days = stored.where(on_days("play_date", start_days(late.events)))
-    gained = materialize(without(_dated_songplays(warehouse, late), same_days), "gained-songplays")
-    if gaining_days := days_of(gained, "play_date"):
-        table.revise(stored.where(on_days("play_date", gaining_days)).unionByName(gained))
+    """Fold late events into the table stored by day. The days that gain rows are rewritten, and no others."""
 
+    def rewrite_gaining_days() -> None:
+        days = PartitionRewriter(warehouse.table(SONGPLAYS_BY_DAY))
+        with days.table.missing(late.rows(SONGPLAYS)) as new_rows:
+            gained = materialize(SONGPLAYS_BY_DAY.with_derived(new_rows), "gained-songplays")
+        if gaining := distinct_dates(gained, "play_date"):
+            days.revise(days.table.read_partitions(gaining).unionByName(gained))
 
-def _dated_songplays(warehouse: Warehouse, batch: Star) -> DataFrame:
-    rows = admit(warehouse, SONGPLAYS, batch.candidates(SONGPLAYS))
-    return rows.withColumn("play_date", F.col("start_time").cast("date"))
+    concurrently(warehouse.spark, [rewrite_gaining_days, lambda: quarantine(warehouse, late, SONGPLAYS)])
 
 
 def hold_unmatched(warehouse: Warehouse, batch: Star) -> None:
-    """Keep the batch's plays that match no song in the pending table."""
-    unmatched = _unmatched(valid_rows(SONGPLAYS, plays(batch.events)), catalogue(batch.songs))
-    RevisedTable(warehouse, PENDING_PLAYS).table.append_new(unmatched.distinct())
+    """Keep in the pending table the batch's plays that lack nothing but a matching song."""
+    unmatched = play_events(batch.events.dropna(subset=["ts", "userid"]), batch.songs, matched=False)
+    warehouse.table(PENDING_PLAYS).append_new(unmatched.select(PLAY_FIELDS).distinct())
 
 
 def rematch(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
@@ -78,13 +71,9 @@ def rematch(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
 
     They leave the pending table last, so a run that stops in between loses nothing.
     """
-    pending, tracks = RevisedTable(warehouse, PENDING_PLAYS), catalogue(new_songs)
-    recovered = materialize(match(pending.read(), tracks), "recovered-songplays")
-    if days := days_of(recovered, "start_time"):
-        warehouse.table(SONGPLAYS).append_new(recovered, on_days("start_time", days))
-        pending.revise(_unmatched(pending.read(), tracks))
+    pending = warehouse.table(PENDING_PLAYS).read()
+    recovered = materialize(Star(pending, new_songs).rows(SONGPLAYS), "recovered-songplays")
+    if not recovered.isEmpty():
+        warehouse.table(SONGPLAYS_BY_MONTH).append_new(recovered)
+        warehouse.replace(PENDING_PLAYS, play_events(pending, new_songs, matched=False))
     return recovered
-
-
-def _unmatched(played: DataFrame, tracks: DataFrame) -> DataFrame:
-    return skew_join(played, tracks.select(*TRACK).distinct(), TRACK, "left_anti")

@@ -1,4 +1,7 @@
-"""Incremental jobs on a data folder. Without `warehouse_dir` they write to a temporary warehouse."""
+"""Incremental jobs on a data folder. Without `warehouse_dir` they write to a temporary warehouse.
+
+Given the same `warehouse_dir`, each of them can be run again after a stop and ends with the same tables.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,27 @@ from pyspark.sql import functions as F
 
 from playmart.incremental import catalogue, facts, users
 from playmart.incremental.batches import monthly_batches
-from playmart.incremental.star import merge_delivery, merge_table, seed_from_history
+from playmart.incremental.star import merge_delivery, merge_staged, merge_table, seed_from_history
 from playmart.ingest.staging import screened
-from playmart.plans.load import Delivery
+from playmart.operators.joins import union_all
 from playmart.plans.star import Star
-from playmart.quality.validation import table_sizes
+from playmart.quality.validation import audit, table_sizes
 from playmart.runtime import concurrently, materialize
 from playmart.sources.dataset import Dataset
+from playmart.sources.delivery import Delivery, song_source
+from playmart.sources.records import accepted
 from playmart.warehouse import Warehouse
-from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, STAR_TABLES
+from playmart.warehouse.schema import SONGPLAYS_BY_DAY, SONGPLAYS_BY_MONTH, STAR_TABLES
 
 BACKFILL_FROM = dt.date(2021, 1, 25)
 
 
 def append_new_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the archived delivery to the star of the history, and report how many rows each table gains."""
+    """Merge the archived delivery into the star of the history, skipping every row that is stored already.
+
+    New plays are matched against old and new songs; old plays are not matched again, which is the task of
+    `rematch_late_songs`. Returns each star table's rows before, added and after.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def sizes(name: str) -> DataFrame:
@@ -31,23 +40,46 @@ def append_new_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     seed_from_history(warehouse, Star.of_history(spark, data_dir))
     before = materialize(sizes("rows_before"), "sizes")
-    merge_delivery(warehouse, Delivery.from_archive(Dataset(spark, data_dir)))
+    merge_delivery(warehouse, Delivery.archived_in(spark, data_dir))
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return before.join(sizes("rows_after"), "table_name").select("table_name", "rows_before", added, "rows_after")
 
 
+def audit_merged_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Measure how far a star kept up by merges has drifted from a rebuild of history and delivery together.
+
+    Returns each table's stored and expected rows, and how many are missing, unexpected or repeated. The warehouse at
+    `warehouse_dir` is only read. Without one, history and delivery are first merged into a trial warehouse.
+    """
+    warehouse, history = Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir)
+    delivery = Delivery.archived_in(spark, data_dir)
+    new = Star(*(materialize(accepted(source.parse()), "delivered") for source in (delivery.logs, delivery.songs)))
+    if warehouse_dir is None:
+        seed_from_history(warehouse, history)
+        merge_staged(warehouse, new)
+    return audit(warehouse, Star(union_all([history.events, new.events]), union_all([history.songs, new.songs])))
+
+
 def incremental_songplays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Grow the fact table one delivery month at a time, so that late and repeated events add each play once."""
+    """Build the fact table one delivery month at a time; a play that comes again in a later month is not added twice.
+
+    Finished months are recorded and skipped after a restart. Returns the table, with the month that added each
+    row as `first_batch`. Later months get higher ids.
+    """
     warehouse, history = Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir)
     for month, events in monthly_batches(history.events):
         facts.merge_batch(warehouse, Star(events, history.songs), month)
-    return facts.with_first_batch(warehouse.table(SONGPLAYS))
+    return facts.with_first_batch(warehouse)
 
 
 def backfill_songplay_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = BACKFILL_FROM
 ) -> DataFrame:
-    """Store the songplays by day, fold in those delivered from the cutoff on, and report which days changed."""
+    """Store the songplays by day of play, then fold in the events that were delivered from the cutoff on.
+
+    Only days that gain rows get new files, so consumers know which days to read again. Returns each day's rows
+    before and after, and whether it was rewritten.
+    """
     warehouse, history = Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir)
 
     def sizes(name: str) -> DataFrame:
@@ -62,17 +94,24 @@ def backfill_songplay_days(
 
 
 def rematch_late_songs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Recover the plays that were dropped because their song reached the catalogue after they did."""
+    """Give the history's unmatched plays a second chance against the songs of the archived delivery.
+
+    They wait in `pending_plays`, and move to the fact table once their song is known. Returns the songplays won.
+    """
     warehouse, history = Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir)
     concurrently(
-        spark, [lambda: merge_table(warehouse, history, SONGPLAYS), lambda: facts.hold_unmatched(warehouse, history)]
+        spark,
+        [lambda: merge_table(warehouse, history, SONGPLAYS_BY_MONTH), lambda: facts.hold_unmatched(warehouse, history)],
     )
-    with screened(warehouse, Dataset(spark, data_dir).song_source()) as new_songs:
+    with screened(warehouse, song_source(spark, Dataset(spark, data_dir).location("song_files"))) as new_songs:
         return facts.rematch(warehouse, new_songs)
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep one current row per user by upserting each delivery month, so that the user key is really unique."""
+    """Maintain `current_users`, which has one row per user and so is safe to join, one delivery month at a time.
+
+    A user's row is that of their latest event by its own time, not by its arrival. Returns the table.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     for _, events in monthly_batches(Dataset(spark, data_dir).log_events()):
         users.upsert_users(warehouse, events)
@@ -80,7 +119,11 @@ def upsert_current_users(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def user_level_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep each user's subscription level as dated versions, merging one delivery month at a time."""
+    """Maintain `level_history`, which tells whether a user was paying at any instant, one delivery month at a time.
+
+    Each change of level starts a numbered version that is valid until the next one starts. A late event may
+    split or move versions that are stored already. Returns the table.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     for month, events in monthly_batches(Dataset(spark, data_dir).log_events()):
         users.merge_level_history(warehouse, events, month)
@@ -88,15 +131,22 @@ def user_level_history(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def upsert_song_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge new and corrected catalogue files into a song table with one row per song."""
+    """Apply the delivered song files to `current_songs`, which starts from the history and has one row per song.
+
+    A song's most recently stored file replaces all its attributes. Returns the table; `action` says whether this
+    merge inserted a row, updated it or left it unchanged.
+    """
     warehouse, dataset = Warehouse(spark, warehouse_dir), Dataset(spark, data_dir)
     catalogue.seed_songs(warehouse, dataset.staged_songs())
-    with screened(warehouse, dataset.song_source()) as changes:
+    with screened(warehouse, song_source(spark, dataset.location("song_files"))) as changes:
         catalogue.upsert_songs(warehouse, changes)
     return warehouse.read(catalogue.CURRENT_SONGS)
 
 
 def canonical_artists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Collapse each artist's conflicting catalogue records into one stored row that is safe to join."""
+    """Store and return one row per artist, so that joining on the artist id multiplies nothing.
+
+    Name, place and coordinates are each decided by a majority of the artist's distinct records.
+    """
     artists = catalogue.collapse_artists(Dataset(spark, data_dir).song_records())
-    return Warehouse(spark, warehouse_dir).publish(catalogue.CANONICAL_ARTISTS, artists)
+    return Warehouse(spark, warehouse_dir).replace(catalogue.CANONICAL_ARTISTS, artists).read()

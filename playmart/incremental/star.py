@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from playmart.incremental.batches import on_days, start_days
 from playmart.ingest.staging import screened
-from playmart.plans.load import Delivery
+from playmart.plans.inserts import insert
 from playmart.plans.star import Star
 from playmart.runtime import concurrently
-from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.constraints import admit
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, STAGING_SONGS
+from playmart.sources.delivery import Delivery
+from playmart.warehouse import Table, TableSpec, Warehouse
+from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAGING_SONGS
+
+_SEEDED = "history.done"
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> None:
@@ -24,10 +23,10 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = Fals
 
 def seed_from_history(warehouse: Warehouse, history: Star) -> None:
     """Merge the history, but only once: a second time, its old events would meet the songs delivered since."""
-    loads = warehouse.table(SONGPLAYS).loads
-    if "history" not in loads:
+    ledger = warehouse.table(SONGPLAYS_BY_MONTH).ledger
+    if _SEEDED not in ledger:
         merge_staged(warehouse, history)
-        loads.record("history")
+        ledger.record(_SEEDED)
 
 
 def merge_staged(warehouse: Warehouse, new: Star, strict: bool = False) -> None:
@@ -36,15 +35,12 @@ def merge_staged(warehouse: Warehouse, new: Star, strict: bool = False) -> None:
     def merge_facts() -> None:
         staged_songs = warehouse.table(STAGING_SONGS)
         staged_songs.append_new(new.songs.select(*STAGING_SONGS.columns).distinct())
-        merge_table(warehouse, Star(new.events, staged_songs.read()), SONGPLAYS, strict)
+        merge_table(warehouse, Star(new.events, staged_songs.read()), SONGPLAYS_BY_MONTH, strict)
 
     dimensions = (partial(merge_table, warehouse, new, spec, strict) for spec in DIMENSIONS)
     concurrently(warehouse.spark, [merge_facts, *dimensions])
 
 
-def merge_table(warehouse: Warehouse, new: Star, spec: TableSpec, strict: bool = False) -> None:
-    """Merge one star table. Timed rows are compared only with the stored rows of the same days."""
-    table = warehouse.table(spec)
-    is_timed = "start_time" in spec.columns
-    among = on_days("start_time", start_days(new.events)) if is_timed and table.has_files() else None
-    table.append_new(admit(warehouse, spec, new.candidates(spec), strict), among)
+def merge_table(warehouse: Warehouse, new: Star, spec: TableSpec, strict: bool = False) -> Table:
+    """Insert those of a star table's rows that equal no stored row. Stored rows and their ids stay as they are."""
+    return insert(warehouse, new, spec, strict, Table.append_new)

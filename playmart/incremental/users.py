@@ -7,17 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS
 from playmart.operators.joins import skew_join
 from playmart.operators.sequences import with_next, with_previous, with_running_total
 from playmart.plans.star import user_columns
 from playmart.runtime import materialize
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.revisions import RevisedTable
 from playmart.warehouse.schema import USERS
 
 CURRENT_USERS = TableSpec(
-    "current_users", {**USERS.columns, "last_ts": "bigint", "last_item": "int"}, primary_key="user_id", sort_by="user_id"
+    "current_users",
+    {**USERS.columns, "last_ts": "bigint", "last_item": "int"},
+    primary_key="user_id",
+    sort_by="user_id",
 )
 
 LEVEL_HISTORY = TableSpec(
@@ -33,11 +34,7 @@ LEVEL_HISTORY = TableSpec(
 )
 
 # Every moment at which a level was seen. A late row can split a version, and only these tell where it resumes.
-LEVEL_SIGHTINGS = TableSpec(
-    "level_sightings",
-    {"user_id": "bigint", "ts": "bigint", "level": "string", "batch_date": "date"},
-    partition_by=("batch_date",),
-)
+LEVEL_SIGHTINGS = TableSpec("level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"})
 
 # What makes one of a user's rows later than another. Every column takes part, so ties cannot depend on arrival.
 _RECENCY = ["last_ts", "last_item", "level", "last_name", "first_name", "gender"]
@@ -45,26 +42,26 @@ _RECENCY = ["last_ts", "last_item", "level", "last_name", "first_name", "gender"
 
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> None:
     """Keep each user's latest row. A late event never overwrites a newer one."""
-    table = RevisedTable(warehouse, CURRENT_USERS)
     seen = events.dropna(subset=["userid", "ts"]).select(
         *user_columns(), F.col("ts").alias("last_ts"), F.col("iteminsession").alias("last_item")
     )
-    latest = seen.unionByName(table.read()).groupBy("user_id").agg(F.max(F.struct(*_RECENCY)).alias("latest"))
-    table.revise(latest.select("user_id", "latest.*"))
+    candidates = seen.unionByName(warehouse.table(CURRENT_USERS).read())
+    latest = candidates.groupBy("user_id").agg(F.max(F.struct(*_RECENCY)).alias("latest"))
+    warehouse.replace(CURRENT_USERS, latest.select("user_id", "latest.*"))
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame, batch_date: dt.date) -> None:
     """Revise the history of each user in a batch, from that user's earliest event in the batch onward."""
-    history, sightings = RevisedTable(warehouse, LEVEL_HISTORY), warehouse.table(LEVEL_SIGHTINGS)
+    sightings = warehouse.table(LEVEL_SIGHTINGS)
     seen = events.select(F.col("userid").alias("user_id"), "ts", "level").dropna()
-    sightings.overwrite(seen.withColumn("batch_date", F.lit(batch_date)))
+    sightings.append_once(seen, f"batch-{batch_date}")
 
-    earliest = seen.groupBy("user_id").agg(F.min("ts").alias("since"))
-    stored = skew_join(history.read(), earliest, ["user_id"], "left")
+    earliest = materialize(seen.groupBy("user_id").agg(F.min("ts").alias("since")), "batch-users")
+    stored = skew_join(warehouse.table(LEVEL_HISTORY).read(), earliest, ["user_id"], "left")
     firm_starts = stored.where(F.col("valid_from_ts") < F.col("since")).withColumnRenamed("valid_from_ts", "ts")
     open_sightings = skew_join(sightings.read(), earliest, ["user_id"]).where(F.col("ts") >= F.col("since"))
     revised = level_versions(firm_starts.select(*seen.columns).unionByName(open_sightings.select(*seen.columns)))
-    history.revise(stored.where(F.col("since").isNull()).drop("since").unionByName(revised))
+    warehouse.replace(LEVEL_HISTORY, stored.where(F.col("since").isNull()).drop("since").unionByName(revised))
 
 
 def level_versions(sightings: DataFrame) -> DataFrame:
@@ -73,8 +70,8 @@ def level_versions(sightings: DataFrame) -> DataFrame:
     levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
     changes = with_previous(levels, user, ["ts"], ["level"]).where("level IS DISTINCT FROM previous.level")
     starts = materialize(changes.drop("previous"), "level-changes")
-    numbered = with_running_total(starts, user, "ts", F.lit(1), "version", DAY_MS)
-    return with_next(numbered, user, ["ts"], ["ts"], DAY_MS).select(
+    numbered = with_running_total(starts, user, "ts", F.lit(1), "version")
+    return with_next(numbered, user, ["ts"], ["ts"]).select(
         "user_id",
         F.col("version").cast("int"),
         "level",

@@ -18,17 +18,17 @@ from playmart.runtime import cached
 from playmart.sources.files import RawRecords
 from playmart.warehouse import TableSpec, Warehouse
 
-FOLDER = "compacted_songs"
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MIN_RECORDS_PER_FILE = 1_000
 
+COMPACTED_SONGS = TableSpec("compacted_songs", {"line": "string"}, file_format="text")
 UNCOMPACTED_FILES = TableSpec("uncompacted_files", {"file_path": "string", "reason": "string"})
 
 _RECORD_KEY = ',"record":'
 
 
 def compact(warehouse: Warehouse, files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Replace the warehouse's compacted folder with the (file_path, text) files that are one JSON object each.
+    """Replace the contents of the compacted folder with the (file_path, text) files that are one JSON object each.
 
     The others are listed in a table. No type or length rule applies here.
     """
@@ -42,23 +42,21 @@ def compact(warehouse: Warehouse, files: DataFrame, target_bytes: int = TARGET_F
         # In valid JSON, line breaks occur only between tokens, so the record stays exactly what it was.
         head = F.regexp_replace(F.to_json(F.struct("file_path")), r"\}\z", _RECORD_KEY)
         line = F.concat(head, F.translate("text", "\r\n", "  "), F.lit("}"))
-        objects.repartition(n_files, "file_path").select(line).write.mode("overwrite").text(
-            (warehouse.folder / FOLDER).uri
-        )
+        warehouse.table(COMPACTED_SONGS).overwrite(objects.repartition(n_files, "file_path").withColumn("line", line))
 
         reason = F.when(is_blank("text"), "blank").otherwise("malformed")
-        warehouse.publish(UNCOMPACTED_FILES, checked.where("NOT is_object").withColumn("reason", reason))
+        warehouse.replace(UNCOMPACTED_FILES, checked.where("NOT is_object").withColumn("reason", reason))
 
 
 def read_compacted(warehouse: Warehouse) -> RawRecords:
     """The compacted records under their source paths, ready for `Source.songs`, with each one's `output_file`."""
-    lines = warehouse.spark.read.text((warehouse.folder / FOLDER).uri)
+    lines = warehouse.open(COMPACTED_SONGS).read_files()
     record = rf'(?s)^\{{"file_path":"(?:[^"\\]++|\\.)*+"{_RECORD_KEY}(.*)\}}\z'
     return RawRecords(
         lines.select(
-            F.get_json_object("value", "$.file_path").alias("file_path"),
+            F.get_json_object("line", "$.file_path").alias("file_path"),
             F.lit(1).cast("bigint").alias("line_no"),
-            F.regexp_extract("value", record, 1).alias("text"),
+            F.regexp_extract("line", record, 1).alias("text"),
             F.col("_metadata.file_name").alias("output_file"),
         )
     )

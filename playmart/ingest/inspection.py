@@ -9,7 +9,7 @@ from playmart.functions.aggregates import total
 from playmart.functions.json_text import ANY_OBJECT, with_json_object
 from playmart.functions.text import ascii_lower, is_blank
 from playmart.operators.joins import union_all
-from playmart.runtime import literal_rows, materialize
+from playmart.runtime import literal_rows
 from playmart.sources.files import Prefix
 from playmart.sources.records import Source
 
@@ -26,30 +26,29 @@ def key_drift(source: Source) -> DataFrame:
 
     A renamed key loads as null without any error; here it shows up as a 'case_variant' or as 'unknown'.
     """
-    counts = materialize(_key_counts(source.raw.rows), "key-counts")
-    key = F.col("json_key")
-    n_records = counts.agg(total("n_present", where=key.isNull())).first()[0]
-    expected = literal_rows(counts.sparkSession, [(name,) for name in source.keys], json_key="string")
+    shapes, key = _record_shapes(source.raw.rows), F.col("json_key")
+    present = shapes.withColumn("json_key", F.explode(F.array_distinct("keys")))
+    present = present.withColumn("is_null", F.element_at("nulls", F.array_position("keys", key).cast("int")))
+    expected = literal_rows(shapes.sparkSession, [(name,) for name in source.keys], json_key="string")
+    counts = (
+        union_all([present.select("json_key", "is_null", "count"), expected])
+        .groupBy("json_key")
+        .agg(total("count").alias("n_present"), total("count", where=F.col("is_null")).alias("n_null"))
+    )
     is_variant = F.array_contains(F.transform(F.lit(source.keys), ascii_lower), ascii_lower(key))
-    kind = F.when(key.isin(source.keys), "expected").when(is_variant, "case_variant").otherwise("unknown")
-    return (
-        union_all([counts.where(key.isNotNull()), expected])
-        .groupBy(F.lit(source.dataset).alias("dataset"), "json_key", kind.alias("kind"))
-        .agg(
-            total("n_present").alias("n_present"),
-            total("n_null").alias("n_null"),
-            (n_records - total("n_present")).alias("n_missing"),
-        )
+    return counts.select(
+        F.lit(source.dataset).alias("dataset"),
+        "json_key",
+        F.when(key.isin(source.keys), "expected").when(is_variant, "case_variant").otherwise("unknown").alias("kind"),
+        "n_present",
+        "n_null",
+        (shapes.agg(total("count")).scalar() - F.col("n_present")).alias("n_missing"),
     )
 
 
-def _key_counts(raw: DataFrame) -> DataFrame:
-    """Counts per key. Every record also counts under the null key, which gives the total in the same pass."""
+def _record_shapes(raw: DataFrame) -> DataFrame:
+    """Count records by their `keys` and which of these hold `nulls`. Most records share a few such shapes."""
     records = with_json_object(raw, "text", ANY_OBJECT, "record").where(F.col("record").isNotNull())
     # Reversed because, as in the loads, the last of a repeated key counts.
-    members = records.select(
-        F.reverse(F.map_keys("record")).alias("keys"), F.reverse(F.map_values("record")).alias("values")
-    )
-    keys = members.withColumn("json_key", F.explode(F.array_append(F.array_distinct("keys"), None)))
-    value = F.get("values", F.array_position("keys", F.col("json_key")).cast("int") - 1)
-    return keys.groupBy("json_key").agg(F.count("*").alias("n_present"), F.count_if(value.isNull()).alias("n_null"))
+    keys, values = F.reverse(F.map_keys("record")), F.reverse(F.map_values("record"))
+    return records.groupBy(keys.alias("keys"), F.transform(values, F.isnull).alias("nulls")).count()

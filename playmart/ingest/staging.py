@@ -71,8 +71,9 @@ def load_clean_files(warehouse: Warehouse, source: Source) -> DataFrame:
         refused = files.where(~F.col("committed"))
         warehouse.table(REFUSED_FILES).append_new(refused)
         clean = skew_join(accepted(lines), refused.select("file_path"), ["file_path"], "left_anti")
-        new = clean.join(_stored_origins(table), ["file_path", "line_no"], "left_anti")
-        new.select(*source.spec.columns, "file_path", "line_no").write.parquet(table.folder.uri, mode="append")
+        if table.has_files():
+            clean = clean.join(_stored_origins(table), ["file_path", "line_no"], "left_anti")
+        clean.select(*source.spec.columns, "file_path", "line_no").write.parquet(table.folder.uri, mode="append")
     loaded = _stored_origins(table).groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
     return files.join(loaded, "file_path", "left").fillna({"rows_loaded": 0})
 
@@ -84,7 +85,8 @@ def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
     """
     pieces = bundles.select("file_path", F.posexplode(split_objects("text")).alias("position", "text"))
     objects = pieces.select("file_path", (F.col("position") + 1).cast("bigint").alias("line_no"), "text")
-    source = Source.songs(RawRecords(objects), dataset="bundle")
+    # The objects of one huge file are parsed by many tasks.
+    source = Source.songs(RawRecords(objects.repartition("file_path", "line_no")), dataset="bundle")
     with cached(source.parse()) as parsed:
         errors = source.errors(parsed)
         warehouse.table(LOAD_ERRORS).append_new(errors)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.functions.calendar import HOUR_MS
+from playmart.functions.events import is_play
 from playmart.functions.numbers import floor_div
-from playmart.plans.star import is_play
 from playmart.runtime import materialize
 
 # Sharing shows in places, clients and hours that several places use; automation in pace, endurance and repetition.

@@ -24,29 +24,41 @@ FORECAST_CUTOFF = dt.date(2021, 1, 25)
 def recommend_songs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = RECOMMENDATION_CUTOFF
 ) -> DataFrame:
-    """Learn listeners' tastes from the fact table and recommend ten songs that each hasn't played."""
+    """Give every listener ten songs that are new to them, best first, by factorising who played what.
+
+    The model is saved under `models/`, and the lists are stored as `recommendations` and returned.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     known = Star.of_history(spark, data_dir).rows(SONGPLAYS).where(F.col("start_time").cast("date") < cutoff)
-    return warehouse.publish(recommendations.RECOMMENDATIONS, recommendations.recommend(warehouse, known))
+    return warehouse.replace(recommendations.RECOMMENDATIONS, recommendations.recommend(warehouse, known)).read()
 
 
 def song_embeddings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Learn a vector per catalogue song from the order of plays in sessions, for finding similar songs."""
+    """Place every catalogue song in a vector space in which songs played next to the same songs lie close together.
+
+    A song without such plays inherits its artist's mean vector, as `basis` tells. Stores and returns `song_vectors`.
+    """
     star = Star.of_history(spark, data_dir)
     vectors = embeddings.embed_songs(star.rows(SONGPLAYS), star.songs)
-    return Warehouse(spark, warehouse_dir).publish(embeddings.SONG_VECTORS, vectors)
+    return Warehouse(spark, warehouse_dir).replace(embeddings.SONG_VECTORS, vectors).read()
 
 
 def next_track_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the three likeliest next tracks after each track."""
+    """Store and return `next_tracks`, the three tracks that most often follow each track, for autoplay.
+
+    `probability` is a successor's share of all moves from the track to another one.
+    """
     model = transitions.likeliest_successors(Dataset(spark, data_dir).log_events())
-    return Warehouse(spark, warehouse_dir).publish(transitions.NEXT_TRACKS, model)
+    return Warehouse(spark, warehouse_dir).replace(transitions.NEXT_TRACKS, model).read()
 
 
 def predict_churn(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = PREDICTION_CUTOFF
 ) -> DataFrame:
-    """Predict which recently active users will stay away for the next four weeks."""
+    """Estimate for each user of the four weeks before the cutoff the chance that the next four pass without them.
+
+    The model is saved under `models/`. `churned` tells what the history says really happened.
+    """
     events = Dataset(spark, data_dir).log_events()
     return propensity.predict(Warehouse(spark, warehouse_dir), events, propensity.CHURN, cutoff)
 
@@ -54,21 +66,33 @@ def predict_churn(
 def predict_upgrade(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = PREDICTION_CUTOFF
 ) -> DataFrame:
-    """Predict which free users will be paying within four weeks."""
+    """Estimate for each free user of the four weeks before the cutoff the chance that they pay in the next four.
+
+    The model is saved under `models/`. `upgraded` tells what the history says really happened.
+    """
     events = Dataset(spark, data_dir).log_events()
     return propensity.predict(Warehouse(spark, warehouse_dir), events, propensity.UPGRADE, cutoff)
 
 
 def listener_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Cluster listeners into four segments by the time of day at which they listen."""
+    """Sort listeners into four types by their shares of plays at night, in the morning, afternoon and evening.
+
+    Returns each listener's shares and segment. The segments' centres are stored as `segment_centres`.
+    """
     return rhythms.segment_listeners(Warehouse(spark, warehouse_dir), Dataset(spark, data_dir).log_events())
 
 
 def forecast_hourly_plays(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_CUTOFF) -> DataFrame:
-    """Forecast the number of plays in each hour of the week from the cutoff."""
+    """Predict the plays of the 168 hours from the cutoff by the daily and weekly rhythm of the weeks before it.
+
+    `n_plays` tells what the history has for each hour.
+    """
     return rhythms.forecast_week(Dataset(spark, data_dir).log_events(), cutoff)
 
 
 def unusual_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accounts by how unusual their listening is, to find shared or automated ones that distort the charts."""
+    """Score each account by signs of sharing or automation, so that its plays can be kept out of charts and payouts.
+
+    Returns the measured signals, a score from 0 upward, and the signal that adds most to it.
+    """
     return anomalies.score_accounts(Dataset(spark, data_dir).log_events())

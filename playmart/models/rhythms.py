@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.functions.calendar import HOUR_MS, HOURS_PER_WEEK, hour_of_day, midnight_ms, to_second
+from playmart.functions.events import named_plays
 from playmart.functions.numbers import floor_div, truncating_div
-from playmart.plans.star import named_plays
 from playmart.runtime import concurrently, literal_rows, materialize
 from playmart.warehouse import TableSpec, Warehouse
 
@@ -35,7 +35,7 @@ def segment_listeners(warehouse: Warehouse, events: DataFrame, n_segments: int =
     listeners = materialize(named_plays(events).distinct().groupBy("userid").agg(*shares), "day-parts")
     centres, segments = _cluster(listeners, n_segments)
     numbered = [(segment, *centre) for segment, centre in enumerate(centres)]
-    warehouse.publish(SEGMENT_CENTRES, literal_rows(warehouse.spark, numbered, **SEGMENT_CENTRES.columns))
+    warehouse.replace(SEGMENT_CENTRES, literal_rows(warehouse.spark, numbered, **SEGMENT_CENTRES.columns))
     return segments
 
 

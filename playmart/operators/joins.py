@@ -1,4 +1,4 @@
-"""Joins and unions. None forces a broadcast: Spark picks one only where a side's measured size allows it."""
+"""Joins and unions. A side is broadcast only where its measured size allows it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Eight bytes each: 32 MB before the hash table's overhead.
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which a hot key of `rows` is split over many tasks.
@@ -27,10 +30,22 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 def without(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that equal no row of `known` in their columns, nulls being equal."""
-    same = [F.col(f"candidate.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
+    same = F.expr(" AND ".join(f"candidate.`{name}` <=> known.`{name}`" for name in rows.columns))
     return rows.alias("candidate").join(known.alias("known"), same, "left_anti")
 
 
+def possible_matches(known: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
+    """Cut `known` down to the rows that may equal one of `rows`, if that can be done without a shuffle.
+
+    An anti-join shuffles its right side however small the left one is. With few `rows`, their hashes are broadcast
+    to screen that side during its scan. With more, all of `known` is returned.
+    """
+    if n_rows > MAX_BROADCAST_HASHES:
+        return known
+    row_hash = F.xxhash64(*rows.columns)
+    return known.join(F.broadcast(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

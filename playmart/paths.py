@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -37,6 +41,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def matches_anything(self) -> bool:
         """Whether the path, taken as a glob pattern, finds a file or folder."""
         return bool(self._fs.globStatus(self._path))
@@ -47,13 +54,13 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def move_to(self, target: SharedPath) -> None:
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self.uri} to {target.uri}")
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -62,22 +69,25 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write a new small file. It appears under its name only once it is complete."""
-        draft = SharedPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(draft._path, False)
+        stream = self._fs.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+
+    def publish_text(self, text: str) -> None:
+        """Write a new small file. It appears under its name only once it is complete."""
+        draft = SharedPath(self.spark, f"{self.uri}.{secrets.token_hex(8)}.tmp")
+        draft.write_text(text)
+        if not self._fs.rename(draft._path, self._path):
+            raise OSError(f"could not write {self.uri}")
 
 
 class WorkFolder(SharedPath):
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
 
     def __init__(self, parent: SharedPath, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, (parent / self.name).absolute().uri)
+        super().__init__(parent.spark, (parent / f"{label}-{secrets.token_hex(8)}").absolute().uri)
         self.make_folder()
 
     def remove(self) -> None:

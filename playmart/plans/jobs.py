@@ -1,4 +1,8 @@
-"""Jobs that build the star from a data folder. Without `warehouse_dir` they write to a temporary warehouse."""
+"""Jobs that build the star from a data folder. Without `warehouse_dir` they write to a temporary warehouse.
+
+Rows with a null in a required column go to a `rejected_<table>` table. With `strict`, such a row is an error
+instead, and its table gets no rows.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,12 @@ from pyspark.sql import functions as F
 from playmart.operators.ranking import number_rows
 from playmart.plans import layouts
 from playmart.plans.export import WIDE_SONGPLAYS, widen
-from playmart.plans.load import Delivery, Load, insert
-from playmart.plans.refresh import refresh
+from playmart.plans.inserts import insert
+from playmart.plans.load import Load, refresh
 from playmart.plans.star import Star
 from playmart.quality.validation import summary, table_sizes
-from playmart.runtime import concurrently, materialize
-from playmart.sources.archive import restore_logs, restore_songs
-from playmart.sources.dataset import Dataset
+from playmart.runtime import materialize
+from playmart.sources.delivery import Delivery
 from playmart.warehouse import Warehouse
 from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -22,54 +25,88 @@ from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 def build_songplays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build the fact table: plays matched to the catalogue on title, artist and length, each once, with an id."""
+    """Append the history's plays to the fact table `songplays` and return its rows.
+
+    A play counts only if a catalogue record has exactly its title and artist and, in whole seconds, its length; it
+    gives a row for each such song. Times are cut to the second before repeats are removed. Ids are unique but
+    have gaps; `number_songplays` gives dense ones.
+    """
     return insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), SONGPLAYS, strict).read()
 
 
 def build_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the user dimension: each combination of id, name, gender and level that was logged."""
+    """Append the history's users to the dimension `users` and return its rows.
+
+    A user who changed name or level has a row for each combination logged; `upsert_current_users` keeps just one.
+    """
     return insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), USERS).read()
 
 
-def build_songs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build the song dimension: each version of each song in the catalogue."""
+def build_songs(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Append the catalogue's songs to the dimension `songs` and return its rows.
+
+    Durations are rounded to whole seconds. A song id recorded with different attributes has a row for each version.
+    """
     return insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), SONGS, strict).read()
 
 
 def build_artists(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build the artist dimension: each combination of id, name and place in the catalogue."""
+    """Append the catalogue's artists to the dimension `artists` and return its rows.
+
+    Coordinates are rounded to whole degrees. An id credited with several names or places has a row for each;
+    `canonical_artists` keeps just one.
+    """
     return insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), ARTISTS, strict).read()
 
 
 def build_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build the time dimension: each second at which anything was logged, with its calendar fields."""
+    """Append every second with an event, on any page, to the dimension `time` and return its rows.
+
+    Calendar fields are in UTC. The week is the ISO week, the year is the calendar year, and Sunday is weekday 0.
+    """
     return insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), TIME, strict).read()
 
 
 def number_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the fact rows the ids 0 to n-1 in the order of their columns, so that a rebuild gives the same ids."""
+    """Return the fact rows with the ids 0 to n-1, for consumers that need the same ids after every rebuild.
+
+    Rows are numbered in the order of their columns, starting with the time; nulls come first.
+    """
     return number_rows(Star.of_history(spark, data_dir).rows(SONGPLAYS), list(SONGPLAYS.inputs), "songplay_id")
 
 
 def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Restore the archived JSON files, load them into staging and the star, and return the fact table."""
+    """Load the archived delivery into both staging tables and all five star tables, and return the fact table.
+
+    `playmart load` runs the same job on log, mapping and song locations of your choice.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    Load(warehouse, _restored_delivery(spark, data_dir), strict=strict).run()
+    Load(warehouse, Delivery.archived_in(spark, data_dir), strict=strict).run()
     return warehouse.read(SONGPLAYS)
 
 
 def full_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Rebuild a warehouse from the archived JSON files, and report each table's size and repeated keys."""
-    return refresh(Warehouse(spark, warehouse_dir), _restored_delivery(spark, data_dir), strict)
+    """Rebuild a warehouse from nothing but the archived delivery: reset, load and validate.
+
+    Returns each table's row count and repeated keys, and how many tables have any. Repeated keys don't fail the
+    run. `playmart refresh` does the same for other locations.
+    """
+    return refresh(Warehouse(spark, warehouse_dir), Delivery.archived_in(spark, data_dir), strict)
 
 
 def rerun_etl_appends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the archived delivery twice without a reset, and report what that does to sizes and keys."""
-    warehouse, delivery = Warehouse(spark, warehouse_dir), Delivery.from_archive(Dataset(spark, data_dir))
+    """Load the archived delivery twice without a reset, to show what an accidental second run costs.
+
+    Returns each table's rows after either run and its repeated keys at the end: every table doubles, and only the
+    fact table's ids stay unique. `playmart vacuum` repairs the star.
+    """
+    warehouse, delivery = Warehouse(spark, warehouse_dir), Delivery.archived_in(spark, data_dir)
     Load(warehouse, delivery).run()
     first = materialize(table_sizes(warehouse).select("table_name", F.col("n_rows").alias("rows_first")), "sizes")
     Load(warehouse, delivery).run()
@@ -80,7 +117,10 @@ def rerun_etl_appends(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def layout_songplays_by_user(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store the fact table in buckets by user, and report the bucket in which each user's plays ended up."""
+    """Store the fact table in `buckets` buckets by user, so that a query for one user reads one bucket.
+
+    Returns, from the stored files, each user's plays, the number of buckets they lie in, and that bucket.
+    """
     warehouse = Warehouse(spark, warehouse_dir, buckets)
     return layouts.user_buckets(insert(warehouse, Star.of_history(spark, data_dir), SONGPLAYS))
 
@@ -88,24 +128,28 @@ def layout_songplays_by_user(
 def layout_songs_sorted(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store the song dimension in buckets by artist, sorted by song id, and report where each row lies."""
+    """Store the song dimension in `buckets` buckets by artist, with each file sorted by song id for fast lookups.
+
+    Returns the stored rows with their bucket, file and position in the file.
+    """
     warehouse = Warehouse(spark, warehouse_dir, buckets)
     return layouts.placed_rows(insert(warehouse, Star.of_history(spark, data_dir), SONGS))
 
 
 def layout_time_by_year(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the time dimension in one folder per calendar year, and report each year's size and span."""
+    """Store the time dimension in one folder per calendar year, so that a query for one year opens no other.
+
+    Returns each stored year's row count and its first and last second. Wrong clocks show up as years of their own.
+    """
     return layouts.year_folders(insert(Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir), TIME))
 
 
 def export_wide_songplays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the songplays with title, artist name, gender and calendar fields, in folders by year and month."""
+    """Export the songplays with title, artist name, gender and calendar fields, so analysts need no join.
+
+    A plain join would count plays twice, because dimension keys repeat; here each songplay stays one row. Each run
+    replaces `wide_songplays`, which has folders by year and month, and returns its rows.
+    """
     star = Star.of_history(spark, data_dir)
     wide = widen(star.rows(SONGPLAYS), star.rows(USERS), star.rows(SONGS), star.rows(ARTISTS))
-    return Warehouse(spark, warehouse_dir).publish(WIDE_SONGPLAYS, wide)
-
-
-def _restored_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    dataset = Dataset(spark, data_dir)
-    (logs, mapping), songs = concurrently(spark, [lambda: restore_logs(dataset), lambda: restore_songs(dataset)])
-    return Delivery.from_files(spark, logs, mapping, songs)
+    return Warehouse(spark, warehouse_dir).replace(WIDE_SONGPLAYS, wide).read()

@@ -14,7 +14,7 @@ def placed_rows(table: Table) -> DataFrame:
     return table.read_files().withColumns(
         {
             # Spark ends a bucket file's name with its bucket, as in part-00003-<job>_00007.c000.snappy.parquet.
-            "bucket": F.regexp_extract(file_name, r"_(\d+)\.", 1).cast("int"),
+            "bucket": F.regexp_extract(file_name, r".*_(\d+)\.", 1).cast("int"),
             "file_name": file_name,
             "row_in_file": F.col("_metadata.row_index"),
         }

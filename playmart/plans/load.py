@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.ingest.staging import screened
-from playmart.operators.joins import union_all
+from playmart.plans.inserts import insert
 from playmart.plans.star import Star
-from playmart.runtime import concurrently, materialize
-from playmart.sources.dataset import Dataset
-from playmart.sources.files import Prefix
-from playmart.sources.mapping import read_mapping
-from playmart.sources.records import Source
+from playmart.quality.validation import summary, table_sizes
+from playmart.runtime import concurrently, literal_rows
+from playmart.sources.delivery import Delivery
 from playmart.warehouse import Table, TableSpec, Warehouse
-from playmart.warehouse.constraints import admit
+from playmart.warehouse.admin import reset
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
@@ -29,24 +27,6 @@ STAGING_STEPS = (STAGING_EVENTS, STAGING_SONGS)
 STEPS = (*STAGING_STEPS, *STAR_TABLES)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The raw logs and catalogue records of one load."""
-
-    logs: Source
-    songs: Source
-
-    @classmethod
-    def from_files(cls, spark: SparkSession, log_prefix: str, mapping_file: str, song_prefix: str) -> Delivery:
-        """JSON-lines logs with their mapping file, and one-object catalogue files."""
-        logs = Source.logs(Prefix.of(spark, log_prefix).lines(), read_mapping(spark, mapping_file))
-        return cls(logs, Source.songs(Prefix.of(spark, song_prefix).whole_files()))
-
-    @classmethod
-    def from_archive(cls, dataset: Dataset) -> Delivery:
-        return cls(dataset.log_source(), dataset.song_source())
-
-
 class Load:
     """Seven steps, each appending to one table and committing on its own.
 
@@ -57,20 +37,15 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, delivery: Delivery, load_id: str | None = None, strict: bool = False):
         self.warehouse = warehouse
-        self.load_id = load_id or uuid.uuid4().hex
+        self.load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
         self.strict = strict
         self._sources = {source.spec: source for source in (delivery.logs, delivery.songs)}
-        self._begun, self._done = f"{self.load_id}.begun", f"{self.load_id}.done"
+        self._done = f"{self.load_id}.done"
 
     def run(self, in_order: bool = False) -> None:
         """Make one attempt. The star tables are written side by side, unless `in_order` or strict."""
-        attempts = Ledger(self.warehouse.folder / "_attempts")
-        attempt = 1
-        while f"{self.load_id}.{attempt}" in attempts:
-            attempt += 1
-        attempts.record(f"{self.load_id}.{attempt}")
-        log.info("load %s, attempt %d", self.load_id, attempt)
-
+        attempt = self._begin_attempt()
+        log.info("%s: attempt %d", self.load_id, attempt)
         serial = STEPS if in_order or self.strict else STAGING_STEPS
         for spec in serial:
             self._run_step(spec, attempt)
@@ -78,55 +53,41 @@ class Load:
 
     def progress(self) -> DataFrame:
         """For each step, the attempt that committed it (null while it is open) and its table's row count."""
-        tables = [self.warehouse.table(spec) for spec in STEPS]
-        return union_all(
-            table.read().agg(
-                F.lit(step_no).alias("step_no"),
-                F.lit(table.spec.name).alias("table_name"),
-                F.lit(self._committing_attempt(table)).cast("int").alias("attempt"),
-                F.count("*").alias("n_rows"),
-            )
-            for step_no, table in enumerate(tables, 1)
-        )
+        attempts = [(spec.name, self._committing_attempt(self.warehouse.table(spec))) for spec in STEPS]
+        committed = literal_rows(self.warehouse.spark, attempts, table_name="string", attempt="int")
+        steps = table_sizes(self.warehouse, STEPS).join(committed, "table_name")
+        return steps.select(F.col("table_no").alias("step_no"), "table_name", "attempt", "n_rows")
+
+    def _begin_attempt(self) -> int:
+        attempts = Ledger(self.warehouse.folder / "_attempts")
+        attempt = 1
+        while f"{self.load_id}.{attempt}" in attempts:
+            attempt += 1
+        attempts.record(f"{self.load_id}.{attempt}")
+        return attempt
 
     def _committing_attempt(self, table: Table) -> int | None:
-        return table.loads[self._done]["attempt"] if self._done in table.loads else None
+        return table.ledger[self._done]["attempt"] if self._done in table.ledger else None
 
     def _run_step(self, spec: TableSpec, attempt: int) -> None:
         table = self.warehouse.table(spec)
-        if self._done in table.loads:
+        if self._done in table.ledger:
             return
+        started = time.monotonic()
         if spec in self._sources:
             with screened(self.warehouse, self._sources[spec], self.strict) as rows:
-                self._append_once(table, rows)
+                self._write(table, rows)
         else:
-            candidates = Star.of_staging(self.warehouse).candidates(spec)
-            self._append_once(table, admit(self.warehouse, spec, candidates, self.strict))
-        table.loads.record(self._done, attempt=attempt)
-        log.info("load %s wrote %s", self.load_id, spec.name)
-
-    def _append_once(self, table: Table, rows: DataFrame) -> None:
-        """An attempt may have stopped during or just after its commit. Its rows are in the files added since."""
-        if self._begun not in table.loads:
-            table.loads.record(self._begun, files=table.files())
-        elif landed := set(table.files()) - set(table.loads[self._begun]["files"]):
-            table.find_partitions()
-            columns = list(table.spec.inputs)
-            rows = materialize(rows.select(columns).exceptAll(table.read_files(landed).select(columns)), "remainder")
-        table.append(rows)
-
-
-def insert(warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool = False) -> Table:
-    """Append one star table's rows. Those that break a not-null rule are quarantined or, if `strict`, an error."""
-    table = warehouse.table(spec)
-    table.append(admit(warehouse, spec, star.candidates(spec), strict))
-    return table
-
-
-def load_history(warehouse: Warehouse, star: Star) -> None:
-    """Fill all seven tables from events and songs that are typed already."""
-    staging = [
-        partial(warehouse.table(STAGING_EVENTS).append, star.events),
-        partial(warehouse.table(STAGING_SONGS).append, star.songs),
-    ]
-    concurrently(warehouse.spark, [*staging, *(partial(insert, warehouse, star, spec) for spec in STAR_TABLES)])
+            insert(self.warehouse, Star.of_staging(self.warehouse), spec, self.strict, self._write)
+        table.ledger.record(self._done, attempt=attempt)
+        log.info("%s: wrote %s in %.1f s", self.load_id, spec.name, time.monotonic() - started)
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        table.append_once(rows, self.load_id)
+
+
+def refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> DataFrame:
+    """Reset the warehouse, load the delivery and return the validation summary. A failed stage stops the rest."""
+    reset(warehouse)
+    Load(warehouse, delivery, strict=strict).run()
+    return summary(warehouse)

@@ -11,34 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_fields, to_second
+from playmart.functions.events import is_play, played_track
 from playmart.operators.joins import skew_join
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.constraints import valid_rows
-from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.warehouse.constraints import valid_rows, violations
+from playmart.warehouse.schema import ARTISTS, REJECTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 
 # A play matches a catalogue record when these three agree exactly. Lengths are whole seconds.
 TRACK = ["artist", "song", "seconds"]
 
-
-def is_play() -> Column:
-    """Whether an event is the start of a track."""
-    return F.col("page") == "NextSong"
-
-
-def is_error() -> Column:
-    """Whether an event's request failed."""
-    return F.col("status") >= 400
-
-
-def played_track() -> list[Column]:
-    """The `TRACK` columns of a staged event."""
-    return [F.col("artist"), F.col("song"), F.col("length").cast("bigint").alias("seconds")]
-
-
-def named_plays(events: DataFrame) -> DataFrame:
-    """Who played what and when, for the plays that say all of it. Repeats stay."""
-    return events.where(is_play()).select("userid", "ts", "artist", "song").dropna()
+# The event columns that the fact table is made from.
+PLAY_FIELDS = ["page", "artist", "song", "length", "ts", "userid", "level", "sessionid", "location", "useragent"]
+# The event columns that the user dimension is made from, in its order.
+USER_FIELDS = ["userid", "firstname", "lastname", "gender", "level"]
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -65,15 +51,25 @@ def catalogue(songs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def match(played: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The distinct fact rows of `plays` against a `catalogue`: one per matching record, none without one."""
-    return skew_join(played, tracks, TRACK).select(*SONGPLAYS.inputs).distinct()
+def known_tracks(songs: DataFrame) -> DataFrame:
+    """Each track of staged songs once."""
+    return catalogue(songs).select(*TRACK).distinct()
+
+
+def play_events(events: DataFrame, songs: DataFrame, matched: bool) -> DataFrame:
+    """The staged plays, with their columns unchanged, that match a staged song, or else those that match none."""
+    tracked = events.where(is_play()).withColumn("seconds", F.col("length").cast("bigint"))
+    return skew_join(tracked, known_tracks(songs), TRACK, "left_semi" if matched else "left_anti").select(events.columns)
+
+
+def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """A play gives one row for each pair of ids that its track has in the catalogue, and none without a match."""
+    return skew_join(plays(events), catalogue(songs), TRACK).select(*SONGPLAYS.inputs).distinct()
 
 
 def user_columns() -> list[Column]:
     """The user dimension's columns of an event."""
-    names = ["userid", "firstname", "lastname", "gender", "level"]
-    return [F.col(logged).alias(stored) for logged, stored in zip(names, USERS.columns)]
+    return [F.col(logged).alias(stored) for logged, stored in zip(USER_FIELDS, USERS.columns)]
 
 
 def user_rows(events: DataFrame) -> DataFrame:
@@ -115,14 +111,21 @@ class Star:
     def candidates(self, spec: TableSpec) -> DataFrame:
         """A star table's rows before its not-null rules apply."""
         builders = {
-            SONGPLAYS: lambda: match(plays(self.events), catalogue(self.songs)),
-            USERS: lambda: user_rows(self.events),
-            SONGS: lambda: song_rows(self.songs),
-            ARTISTS: lambda: artist_rows(self.songs),
-            TIME: lambda: time_rows(self.events),
+            SONGPLAYS.name: lambda: songplay_rows(self.events, self.songs),
+            USERS.name: lambda: user_rows(self.events),
+            SONGS.name: lambda: song_rows(self.songs),
+            ARTISTS.name: lambda: artist_rows(self.songs),
+            TIME.name: lambda: time_rows(self.events),
         }
-        return builders[spec]()
+        return builders[spec.name]()
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """The rows that a star table would hold, without ids."""
         return valid_rows(spec, self.candidates(spec))
+
+    def rejects(self, spec: TableSpec) -> DataFrame:
+        """The rows for a star table's entry in `REJECTS`. Their filter runs in the scan, so few are shuffled."""
+        if spec.name != TIME.name:
+            return violations(spec, self.candidates(spec))
+        untimed = self.events.where(F.col("ts").isNull()).withColumn("violated", F.lit(TIME.primary_key))
+        return untimed.select(*REJECTS[TIME.name].columns).distinct()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import utc_date
+from playmart.functions.calendar import utc_date, weekday
 from playmart.operators.joins import union_all
 from playmart.operators.sequences import with_previous
+from playmart.runtime import materialize
 from playmart.warehouse.schema import STAGING_EVENTS
 
 _ITEMS_PER_SLICE = 1 << 16
@@ -27,6 +28,31 @@ def lateness(events: DataFrame) -> DataFrame:
     )
 
 
+def volume_check(events: DataFrame, n_weeks: int = 4, tolerance: float = 1.5) -> DataFrame:
+    """Each day from the first delivery to the last, with its rows against the median of its weekday before it.
+
+    Only the days of the last `n_weeks` that had a delivery form the baseline, so an outage doesn't lower it.
+    """
+    delivered = materialize(events.groupBy("log_day").agg(F.count("*").alias("delivered")), "delivery-days")
+    span = delivered.agg(F.sequence(F.unix_date(F.min("log_day")), F.unix_date(F.max("log_day"))).alias("days"))
+    calendar = span.select(F.explode("days").alias("day")).withColumn("log_day", F.date_from_unix_date("day"))
+    earlier = Window.partitionBy(weekday("log_day")).orderBy("day").rangeBetween(-7 * n_weeks, -1)
+    days = calendar.join(delivered, "log_day", "left").select(
+        "log_day",
+        F.coalesce("delivered", F.lit(0)).alias("n_rows"),
+        F.percentile("delivered", 0.5).over(earlier).alias("usual_rows"),
+    )
+    n_rows, usual = F.col("n_rows"), F.col("usual_rows")
+    verdict = (
+        F.when(n_rows == 0, "missing")
+        .when(usual.isNull(), "no_baseline")
+        .when(n_rows * tolerance < usual, "low")
+        .when(n_rows > usual * tolerance, "high")
+        .otherwise("usual")
+    )
+    return days.withColumn("verdict", verdict)
+
+
 def item_gaps(events: DataFrame) -> DataFrame:
     """The runs of item numbers that each session lacks between 0 and its highest one."""
     item = F.col("iteminsession")

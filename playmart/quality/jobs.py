@@ -1,4 +1,4 @@
-"""Quality jobs on the history in a data folder. Without `warehouse_dir` they write to a temporary warehouse."""
+"""Quality jobs on the history in a data folder. Without `warehouse_dir` they use a temporary warehouse."""
 
 from __future__ import annotations
 
@@ -8,33 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.calendar import SECOND_MS
 from playmart.functions.numbers import truncating_div
-from playmart.plans.load import load_history
+from playmart.plans.inserts import load_history, quarantine, require_valid
 from playmart.plans.star import Star
 from playmart.quality import deliveries, keys, matching, profiling, validation
 from playmart.runtime import materialize
 from playmart.sources.dataset import Dataset
-from playmart.warehouse import Warehouse
-from playmart.warehouse.constraints import admit, reject_table
+from playmart.warehouse import Warehouse, maintenance
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
 
-def validate_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history into a trial warehouse and report the row count of each of its seven tables."""
-    return validation.table_sizes(_trial_warehouse(spark, data_dir))
+def validate_table_sizes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the rows of the seven stored tables, the quickest sign that a load did or didn't do its work.
 
+    The warehouse at `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
+    """
+    return validation.table_sizes(_stored_tables(spark, data_dir, warehouse_dir))
 
-def validate_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history into a trial warehouse and report each star table's five most repeated keys."""
-    report = materialize(validation.duplicate_keys(_trial_warehouse(spark, data_dir)), "duplicate-keys")
+
+def validate_duplicate_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find the primary-key values that a stored star table holds more than once; joins on them multiply rows.
+
+    Returns the five worst of each table with their counts, and logs how many tables have any. The warehouse at
+    `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
+    """
+    report = materialize(validation.duplicate_keys(_stored_tables(spark, data_dir, warehouse_dir)), "duplicate-keys")
     if affected := validation.count_tables(report):
         log.warning("%d of %d star tables have duplicate keys", affected, len(STAR_TABLES))
     return report
 
 
+def table_storage_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show each stored table's rows, bytes and files, and how many of these are small, to tell when to vacuum.
+
+    The warehouse at `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
+    """
+    return maintenance.storage_report(_stored_tables(spark, data_dir, warehouse_dir))
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each dimension's declared primary key for nulls and repeats before any row is written."""
+    """Tell, before anything is written, whether each dimension's key would be a true primary key.
+
+    Returns one row per dimension: its rows, null keys, distinct keys and repeated keys, and whether it passed.
+    """
     star = Star.of_history(spark, data_dir)
     return keys.check_primary_keys({spec: star.candidates(spec) for spec in DIMENSIONS})
 
@@ -42,39 +59,61 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_null_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Quarantine and list the fact rows without a time or user, which would abort a strict insert."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    admit(warehouse, SONGPLAYS, Star.of_history(spark, data_dir).candidates(SONGPLAYS), strict)
-    return warehouse.table(reject_table(SONGPLAYS)).read()
+    """Find the matched plays that the fact table refuses because they have no time or no user.
+
+    They are stored in `rejected_songplays` and returned; `violated` says what is missing. With `strict`, the first
+    one raises an error instead.
+    """
+    star = Star.of_history(spark, data_dir)
+    if strict:
+        require_valid(star, SONGPLAYS)
+    return quarantine(Warehouse(spark, warehouse_dir), star, SONGPLAYS).read()
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how evenly the declared distribution keys spread their tables."""
+    """Tell whether the key that a table is distributed by piles its rows up in one bucket or folder.
+
+    Returns one row per such table: its rows, the key's distinct values, and the commonest value with its share.
+    """
     star = Star.of_history(spark, data_dir)
     return keys.distribution_skew({spec: star.rows(spec) for spec in STAR_TABLES if spec.dist_key})
 
 
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the fact table against each dimension for orphans, unused keys and double counting."""
+    """Tell how many songplays a plain join to each dimension would lose or count twice.
+
+    Returns one row per dimension: its keys, those that no songplay uses, the songplays without a partner there, and
+    the number of rows that the join would give.
+    """
     star = Star.of_history(spark, data_dir)
     return keys.coverage(star.rows(SONGPLAYS), {spec: star.rows(spec) for spec in DIMENSIONS})
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain every repeated dimension key by the attributes on which its rows disagree."""
+    """Tell why dimension keys repeat, so that the source can be corrected.
+
+    Returns one row for each user, song or artist and each attribute that it was recorded with several values of.
+    """
     star = Star.of_history(spark, data_dir)
     return keys.conflicts(star.events, star.songs)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source column for nulls, distinct values, empty text and text that is too long to load."""
+    """Describe each column of the event and catalogue history exactly, as a first look at how dirty it is.
+
+    Returns its rows, nulls and distinct values and, for text, the empty values, those too long to load and the
+    greatest length in bytes.
+    """
     dataset = Dataset(spark, data_dir)
     events = profiling.column_profile("log_events", dataset.log_events().drop("log_day"))
     return events.unionByName(profiling.column_profile("song_records", dataset.song_records()))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users, sessions, seconds, tracks, songs and artists, to size a build."""
+    """Estimate the distinct users, sessions, seconds, tracks, songs and artists, to plan buckets and memory.
+
+    It takes one scan of each source and no shuffle of rows. Estimates are typically within 1%.
+    """
     dataset = Dataset(spark, data_dir)
     events = dataset.log_events().withColumn("second", truncating_div("ts", SECOND_MS))
     logged = {"user": ["userid"], "session": ["sessionid"], "second": ["second"], "track": ["artist", "song"]}
@@ -85,63 +124,102 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the length of played tracks for each subscription level."""
+    """Estimate the 10th, 50th, 90th and 99th percentile of played track lengths for each subscription level.
+
+    A shift here is an early sign that a player reports lengths wrongly, which would break the catalogue match.
+    """
     return profiling.play_length_quantiles(Dataset(spark, data_dir).log_events())
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tracks with at least 0.2% of all plays, which are the hot keys of the catalogue match."""
+    """Find the tracks with at least 0.2% of all plays, and their play counts. They skew the catalogue match."""
     return profiling.heavy_tracks(Dataset(spark, data_dir).staged_events())
 
 
 def songplay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every event of each delivery day: how many reach the fact table and why the others don't."""
+    """Explain for each delivery day the gap between the events delivered and the plays that reach the fact table.
+
+    Every event counts once: as another page, an incomplete track, an unknown track, a play without time or user,
+    or as loaded. `loaded_share` is the part of the plays that was loaded.
+    """
     star = Star.of_history(spark, data_dir)
     return matching.reconcile(star.events, star.songs)
 
 
 def unmatched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the played tracks that the catalogue match drops, with their demand and the key that failed."""
+    """List the played tracks that the catalogue lacks, as a work list for whoever maintains it.
+
+    Each comes with its plays and listeners, and with whether the artist, the title or only the duration is unknown.
+    """
     star = Star.of_history(spark, data_dir)
     return matching.unmatched_demand(star.events, star.songs)
 
 
 def ambiguous_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the match keys shared by several songs, which turn one play into several fact rows."""
+    """List the tracks that the catalogue has under several song ids, since each of their plays is counted per id.
+
+    Each comes with its number of ids, the first and last of them, and its plays.
+    """
     star = Star.of_history(spark, data_dir)
     return matching.ambiguous_tracks(star.events, star.songs)
 
 
 def match_precision_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the precision of the length comparison changes how many plays find a song, or several."""
+    """Weigh four ways of comparing lengths in the match: exactly, in whole seconds, within two seconds or not at all.
+
+    Returns for each how many plays would find a song, how many several, and how many pairs that makes.
+    """
     dataset = Dataset(spark, data_dir)
     return matching.compare_rules(dataset.log_events(), dataset.song_records())
 
 
 def songplays_keep_unmatched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build a fact table that also keeps the plays of unknown songs, with null song and artist ids."""
+    """Store and return `complete_songplays`, for reports on all listening rather than on known songs alone.
+
+    It holds the fact rows and, with null ids and `matched` false, the plays that the fact table drops as unknown.
+    """
     star = Star.of_history(spark, data_dir)
     rows = matching.complete_songplays(star.events, star.songs)
-    return Warehouse(spark, warehouse_dir).publish(matching.COMPLETE_SONGPLAYS, rows)
+    return Warehouse(spark, warehouse_dir).replace(matching.COMPLETE_SONGPLAYS, rows).read()
 
 
 def recover_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a song for unmatched tracks that differ only by case, outer spaces, a typo or a second or two."""
+    """Suggest the song that an unmatched track most likely is.
+
+    Case and outer spaces are ignored; the title may then be two edits off and the length two seconds. Returns the
+    closest song for each track that has one, with both distances.
+    """
     star = Star.of_history(spark, data_dir)
     return matching.near_matches(star.events, star.songs)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per delivery day how late events arrive and how many are redeliveries, to size the reload window."""
+    """Count each delivery day's rows by their age in days, to decide how far back a backfill must reach.
+
+    `n_repeats` counts those that are further copies of a record delivered on that day or earlier.
+    """
     return deliveries.lateness(Dataset(spark, data_dir).log_events())
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days whose log delivery is missing, or far smaller or larger than on that weekday in recent weeks.
+
+    A node that stops uploading causes no load error, only fewer rows. Returns each day's rows, the usual number and
+    a verdict.
+    """
+    return deliveries.volume_check(Dataset(spark, data_dir).log_events())
+
+
 def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lost log records from the holes in each session's item numbers."""
+    """Detect log records that never arrived: players number a session's records from 0, so losses leave holes.
+
+    Returns each run of absent numbers with its session, ends and length.
+    """
     return deliveries.item_gaps(Dataset(spark, data_dir).log_events())
 
 
-def _trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark)
-    load_history(warehouse, Star.of_history(spark, data_dir))
+def _stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        load_history(warehouse, Star.of_history(spark, data_dir))
     return warehouse

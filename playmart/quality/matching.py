@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
+from playmart.functions.events import is_play, played_track
 from playmart.functions.numbers import floor_div, round_whole
 from playmart.functions.text import normalise
 from playmart.operators.joins import skew_join
 from playmart.operators.similarity import edit_distance_join
-from playmart.plans.star import TRACK, catalogue, is_play, played_track, plays
+from playmart.plans.star import TRACK, catalogue, known_tracks, plays
 from playmart.runtime import materialize
 from playmart.warehouse.constraints import valid_rows
 from playmart.warehouse.schema import SONGPLAYS, TableSpec
@@ -33,7 +34,7 @@ def reconcile(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.coalesce(is_play(), F.lit(False)).alias("is_play"),
         (F.isnull("ts") | F.isnull("userid")).alias("is_invalid"),
     ).count()
-    known = catalogue(songs).select(*TRACK).distinct().withColumn("is_known", F.lit(True))
+    known = known_tracks(songs).withColumn("is_known", F.lit(True))
     outcome = (
         F.when(~F.col("is_play"), "other_page")
         .when(F.isnull("artist") | F.isnull("song") | F.isnull("seconds"), "incomplete")
@@ -59,7 +60,7 @@ def unmatched_demand(events: DataFrame, songs: DataFrame) -> DataFrame:
     known = catalogue(songs)
     listens = events.where(is_play()).select(*played_track(), "userid").dropna(subset=TRACK)
     demand = listens.groupBy(*TRACK).agg(F.count("*").alias("n_events"), F.count_distinct("userid").alias("n_users"))
-    missing = skew_join(demand, known.select(*TRACK).distinct(), TRACK, "left_anti")
+    missing = skew_join(demand, known_tracks(songs), TRACK, "left_anti")
     for keys, flag in ((_NAME, "knows_title"), (["artist"], "knows_artist")):
         missing = skew_join(missing, known.select(*keys).distinct().withColumn(flag, F.lit(True)), keys, "left")
     reason = F.when(F.col("knows_title"), "duration").when(F.col("knows_artist"), "title").otherwise("artist")
@@ -151,7 +152,7 @@ def near_matches(events: DataFrame, songs: DataFrame, max_edits: int = 2, max_se
     """
     known = catalogue(songs)
     tracks = plays(events).select(*TRACK).dropna().distinct()
-    unmatched = skew_join(tracks, known.select(*TRACK).distinct(), TRACK, "left_anti")
+    unmatched = skew_join(tracks, known_tracks(songs), TRACK, "left_anti")
 
     seconds, artist_key = F.col("seconds"), normalise("artist").alias("artist_key")
     probes = unmatched.select(

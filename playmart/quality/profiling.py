@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import distinct_sketch, total
+from playmart.functions.events import is_play, played_track
 from playmart.functions.text import is_too_long
 from playmart.operators.joins import union_all
-from playmart.plans.star import TRACK, is_play, played_track
+from playmart.plans.star import TRACK
 from playmart.runtime import literal_rows
 
 # The field of a profiled cell that holds a value of each type.

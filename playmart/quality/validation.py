@@ -1,4 +1,4 @@
-"""The validation job: sizes and repeated keys of the stored tables. It changes none of them."""
+"""The validation job: sizes, repeated keys and completeness of the stored tables. It changes none of them."""
 
 from __future__ import annotations
 
@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
 from playmart.operators.joins import union_all
+from playmart.plans.star import Star
 from playmart.quality.keys import key_statistics
 from playmart.warehouse import TableSpec, Warehouse
+from playmart.warehouse.admin import row_counts
 from playmart.warehouse.schema import ALL_TABLES, STAR_TABLES
 
 
 def table_sizes(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """The row count of each table."""
-    return union_all(
-        warehouse.read(spec).agg(*_label(table_no, spec), F.count("*").alias("n_rows"))
-        for table_no, spec in enumerate(specs, 1)
-    )
+    """The row count of each table, as (table_no, table_name, n_rows)."""
+    return row_counts({spec.name: warehouse.read(spec) for spec in specs})
 
 
 def duplicate_keys(warehouse: Warehouse, limit: int = 5) -> DataFrame:
@@ -34,7 +34,7 @@ def count_tables(report: DataFrame) -> int:
 def summary(warehouse: Warehouse) -> DataFrame:
     """Each table's rows and repeated keys (null for staging), and how many tables have repeated keys."""
     tables = union_all(
-        _measure(spec, warehouse.read(spec)).select(*_label(table_no, spec), "*")
+        _measure(spec, warehouse.read(spec)).select(F.lit(table_no).alias("table_no"), _name(spec), "*")
         for table_no, spec in enumerate(ALL_TABLES, 1)
     )
     with_duplicates = F.count_if(F.col("n_duplicate_keys") > 0).cast("int").alias("tables_with_duplicates")
@@ -42,8 +42,17 @@ def summary(warehouse: Warehouse) -> DataFrame:
     return tables.agg(seven_rows, with_duplicates).select(F.inline("tables"), "tables_with_duplicates")
 
 
-def _label(table_no: int, spec: TableSpec) -> list[Column]:
-    return [F.lit(table_no).alias("table_no"), F.lit(spec.name).alias("table_name")]
+def audit(warehouse: Warehouse, expected: Star) -> DataFrame:
+    """Compare each stored star table, row by row and ids aside, with what a rebuild from `expected` would hold.
+
+    `n_missing` rows are only in the rebuild and `n_unexpected` only in the table; `n_repeated` counts the further
+    copies of stored rows. So `n_stored` is `n_expected - n_missing + n_unexpected + n_repeated`.
+    """
+    return union_all(_compare(spec, warehouse.read(spec), expected.rows(spec)) for spec in STAR_TABLES)
+
+
+def _name(spec: TableSpec) -> Column:
+    return F.lit(spec.name).alias("table_name")
 
 
 def _measure(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -57,9 +66,23 @@ def _most_repeated(spec: TableSpec, rows: DataFrame, limit: int) -> DataFrame:
     leaders = repeated.orderBy(F.desc("count"), "key").limit(limit)
     ranked = leaders.agg(F.sort_array(F.collect_list(F.struct(-F.col("count"), "key", "count"))).alias("leaders"))
     return ranked.select(F.posexplode("leaders").alias("position", "leader")).select(
-        F.lit(spec.name).alias("table_name"),
+        _name(spec),
         F.lit(spec.primary_key).alias("key_name"),
         (F.col("position") + 1).alias("place"),
         F.col("leader.key").cast("string").alias("key_value"),
         F.col("leader.count").alias("cnt"),
     )
+
+
+def _compare(spec: TableSpec, stored: DataFrame, expected: DataFrame) -> DataFrame:
+    both = union_all([stored.withColumn("stored", F.lit(1)), expected.withColumn("expected", F.lit(1))])
+    per_row = both.groupBy(*spec.inputs).agg(F.count("stored").alias("copies"), F.count("expected").alias("wanted"))
+    copies = F.col("copies")
+    return per_row.agg(
+        _name(spec),
+        total(copies).alias("n_stored"),
+        total("wanted").alias("n_expected"),
+        F.count_if(copies == 0).alias("n_missing"),
+        F.count_if(F.col("wanted") == 0).alias("n_unexpected"),
+        total(copies - 1, where=copies > 1).alias("n_repeated"),
+    )

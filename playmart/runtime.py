@@ -51,6 +51,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan that has fewer partitions than there are cores out by `keys`, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores, *keys)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so one fills the cores that another leaves idle.
 
@@ -66,6 +72,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
+def sql_string(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], **columns: str) -> DataFrame:
     """A few constant rows, such as the names a report must list. They become part of the plan."""
     values = {name: [row[position] for row in rows] for position, name in enumerate(columns)}

@@ -72,9 +72,11 @@ def restore_files(records: DataFrame, root: SharedPath, lines_per_part: int = LI
         yield pa.record_batch({"n_files": [n_files]})
 
     lines_before = (floor_div(F.col("line_no") - 1, lines_per_part) * lines_per_part).alias("lines_before")
+    # Creating a file costs more than its few bytes suggest, so the number of tasks must not follow the bytes alone.
+    n_tasks = max(records.rdd.getNumPartitions(), records.sparkSession.sparkContext.defaultParallelism)
     written = (
         records.select("file_path", lines_before, "line_no", "text")
-        .repartition("file_path", "lines_before")
+        .repartition(n_tasks, "file_path", "lines_before")
         .sortWithinPartitions("file_path", "line_no")
         .mapInArrow(write_parts, "n_files bigint")
     )

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import WHOLE, round_whole
 from playmart.runtime import ddl
-from playmart.sources.files import RawRecords
-from playmart.sources.records import Source
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
-FILES_PER_BATCH = 10_000
+TABLE_SUFFIX = ".parquet"
 
 
 def _unrounded(spec: TableSpec) -> dict[str, str]:
@@ -36,6 +34,24 @@ def as_staged(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: round_whole(name) for name, sql_type in rows.dtypes if sql_type == "double"})
 
 
+def as_records(archive: DataFrame) -> DataFrame:
+    """Archived lines or whole files as (file_path, line_no, text) rows; a whole file counts as line 1."""
+    if "line_text" in archive.columns:
+        return archive.withColumnRenamed("line_text", "text")
+    return archive.withColumnRenamed("body", "text").withColumn("line_no", F.lit(1).cast("bigint"))
+
+
+def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Read a Parquet file or folder with the schema of the table `name`."""
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(location)
+
+
+def archived_mapping(spark: SparkSession, location: str) -> list[str]:
+    """The JSON path of each event column. One path more than fits is fetched, so that a surplus is noticed."""
+    paths = read_table(spark, "log_paths", location).orderBy("ordinal").take(len(STAGING_EVENTS.columns) + 1)
+    return [path.json_path for path in paths]
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables of `SCHEMAS`, each a file or folder named `<table>.parquet`. A job reads only those it needs."""
@@ -43,13 +59,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
+    def location(self, name: str) -> str:
+        return f"{self.folder}/{name}{TABLE_SUFFIX}"
 
-    def stream(self, name: str) -> DataFrame:
-        """A table that is a folder, as a stream of its files. A long backlog is worked off in several batches."""
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, name, self.location(name))
 
     def log_events(self) -> DataFrame:
         """The event history as logged, with the `log_day` on which each record was delivered."""
@@ -66,27 +80,16 @@ class Dataset:
         return as_staged(self.song_records())
 
     def log_mapping(self) -> list[str]:
-        """The JSON path of each event column. One path more than fits is fetched, so that a surplus is noticed."""
-        paths = self.table("log_paths").orderBy("ordinal").take(len(STAGING_EVENTS.columns) + 1)
-        return [path.json_path for path in paths]
+        return archived_mapping(self.spark, self.location("log_paths"))
 
     def log_lines(self) -> DataFrame:
         """Archived log lines as (file_path, line_no, text)."""
-        return self.table("log_lines").withColumnRenamed("line_text", "text")
+        return as_records(self.table("log_lines"))
 
     def song_files(self) -> DataFrame:
         """Archived one-song files as (file_path, modified_at, text, line_no)."""
-        return self._whole_files("song_files")
+        return as_records(self.table("song_files"))
 
     def song_bundles(self) -> DataFrame:
         """Archived files of several songs as (file_path, text, line_no)."""
-        return self._whole_files("song_bundles")
-
-    def log_source(self) -> Source:
-        return Source.logs(RawRecords(self.log_lines()), self.log_mapping())
-
-    def song_source(self) -> Source:
-        return Source.songs(RawRecords(self.song_files()))
-
-    def _whole_files(self, name: str) -> DataFrame:
-        return self.table(name).withColumnRenamed("body", "text").withColumn("line_no", F.lit(1).cast("bigint"))
+        return as_records(self.table("song_bundles"))

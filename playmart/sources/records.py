@@ -65,15 +65,17 @@ class Source:
         fields = {key: f"key_{position}" for position, key in enumerate(keys)}
         records = records.withColumn("_record", F.col("_record").cast(_strings(list(fields.values()))))
 
-        values, faults = {}, []
+        values, rounded, faults = {}, {}, []
         for name, path in self.paths.items():
             found = F.col(f"_record.{fields[path.key]}")
             found = F.get_json_object(found, path.below) if path.below else found
-            values[name] = _convert(found, columns[name], text, path)
+            values[name] = _convert(found, columns[name])
+            if columns[name] == WHOLE:
+                rounded[name] = _whole_number(F.col(name), found, text, path)
             faults.append(_fault(found, name, columns[name]))
 
         malformed = F.when(F.col("_record").isNull() & ~is_blank(text), _finding(None, "malformed"))
-        checked = records.withColumns(values).withColumn("_fault", F.coalesce(malformed, *faults))
+        checked = records.withColumns(values).withColumns(rounded).withColumn("_fault", F.coalesce(malformed, *faults))
         is_rejected = F.col("_fault").isNotNull()
         verdict = F.when(is_rejected, REJECTED).when(F.col("_record").isNull(), SKIPPED).otherwise(ACCEPTED)
         return checked.select(
@@ -95,18 +97,17 @@ def _strings(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _convert(found: Column, sql_type: str, record: Column, path: JsonPath) -> Column:
-    """The typed value of the text `found` at `path`, or null if it has none."""
+def _convert(found: Column, sql_type: str) -> Column:
+    """The value of the text `found`, or null if it has none. A number that is yet to be rounded comes as a double."""
     if sql_type == "string":
         return found
     if sql_type == WHOLE:
-        return F.when(found.rlike(_NUMBER), _whole_number(found, record, path))
+        return F.when(found.rlike(_NUMBER), found.try_cast("double"))
     return F.when(found.rlike(_INTEGER), found.try_cast(sql_type))
 
 
-def _whole_number(found: Column, record: Column, path: JsonPath) -> Column:
-    """The parser hands over fractions as doubles. Where that could change the rounding, the digits are read again."""
-    nearest = found.try_cast("double")
+def _whole_number(nearest: Column, found: Column, record: Column, path: JsonPath) -> Column:
+    """Round the `nearest` double. Where its lost digits could change the result, the record is read again."""
     size = F.abs(nearest)
     exact = found.try_cast(WHOLE)
     if not path.below:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables up to date.
 
 No row may be dropped for being late, so there are no watermarks. State that grows with the events is therefore kept
-in tables, where a batch reads only the days it touches, rather than in Spark's state store. Every batch can be
-replayed, so a job that is restarted from its checkpoint neither loses nor doubles rows.
+in tables, where a batch reads only the weeks or months it touches, rather than in Spark's state store. Every batch
+can be replayed, so a job that is restarted from its checkpoint neither loses nor doubles rows.
 """

@@ -6,20 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, period_start, utc_date
-from playmart.plans.star import is_error, is_play
+from playmart.functions.events import is_error, is_play
 from playmart.sources.dataset import SCHEMAS
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.revisions import RevisedTable
 
 GRACE_DAYS = 2
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
-    {"hour_start": "timestamp_ntz", "n_events": "bigint", "n_plays": "bigint", "n_errors": "bigint", "n_late": "bigint"},
+    {"hour_start": "timestamp_ntz", **dict.fromkeys(["n_events", "n_plays", "n_errors", "n_late"], "bigint")},
     primary_key="hour_start",
 )
-LATE_EVENTS = TableSpec("late_events", {**SCHEMAS["log_events"], "batch_id": "bigint"}, partition_by=("batch_id",))
+LATE_EVENTS = TableSpec("late_events", SCHEMAS["log_events"])
 
 
 def _is_late() -> Column:
@@ -41,19 +40,16 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         )
     )
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        table = RevisedTable(warehouse, HOURLY_ACTIVITY)
-        # Counts only grow, so the greatest is the latest.
-        latest = [F.max(name).alias(name) for name in changed.columns[1:]]
-        table.revise(table.read().unionByName(changed).groupBy("hour_start").agg(*latest))
+    def apply_batch(hours: DataFrame, label: str) -> None:
+        warehouse.replace(HOURLY_ACTIVITY, hours)
 
-    return StreamJob(warehouse, "count_hours", counts, apply_batch, output_mode="update")
+    return StreamJob(warehouse, "count_hours", counts, apply_batch, output_mode="complete")
 
 
 def set_aside_late(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the late events in a side table."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table(LATE_EVENTS).overwrite(batch.withColumn("batch_id", F.lit(batch_id)))
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        warehouse.table(LATE_EVENTS).append_once(batch, label)
 
     return StreamJob(warehouse, "set_aside_late", events.where(_is_late()), apply_batch)

@@ -1,83 +1,109 @@
-"""Replays of a data folder through the streaming jobs, each into a temporary warehouse.
+"""Streaming jobs on a data folder. Each works off what the folder holds, in several batches, and returns its table.
 
-To follow a live source instead, give the same `StreamJob` builders any streaming DataFrame.
+Progress is saved in the warehouse. So with a `warehouse_dir`, a job that is run again, after a stop or when more
+files have arrived, carries on where it left off. With `every`, such as '5 minutes', it keeps running at that interval.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.functions.calendar import month_start
+from playmart.plans.star import PLAY_FIELDS, USER_FIELDS
 from playmart.quality.validation import table_sizes
-from playmart.sources.dataset import Dataset, as_staged
+from playmart.sources.dataset import as_records, as_staged
 from playmart.streaming import activity, loading, trending, visits
-from playmart.streaming.replay import Feed, replay
-from playmart.warehouse import Warehouse
-from playmart.warehouse.schema import SONGPLAYS_BY_DAY, STAR_TABLES
-
-# Rows without a delivery date are all replayed too, spread over this many deliveries.
-UNDATED_DELIVERIES = 3
-
-
-def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived log lines into staging as their files arrive, each line exactly once."""
-    warehouse, dataset = Warehouse(spark), Dataset(spark, data_dir)
-    lines = _undated_feed(dataset.log_lines(), "file_path")
-    replay([lines], [loading.stage_lines(warehouse, lines.stream, dataset.log_mapping())])
-    staged = warehouse.table(loading.STAGED_LINES).read()
+from playmart.streaming.runner import Follower
+from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAR_TABLES
+
+
+def stream_load_events(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Stage raw log lines as they arrive, by the rules of the batch load, so that staging is never a day behind.
+
+    Each accepted line lands in `staging_event_lines` once, with all its typed columns; bad ones go to `load_errors`.
+    Returns each staged line's place and main columns.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    lines = as_records(follower.stream("log_lines"))
+    follower.run(loading.stage_lines(follower.warehouse, lines, follower.dataset.log_mapping()))
+    staged = follower.warehouse.table(loading.STAGED_LINES).read()
     return staged.select("file_path", "line_no", "userid", "sessionid", "ts", "page", "song", "length")
 
 
-def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the fact table from the event stream, matched against the static catalogue and without repeats."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    songs = Dataset(spark, data_dir).staged_songs()
-    replay([events], [loading.feed_songplays(warehouse, as_staged(events.stream), songs)])
-    return warehouse.table(SONGPLAYS_BY_DAY).read().drop("play_date")
-
-
-def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the user dimension up to date from the event stream, with when each version was first and last seen."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    replay([events], [loading.track_users(warehouse, events.stream)])
-    return warehouse.table(loading.USER_VERSIONS).read()
-
-
-def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the star from an event and a song stream, matching plays whose song comes later, and count its rows."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    songs = _undated_feed(Dataset(spark, data_dir).song_records(), "song_id")
-    for spec in STAR_TABLES:
-        warehouse.create(spec)
-    replay([events, songs], [loading.refresh_star(warehouse, as_staged(events.stream), as_staged(songs.stream))])
-    return table_sizes(warehouse, STAR_TABLES).drop("table_no")
-
-
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts of events, plays and errors, with events delivered over two days late set aside."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    replay([events], [activity.count_hours(warehouse, events.stream), activity.set_aside_late(warehouse, events.stream)])
+def stream_songplays(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Add arriving plays to the fact table, matching them against the catalogue as it was when the job started.
+
+    A play that comes again adds nothing, however much later. Returns the fact rows without their ids.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    events = as_staged(follower.stream("log_events", PLAY_FIELDS))
+    follower.run(loading.feed_songplays(follower.warehouse, events, follower.dataset.staged_songs()))
+    return follower.warehouse.table(SONGPLAYS_BY_MONTH).read().select(*SONGPLAYS_BY_MONTH.inputs)
+
+
+def stream_users(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain `user_versions`: the rows of the user dimension, each with the first and last time it was logged.
+
+    A late event may move a row's first time back. Returns the table.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    follower.run(loading.track_users(follower.warehouse, follower.stream("log_events", [*USER_FIELDS, "ts"])))
+    return follower.warehouse.table(loading.USER_VERSIONS).read()
+
+
+def stream_star_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain the whole star from arriving events and songs, so that it always equals a rebuild from both.
+
+    A play whose song isn't known yet waits for it without limit. Returns each star table's row count.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    for spec in (SONGPLAYS_BY_MONTH, *DIMENSIONS):
+        follower.warehouse.table(spec)
+    events, songs = follower.stream("log_events", loading.STAR_FIELDS), follower.stream("song_records")
+    follower.run(loading.refresh_star(follower.warehouse, as_staged(events), as_staged(songs)))
+    return table_sizes(follower.warehouse, STAR_TABLES).drop("table_no")
+
+
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain `hourly_activity`, the events, plays and errors of each UTC hour, for an operations dashboard.
+
+    An event delivered more than two days after its date only counts as late and goes to `late_events`, so the
+    other figures of older hours stop changing. Returns the table.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    warehouse, events = follower.warehouse, follower.stream("log_events")
+    follower.run(activity.count_hours(warehouse, events), activity.set_aside_late(warehouse, events))
     return warehouse.table(activity.HOURLY_ACTIVITY).read()
 
 
-def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's event stream into visits that end after thirty idle minutes."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    replay([events], [visits.track_visits(warehouse, events.stream)])
-    return warehouse.table(visits.VISITS).read().drop("end_date")
-
-
-def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ten most played artists of the last 24 hours, refreshed every six hours."""
-    warehouse, events = Warehouse(spark), _event_feed(spark, data_dir)
-    replay([events], [trending.track_trends(warehouse, events.stream)])
-    return warehouse.table(trending.TRENDING_ARTISTS).read()
+def stream_listening_sessions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain `visits`: each user's stretches of activity, ended by a pause of more than thirty minutes.
 
+    They don't rely on the logged session ids. Returns each visit's first and last time, events and plays.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    follower.run(visits.track_visits(follower.warehouse, follower.stream("log_events", visits.VISIT_FIELDS)))
+    return follower.warehouse.table(visits.VISITS).read().select(*visits.VISITS.inputs)
 
-def _event_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(Dataset(spark, data_dir).log_events(), month_start("log_day"))
 
+def stream_trending_artists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain `trending_artists`: a top ten by plays for each 24 hours that start at 0, 6, 12 or 18 o'clock UTC.
 
-def _undated_feed(rows: DataFrame, key: str) -> Feed:
-    return Feed(rows, F.pmod(F.xxhash64(key), F.lit(UNDATED_DELIVERIES)))
+    A play counts once, however often it is delivered, and a late one corrects its charts. Returns the table.
+    """
+    follower = Follower(spark, data_dir, warehouse_dir, every)
+    follower.run(trending.track_trends(follower.warehouse, follower.stream("log_events", trending.TREND_FIELDS)))
+    return follower.warehouse.table(trending.TRENDING_ARTISTS).read()

@@ -8,55 +8,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.incremental.batches import days_of, on_days
-from playmart.incremental.facts import PLAY_COLUMNS, append_by_day
+from playmart.functions.events import is_play
 from playmart.incremental.star import merge_table
 from playmart.ingest.staging import LOAD_ERRORS
-from playmart.operators.joins import union_all, without
-from playmart.plans.star import Star, catalogue, is_play, match, plays, user_columns
+from playmart.operators.joins import union_all
+from playmart.plans.star import PLAY_FIELDS, USER_FIELDS, Star, play_events, user_columns
 from playmart.runtime import cached, concurrently
 from playmart.sources.files import RawRecords
 from playmart.sources.records import Source, accepted
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.constraints import admit
-from playmart.warehouse.revisions import RevisedTable
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, STAGING_EVENTS, USERS
-
-STAGED_LINES = TableSpec(
-    "staging_event_lines",
-    {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns, "batch_id": "bigint"},
-    partition_by=("batch_id",),
-)
+from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAGING_EVENTS, STAGING_SONGS, USERS
+
+STAGED_LINES = TableSpec("staging_event_lines", {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns})
 USER_VERSIONS = TableSpec("user_versions", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"})
 
+# The event columns that the five star tables and their reject tables need.
+STAR_FIELDS = [*PLAY_FIELDS, *USER_FIELDS, "iteminsession"]
+_MATCH_FIELDS = ["artist_name", "title", "duration", "song_id", "artist_id"]
+
 # The two sides of the match as streamed so far. A matched play stays too, since a later song may match it again.
-WAITING_PLAYS = TableSpec("waiting_plays", {**PLAY_COLUMNS, "batch_id": "bigint"}, partition_by=("batch_id",))
-KNOWN_TRACKS = TableSpec(
-    "known_tracks",
-    {
-        "artist": "string",
-        "song": "string",
-        "seconds": "bigint",
-        "song_id": "string",
-        "artist_id": "string",
-        "batch_id": "bigint",
-    },
-    partition_by=("batch_id",),
-)
-
-# A batch function cannot prune the stream's scan, so each job selects its columns beforehand.
-_PLAY_FIELDS = ["page", "artist", "song", "length", "ts", "userid", "level", "sessionid", "location", "useragent"]
+WAITING_PLAYS = TableSpec("waiting_plays", {name: STAGING_EVENTS.columns[name] for name in PLAY_FIELDS})
+KNOWN_SONGS = TableSpec("known_songs", {name: STAGING_SONGS.columns[name] for name in _MATCH_FIELDS})
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str]) -> StreamJob:
     """Load a stream of (file_path, line_no, text) log lines into staging, and quarantine the rejected ones."""
     source = Source.logs(RawRecords(lines), mapping)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, label: str) -> None:
         with cached(batch) as parsed:
-            warehouse.table(LOAD_ERRORS).append_new(source.errors(parsed))
-            warehouse.table(STAGED_LINES).overwrite(accepted(parsed).withColumn("batch_id", F.lit(batch_id)))
+            writes = [
+                lambda: warehouse.table(STAGED_LINES).append_once(accepted(parsed), label),
+                lambda: warehouse.table(LOAD_ERRORS).append_once(source.errors(parsed), label),
+            ]
+            concurrently(warehouse.spark, writes)
 
     return StreamJob(warehouse, "stage_lines", source.parse(), apply_batch)
 
@@ -64,19 +50,19 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str])
 def feed_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> StreamJob:
     """Match a stream of staged events against static staged songs, and store the songplays that are new."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        append_by_day(warehouse, Star(batch, songs))
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        merge_table(warehouse, Star(batch, songs), SONGPLAYS_BY_MONTH)
 
-    return StreamJob(warehouse, "feed_songplays", events.where(is_play()).select(_PLAY_FIELDS), apply_batch)
+    return StreamJob(warehouse, "feed_songplays", events.where(is_play()), apply_batch)
 
 
 def track_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep every version of every user, with when it was first and last seen."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = RevisedTable(warehouse, USER_VERSIONS)
-        versions = batch.unionByName(table.read()).groupBy(*USERS.columns)
-        table.revise(versions.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        versions = batch.unionByName(warehouse.table(USER_VERSIONS).read()).groupBy(*USERS.columns)
+        spans = versions.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        warehouse.replace(USER_VERSIONS, spans)
 
     seen = events.dropna(subset="userid").select(
         *user_columns(), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")
@@ -89,32 +75,29 @@ def refresh_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> S
 
     The two streams run as one query, so no play and song can pass each other unseen.
     """
-    events = events.select(*_PLAY_FIELDS, "firstname", "lastname", "gender")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            new = Star(batch.where("is_event").select(events.columns), batch.where("NOT is_event").select(songs.columns))
+            new_events, new_songs = batch.where("is_event"), batch.where("NOT is_event")
+            new = Star(new_events.selectExpr(*events.columns), new_songs.selectExpr(*songs.columns))
             dimensions = (partial(merge_table, warehouse, new, spec) for spec in DIMENSIONS)
-            concurrently(warehouse.spark, [partial(_match_both_ways, warehouse, new, batch_id), *dimensions])
+            concurrently(warehouse.spark, [partial(_match_both_ways, warehouse, new, label), *dimensions])
 
     both = union_all([events.withColumn("is_event", F.lit(True)), songs.withColumn("is_event", F.lit(False))])
     return StreamJob(warehouse, "refresh_star", both, apply_batch)
 
 
-def _match_both_ways(warehouse: Warehouse, new: Star, batch_id: int) -> None:
-    """Match the batch's plays against all tracks, and earlier plays against the batch's new tracks."""
-    play_table, track_table = warehouse.table(WAITING_PLAYS), warehouse.table(KNOWN_TRACKS)
-    is_earlier = F.col("batch_id") < batch_id
-    new_tracks = without(catalogue(new.songs), track_table.read().where(is_earlier))
-    concurrently(
-        warehouse.spark,
-        (
-            partial(table.overwrite, rows.withColumn("batch_id", F.lit(batch_id)))
-            for table, rows in ((play_table, plays(new.events)), (track_table, new_tracks))
-        ),
-    )
-    played, tracks = play_table.read(), track_table.read()
-    matches = [match(played.where(~is_earlier), tracks), match(played.where(is_earlier), tracks.where(~is_earlier))]
-    with cached(union_all(matches).distinct()) as candidates:
-        same_days = on_days("start_time", days_of(candidates, "start_time"))
-        warehouse.table(SONGPLAYS).append_new(admit(warehouse, SONGPLAYS, candidates), same_days)
+def _match_both_ways(warehouse: Warehouse, batch: Star, label: str) -> None:
+    """Match against all songs both the batch's plays and the earlier plays that one of its new songs wakes.
+
+    The songs are recorded last, so that they still count as new if the batch has to be run again.
+    """
+    waiting, known = warehouse.table(WAITING_PLAYS), warehouse.table(KNOWN_SONGS)
+    new_plays = batch.events.where(is_play()).selectExpr(*PLAY_FIELDS)
+    with known.missing(batch.songs.selectExpr(*_MATCH_FIELDS).distinct()) as unknown, cached(unknown) as new_songs:
+        played = new_plays
+        # Counting also tells Spark their size, so a few new songs wake their plays without a shuffle of all others.
+        if waiting.has_files() and new_songs.count():
+            played = played.unionByName(play_events(waiting.read(), new_songs, matched=True))
+        merge_table(warehouse, Star(played, known.read().unionByName(new_songs)), SONGPLAYS_BY_MONTH)
+        concurrently(warehouse.spark, [lambda: waiting.append_once(new_plays, label), lambda: known.append(new_songs)])

@@ -1,37 +1,90 @@
-"""Starting a streaming job against a warehouse."""
+"""Running streaming jobs from the tables of a data folder into a warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.paths import SharedPath, WorkFolder
+from playmart.sources.dataset import SCHEMAS, Dataset
 from playmart.warehouse import Warehouse
+from playmart.warehouse.ledger import Ledger
+
+# A backlog is worked off in several batches, so that a stop never costs all the work done so far.
+CATCH_UP_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+
+_POLL_SECONDS = 10
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches. Progress is saved in the warehouse under `name`."""
+    """A stream and what to do with each of its batches. Progress is saved in the warehouse under `name`.
+
+    `apply_batch` also gets a label for the batch, which is the same if the batch has to be run again.
+    """
 
     warehouse: Warehouse
     name: str
     stream: DataFrame
-    apply_batch: Callable[[DataFrame, int], None]
+    apply_batch: Callable[[DataFrame, str], None]
     output_mode: str = "append"
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as '5 minutes'; without one, catch up and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.warehouse.folder / f"_checkpoints/{self.name}").uri)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(lambda batch, batch_id: self.apply_batch(batch, f"{self.name}-{batch_id}"))
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived since the saved progress."""
-        self.start().awaitTermination()
+
+class Follower:
+    """Follows a data folder until it has caught up or, with `every`, until it is stopped."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None):
+        self.dataset = Dataset(spark, data_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir)
+        self.every = every
+
+    def stream(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A table's files as they arrive. A batch function cannot prune the scan, so name the `columns` it needs."""
+        rows = self.dataset.table(table).selectExpr(*dict.fromkeys(columns or SCHEMAS[table]))
+        folder = SharedPath(self.dataset.spark, self.dataset.location(table))
+        if not folder.is_folder():
+            folder = self._in_pieces(table, rows)
+        n_files = len(self.dataset.spark.read.schema(rows.schema).parquet(folder.uri).inputFiles())
+        per_batch = MAX_FILES_PER_BATCH if self.every else min(math.ceil(n_files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+        reader = self.dataset.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(per_batch, 1))
+        return reader.parquet(folder.uri)
+
+    def run(self, *jobs: StreamJob) -> None:
+        """Run the jobs side by side from their saved progress. If one fails, all stop."""
+        queries = []
+        try:
+            queries.extend(job.start(self.every) for job in jobs)
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _in_pieces(self, table: str, rows: DataFrame) -> SharedPath:
+        """A file stream takes whole files, so a table that is a single file is cut up first, once per warehouse."""
+        copies = Ledger(self.warehouse.folder / "_replays")
+        entry = f"{table}-{hashlib.sha256(rows.schema.json().encode()).hexdigest()[:8]}"
+        if entry not in copies:
+            pieces = WorkFolder(copies.folder, entry)
+            n_pieces = CATCH_UP_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet((pieces / "rows").uri)
+            copies.record(entry, folder=pieces.name)
+        return copies.folder / copies[entry]["folder"] / "rows"

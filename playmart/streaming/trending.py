@@ -5,53 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS, HOUR_MS, to_second, utc_date
+from playmart.functions.calendar import DAY_MS, HOUR_MS, to_second, week_of
+from playmart.functions.events import named_plays
 from playmart.functions.numbers import floor_div
-from playmart.incremental.batches import days_of, on_days
+from playmart.incremental.batches import distinct_dates
 from playmart.operators.ranking import top_k
-from playmart.plans.star import named_plays
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.revisions import RevisedTable
 
 SLIDE_MS = 6 * HOUR_MS
+TREND_FIELDS = ["page", "userid", "ts", "artist", "song"]
 
 # Every play seen so far, by which a repeat is recognised however late it comes.
 SEEN_PLAYS = TableSpec(
-    "seen_plays",
-    {"userid": "bigint", "ts": "bigint", "artist": "string", "song": "string", "play_date": "date"},
-    partition_by=("play_date",),
-)
+    "seen_plays", {"userid": "bigint", "ts": "bigint", "artist": "string", "song": "string"}
+).split_by_date("play_week", week_of("ts"))
 TRENDING_ARTISTS = TableSpec(
     "trending_artists", {"window_start": "timestamp_ntz", "place": "int", "artist": "string", "n_plays": "bigint"}
 )
 
 
 def track_trends(warehouse: Warehouse, events: DataFrame, places: int = 10) -> StreamJob:
-    """Keep a chart for every window. A batch recounts only the windows that overlap its days."""
+    """Keep a chart for every window. A batch renews only the windows that its plays fall in."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        seen, charts = warehouse.table(SEEN_PLAYS), RevisedTable(warehouse, TRENDING_ARTISTS)
-        play_days = days_of(batch, "play_date")
-        seen.append_new(batch.distinct(), on_days("play_date", play_days))
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        seen = warehouse.table(SEEN_PLAYS)
+        seen.append_new(batch.distinct())
 
-        window_days = play_days | {day - 1 for day in play_days}
-        counted_days = window_days | {day + 1 for day in window_days}
-        is_stale = on_days("window_start", window_days)
-        fresh = _charts(seen.read().where(on_days("play_date", counted_days)), places).where(is_stale)
-        charts.revise(charts.read().where(~is_stale).unionByName(fresh))
+        # A play's windows lie within a day of it.
+        reach = F.explode(F.array(*(F.expr(week_of(f"ts + {shift}")) for shift in (-DAY_MS, DAY_MS))))
+        stale = _window_counts(batch, []).select("window_start")
+        counts = _window_counts(seen.read_partitions(distinct_dates(batch, reach)), ["artist"])
+        charts = top_k(counts, ["window_start"], [F.desc("n_plays"), "artist"], places)
+        kept = warehouse.table(TRENDING_ARTISTS).read().join(stale, "window_start", "left_anti")
+        warehouse.replace(TRENDING_ARTISTS, kept.unionByName(charts.join(stale, "window_start", "left_semi")))
 
-    played = named_plays(events).withColumn("play_date", utc_date("ts"))
-    return StreamJob(warehouse, "track_trends", played, apply_batch)
+    return StreamJob(warehouse, "track_trends", named_plays(events), apply_batch)
 
 
-def _charts(played: DataFrame, places: int) -> DataFrame:
+def _window_counts(played: DataFrame, keys: list[str]) -> DataFrame:
     """Plays are counted per six hours first, and only these counts are copied into their four windows."""
-    slots = played.groupBy((floor_div("ts", SLIDE_MS) * SLIDE_MS).alias("slot"), "artist").count()
+    slots = played.groupBy((floor_div("ts", SLIDE_MS) * SLIDE_MS).alias("slot"), *keys).count()
     starts = F.sequence(F.col("slot") - DAY_MS + SLIDE_MS, "slot", F.lit(SLIDE_MS))
-    windows = (
+    return (
         slots.withColumn("start", F.explode(starts))
-        .groupBy(to_second("start").alias("window_start"), "artist")
+        .groupBy(to_second("start").alias("window_start"), *keys)
         .agg(F.sum("count").alias("n_plays"))
     )
-    return top_k(windows, ["window_start"], [F.desc("n_plays"), "artist"], places)

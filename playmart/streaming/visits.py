@@ -2,53 +2,45 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS, MINUTE_MS, utc_date
+from playmart.functions.calendar import MINUTE_MS, week_of
+from playmart.functions.events import is_play
 from playmart.functions.numbers import floor_div
-from playmart.incremental.batches import days_of
-from playmart.plans.star import is_play
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.revisions import RevisedTable
+from playmart.warehouse import Table, TableSpec, Warehouse
+from playmart.warehouse.revisions import PartitionRewriter
 
 IDLE_MS = 30 * MINUTE_MS
+VISIT_FIELDS = ["userid", "ts", "page"]
 
 VISITS = TableSpec(
-    "visits",
-    {
-        "userid": "bigint",
-        "first_ts": "bigint",
-        "last_ts": "bigint",
-        "n_events": "bigint",
-        "n_plays": "bigint",
-        "end_date": "date",
-    },
-    partition_by=("end_date",),
-)
+    "visits", dict.fromkeys(["userid", "first_ts", "last_ts", "n_events", "n_plays"], "bigint")
+).split_by_date("end_week", week_of("last_ts"))
 
 
 def track_visits(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the table of visits. A late event may extend a stored visit or join two of them."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = RevisedTable(warehouse, VISITS)
-        stored = table.read()
-        reopened = _dates_in_reach(stored, days_of(batch, utc_date("ts")))
-        spans = _half_hours(batch).unionByName(stored.where(F.col("end_date").isin(reopened)).drop("end_date"))
-        table.revise(_join_spans(spans).withColumn("end_date", utc_date("last_ts")), reopened, f"batch-{batch_id}")
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        weeks = PartitionRewriter(warehouse.table(VISITS))
+        reopened = _weeks_in_reach(weeks.table, batch)
+        spans = _half_hours(batch).unionByName(weeks.table.read_partitions(reopened).drop("end_week"))
+        weeks.revise(_join_spans(spans), reopened, label)
 
-    timed = events.dropna(subset=["userid", "ts"]).select("userid", "ts", "page")
-    return StreamJob(warehouse, "track_visits", timed, apply_batch)
+    return StreamJob(warehouse, "track_visits", events.dropna(subset=["userid", "ts"]), apply_batch)
 
 
-def _dates_in_reach(visits: DataFrame, event_days: set[int]) -> list:
-    """The end dates of the stored visits that an event on one of these days could belong to."""
-    reaches = visits.groupBy("end_date").agg(
-        floor_div(F.min("first_ts") - IDLE_MS, DAY_MS), floor_div(F.max("last_ts") + IDLE_MS, DAY_MS)
-    )
-    return [date for date, first, last in reaches.collect() if any(first <= day <= last for day in event_days)]
+def _weeks_in_reach(visits: Table, events: DataFrame) -> list[dt.date]:
+    """The folders that may hold a visit of one of the events. One time span per week is collected from either side."""
+    if not visits.has_files():
+        return []
+    arrived = events.groupBy(F.expr(week_of("ts"))).agg(F.min("ts") - IDLE_MS, F.max("ts") + IDLE_MS).collect()
+    stored = visits.read().groupBy("end_week").agg(F.min("first_ts"), F.max("last_ts")).collect()
+    return [week for week, first, last in stored if any(start <= last and first <= end for _, start, end in arrived)]
 
 
 def _half_hours(events: DataFrame) -> DataFrame:

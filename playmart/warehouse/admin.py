@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
+from playmart.runtime import concurrently, literal_rows, sql_string
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.schema import ALL_TABLES, STAGING_TABLES, STAR_TABLES
+from playmart.warehouse.schema import ALL_TABLES, DIMENSIONS, SONGPLAYS, STAGING_TABLES, TableSpec
 from playmart.warehouse.table import Table
 
 
-def create_tables(warehouse: Warehouse) -> None:
+def create_tables(warehouse: Warehouse, fact: TableSpec = SONGPLAYS) -> None:
     """Create the seven tables. A staging table may exist already; an existing star table is an error."""
-    for spec in STAGING_TABLES:
-        warehouse.table(spec)
-    for spec in STAR_TABLES:
-        warehouse.create(spec)
+    tolerant = (partial(warehouse.table, spec) for spec in STAGING_TABLES)
+    strict = (partial(warehouse.create, spec) for spec in (fact, *DIMENSIONS))
+    concurrently(warehouse.spark, [*tolerant, *strict])
 
 
-def reset(warehouse: Warehouse) -> None:
+def reset(warehouse: Warehouse, fact: TableSpec = SONGPLAYS) -> None:
     """Drop whichever of the seven tables exist and create all of them empty. Other tables stay."""
     for spec in ALL_TABLES:
         warehouse.drop(spec)
-    create_tables(warehouse)
+    create_tables(warehouse, fact)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_no, table_name, n_rows) for named tables, numbered from 1. One job counts them all, reading no column."""
+    spark = next(iter(tables.values())).sparkSession
+    listed = literal_rows(spark, list(enumerate(tables, 1)), table_no="int", table_name="string")
+    rows = (table.selectExpr(f"{sql_string(name)} AS table_name", "1 AS is_row") for name, table in tables.items())
+    counts = (
+        union_all([listed, *rows])
+        .groupBy("table_name")
+        .agg(F.max("table_no").alias("table_no"), F.count("is_row").alias("n_rows"))
+    )
+    return counts.select("table_no", "table_name", "n_rows")
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
     """One row for each of the seven tables: its width, declared key and layout, and size, as the catalog has them."""
-    return union_all(_describe_table(warehouse.open(spec)) for spec in ALL_TABLES)
+    tables = [warehouse.open(spec) for spec in ALL_TABLES]
+    columns = {"table_name": "string", "n_columns": "int", **dict.fromkeys(SONGPLAYS.properties, "string")}
+    declared = literal_rows(warehouse.spark, list(map(_declaration, tables)), **columns)
+    sizes = row_counts({table.spec.name: table.read() for table in tables})
+    return declared.join(sizes, "table_name").drop("table_no")
 
 
-def _describe_table(table: Table) -> DataFrame:
+def _declaration(table: Table) -> tuple:
     stored = dict(table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
-    return table.read().agg(
-        F.lit(table.spec.name).alias("table_name"),
-        F.lit(len(table.spark.table(table.name).columns)).alias("n_columns"),
-        *(F.lit(stored.get(name)).cast("string").alias(name) for name in table.spec.properties),
-        F.count("*").alias("n_rows"),
-    )
+    return (table.spec.name, len(table.spark.table(table.name).columns), *map(stored.get, table.spec.properties))

@@ -1,26 +1,28 @@
-"""Creating, finding and dropping the tables of a warehouse."""
+"""Creating, finding, replacing and dropping the tables of a warehouse."""
 
 from __future__ import annotations
 
 import hashlib
-import threading
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.paths import SharedPath
-from playmart.runtime import ddl, scratch_folder
+from playmart.runtime import ddl, scratch_folder, sql_string
+from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import TableSpec
 from playmart.warehouse.table import Table
-
-_BUCKET_COUNT_FILE = "_buckets"
+from playmart.warehouse.versions import Versions
 
 
 class Warehouse:
-    """The tables stored under `location`, one folder each, with one writer at a time per table.
+    """The tables stored under `location`. Each table may have one writer at a time.
+
+    Tables are registered as external tables in the catalog database `self.database`, so SQL can query them too. A
+    session without a lasting metastore registers them again from their folders. Without a location, the warehouse is
+    a temporary one in scratch space. `buckets` applies to tables created from now on; it defaults to one per core.
 
-    They are registered in the catalog database `self.database`, so SQL can query them too. A session without a
-    lasting metastore registers them again from their folders. Without a location, the warehouse is a temporary
-    one in scratch space. `buckets` applies to tables created from now on; it defaults to the number of cores.
+    Dropping or replacing a table never deletes what an earlier run wrote; `unused_folders` lists what can go.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, buckets: int | None = None):
@@ -28,81 +30,134 @@ class Warehouse:
             raise ValueError("a distributed table needs at least 2 buckets")
         self.spark = spark
         self.folder = SharedPath(spark, location).absolute() if location else scratch_folder(spark, "warehouse")
-        self.buckets = buckets or max(2, spark.sparkContext.defaultParallelism)
         self.database = "playmart_" + hashlib.sha256(self.folder.uri.encode()).hexdigest()[:16]
-        self._lock = threading.RLock()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted((self.folder / '_catalog').uri)}")
+        self._buckets = buckets
+        self._versions: dict[str, Versions] = {}
+        self._opened: dict[str, Table] = {}
+        home = self.folder / "_catalog"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(home.uri)}")
 
     def exists(self, spec: TableSpec) -> bool:
-        return (self.folder / spec.name).exists() or self._is_registered(spec)
+        return self._versions_of(spec.name).current() is not None
 
     def create(self, spec: TableSpec) -> Table:
         """Create an empty table. It must not exist yet."""
-        with self._lock:
-            if self.exists(spec):
-                raise FileExistsError(f"table {spec.name} already exists in {self.folder.uri}")
-            table = Table(spec, self._name(spec), self.folder / spec.name, self.buckets)
-            table.folder.make_folder()
-            if spec.bucket_by:
-                (table.folder / _BUCKET_COUNT_FILE).write_text(str(table.buckets))
-            self._register(table)
-            return table
+        if self.exists(spec):
+            raise FileExistsError(f"table {spec.name} already exists in {self.folder.uri}")
+        versions = self._versions_of(spec.name)
+        draft = versions.draft()
+        (draft / "rows").make_folder()
+        versions.switch_to(draft, self._declare(spec, draft))
+        return self.open(spec)
 
     def open(self, spec: TableSpec) -> Table:
-        """An existing table."""
-        with self._lock:
-            if not self.exists(spec):
-                raise FileNotFoundError(f"there is no table {spec.name} in {self.folder.uri}")
-            folder = self.folder / spec.name
-            buckets = int((folder / _BUCKET_COUNT_FILE).read_text()) if spec.bucket_by else self.buckets
-            table = Table(spec, self._name(spec), folder, buckets)
-            if not self._is_registered(spec):
-                self._register(table)
-                table.find_partitions()
-            return table
+        """An existing table, in the layout that it was created with."""
+        table = self._find(spec.name)
+        if table is None:
+            raise FileNotFoundError(f"there is no table {spec.name} in {self.folder.uri}")
+        return table
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created first if it is absent."""
-        with self._lock:
-            return self.open(spec) if self.exists(spec) else self.create(spec)
+        return self._find(spec.name) or self.create(spec)
+
+    def tables(self) -> list[Table]:
+        """All stored tables, whichever job wrote them."""
+        return [table for name in self._table_names() if (table := self._find(name))]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.open(spec).read()
 
+    def replace(self, spec: TableSpec, rows: DataFrame) -> Table:
+        """Make `rows` the table's whole content in one step. They may be derived from its present content."""
+        versions = self._versions_of(spec.name)
+        draft = versions.draft()
+        declaration = self._declare(spec, draft, self._find(spec.name))
+        successor = self._table_in(draft, declaration, f"{spec.name}_{draft.name.replace('-', '_')}")
+        try:
+            successor.folder.make_folder()
+            self._register(successor)
+            successor.append(rows)
+        except Exception:
+            draft.remove()
+            raise
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
+        versions.switch_to(draft, declaration)
+        return self.open(spec)
+
     def drop(self, spec: TableSpec) -> None:
         """Drop the table if it exists."""
-        with self._lock:
-            if self.exists(spec) and not self._is_registered(spec):
-                self._register(Table(spec, self._name(spec), self.folder / spec.name, self.buckets))
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(spec)}")
-
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Store a derived table in place of any earlier version, and return the stored rows."""
-        self.drop(spec)
-        table = self.create(spec)
-        table.append(rows)
-        return table.read()
-
-    def _name(self, spec: TableSpec) -> str:
-        return f"{self.database}.`{spec.name}`"
-
-    def _is_registered(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self._name(spec))
+        self._versions_of(spec.name).drop()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.`{spec.name}`")
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query that names the tables plainly, as in `SELECT count(*) FROM songplays`."""
+        for table in self.tables():
+            self.spark.catalog.refreshTable(table.name)
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses any more. They are safe to delete while no job is running."""
+        return [version.uri for name in self._table_names() for version in self._versions_of(name).unused()]
+
+    def _table_names(self) -> list[str]:
+        return [name for name in self.folder.names() if name.isidentifier() and not name.startswith("_")]
+
+    def _versions_of(self, name: str) -> Versions:
+        return self._versions.setdefault(name, Versions(self.folder / name))
+
+    def _declare(self, spec: TableSpec, version: SharedPath, replaced: Table | None = None) -> dict:
+        """A replacement keeps the table's ledger and, unless another number was asked for, its buckets."""
+        buckets = replaced.buckets if replaced else max(2, self.spark.sparkContext.defaultParallelism)
+        ledger = replaced.ledger.folder.name if replaced else version.name
+        return {"spec": asdict(spec), "buckets": self._buckets or buckets, "ledger": ledger}
+
+    def _table_in(self, version: SharedPath, declaration: dict, sql_name: str) -> Table:
+        spec = TableSpec(**declaration["spec"])
+        return Table(
+            spec=spec,
+            name=f"{self.database}.`{sql_name}`",
+            version=version.name,
+            folder=version / "rows",
+            buckets=declaration["buckets"],
+            ledger=Ledger(self.folder / spec.name / "_ledgers" / declaration["ledger"]),
+        )
+
+    def _find(self, name: str) -> Table | None:
+        """The table's current version, with the catalog brought up to date if it knows another one or none."""
+        versions = self._versions_of(name)
+        version = versions.current()
+        if version is None:
+            return None
+        if name not in self._opened or self._opened[name].version != version.name:
+            table = self._table_in(version, versions.declaration(version), name)
+            self._register(table)
+            table.find_partitions()
+            self._opened[name] = table
+        return self._opened[name]
 
     def _register(self, table: Table) -> None:
-        spec = table.spec
-        clauses = [f"CREATE TABLE {table.name} ({ddl(spec.columns)}) USING parquet"]
-        if spec.partition_by:
-            clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(spec.partition_by)})")
-        if spec.bucket_by:
-            order = f"SORTED BY ({spec.sort_by})" if spec.sort_by else ""
-            clauses.append(f"CLUSTERED BY ({spec.bucket_by}) {order} INTO {table.buckets} BUCKETS")
-        if declared := [f"'{key}' = '{value}'" for key, value in spec.properties.items() if value]:
-            clauses.append(f"TBLPROPERTIES ({', '.join(declared)})")
-        self.spark.sql(" ".join(clauses))
-        # A location given in CREATE TABLE would make the table external, and its rows would outlive DROP TABLE.
-        self.spark.sql(f"ALTER TABLE {table.name} SET LOCATION {_quoted(table.folder.uri)}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if self.spark.catalog.tableExists(table.name):
+            if self.spark.catalog.getTable(table.name).description == table.version:
+                return
+            self.spark.sql(f"DROP TABLE {table.name}")
+        self.spark.sql(_create_statement(table))
+
+
+def _create_statement(table: Table) -> str:
+    spec = table.spec
+    clauses = [f"CREATE TABLE IF NOT EXISTS {table.name} ({ddl(spec.columns)}) USING {spec.file_format}"]
+    if spec.partition_by:
+        clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(spec.partition_by)})")
+    if spec.bucket_by:
+        order = f"SORTED BY ({spec.sort_by})" if spec.sort_by else ""
+        clauses.append(f"CLUSTERED BY ({spec.bucket_by}) {order} INTO {table.buckets} BUCKETS")
+    if declared := [f"'{key}' = '{value}'" for key, value in spec.properties.items() if value]:
+        clauses.append(f"TBLPROPERTIES ({', '.join(declared)})")
+    return " ".join([*clauses, f"LOCATION {sql_string(table.folder.uri)} COMMENT '{table.version}'"])

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.errors import RejectedRowsError
-from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.schema import TableSpec
 
 
-def reject_table(spec: TableSpec) -> TableSpec:
-    """The table that keeps the rows refused by `spec`."""
-    return TableSpec(f"rejected_{spec.name}", {**spec.inputs, "violated": "string"})
-
-
 def valid_rows(spec: TableSpec, candidates: DataFrame) -> DataFrame:
+    """The candidates that have all required columns."""
     return candidates.where(" AND ".join(f"{name} IS NOT NULL" for name in spec.required))
 
 
@@ -24,24 +18,3 @@ def violations(spec: TableSpec, candidates: DataFrame) -> DataFrame:
     missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in spec.required)))
     offending = candidates.where(" OR ".join(f"{name} IS NULL" for name in spec.required))
     return offending.withColumn("violated", F.when(F.size(missing) == 1, F.get(missing, 0)).otherwise("both"))
-
-
-def quarantine(warehouse: Warehouse, spec: TableSpec, candidates: DataFrame) -> None:
-    """Keep the candidates that `spec` refuses in its reject table, each once."""
-    warehouse.table(reject_table(spec)).append_new(violations(spec, candidates))
-
-
-def require_valid(spec: TableSpec, candidates: DataFrame) -> None:
-    """Raise if `spec` refuses any candidate."""
-    if offender := violations(spec, candidates).first():
-        missing = [name for name in spec.required if offender[name] is None]
-        raise RejectedRowsError(f"a row for {spec.name} has no {' and no '.join(missing)}")
-
-
-def admit(warehouse: Warehouse, spec: TableSpec, candidates: DataFrame, strict: bool = False) -> DataFrame:
-    """The candidates that may be written. The others are quarantined or, if `strict`, raise an error."""
-    if strict:
-        require_valid(spec, candidates)
-    else:
-        quarantine(warehouse, spec, candidates)
-    return valid_rows(spec, candidates)

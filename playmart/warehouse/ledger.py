@@ -27,7 +27,7 @@ class Ledger:
         return [name.removesuffix(_SUFFIX) for name in self.folder.names() if name.endswith(_SUFFIX)]
 
     def record(self, entry: str, **details) -> None:
-        self._file(entry).write_text(json.dumps(details))
+        self._file(entry).publish_text(json.dumps(details))
 
     def _file(self, entry: str) -> SharedPath:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", entry):

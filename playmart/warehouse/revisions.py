@@ -1,8 +1,7 @@
-"""Rewriting a table from its own rows, as upserts and backfills do.
+"""Rewriting some partitions of a table from their own rows, as backfills do.
 
-Parquet tables cannot be overwritten while they are read, and an overwrite that stops halfway loses rows. So the
-new rows are first written beside the table and then copied in. If the copy is interrupted, the next writer
-repeats it before doing anything else.
+An overwrite that stops during its commit loses rows. So the new rows are first written beside the table and then
+copied in. If the copy is interrupted, the next writer repeats it before doing anything else.
 """
 
 from __future__ import annotations
@@ -14,31 +13,25 @@ from pyspark.sql import DataFrame
 
 from playmart.paths import WorkFolder
 from playmart.runtime import ddl
-from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.ledger import Ledger
-from playmart.warehouse.schema import TableSpec
+from playmart.warehouse.table import Table
 
 
-class RevisedTable:
-    """A table opened for rewriting. Opening it completes a revision that an earlier run left unfinished."""
+class PartitionRewriter:
+    """A partitioned table opened for rewriting. Opening it completes a revision that an earlier run left unfinished."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.table = warehouse.table(spec)
-        self._drafts = warehouse.folder / f"_revisions/{spec.name}/drafts"
-        self._ledger = Ledger(warehouse.folder / f"_revisions/{spec.name}/ledger")
+    def __init__(self, table: Table):
+        self.table = table
+        self._drafts = table.ledger.folder / "drafts"
         for draft in self._drafts.names():
             label = draft.rpartition("-")[0]
-            if f"{label}.drafted" in self._ledger and not self.has_revision(label):
+            if f"{label}.drafted" in table.ledger and not self.has_revision(label):
                 self._publish(label)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def has_revision(self, label: str) -> bool:
-        return f"{label}.published" in self._ledger
+        return f"{label}.published" in self.table.ledger
 
     def revise(self, rows: DataFrame, partitions: Collection = (), label: str | None = None) -> None:
-        """Replace the table, or the partitions that `rows` fall in, with `rows`.
+        """Replace the partitions that `rows` fall in with `rows`.
 
         Of the given `partitions`, those that get no rows are emptied. A revision with a `label` is applied at
         most once, which makes merges that add up counts safe to replay.
@@ -46,21 +39,22 @@ class RevisedTable:
         label = label or uuid.uuid4().hex
         if self.has_revision(label):
             return
-        draft = WorkFolder(self._drafts, label)
-        rows.select(*self.table.spec.inputs).write.parquet((draft / "rows").uri)
+        spec, draft = self.table.spec, WorkFolder(self._drafts, label)
+        rows.select(*spec.inputs).write.parquet((draft / "rows").uri)
         emptied = set(partitions)
         if emptied:
-            filled = self._read_draft(draft.name).select(self.table.spec.partition_by[0]).distinct()
+            filled = spec.with_derived(self._read_draft(draft.name)).select(spec.partition_by[0]).distinct()
             emptied -= {value for (value,) in filled.collect()}
-        self._ledger.record(f"{label}.drafted", draft=draft.name, emptied=sorted(map(str, emptied)))
+        self.table.ledger.record(f"{label}.drafted", draft=draft.name, emptied=sorted(map(str, emptied)))
         self._publish(label)
         draft.remove()
 
     def _publish(self, label: str) -> None:
-        revision = self._ledger[f"{label}.drafted"]
+        revision = self.table.ledger[f"{label}.drafted"]
         self.table.overwrite(self._read_draft(revision["draft"]))
-        self.table.drop_partitions(revision["emptied"])
-        self._ledger.record(f"{label}.published")
+        for value in revision["emptied"]:
+            self.table.empty_partition(value)
+        self.table.ledger.record(f"{label}.published")
 
     def _read_draft(self, name: str) -> DataFrame:
         return self.table.spark.read.schema(ddl(self.table.spec.inputs)).parquet((self._drafts / name / "rows").uri)

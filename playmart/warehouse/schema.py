@@ -1,37 +1,51 @@
-"""The two staging tables and the five tables of the star."""
+"""The two staging tables, the five tables of the star, and the tables that keep what the star refuses."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.numbers import WHOLE
 
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's columns, constraints and layout.
+    """A table's columns with their SQL types, its constraints and its layout.
 
-    A primary key must not be null, but it may repeat: validation reports repeats and nothing removes them.
-    With `identity`, the key is assigned when rows are written. `replicated` declares a dimension that is meant
-    to be copied to all nodes; Spark does so in a join for as long as its size allows.
+    A primary key must not be null, but it may repeat: validation reports repeats and no load removes them.
+    With `identity`, the key is assigned when rows are written; so are the `derived` columns, from their SQL
+    expressions. `replicated` declares a dimension that is meant to be copied to all nodes; Spark does so in a
+    join for as long as its size allows.
     """
 
     name: str
     columns: Mapping[str, str]
     primary_key: str | None = None
     identity: bool = False
-    not_null: tuple[str, ...] = ()
+    not_null: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
     bucket_by: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
     sort_by: str | None = None
     replicated: bool = False
+    file_format: str = "parquet"
 
     @property
     def inputs(self) -> dict[str, str]:
-        """The columns that a writer supplies: all but an identity."""
-        generated = self.primary_key if self.identity else None
-        return {name: sql_type for name, sql_type in self.columns.items() if name != generated}
+        """The columns that a writer supplies."""
+        assigned = {*self.derived, self.primary_key if self.identity else None}
+        return {name: sql_type for name, sql_type in self.columns.items() if name not in assigned}
+
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(text) for name, text in self.derived.items()}) if self.derived else rows
+
+    def split_by_date(self, column: str, expression: str) -> TableSpec:
+        """The same table with one folder for each value of a derived date."""
+        columns = {**self.columns, column: "date"}
+        return replace(self, columns=columns, derived={column: expression}, partition_by=(column,))
 
     @property
     def required(self) -> list[str]:
@@ -158,7 +172,20 @@ STAR_TABLES = (SONGPLAYS, *DIMENSIONS)
 # In the order in which reports list them.
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
 
-# The fact rows without ids, one folder per day, for jobs that revisit only a few days.
-SONGPLAYS_BY_DAY = TableSpec(
-    "songplays_by_day", {**SONGPLAYS.inputs, "play_date": "date"}, partition_by=("play_date",)
+# Layouts for a fact table that keeps growing: a merge reads only the months, and a backfill only the days, it touches.
+SONGPLAYS_BY_MONTH = SONGPLAYS.split_by_date("play_month", "trunc(CAST(start_time AS date), 'month')")
+SONGPLAYS_BY_DAY = TableSpec("songplays_by_day", SONGPLAYS.inputs).split_by_date(
+    "play_date", "CAST(start_time AS date)"
 )
+
+# Rows that break a not-null rule; `violated` says which. For the time dimension these are the events without a time.
+# Users have no such table: an event without a user is simply logged out.
+REJECTS = {
+    name: TableSpec(f"rejected_{name}", {**columns, "violated": "string"})
+    for name, columns in {
+        "songplays": SONGPLAYS.inputs,
+        "songs": SONGS.inputs,
+        "artists": ARTISTS.inputs,
+        "time": {"userid": "bigint", "sessionid": "bigint", "iteminsession": "int", "page": "string"},
+    }.items()
+}

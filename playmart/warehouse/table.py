@@ -2,95 +2,142 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import without
+from playmart.operators.joins import possible_matches, without
 from playmart.paths import SharedPath
-from playmart.runtime import ddl
+from playmart.runtime import cached, ddl, materialize
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import TableSpec
 
+# Up to this size, comparing a batch with the whole table costs less than working out which part matters.
+SMALL_TABLE_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a warehouse; `name` is its name in SQL."""
+    """One version of a warehouse table. `name` is its name in SQL, and `ledger` records the work done on it."""
 
     spec: TableSpec
     name: str
+    version: str
     folder: SharedPath
     buckets: int
+    ledger: Ledger
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
-    @property
-    def loads(self) -> Ledger:
-        """The record of what was appended. It lies among the table's files, so it is dropped with them."""
-        return Ledger(self.folder / "_loads")
-
     def read(self) -> DataFrame:
-        """The rows stored now, including those that other sessions wrote."""
+        """The rows stored now."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self.spec.columns)
+        return self.spark.table(self.name).selectExpr(*self.spec.columns)
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows whose first partition column has one of these values. No other folder is listed or read."""
+        return self.read().where(F.col(self.spec.partition_by[0]).isin(list(values)))
 
-    def read_files(self, files: Collection[str] = ()) -> DataFrame:
-        """Read some or all of the table's files directly: `_metadata` is available and buckets are not kept whole."""
-        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self.folder.uri)
-        return reader.parquet(*(files or [self.folder.uri]))
+    def read_files(self) -> DataFrame:
+        """The rows with their `_metadata`, read straight from the files, so that no task gets a whole bucket."""
+        return self.spark.read.load(self.folder.uri, self.spec.file_format, ddl(self.spec.columns))
 
     def has_files(self) -> bool:
         return (self.folder / "[^_.]*").matches_anything()
 
-    def files(self) -> list[str]:
-        return [unquote(uri) for uri in self.read_files().inputFiles()] if self.has_files() else []
-
     def append(self, rows: DataFrame) -> None:
         """Add rows. They become visible when the write commits, and not at all if it fails."""
         self._arranged(rows).write.insertInto(self.name)
 
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Add those of the distinct `rows` that are not stored yet, so repeating the call adds nothing.
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add rows, repeats included, so that calling again with the same rows and `label` adds nothing.
 
-        `among` narrows the stored rows that need comparing; it must hold for all of `rows`.
+        The new files are named after the label. If an earlier call stopped during or after its commit, they show
+        which rows it left, and only the others are written.
+        """
+        begun = f"{label}.begun"
+        if begun in self.ledger:
+            self.find_partitions()
+            from_this_call = F.col("_metadata.file_name").rlike(rf"^{re.escape(label)}-\d+-[0-9a-f]{{8}}-")
+            landed = self.read_files().where(from_this_call)
+            columns = list(self.spec.inputs)
+            rows = materialize(rows.select(columns).exceptAll(landed.select(columns)), "remainder")
+        else:
+            self.ledger.record(begun)
+        statement = f"INSERT INTO {self.name} WITH ('mapreduce.output.basename' = '{label}') SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=self._arranged(rows))
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add those of the distinct `rows` that are not stored yet, so repeating the call adds nothing."""
+        with self.missing(rows) as new_rows:
+            self.append(new_rows)
+
+    @contextmanager
+    def missing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield those of `rows` that equal no stored row, ids aside.
+
+        Of a large table, only the partitions that the rows fall in are read, and a small batch screens these
+        before the shuffle.
         """
-        if self.has_files():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = without(rows.select(*self.spec.inputs), stored)
-        self.append(rows)
+        rows = rows.selectExpr(*self.spec.inputs)
+        if not self.has_files():
+            yield rows
+        elif self.folder.size() <= SMALL_TABLE_BYTES:
+            yield without(rows, self.read())
+        else:
+            with cached(rows):
+                partition = list(self.spec.partition_by[:1])
+                sizes = self.spec.with_derived(rows).groupBy(partition).count().collect()
+                stored = self.read_partitions([size[0] for size in sizes]) if partition else self.read()
+                yield without(rows, possible_matches(stored, rows, sum(size["count"] for size in sizes)))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, or everything if the table has no partitions."""
+        """Replace in place the partitions that `rows` fall in, or everything if the table has no partitions."""
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
-    def drop_partitions(self, values: Collection) -> None:
-        """Drop the partitions with these dates or numbers."""
-        if values:
-            partitions = ", ".join(f"PARTITION ({self.spec.partition_by[0]} = '{value}')" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+    def empty_partition(self, value: str) -> None:
+        """Overwrite with no rows the partition of a date or number."""
+        (column,) = self.spec.partition_by
+        nulls = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({column} = '{value}') SELECT {nulls} WHERE false")
 
     def find_partitions(self) -> None:
         """Tell the catalog about partition folders that it doesn't know."""
-        if self.spec.partition_by:
+        if self.spec.partition_by and self.has_files():
             self.spark.catalog.recoverPartitions(self.name)
 
     def next_id(self) -> int:
-        """The lowest identity value above all stored ones."""
-        highest = self.read().agg(F.max(self.spec.primary_key)).first()[0] if self.has_files() else None
-        return 0 if highest is None else highest + 1
+        """The lowest identity value above all stored ones.
+
+        The answer is noted, so that the next search can skip the older files by their Parquet statistics.
+        """
+        if not self.has_files():
+            return 0
+        note = self.ledger.folder / "next_id"
+        noted = int(note.read_text() or 0) if note.exists() else 0
+        ids = F.col(self.spec.primary_key)
+        highest = self.read().where(ids >= noted).agg(F.max(ids)).first()[0]
+        if highest is None:
+            return noted
+        note.write_text(str(highest + 1))
+        return highest + 1
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring rows that share a file together.
+        """Complete the rows and bring those that share a file together.
 
         Unlike a repartition, a rebalance spreads an oversized bucket or partition over several tasks.
         """
         spec = self.spec
-        rows = rows.select(*spec.inputs)
+        # A stream's batches run in a session of their own, which may remember an earlier version of the table.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        needs_ids = spec.identity and spec.primary_key not in rows.columns
+        rows = spec.with_derived(rows)
         if spec.bucket_by:
             bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self.buckets))
             rows = rows.withColumn("_bucket", bucket).hint("rebalance", *spec.partition_by, "_bucket")
@@ -98,7 +145,7 @@ class Table:
             rows = rows.hint("rebalance", *spec.partition_by)
         elif spec.sort_by:
             rows = rows.orderBy(spec.sort_by, *(name for name in spec.inputs if name != spec.sort_by))
-        if spec.identity:
+        if needs_ids:
             # Numbered after the last shuffle, so a retried task cannot hand out another task's ids.
             rows = rows.withColumn(spec.primary_key, F.monotonically_increasing_id() + self.next_id())
-        return rows.select(*(name for name in spec.columns if name not in spec.partition_by), *spec.partition_by)
+        return rows.selectExpr(*(name for name in spec.columns if name not in spec.partition_by), *spec.partition_by)

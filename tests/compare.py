@@ -1,6 +1,8 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import os
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pytest
@@ -47,6 +49,14 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_of(table):
+    return set(table.read_files().inputFiles())
+
+
+def local_path(uri):
+    return Path(unquote(urlparse(uri).path))
+
+
 def _ordered(rows):
     return sorted(rows, key=lambda row: [repr(round(value, 6) if isinstance(value, float) else value) for value in row])
 

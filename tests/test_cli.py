@@ -21,6 +21,18 @@ def test_reset_load_merge_and_validate(warehouse, options, capsys):
     assert "tables with duplicate keys: 4" in capsys.readouterr().out
 
 
+def test_a_vacuum_undoes_a_double_load_in_the_star(spark, warehouse, options, tmp_path, capsys):
+    (tmp_path / "load.args").write_text("\n".join(options))
+    load, location = ["load", f"@{tmp_path}/load.args"], options[:2]
+    query = "SELECT level, title, weekday FROM songplays JOIN songs USING (song_id) JOIN time USING (start_time)"
+    checks = [["audit", *location], ["storage", *location], ["validate", *location, "--fail-on-duplicates"]]
+    for command in (["reset", *location, "--by-month"], load, load, ["vacuum", *location], *checks):
+        assert main(command) == 0
+    assert capsys.readouterr().out.count("unused: ") == 5
+    assert main(["sql", *location, query, "--output", str(tmp_path / "result")]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [("free", "Intro", 5)]
+
+
 def test_a_mistyped_prefix_stops_a_refresh_before_the_reset(warehouse, options, capsys):
     assert main(["refresh", *options]) == 0
     assert main(["refresh", *options[:-1], options[-1] + "_typo"]) == 1

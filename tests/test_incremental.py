@@ -6,7 +6,7 @@ from playmart.functions.calendar import DAY_MS
 from playmart.incremental import facts, jobs, users
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY
-from tests.compare import assert_rows, duck_rows, rows_of
+from tests.compare import assert_rows, duck_rows, files_of, rows_of
 from tests.samples import NEW_YEAR, event, events_frame, song, star_of
 
 JANUARY, FEBRUARY = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
@@ -15,7 +15,7 @@ JANUARY, FEBRUARY = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
 def test_batches_add_each_play_once_even_after_a_stop(spark, odd_dir, warehouse, monkeypatch):
     record = Ledger.record
 
-    def stop_before_recording_january(ledger, entry, **details):
+    def stop_before_recording_january(ledger, entry, /, **details):
         if str(JANUARY) in entry:
             raise ConnectionError
         record(ledger, entry, **details)
@@ -49,14 +49,14 @@ def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, warehouse):
 
     facts.append_by_day(warehouse, star_of(spark, [on_day(1), on_day(2), on_day(3)], [song()]))
     table = warehouse.open(SONGPLAYS_BY_DAY)
-    files_before = set(table.files())
+    files_before = files_of(table)
     late = star_of(spark, [on_day(2), on_day(3, userid=2), on_day(4)], [song()])
     facts.backfill(warehouse, late)
-    files_after = set(table.files())
+    files_after = files_of(table)
     assert {name.split("/")[-2] for name in files_before & files_after} == {f"play_date=2021-01-0{day}" for day in (1, 2)}
     assert sorted(row.play_date.day for row in table.read().collect()) == [1, 2, 3, 3, 4]
     facts.backfill(warehouse, late)
-    assert set(table.files()) == files_after
+    assert files_of(table) == files_after
 
 
 def test_recovered_plays_move_from_pending_to_the_fact_table(spark, warehouse):

@@ -78,7 +78,7 @@ def test_compaction_keeps_every_object_and_replaces_earlier_output(spark, small_
         for path, song in songs.items()
     ]
     assert_rows(index.drop("output_file"), expected)
-    lines = spark.read.text((warehouse.folder / compaction.FOLDER).uri).collect()
+    lines = spark.read.text(warehouse.open(compaction.COMPACTED_SONGS).folder.uri).collect()
     assert dict(json.loads(line.value).values() for line in lines) == songs
     assert {row.file_path for row in warehouse.read(compaction.UNCOMPACTED_FILES).collect()} == files.keys() - songs
 

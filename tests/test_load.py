@@ -5,9 +5,11 @@ import pytest
 from playmart.errors import RejectedRowsError
 from playmart.ingest.staging import LOAD_ERRORS
 from playmart.plans import jobs
-from playmart.plans.load import Delivery, Load
-from playmart.plans.refresh import refresh
-from playmart.warehouse import Table
+from playmart.plans.load import Load, refresh
+from playmart.sources.archive import restore_logs, restore_songs
+from playmart.sources.dataset import Dataset
+from playmart.sources.delivery import Delivery
+from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS
 from tests.compare import assert_rows, duck_rows, rows_of
 from tests.samples import log_line, song, write_delivery
@@ -19,7 +21,7 @@ SIZES = [4, 1, 2, 3, 1, 1, 1]
 
 @pytest.fixture
 def delivery(spark, tmp_path):
-    return Delivery.from_files(spark, *write_delivery(tmp_path / "raw", LINES, [song(), song(year="unknown")]))
+    return Delivery.at(spark, *write_delivery(tmp_path / "raw", LINES, [song(), song(year="unknown")]))
 
 
 def progress(load):
@@ -27,8 +29,15 @@ def progress(load):
     return list(attempts), list(sizes)
 
 
-def test_the_load_builds_a_consistent_star(spark, odd_dir, warehouse):
-    facts = jobs.run_etl(spark, odd_dir, warehouse.folder.uri)
+def load_restored_files(spark, data_dir, warehouse_dir):
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    Load(warehouse, Delivery.at(spark, *restore_logs(dataset), restore_songs(dataset))).run()
+    return warehouse.read(SONGPLAYS)
+
+
+@pytest.mark.parametrize("job", [jobs.run_etl, load_restored_files])
+def test_the_load_builds_a_consistent_star(spark, odd_dir, warehouse, job):
+    facts = job(spark, odd_dir, warehouse.folder.uri)
     assert_rows(facts.drop("songplay_id"), duck_rows(odd_dir, "FROM loaded_songplays"))
     assert_rows(warehouse.read(LOAD_ERRORS).drop("raw_text"), duck_rows(odd_dir, "FROM rejected_records"))
     for spec in DIMENSIONS:
@@ -52,18 +61,18 @@ def test_a_second_load_doubles_the_rows_and_a_refresh_undoes_that(warehouse, del
 def test_a_stopped_load_resumes_without_losing_or_doubling_rows(
     warehouse, delivery, monkeypatch, table_name, step_no, rows_committed
 ):
-    append = Table.append
+    append_once = Table.append_once
 
-    def append_and_stop(table, rows):
+    def append_and_stop(table, rows, label):
         if table.spec.name != table_name:
-            return append(table, rows)
-        append(table, rows.limit(rows_committed))
+            return append_once(table, rows, label)
+        append_once(table, rows.limit(rows_committed), label)
         raise ConnectionError
 
     Load(warehouse, delivery, "earlier").run()
     load = Load(warehouse, delivery, "nightly")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", append_and_stop)
+        patch.setattr(Table, "append_once", append_and_stop)
         load.run(in_order=True)
     for _ in range(2):
         load.run()
@@ -79,7 +88,7 @@ def test_a_strict_load_names_the_first_bad_record_and_writes_nothing(warehouse,
 
 
 def test_a_strict_load_keeps_the_steps_before_the_failing_one(spark, warehouse, tmp_path):
-    delivery = Delivery.from_files(spark, *write_delivery(tmp_path / "raw", [log_line(userid=None)], [song()]))
+    delivery = Delivery.at(spark, *write_delivery(tmp_path / "raw", [log_line(userid=None)], [song()]))
     load = Load(warehouse, delivery, strict=True)
     with pytest.raises(RejectedRowsError, match="songplays has no user_id"):
         load.run()

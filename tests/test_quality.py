@@ -1,11 +1,15 @@
-"""The quality jobs that have no exact statement: estimates against true values, and loose matching."""
+"""Estimates against true values, loose matching against brute force, and checks on cases built to fail them."""
+
+import datetime as dt
 
 import pytest
 
 from playmart.errors import RejectedRowsError
-from playmart.quality import jobs
+from playmart.plans.inserts import load_history
+from playmart.quality import deliveries, jobs, validation
 from playmart.warehouse.schema import SONGPLAYS
-from tests.compare import assert_rows, duck_rows, edit_distance
+from tests.compare import assert_rows, duck_rows, edit_distance, rows_of
+from tests.samples import event, events_frame, song, star_of
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -69,6 +73,27 @@ def test_near_matches_agree_with_comparing_everything(spark, data_dir):
     assert_rows(jobs.recover_near_matches(spark, data_dir), expected)
 
 
+def test_the_volume_check_flags_missing_small_and_large_deliveries(spark):
+    first_day, sizes = dt.date(2021, 1, 4), [9] * 7 + [0, 5, 14, 6, 13, 9, 9, 9]
+    events = [event(log_day=first_day + dt.timedelta(day)) for day, size in enumerate(sizes) for _ in range(size)]
+    verdicts = [row.verdict for row in deliveries.volume_check(events_frame(spark, events)).orderBy("log_day").collect()]
+    assert verdicts == ["no_baseline"] * 7 + ["missing", "low", "high"] + ["usual"] * 5
+
+
+def test_the_audit_finds_missing_unexpected_and_repeated_rows(spark, warehouse):
+    for userids in ([1, 2], [2]):
+        load_history(warehouse, star_of(spark, [event(userid=userid) for userid in userids], [song()]))
+    report = validation.audit(warehouse, star_of(spark, [event(userid=userid) for userid in (2, 3, 4)], [song()]))
+    drifted, doubled = (3, 3, 2, 1, 1), (2, 1, 0, 0, 1)
+    expected = {"songplays": drifted, "users": drifted, "songs": doubled, "artists": doubled, "time": doubled}
+    assert {row[0]: row[1:] for row in rows_of(report)} == expected
+
+
+def test_validation_leaves_a_given_warehouse_as_it_is(spark, odd_dir, warehouse):
+    load_history(warehouse, star_of(spark, [event()], [song()]))
+    assert rows_of(jobs.validate_table_sizes(spark, odd_dir, warehouse.folder.uri), "n_rows") == [(1,)] * 7
+
+
 def test_a_strict_null_check_fails_before_any_fact_is_written(spark, odd_dir, warehouse):
     with pytest.raises(RejectedRowsError):
         jobs.not_null_check(spark, odd_dir, warehouse.folder.uri, strict=True)

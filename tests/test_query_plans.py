@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import jobs as analytics
 from playmart.operators.joins import skew_join
+from playmart.plans.inserts import insert
 from playmart.plans.star import Star
-from playmart.warehouse.schema import SONGPLAYS
+from playmart.warehouse.schema import SONGPLAYS, USERS
 from tests.compare import final_plan
 
 
@@ -43,6 +44,15 @@ def test_the_fact_build_prunes_its_scan_and_forces_no_broadcast(spark, settings,
     assert not re.search("Broadcast|Python|firstname|registration", plan)
 
 
+def test_a_replicated_dimension_is_broadcast_only_while_it_is_small(spark, settings, small_dir, warehouse):
+    for spec in (SONGPLAYS, USERS):
+        insert(warehouse, Star.of_history(spark, small_dir), spec)
+    query = "SELECT gender, song_id FROM songplays JOIN users ON songplays.user_id = CAST(users.user_id AS string)"
+    assert "hashpartitioning" not in final_plan(warehouse.sql(query))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    assert "Broadcast" not in final_plan(warehouse.sql(query))
+
+
 @pytest.mark.parametrize("job", [analytics.weekly_song_chart, analytics.top_artists_by_location])
 def test_charts_are_trimmed_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(job(spark, small_dir)))

@@ -5,11 +5,10 @@ import pytest
 
 from playmart.errors import RejectedRowsError
 from playmart.plans import jobs
-from playmart.plans.load import insert
+from playmart.plans.inserts import insert
 from playmart.warehouse import Warehouse
-from playmart.warehouse.constraints import reject_table
-from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from tests.compare import assert_rows, duck_rows, rows_of
+from playmart.warehouse.schema import ARTISTS, REJECTS, SONGPLAYS, SONGS, TIME, USERS
+from tests.compare import assert_rows, duck_rows, files_of, local_path, rows_of
 from tests.samples import NEW_YEAR, event, song, star_of
 
 
@@ -45,7 +44,15 @@ def test_null_keys_fail_a_strict_insert_and_are_quarantined_otherwise(spark, war
         insert(warehouse, star, spec, strict=True)
     assert warehouse.read(spec).count() == 0
     assert insert(warehouse, star, spec).read().count() == 1
-    assert {row.violated for row in warehouse.read(reject_table(spec)).collect()} == violated
+    assert {row.violated for row in warehouse.read(REJECTS[spec.name]).collect()} == violated
+
+
+def test_events_without_a_time_are_reported_once(spark, warehouse):
+    star = star_of(spark, [event(), event(ts=None, iteminsession=4), event(ts=None, userid=None, page="Home")], [])
+    for _ in range(2):
+        insert(warehouse, star, TIME)
+    reported = rows_of(warehouse.read(REJECTS["time"]), "userid", "iteminsession", "page")
+    assert reported == [(1, 4, "NextSong"), (None, None, "Home")]
 
 
 def test_each_user_lies_in_one_bucket(spark, medium_dir):
@@ -73,9 +80,11 @@ def test_users_are_stored_in_order(spark, odd_dir, warehouse):
 
 def test_one_year_is_read_without_the_others(spark, odd_dir, tmp_path):
     years = {row.year: row.n_rows for row in jobs.layout_time_by_year(spark, odd_dir, str(tmp_path)).collect()}
-    for other_year in (tmp_path / "time/year=2020").glob("*.parquet"):
-        other_year.write_text("made unreadable for the test")
-    assert len(Warehouse(spark, str(tmp_path)).read(TIME).where("year = 2021").collect()) == years[2021]
+    time = Warehouse(spark, str(tmp_path)).open(TIME)
+    other_years = [uri for uri in files_of(time) if "/year=2021/" not in uri]
+    for uri in other_years:
+        local_path(uri).write_text("made unreadable for the test")
+    assert other_years and len(time.read().where("year = 2021").collect()) == years[2021]
 
 
 def test_a_new_export_replaces_the_old_one(spark, small_dir, odd_dir, warehouse):

@@ -1,39 +1,39 @@
 """Restarts and late rows. That the streams end at the right result is tested with all other jobs."""
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.expected import expected_sql
 from playmart.functions.calendar import DAY_MS
 from playmart.ingest.staging import LOAD_ERRORS
-from playmart.sources.dataset import Dataset
-from playmart.streaming import activity, loading, trending, visits
-from playmart.streaming.live import LIVE_JOBS
-from playmart.warehouse.constraints import reject_table
-from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, TIME
-from tests.compare import rows_of
+from playmart.streaming import activity, jobs, loading, trending, visits
+from playmart.streaming.runner import StreamJob
+from playmart.warehouse.schema import REJECTS, SONGPLAYS, TIME
+from tests.compare import assert_matches_sql, files_of, rows_of
 from tests.samples import MAPPING, NEW_YEAR, arrow_table, event, log_line, song
 
 
 class GrowingFolder:
-    """A data folder that gains files, followed by one streaming job."""
+    """A data folder that gains files, followed by streaming jobs."""
 
     def __init__(self, warehouse, root):
         self.warehouse, self.root = warehouse, root
-        paths = [{"ordinal": ordinal, "json_path": path} for ordinal, path in enumerate(MAPPING, 1)]
-        self.add(log_events=[], song_records=[], log_lines=[], log_paths=paths)
+        for name in ("log_events", "song_records", "log_lines", "log_paths"):
+            (root / f"{name}.parquet").mkdir(parents=True)
+        self.add(log_paths=[{"ordinal": ordinal, "json_path": path} for ordinal, path in enumerate(MAPPING, 1)])
 
     def add(self, **tables):
         for name, rows in tables.items():
             folder = self.root / f"{name}.parquet"
-            folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    def job(self, name):
-        return LIVE_JOBS[name](self.warehouse, Dataset(self.warehouse.spark, str(self.root)))
+    def catch_up(self, job, **options):
+        return job(self.warehouse.spark, str(self.root), self.warehouse.folder.uri, **options)
 
 
 @pytest.fixture
@@ -41,70 +41,113 @@ def folder(warehouse, tmp_path):
     return GrowingFolder(warehouse, tmp_path / "data")
 
 
-def stop_before_progress_is_saved(job):
-    def apply_and_stop(batch, batch_id):
-        job.apply_batch(batch, batch_id)
-        raise ConnectionError("stopped for the test")
+@contextmanager
+def after_each_batch(action):
+    """Call `action(batch, label)` when a batch has been applied but its progress is not saved yet."""
+    start = StreamJob.start
 
-    with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        replace(job, apply_batch=apply_and_stop).catch_up()
+    def start_watched(job, every=None):
+        def apply_batch(batch, label):
+            job.apply_batch(batch, label)
+            action(batch, label)
+
+        return start(replace(job, apply_batch=apply_batch), every)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "start", start_watched)
+        yield
+
+
+@contextmanager
+def stopped_in_second_batch():
+    def stop(batch, label):
+        if label.endswith("-1"):
+            raise ConnectionError("stopped for the test")
+
+    with after_each_batch(stop), pytest.raises(StreamingQueryException, match="stopped for the test"):
+        yield
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"),
+    ("job", "expected"),
     [
-        ("lines", [(loading.STAGED_LINES, "line_no", [1, 1]), (LOAD_ERRORS, "file_path", ["1.json", "2.json"])]),
-        ("songplays", [(SONGPLAYS_BY_DAY, "user_id", ["1", "2"]), (reject_table(SONGPLAYS), "violated", ["user_id"])]),
-        ("star", [(SONGPLAYS, "user_id", ["1", "2"]), (TIME, "year", [2021])]),
-        ("users", [(loading.USER_VERSIONS, "user_id", [1, 2])]),
-        ("hours", [(activity.HOURLY_ACTIVITY, "n_events", [4]), (activity.HOURLY_ACTIVITY, "n_late", [2])]),
-        ("late", [(activity.LATE_EVENTS, "userid", [1, 1])]),
-        ("visits", [(visits.VISITS, "n_events", [1, 3])]),
-        ("trends", [(trending.TRENDING_ARTISTS, "n_plays", [2, 2, 2, 2])]),
+        (
+            jobs.stream_load_events,
+            [(loading.STAGED_LINES, "line_no", [1, 1]), (LOAD_ERRORS, "file_path", ["1.json", "2.json"])],
+        ),
+        (jobs.stream_songplays, [(SONGPLAYS, "user_id", ["1", "2"]), (REJECTS["songplays"], "violated", ["user_id"])]),
+        (jobs.stream_star_refresh, [(SONGPLAYS, "user_id", ["1", "2"]), (TIME, "year", [2021])]),
+        (jobs.stream_users, [(loading.USER_VERSIONS, "user_id", [1, 2])]),
+        (
+            jobs.stream_hourly_activity,
+            [
+                (activity.HOURLY_ACTIVITY, "n_events", [4]),
+                (activity.HOURLY_ACTIVITY, "n_late", [2]),
+                (activity.LATE_EVENTS, "userid", [1, 1]),
+            ],
+        ),
+        (jobs.stream_listening_sessions, [(visits.VISITS, "n_events", [1, 3])]),
+        (jobs.stream_trending_artists, [(trending.TRENDING_ARTISTS, "n_plays", [2, 2, 2, 2])]),
     ],
 )
-def test_a_batch_that_runs_twice_counts_once(warehouse, folder, name, expected):
+def test_a_batch_that_runs_twice_counts_once(warehouse, folder, job, expected):
     def deliver(userid):
         events = [event(userid=userid), event(userid=None), event(log_day=dt.date(2021, 1, 4))]
-        # The second line is broken on purpose.
+        # The second line is broken on purpose; it is made up for the test.
         texts = enumerate([log_line(), "{broken"], 1)
         lines = [{"file_path": f"{userid}.json", "line_no": number, "line_text": text} for number, text in texts]
         folder.add(log_events=events, log_lines=lines, song_records=[song()])
 
     deliver(1)
-    folder.job(name).catch_up()
+    folder.catch_up(job)
     deliver(2)
-    stop_before_progress_is_saved(folder.job(name))
-    folder.job(name).catch_up()
+    with stopped_in_second_batch():
+        folder.catch_up(job)
+    folder.catch_up(job)
     for spec, column, values in expected:
         assert rows_of(warehouse.read(spec), column) == [(value,) for value in values]
 
 
+def test_a_backlog_in_one_file_is_resumed_at_the_stopped_batch(spark, odd_dir, warehouse):
+    with stopped_in_second_batch():
+        jobs.stream_listening_sessions(spark, odd_dir, warehouse.folder.uri)
+    labels = []
+    with after_each_batch(lambda batch, label: labels.append(label)):
+        result = jobs.stream_listening_sessions(spark, odd_dir, warehouse.folder.uri)
+    assert labels == ["track_visits-1", "track_visits-2"]
+    assert_matches_sql(result, odd_dir, expected_sql(jobs.stream_listening_sessions))
+
+
+def test_a_job_with_an_interval_takes_up_files_that_come_while_it_runs(warehouse, folder):
+    folder.add(log_events=[event(userid=1)])
+    with after_each_batch(lambda batch, label: folder.add(log_events=[event(userid=2)])), stopped_in_second_batch():
+        folder.catch_up(jobs.stream_users, every="1 second")
+    assert rows_of(warehouse.read(loading.USER_VERSIONS), "user_id") == [(1,), (2,)]
+
+
 def test_a_play_waits_for_every_song_that_comes_later(warehouse, folder):
-    steps = [({"log_events": [event()]}, 0), ({"song_records": [song()]}, 1), ({"song_records": [song(song_id="S2")]}, 2)]
-    for tables, n_songplays in steps:
+    arrivals = [{"log_events": [event()]}, {"song_records": [song()]}, {"song_records": [song(song_id="S2")]}]
+    for n_songplays, tables in enumerate(arrivals):
         folder.add(**tables)
-        folder.job("star").catch_up()
+        folder.catch_up(jobs.stream_star_refresh)
         assert warehouse.read(SONGPLAYS).count() == n_songplays
 
 
-def test_a_late_event_joins_two_visits_across_midnight(warehouse, folder):
-    before, after, long_ago = NEW_YEAR - visits.IDLE_MS, NEW_YEAR + visits.IDLE_MS, NEW_YEAR - 9 * DAY_MS
+def test_a_late_event_joins_two_visits_across_the_end_of_a_week(warehouse, folder):
+    monday = NEW_YEAR + 3 * DAY_MS
+    before, after, long_ago = monday - visits.IDLE_MS, monday + visits.IDLE_MS, monday - 9 * DAY_MS
     folder.add(log_events=[event(ts=ts) for ts in (long_ago, before, after)])
-    folder.job("visits").catch_up()
-    files_before = set(warehouse.open(visits.VISITS).files())
-    folder.add(log_events=[event(ts=NEW_YEAR, page="Home")])
-    folder.job("visits").catch_up()
-    stored = warehouse.open(visits.VISITS)
-    assert rows_of(stored.read().drop("end_date")) == [(1, long_ago, long_ago, 1, 1), (1, before, after, 3, 2)]
-    assert len(files_before & set(stored.files())) == 1
+    folder.catch_up(jobs.stream_listening_sessions)
+    files_before = files_of(warehouse.open(visits.VISITS))
+    folder.add(log_events=[event(ts=monday, page="Home")])
+    joined = folder.catch_up(jobs.stream_listening_sessions)
+    assert rows_of(joined) == [(1, long_ago, long_ago, 1, 1), (1, before, after, 3, 2)]
+    assert len(files_before & files_of(warehouse.open(visits.VISITS))) == 1
 
 
 def test_batches_run_with_adaptive_execution(folder):
     seen = []
-
-    def note_setting(batch, batch_id):
-        seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-
-    replace(folder.job("songplays"), apply_batch=note_setting).catch_up()
+    folder.add(log_events=[event()])
+    with after_each_batch(lambda batch, label: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))):
+        folder.catch_up(jobs.stream_songplays)
     assert seen == ["true"]

@@ -1,18 +1,19 @@
 import datetime as dt
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.paths import SharedPath
 from playmart.runtime import concurrently, literal_rows, materialize
-from playmart.warehouse import Table, TableSpec, Warehouse, admin
-from playmart.warehouse.revisions import RevisedTable
+from playmart.warehouse import Table, TableSpec, Warehouse, admin, maintenance
+from playmart.warehouse.revisions import PartitionRewriter
 from playmart.warehouse.schema import SONGS, STAGING_EVENTS, USERS
-from tests.compare import assert_rows, final_plan, rows_of
+from tests.compare import assert_rows, files_of, final_plan, local_path, rows_of
 
 DAILY = TableSpec("daily", {"day": "date", "n": "int"}, partition_by=("day",))
 KEYED = TableSpec("keyed", {"id": "bigint", "key": "bigint"}, primary_key="id", identity=True, bucket_by="key")
+PLAIN = TableSpec("plain", {"id": "bigint"})
 MONDAY, TUESDAY, WEDNESDAY = (dt.date(2021, 1, day) for day in (4, 5, 6))
 
 
@@ -20,16 +21,20 @@ def daily(spark, *rows):
     return literal_rows(spark, rows, **DAILY.columns)
 
 
-def moved(warehouse, tmp_path):
+def failing_rows(spark):
+    return spark.range(4_000, numPartitions=8).where("assert_true(id < 3999, 'made to fail') IS NULL")
+
+
+def in_a_new_run(warehouse, tmp_path):
     """The same files under a location that the catalog has never seen, as in a new process."""
-    warehouse.folder.move_to(SharedPath(warehouse.spark, tmp_path / "it's moved"))
-    return Warehouse(warehouse.spark, str(tmp_path / "it's moved"))
+    shutil.copytree(local_path(warehouse.folder.uri), tmp_path / "it's a copy")
+    return Warehouse(warehouse.spark, str(tmp_path / "it's a copy"))
 
 
 def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse, tmp_path):
     warehouse.create(USERS).append(literal_rows(spark, [(1, "a", "b", "F", "free")], **USERS.columns))
     warehouse.create(DAILY).append(daily(spark, (MONDAY, 1)))
-    warehouse = moved(warehouse, tmp_path)
+    warehouse = in_a_new_run(warehouse, tmp_path)
     for _ in range(2):
         admin.reset(warehouse)
         assert_rows(
@@ -47,6 +52,21 @@ def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse, tmp_path)
     assert_rows(warehouse.read(DAILY), [(MONDAY, 1)])
 
 
+def test_a_run_deletes_no_file_that_it_did_not_write(spark, warehouse, tmp_path):
+    warehouse.replace(PLAIN, spark.range(3))
+    warehouse = in_a_new_run(warehouse, tmp_path)
+    root, inherited = local_path(warehouse.folder.uri), warehouse.open(PLAIN)
+    (root / "plain/notes.txt").write_text("somebody else's file")
+    files_before = set(root.rglob("*"))
+    for size in range(4):
+        warehouse.replace(PLAIN, spark.range(size))
+    warehouse.drop(PLAIN)
+    assert not warehouse.exists(PLAIN)
+    assert files_before <= set(root.rglob("*"))
+    unused = [local_path(uri).name for uri in warehouse.unused_folders()]
+    assert unused[0] == inherited.version and len(unused) == 3
+
+
 def test_only_staging_tables_may_exist_before_creation(warehouse):
     warehouse.create(STAGING_EVENTS)
     admin.create_tables(warehouse)
@@ -63,7 +83,7 @@ def test_reading_does_not_create_a_table(warehouse):
 def test_a_table_keeps_its_buckets_and_needs_no_shuffle_by_its_key(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "first"), buckets=7)
     warehouse.create(KEYED).append(spark.range(100).toDF("key"))
-    table = moved(warehouse, tmp_path).open(KEYED)
+    table = in_a_new_run(warehouse, tmp_path).open(KEYED)
     assert table.buckets == 7
     assert table.read().where("key = 42").count() == 1
     assert "Exchange" not in final_plan(table.read().groupBy("key").count())
@@ -72,48 +92,118 @@ def test_a_table_keeps_its_buckets_and_needs_no_shuffle_by_its_key(spark, tmp_pa
 def test_ids_start_at_zero_and_grow_with_each_append(spark, warehouse):
     table = warehouse.create(KEYED)
     table.append(spark.range(50).toDF("key"))
-    table.append_new(spark.range(40, 90).toDF("key"))
+    for end in (70, 70, 90):
+        table.append_new(spark.range(40, end).toDF("key"))
     rows = sorted(rows_of(table.read()))
     assert rows[0][0] == 0 and len({row_id for row_id, _ in rows}) == len(rows) == 90
-    assert {key for _, key in rows[:50]} == set(range(50))
+    assert {key for _, key in rows[:50]} == set(range(50)) and {key for _, key in rows[:70]} == set(range(70))
 
 
 def test_a_hot_bucket_is_written_by_several_tasks(spark, settings, warehouse):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
     table = warehouse.create(KEYED)
     table.append(spark.range(200_000, numPartitions=8).select(F.lit(77).cast("bigint").alias("key")))
-    assert len(table.files()) > 1
+    assert len(files_of(table)) > 1
     assert table.read().select("id").distinct().count() == 200_000
 
 
 def test_a_failed_write_leaves_no_rows(spark, warehouse):
-    table = warehouse.create(TableSpec("plain", {"id": "bigint"}))
+    table = warehouse.create(PLAIN)
     with pytest.raises(Exception, match="made to fail"):
-        table.append(spark.range(4_000, numPartitions=8).where("assert_true(id < 3999, 'made to fail') IS NULL"))
+        table.append(failing_rows(spark))
     assert table.read().count() == 0
 
 
+def test_a_failed_replacement_changes_nothing(spark, warehouse):
+    warehouse.replace(PLAIN, spark.range(2))
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.replace(PLAIN, failing_rows(spark))
+    assert_rows(warehouse.read(PLAIN), [(0,), (1,)])
+    assert warehouse.unused_folders() == []
+
+
+def test_a_replacement_may_read_the_table_and_is_seen_by_other_sessions(spark, warehouse):
+    other = Warehouse(spark.newSession(), warehouse.folder.uri)
+    warehouse.replace(DAILY, daily(spark, (MONDAY, 1), (TUESDAY, 2)))
+    assert other.read(DAILY).count() == 2
+    warehouse.replace(DAILY, warehouse.read(DAILY).where("n = 2"))
+    assert_rows(other.read(DAILY), [(TUESDAY, 2)])
+    assert_rows(other.sql("SELECT n FROM daily"), [(2,)])
+
+
+def test_a_labelled_append_adds_only_what_its_earlier_attempts_left_out(spark, warehouse):
+    table, rows = warehouse.create(DAILY), [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2)]
+    table.append_once(daily(spark, rows[0]), "batch-1")
+    table.append_once(daily(spark, *rows), "batch-1-2")
+    table.append(daily(spark, *rows))
+    for _ in range(2):
+        table.append_once(daily(spark, *rows), "batch-1")
+        assert_rows(table.read(), rows * 3)
+
+
+@pytest.mark.parametrize("max_hashes", [0, 1_000])
+def test_a_large_table_is_compared_only_where_the_new_rows_fall(spark, warehouse, monkeypatch, max_hashes):
+    monkeypatch.setattr("playmart.warehouse.table.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", max_hashes)
+    table = warehouse.create(DAILY)
+    table.append(daily(spark, (MONDAY, 1), (TUESDAY, 2), (TUESDAY, None)))
+    (monday,) = (uri for uri in files_of(table) if str(MONDAY) in uri)
+    local_path(monday).write_text("made unreadable for the test")
+    rows = [(TUESDAY, 2), (TUESDAY, None), (TUESDAY, 3), (WEDNESDAY, 2)]
+    for batch in (rows, rows, []):
+        table.append_new(daily(spark, *batch))
+    assert_rows(table.read_partitions([TUESDAY, WEDNESDAY]), rows)
+
+    unpartitioned = warehouse.create(KEYED)
+    for end in (5, 9):
+        unpartitioned.append_new(spark.range(end).toDF("key"))
+    assert_rows(unpartitioned.read().select("key"), [(key,) for key in range(9)])
+
+
 def test_a_revision_replaces_and_empties_only_its_partitions(spark, warehouse):
-    table = RevisedTable(warehouse, DAILY)
-    table.revise(daily(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    table = warehouse.create(DAILY)
+    PartitionRewriter(table).revise(daily(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
     for _ in range(2):
-        doubled = table.read().where(F.col("day") == MONDAY).withColumn("n", F.col("n") * 2)
-        table.revise(doubled, [MONDAY, TUESDAY], label="double")
+        doubled = table.read_partitions([MONDAY]).withColumn("n", F.col("n") * 2)
+        PartitionRewriter(table).revise(doubled, [MONDAY, TUESDAY], label="double")
     assert_rows(table.read(), [(MONDAY, 2), (WEDNESDAY, 3)])
-    assert_rows(table.table.read_files().select("day", "n"), [(MONDAY, 2), (WEDNESDAY, 3)])
+    assert_rows(table.read_files().select("day", "n"), [(MONDAY, 2), (WEDNESDAY, 3)])
 
 
 def test_an_interrupted_revision_is_completed_by_the_next_writer(spark, warehouse, tmp_path, monkeypatch):
     def lose_the_partition(table, rows):
-        table.drop_partitions([MONDAY])
+        table.empty_partition(MONDAY)
         raise ConnectionError
 
-    table = RevisedTable(warehouse, DAILY)
-    table.revise(daily(spark, (MONDAY, 1), (TUESDAY, 2)))
+    table = warehouse.create(DAILY)
+    table.append(daily(spark, (MONDAY, 1), (TUESDAY, 2)))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "overwrite", lose_the_partition)
-        table.revise(table.read().withColumn("n", F.col("n") + 10))
-    assert_rows(RevisedTable(moved(warehouse, tmp_path), DAILY).read(), [(MONDAY, 11), (TUESDAY, 12)])
+        PartitionRewriter(table).revise(table.read().withColumn("n", F.col("n") + 10))
+    reopened = PartitionRewriter(in_a_new_run(warehouse, tmp_path).open(DAILY))
+    assert_rows(reopened.table.read(), [(MONDAY, 11), (TUESDAY, 12)])
+
+
+def test_a_vacuum_keeps_each_row_once_under_its_first_id_in_fewer_files(spark, warehouse):
+    table = warehouse.create(KEYED)
+    keys = literal_rows(spark, [(key,) for key in [*range(20), None]], key="bigint")
+    table.append(keys)
+    first_rows, n_files = rows_of(table.read()), len(files_of(table))
+    table.append(keys)
+    table.ledger.record("finished-batch")
+    assert_rows(maintenance.vacuum(warehouse, [KEYED]), [("keyed", 42, 21)])
+    table = warehouse.open(KEYED)
+    assert rows_of(table.read()) == first_rows and len(files_of(table)) == n_files
+    assert "finished-batch" in table.ledger
+
+
+def test_the_storage_report_agrees_with_the_files(spark, warehouse):
+    assert maintenance.storage_report(warehouse).isEmpty()
+    warehouse.create(PLAIN)
+    table = warehouse.replace(DAILY, daily(spark, (MONDAY, 1), (MONDAY, 1), (TUESDAY, None)))
+    sizes = [local_path(uri).stat().st_size for uri in files_of(table)]
+    expected = [("daily", 3, 2, 2, sum(sizes), max(sizes)), ("plain", 0, 0, 0, 0, None)]
+    assert_rows(maintenance.storage_report(warehouse), expected)
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
