@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.sessions import SESSION, session_plays, with_next_track
+from playmart.analytics.sessions import SESSION, session_plays, track_steps
 from playmart.functions.text import normalise
 from playmart.operators.baskets import frequent_itemsets, frequent_pairs
 from playmart.operators.graphs import component_roots, page_rank
@@ -65,10 +65,9 @@ def identity_groups(records: DataFrame) -> DataFrame:
 
 def flow_rank(events: DataFrame) -> DataFrame:
     """PageRank over all played artists. Each change of artist within a session adds 1 to that edge's weight."""
-    steps = with_next_track(session_plays(events))
     # Plays that lead to no other artist stay, without a target, so that their artists are nodes too.
     target = F.nullif(F.col("next.artist"), F.col("artist")).alias("target")
-    flows = steps.groupBy(F.col("artist").alias("source"), target).agg(F.count("*").alias("weight"))
+    flows = track_steps(events).groupBy(F.col("artist").alias("source"), target).agg(F.count("*").alias("weight"))
     flows = materialize(flows, "artist-flows")
     nodes = flows.select(F.col("source").alias("node")).distinct()
     return page_rank(nodes, flows.dropna(subset="target")).withColumnRenamed("node", "artist")

@@ -9,26 +9,27 @@ from playmart.functions.calendar import SECOND_MS
 from playmart.functions.events import is_play
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import with_share
-from playmart.operators.sequences import with_next
+from playmart.operators.sequences import steps
 
 SESSION = ["userid", "sessionid"]
 
 _EVENT_ORDER = ["ts", "iteminsession", "page"]
+_PLAY_ORDER = ["ts", "artist", "song"]
 
 
 def session_events(events: DataFrame) -> DataFrame:
-    """The events that belong to a session and have a time, each once."""
-    return events.select(*SESSION, *_EVENT_ORDER).dropna(subset=[*SESSION, "ts"]).distinct()
+    """The events that belong to a session and have a time. Repeats stay."""
+    return events.select(*SESSION, *_EVENT_ORDER).dropna(subset=[*SESSION, "ts"])
 
 
 def session_plays(events: DataFrame) -> DataFrame:
-    """The plays that belong to a session and have a time, an artist and a title, each once."""
-    return events.where(is_play()).select(*SESSION, "ts", "artist", "song").dropna().distinct()
+    """The plays that belong to a session and have a time, an artist and a title. Repeats stay."""
+    return events.where(is_play()).select(*SESSION, *_PLAY_ORDER).dropna()
 
 
-def with_next_track(plays: DataFrame) -> DataFrame:
-    """Add to `session_plays` the artist and song that the session played `next`."""
-    return with_next(plays, SESSION, ["ts", "artist", "song"], ["artist", "song"])
+def track_steps(events: DataFrame) -> DataFrame:
+    """Each of the `session_plays` once, with the play that came `next` in its session."""
+    return steps(session_plays(events), SESSION, _PLAY_ORDER)
 
 
 def summarise(events: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ def summarise(events: DataFrame) -> DataFrame:
     position = F.struct(*_EVENT_ORDER)
     return (
         session_events(events)
+        .distinct()
         .groupBy(*SESSION)
         .agg(
             F.min("ts").alias("first_ts"),
@@ -51,7 +53,7 @@ def summarise(events: DataFrame) -> DataFrame:
 def page_moves(events: DataFrame) -> DataFrame:
     """How often each page directly follows another within a session, and its share of the moves from that page."""
     moves = (
-        with_next(session_events(events.dropna(subset="page")), SESSION, _EVENT_ORDER, ["page"])
+        steps(session_events(events.dropna(subset="page")), SESSION, _EVENT_ORDER)
         .select(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
         .dropna()
         .groupBy("from_page", "to_page")
@@ -62,12 +64,10 @@ def page_moves(events: DataFrame) -> DataFrame:
 
 def skip_rates(events: DataFrame, skip_ms: int = 30 * SECOND_MS) -> DataFrame:
     """How often each track is left within `skip_ms`, among its plays after which the session went on."""
-    instants = events.select(*SESSION, "ts").dropna().distinct()
-    pauses = with_next(instants, SESSION, ["ts"], ["ts"]).select(
-        *SESSION, "ts", (F.col("next.ts") - F.col("ts")).alias("pause")
-    )
+    instants = steps(session_events(events), SESSION, ["ts"])
+    pauses = instants.select(*SESSION, "ts", (F.col("next.ts") - F.col("ts")).alias("pause"))
     return (
-        skew_join(session_plays(events), pauses, [*SESSION, "ts"])
+        skew_join(session_plays(events).distinct(), pauses, [*SESSION, "ts"])
         .groupBy("artist", "song")
         .agg(
             F.count("*").alias("n_plays"),

@@ -68,10 +68,10 @@ def level_versions(sightings: DataFrame) -> DataFrame:
     """Turn (user_id, ts, level) rows into numbered versions. Of several levels at one ts, the greatest counts."""
     user = ["user_id"]
     levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    changes = with_previous(levels, user, ["ts"], ["level"]).where("level IS DISTINCT FROM previous.level")
+    changes = with_previous(levels, user, ["ts", "level"]).where("level IS DISTINCT FROM previous.level")
     starts = materialize(changes.drop("previous"), "level-changes")
     numbered = with_running_total(starts, user, "ts", F.lit(1), "version")
-    return with_next(numbered, user, ["ts"], ["ts"]).select(
+    return with_next(numbered, user, ["ts"]).select(
         "user_id",
         F.col("version").cast("int"),
         "level",

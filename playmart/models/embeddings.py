@@ -9,7 +9,7 @@ from playmart.functions.calendar import HOUR_MS, SECOND_MS, epoch_seconds
 from playmart.functions.vectors import norm, vector_sum
 from playmart.models.factors import factorise, matrix_ids
 from playmart.operators.joins import skew_join
-from playmart.operators.sequences import with_next
+from playmart.operators.sequences import steps
 from playmart.runtime import literal_rows, materialize
 from playmart.warehouse import TableSpec
 
@@ -41,10 +41,10 @@ def embed_songs(songplays: DataFrame, songs: DataFrame, size: int = 16) -> DataF
 def _neighbour_counts(songplays: DataFrame) -> DataFrame:
     """How often each song is played directly before or after each other one."""
     session = ["user_id", "session_id"]
-    played = songplays.select(*session, epoch_seconds("start_time").alias("second"), "song_id").dropna().distinct()
-    steps = with_next(played, session, ["second", "song_id"], ["song_id"], HOUR_MS // SECOND_MS)
+    played = songplays.select(*session, epoch_seconds("start_time").alias("second"), "song_id").dropna()
+    moves = steps(materialize(played, "session-songs"), session, ["second", "song_id"], HOUR_MS // SECOND_MS)
     both_ways = F.stack(F.lit(2), "song_id", "next.song_id", "next.song_id", "song_id").alias("song_id", "neighbour")
-    return steps.where("song_id != next.song_id").select(both_ways).groupBy("song_id", "neighbour").count()
+    return moves.where("song_id != next.song_id").select(both_ways).groupBy("song_id", "neighbour").count()
 
 
 def _learn(songplays: DataFrame, size: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.sessions import session_plays, with_next_track
+from playmart.analytics.sessions import track_steps
 from playmart.operators.ranking import top_k, with_share
 from playmart.warehouse import TableSpec
 
@@ -26,7 +26,7 @@ NEXT_TRACKS = TableSpec(
 def likeliest_successors(events: DataFrame, places: int = 3) -> DataFrame:
     """Each track's commonest successors within sessions. Repeating a track is not a move."""
     moves = (
-        with_next_track(session_plays(events))
+        track_steps(events)
         .where("next.artist != artist OR next.song != song")
         .groupBy("artist", "song", F.col("next.artist").alias("next_artist"), F.col("next.song").alias("next_song"))
         .agg(F.count("*").alias("n_moves"))

@@ -1,62 +1,54 @@
 """Window functions over ordered groups that may be too large for one task.
 
 A plain window sends a whole group, such as a shared account, to one task. These operators cut each group into
-slices along the integer column it is ordered by, work within the slices, and then connect the slices using at
-most two rows of each.
+slices along its order, work within the slices, and then connect the slices using at most two rows of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS
 from playmart.functions.numbers import truncating_div
+from playmart.operators.joins import union_all
+from playmart.operators.ranking import number_rows
 
+# A slice of up to this many rows never holds up its task.
+SMALL_SLICE_ROWS = 20_000
+_SAMPLED_PER_SMALL_SLICE = 20
+_SLICES_PER_TASK = 16
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], slice_width: int = HOUR_MS
-) -> DataFrame:
-    """Add `next`, a struct of the `carry` columns of the group's following row; null on its last row.
 
-    `order` must tell a group's rows apart, and its first column must be a non-null integer.
+def steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int = HOUR_MS) -> DataFrame:
+    """The distinct `keys` and `order` of any rows, with `next`: the group's following `order`, null on its last row.
+
+    The first column of `order` must be a non-null integer. `rows` are read twice, so they should be cheap to read.
     """
-    return _with_neighbour(rows, keys, order, carry, slice_width, "next", F.asc)
+    rows = rows.select(*keys, *order)
+    sliced = rows.withColumn("_slice", truncating_div(order[0], slice_width))
+    largest_slice, fair_share = _estimate_sizes(sliced, keys)
+    if largest_slice > max(fair_share, SMALL_SLICE_ROWS):
+        # A burst or a stuck clock: time can't divide the group, so the rows are sorted across tasks and counted off.
+        numbered = number_rows(rows.distinct(), [*keys, *order], "_slice")
+        slice_rows = max(fair_share // _SLICES_PER_TASK, SMALL_SLICE_ROWS)
+        sliced = numbered.withColumn("_slice", truncating_div("_slice", slice_rows))
+    return _link(sliced, keys, order, "next")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], slice_width: int = HOUR_MS
-) -> DataFrame:
-    """Add `previous`, the mirror image of `with_next`."""
-    return _with_neighbour(rows, keys, order, carry, slice_width, "previous", F.desc)
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int = HOUR_MS) -> DataFrame:
+    """Add `next`, a struct of the `order` columns of the group's following row; null on its last row.
 
+    The first column of `order` must be a non-null integer that no two rows of a group share, which bounds a slice.
+    """
+    return _link(rows.withColumn("_slice", truncating_div(order[0], slice_width)), keys, order, "next")
 
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    slice_width: int,
-    name: str,
-    direction: Callable[[str], Column],
-) -> DataFrame:
-    ordering = [direction(column) for column in order]
-    neighbour = F.lead(F.struct(*carry))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    sliced = rows.withColumn("_slice", truncating_div(order[0], slice_width)).withColumns(
-        {"_inside": neighbour.over(in_slice), "_is_first": F.row_number().over(in_slice) == 1}
-    )
-    is_last = F.col("_inside").isNull()
-    inner = sliced.where(~is_last).select(*rows.columns, F.col("_inside").alias(name))
-    last = (
-        sliced.where(F.col("_is_first") | is_last)
-        .withColumn(name, neighbour.over(Window.partitionBy(*keys).orderBy(*ordering)))
-        .where(is_last)
-        .select(*rows.columns, name)
-    )
-    return inner.unionByName(last)
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int = HOUR_MS) -> DataFrame:
+    """Add `previous`, the mirror image of `with_next`."""
+    return _link(rows.withColumn("_slice", truncating_div(order[0], slice_width)), keys, order, "previous")
 
 
 def with_running_total(
@@ -64,15 +56,39 @@ def with_running_total(
 ) -> DataFrame:
     """Add column `name`: the sum of `amount` over the group's rows up to and including this `position`.
 
-    Keys and positions must not be null. Without keys the whole table is one group.
+    Positions are non-null integers that few rows of a group share. Without keys the whole table is one group.
     """
     sliced = rows.withColumns({"_slice": truncating_div(position, slice_width), "_amount": amount})
-    slice_keys = [*keys, "_slice"]
-    through_slice = F.sum("_amount").over(Window.partitionBy(*keys).orderBy("_slice"))
-    carried_in = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(*slice_keys, (through_slice - F.col("_amount")).alias("_carried"))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Each slice gets an opening balance, which sorts first because it has no position.
+    openings = sliced.groupBy(*keys, "_slice").agg(F.sum(F.sum("_amount")).over(earlier_slices).alias("_amount"))
+    balance = F.sum("_amount").over(Window.partitionBy(*keys, "_slice").orderBy(position))
+    return union_all([sliced, openings]).select(*rows.columns, balance.alias(name)).dropna(subset=position)
+
+
+def _estimate_sizes(sliced: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The rows of the largest slice and of a task's fair share, going by a sample. Only speed depends on them."""
+    rate = min(1.0, _SAMPLED_PER_SMALL_SLICE / SMALL_SLICE_ROWS)
+    sizes = sliced.sample(rate, seed=0).groupBy(*keys, "_slice").count()
+    largest, n_rows = (int((size or 0) / rate) for size in sizes.agg(F.max("count"), F.sum("count")).first())
+    return largest, n_rows // int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _link(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Give each row its 'next' or 'previous' neighbour. Of rows that are equal in `order`, one stays."""
+    columns = [column for column in sliced.columns if column != "_slice"]
+    ordering = list(map(F.asc if name == "next" else F.desc, order))
+    own, neighbour = F.struct(*order), F.lead(F.struct(*order))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
+    linked = sliced.withColumns({"_inside": neighbour.over(in_slice), "_is_first": F.rank().over(in_slice) == 1})
+    linked = linked.where(~F.col("_inside").eqNullSafe(own))
+
+    is_last = F.col("_inside").isNull()
+    inner = linked.where(~is_last).select(*columns, F.col("_inside").alias(name))
+    last = (
+        linked.where(F.col("_is_first") | is_last)
+        .withColumn(name, neighbour.over(Window.partitionBy(*keys).orderBy(*ordering)))
+        .where(is_last)
+        .select(*columns, name)
     )
-    within_slice = F.sum("_amount").over(Window.partitionBy(*slice_keys).orderBy(position))
-    return sliced.join(carried_in, slice_keys).select(*rows.columns, (F.col("_carried") + within_slice).alias(name))
+    return inner.unionByName(last)

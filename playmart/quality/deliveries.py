@@ -57,7 +57,7 @@ def item_gaps(events: DataFrame) -> DataFrame:
     """The runs of item numbers that each session lacks between 0 and its highest one."""
     item = F.col("iteminsession")
     items = events.where(F.col("sessionid").isNotNull() & (item >= 0)).select("sessionid", item).distinct()
-    linked = with_previous(items, ["sessionid"], ["iteminsession"], ["iteminsession"], _ITEMS_PER_SLICE)
+    linked = with_previous(items, ["sessionid"], ["iteminsession"], _ITEMS_PER_SLICE)
     expected = F.coalesce(F.col("previous.iteminsession") + 1, F.lit(0))
     return linked.where(item > expected).select(
         "sessionid",

@@ -14,7 +14,7 @@ from playmart.operators.graphs import component_roots, page_rank
 from playmart.operators.joins import skew_join
 from playmart.operators.nearest import top_inner_products
 from playmart.operators.ranking import number_rows
-from playmart.operators.sequences import with_next, with_previous, with_running_total
+from playmart.operators.sequences import steps, with_next, with_previous, with_running_total
 from playmart.operators.similarity import edit_distance_join
 from playmart.runtime import literal_rows
 from tests.compare import assert_rows, edit_distance, rows_of
@@ -32,12 +32,29 @@ def test_sliced_windows_equal_plain_ones(sequence, slice_width):
     whole_group = Window.partitionBy("key").orderBy("at", "tag")
     for sliced, plain in ((with_next, F.lead), (with_previous, F.lag)):
         expected = sequence.withColumn("other", plain(F.struct("at", "tag")).over(whole_group))
-        assert rows_of(sliced(sequence, ["key"], ["at", "tag"], ["at", "tag"], slice_width)) == rows_of(expected)
+        assert rows_of(sliced(sequence, ["key"], ["at", "tag"], slice_width)) == rows_of(expected)
     for keys in (["key"], []):
         expected = sequence.withColumn("total", F.sum("at").over(Window.partitionBy(*keys).orderBy("at")))
         assert rows_of(with_running_total(sequence, keys, "at", F.col("at"), "total", slice_width)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("slice_width", "small_slice"), [(1, 1_000), (7, 1_000), (1_000, 1_000), (1_000, 3)])
+def test_steps_skip_repeats_however_the_groups_are_cut(sequence, monkeypatch, slice_width, small_slice):
+    monkeypatch.setattr("playmart.operators.sequences.SMALL_SLICE_ROWS", small_slice)
+    repeated = sequence.union(sequence.where("at % 2 = 0")).union(sequence.where("at % 3 = 0"))
+    following = F.lead(F.struct("at", "tag")).over(Window.partitionBy("key").orderBy("at", "tag"))
+    found = steps(repeated, ["key"], ["at", "tag"], slice_width)
+    assert rows_of(found) == rows_of(sequence.withColumn("next", following))
+
+
+def test_a_group_stuck_at_one_instant_is_shared_between_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stuck = spark.range(400_000).selectExpr("1 AS key", "0 AS at", "id")
+    linked = steps(stuck, ["key"], ["at", "id"])
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("next.id = id + 1")).alias("n")).collect()
+    assert sum(task.n for task in tasks) == 399_999 and max(task.n for task in tasks) < 200_000
+
+
 @pytest.mark.parametrize("n_ranges", [1, 13])
 def test_row_numbers_do_not_depend_on_the_ranges(spark, settings, n_ranges):
     settings({"spark.sql.shuffle.partitions": n_ranges, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
