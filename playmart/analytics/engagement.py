@@ -91,6 +91,29 @@ def funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def subscribers(events: DataFrame) -> DataFrame:
+    """For each date with activity, the users who are paying at its end and the three movements that led there.
+
+    A user's last level of a day counts, 'paid' winning a tie, and holds until they are seen again.
+    """
+    is_paid = F.col("level") == "paid"
+    days = (
+        events.dropna(subset=["userid", "ts"])
+        .where(F.col("level").isin("free", "paid"))
+        .groupBy("userid", utc_date("ts").alias("activity_date"))
+        .agg(F.max("ts").eqNullSafe(F.max(F.when(is_paid, F.col("ts")))).alias("pays"))
+        .withColumn("paid_before", F.lag("pays").over(Window.partitionBy("userid").orderBy("activity_date")))
+    )
+    pays, paid_before = F.col("pays"), F.col("paid_before")
+    movements = days.groupBy("activity_date", F.unix_date("activity_date").alias("day")).agg(
+        F.count_if(pays & paid_before.isNull()).alias("n_first_seen"),
+        F.count_if(pays & ~paid_before).alias("n_upgraded"),
+        F.count_if(~pays & paid_before).alias("n_downgraded"),
+    )
+    change = F.col("n_first_seen") + F.col("n_upgraded") - F.col("n_downgraded")
+    return with_running_total(movements, [], "day", change, "n_paying", slice_width=365).drop("day")
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """For each day, the most staged plays running at once, as a running sum of starts less ends."""
     played = events.where(is_play()).select("userid", "ts", *played_track()).where("ts IS NOT NULL AND seconds > 0")

@@ -123,6 +123,14 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.funnel(Dataset(spark, data_dir).log_events())
 
 
+def subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the paying users at the end of each day, which the user dimension can't tell since it keeps every level.
+
+    Each day's change is explained by the users first seen as paying, the upgrades and the downgrades.
+    """
+    return engagement.subscribers(Dataset(spark, data_dir).log_events())
+
+
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's busiest instant, to size the servers that deliver the audio.
 

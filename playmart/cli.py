@@ -19,8 +19,10 @@ from playmart.quality import validation
 from playmart.registry import all_jobs
 from playmart.runtime import materialize
 from playmart.session import build_session
-from playmart.sources.delivery import Delivery
+from playmart.sources.delivery import Delivery, is_archive
 from playmart.sources.files import Prefix
+from playmart.sources.mapping import read_mapping
+from playmart.streaming.sync import sync
 from playmart.warehouse import Warehouse, admin, maintenance
 from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_MONTH, STAR_TABLES
 
@@ -87,6 +89,17 @@ def _merge(args: argparse.Namespace) -> None:
     _show(validation.table_sizes(warehouse, STAR_TABLES).orderBy("table_no"))
 
 
+def _sync(args: argparse.Namespace) -> None:
+    """Load the raw files that no earlier sync has loaded, and bring the star up to date."""
+    if any(map(is_archive, (args.logs, args.mapping, args.songs))):
+        raise argparse.ArgumentError(None, "sync reads JSON files; use load or merge for archives")
+    _require_sources(args)
+    warehouse = _warehouse(args)
+    logs, songs = (Prefix.of(warehouse.spark, location) for location in (args.logs, args.songs))
+    sync(warehouse, logs, read_mapping(warehouse.spark, args.mapping), songs)
+    _show(validation.table_sizes(warehouse).orderBy("table_no"))
+
+
 def _audit(args: argparse.Namespace) -> None:
     """Compare the star, row by row, with what the staging tables give."""
     warehouse = _warehouse(args)
@@ -143,12 +156,15 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
+    _require_sources(args)
+    return Delivery.at(build_session(args.master), args.logs, args.mapping, args.songs)
+
+
+def _require_sources(args: argparse.Namespace) -> None:
     """A mistyped prefix must not pass for an empty delivery, least of all before a reset."""
-    spark = build_session(args.master)
     for location in (args.logs, args.mapping, args.songs):
-        if not Prefix.of(spark, location).covers_anything():
+        if not Prefix.of(build_session(args.master), location).covers_anything():
             raise FileNotFoundError(f"nothing found at {location}")
-    return Delivery.at(spark, args.logs, args.mapping, args.songs)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -180,18 +196,20 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--logs", required=True, help="path prefix of the JSON-lines log files")
     delivery.add_argument("--mapping", required=True, help="JSON file with the path of each event column")
     delivery.add_argument("--songs", required=True, help="path prefix of the one-song JSON files")
-    delivery.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")
 
     reset = add(_reset, warehouse)
     reset.add_argument("--by-month", action="store_true", help="also split the fact table by month, for faster merges")
-    load = add(_load, warehouse, delivery)
+    load = add(_load, warehouse, delivery, strict)
     load.add_argument("--load-id", help="name under which a stopped load can be resumed")
     validate = add(_validate, warehouse)
     validate.add_argument("--fail-on-duplicates", action="store_true", help="exit with 1 if keys repeat")
     for command in (_refresh, _merge):
-        add(command, warehouse, delivery)
+        add(command, warehouse, delivery, strict)
+    add(_sync, warehouse, delivery)
     for command in (_audit, _vacuum, _storage):
         add(command, warehouse)
     add(_sql, warehouse, output).add_argument("query")
@@ -199,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, output)
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
-    run.add_argument("--warehouse", dest="warehouse_dir", help="folder for the job's tables; by default a temporary one")
+    run.add_argument("--warehouse", dest="warehouse_dir", help="folder for the job's tables; temporary by default")
     run.add_argument("--strict", action="store_true", default=None, help="fail on a rejected row")
     run.add_argument("--cutoff", type=dt.date.fromisoformat, help="cutoff date of a model or backfill")
     run.add_argument("--buckets", type=int, help="buckets of a layout job")

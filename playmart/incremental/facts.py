@@ -7,18 +7,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.events import is_play
 from playmart.incremental.batches import distinct_dates
-from playmart.incremental.star import merge_table
+from playmart.incremental.star import merge_table, with_played_songs
 from playmart.plans.inserts import quarantine
 from playmart.plans.star import PLAY_FIELDS, Star, play_events
 from playmart.runtime import concurrently, materialize
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.revisions import PartitionRewriter
-from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, SONGPLAYS_BY_MONTH, STAGING_EVENTS
+from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, SONGPLAYS_BY_MONTH, STAGING_EVENTS, STAGING_SONGS
 
 PENDING_PLAYS = TableSpec("pending_plays", {name: STAGING_EVENTS.columns[name] for name in PLAY_FIELDS})
 
+MATCH_FIELDS = ["artist_name", "title", "duration", "song_id", "artist_id"]
+# Both sides of the match as they have arrived so far. A matched play stays too, since a later song may match it again.
+WAITING_PLAYS = TableSpec("waiting_plays", PENDING_PLAYS.columns)
+KNOWN_SONGS = TableSpec("known_songs", {name: STAGING_SONGS.columns[name] for name in MATCH_FIELDS})
+
 _MERGED = "merged-"
+_MATCHING = "matching.started"
 
 
 def merge_batch(warehouse: Warehouse, batch: Star, batch_date: dt.date) -> None:
@@ -35,7 +42,8 @@ def with_first_batch(warehouse: Warehouse) -> DataFrame:
     entries = [entry for entry in table.ledger.entries() if entry.startswith(_MERGED)]
     batches = sorted((table.ledger[entry]["next_id"], entry.removeprefix(_MERGED)) for entry in entries)
     candidates = [F.when(F.col("songplay_id") < next_id, batch_date) for next_id, batch_date in batches]
-    return table.read().select(*SONGPLAYS.columns, F.coalesce(*candidates, F.lit(None)).cast("date").alias("first_batch"))
+    first_batch = F.coalesce(*candidates, F.lit(None)).cast("date")
+    return table.read().select(*SONGPLAYS.columns, first_batch.alias("first_batch"))
 
 
 def append_by_day(warehouse: Warehouse, batch: Star) -> None:
@@ -43,16 +51,17 @@ def append_by_day(warehouse: Warehouse, batch: Star) -> None:
     table = warehouse.table(SONGPLAYS_BY_DAY)
     concurrently(
         warehouse.spark,
-        [lambda: table.append_new(batch.rows(SONGPLAYS)), lambda: quarantine(warehouse, batch, SONGPLAYS)],
+        [lambda: table.append_new(batch.valid_candidates(SONGPLAYS)), lambda: quarantine(warehouse, batch, SONGPLAYS)],
     )
 
 
 def backfill(warehouse: Warehouse, late: Star) -> None:
     """Fold late events into the table stored by day. The days that gain rows are rewritten, and no others."""
+    late = with_played_songs(late)
 
     def rewrite_gaining_days() -> None:
         days = PartitionRewriter(warehouse.table(SONGPLAYS_BY_DAY))
-        with days.table.missing(late.rows(SONGPLAYS)) as new_rows:
+        with days.table.missing(late.valid_candidates(SONGPLAYS)) as new_rows:
             gained = materialize(SONGPLAYS_BY_DAY.with_derived(new_rows), "gained-songplays")
         if gaining := distinct_dates(gained, "play_date"):
             days.revise(days.table.read_partitions(gaining).unionByName(gained))
@@ -63,7 +72,7 @@ def backfill(warehouse: Warehouse, late: Star) -> None:
 def hold_unmatched(warehouse: Warehouse, batch: Star) -> None:
     """Keep in the pending table the batch's plays that lack nothing but a matching song."""
     unmatched = play_events(batch.events.dropna(subset=["ts", "userid"]), batch.songs, matched=False)
-    warehouse.table(PENDING_PLAYS).append_new(unmatched.select(PLAY_FIELDS).distinct())
+    warehouse.table(PENDING_PLAYS).append_new(unmatched)
 
 
 def rematch(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
@@ -77,3 +86,30 @@ def rematch(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
         warehouse.table(SONGPLAYS_BY_MONTH).append_new(recovered)
         warehouse.replace(PENDING_PLAYS, play_events(pending, new_songs, matched=False))
     return recovered
+
+
+def match_both_ways(warehouse: Warehouse, batch: Star, label: str) -> None:
+    """Add the songplays of a batch's plays with all songs so far, and of its new songs with all plays so far.
+
+    Both are stored under `label` first and matched from these files. So a batch that runs again finds the same songs
+    new, and Spark knows their size: a few new songs wake their plays without a shuffle of all others.
+    """
+    waiting, known = _match_sides(warehouse)
+    earlier_plays = waiting.read_files()
+    landings = [
+        lambda: waiting.append_once(batch.events.where(is_play()), label),
+        lambda: known.append_new(batch.songs, label),
+    ]
+    concurrently(warehouse.spark, landings)
+    woken = play_events(earlier_plays, known.read_files(label), matched=True)
+    merge_table(warehouse, Star(waiting.read_files(label).unionByName(woken), known.read()), SONGPLAYS_BY_MONTH)
+
+
+def _match_sides(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The tables of plays and songs so far. A new fact table doesn't inherit those of a dropped one."""
+    ledger = warehouse.table(SONGPLAYS_BY_MONTH).ledger
+    if _MATCHING not in ledger:
+        warehouse.drop(WAITING_PLAYS)
+        warehouse.drop(KNOWN_SONGS)
+        ledger.record(_MATCHING)
+    return warehouse.table(WAITING_PLAYS), warehouse.table(KNOWN_SONGS)

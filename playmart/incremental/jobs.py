@@ -103,8 +103,8 @@ def rematch_late_songs(spark: SparkSession, data_dir: str, warehouse_dir: str |
         spark,
         [lambda: merge_table(warehouse, history, SONGPLAYS_BY_MONTH), lambda: facts.hold_unmatched(warehouse, history)],
     )
-    with screened(warehouse, song_source(spark, Dataset(spark, data_dir).location("song_files"))) as new_songs:
-        return facts.rematch(warehouse, new_songs)
+    new_songs = screened(warehouse, song_source(spark, Dataset(spark, data_dir).location("song_files")))
+    return facts.rematch(warehouse, new_songs)
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -138,8 +138,7 @@ def upsert_song_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     warehouse, dataset = Warehouse(spark, warehouse_dir), Dataset(spark, data_dir)
     catalogue.seed_songs(warehouse, dataset.staged_songs())
-    with screened(warehouse, song_source(spark, dataset.location("song_files"))) as changes:
-        catalogue.upsert_songs(warehouse, changes)
+    catalogue.upsert_songs(warehouse, screened(warehouse, song_source(spark, dataset.location("song_files"))))
     return warehouse.read(catalogue.CURRENT_SONGS)
 
 

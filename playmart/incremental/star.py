@@ -5,20 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from playmart.ingest.staging import screened
-from playmart.plans.inserts import insert
-from playmart.plans.star import Star
+from playmart.operators.joins import possible_matches
+from playmart.plans.inserts import insert_new
+from playmart.plans.star import Star, plays
 from playmart.runtime import concurrently
 from playmart.sources.delivery import Delivery
 from playmart.warehouse import Table, TableSpec, Warehouse
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAGING_SONGS
+from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, SONGPLAYS_BY_MONTH, STAGING_SONGS
+
+# Up to this size, matching a batch with the whole catalogue costs less than working out which part matters.
+SMALL_CATALOGUE_ROWS = 2_000_000
 
 _SEEDED = "history.done"
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> None:
     """Merge a raw delivery into the star. After a stop, simply run it again."""
-    with screened(warehouse, delivery.logs, strict) as events, screened(warehouse, delivery.songs, strict) as songs:
-        merge_staged(warehouse, Star(events, songs), strict)
+    events, songs = (screened(warehouse, source, strict) for source in (delivery.logs, delivery.songs))
+    merge_staged(warehouse, Star(events, songs), strict)
 
 
 def seed_from_history(warehouse: Warehouse, history: Star) -> None:
@@ -34,7 +38,7 @@ def merge_staged(warehouse: Warehouse, new: Star, strict: bool = False) -> None:
 
     def merge_facts() -> None:
         staged_songs = warehouse.table(STAGING_SONGS)
-        staged_songs.append_new(new.songs.select(*STAGING_SONGS.columns).distinct())
+        staged_songs.append_new(new.songs)
         merge_table(warehouse, Star(new.events, staged_songs.read()), SONGPLAYS_BY_MONTH, strict)
 
     dimensions = (partial(merge_table, warehouse, new, spec, strict) for spec in DIMENSIONS)
@@ -42,5 +46,13 @@ def merge_staged(warehouse: Warehouse, new: Star, strict: bool = False) -> None:
 
 
 def merge_table(warehouse: Warehouse, new: Star, spec: TableSpec, strict: bool = False) -> Table:
-    """Insert those of a star table's rows that equal no stored row. Stored rows and their ids stay as they are."""
-    return insert(warehouse, new, spec, strict, Table.append_new)
+    """Add a batch's new rows to one star table."""
+    return insert_new(warehouse, with_played_songs(new) if spec.name == SONGPLAYS.name else new, spec, strict)
+
+
+def with_played_songs(batch: Star) -> Star:
+    """Screen a large catalogue by the batch's titles as it is scanned, so a small batch doesn't shuffle all of it."""
+    if batch.songs.count() <= SMALL_CATALOGUE_ROWS:
+        return batch
+    titles = plays(batch.events).selectExpr("artist AS artist_name", "song AS title").distinct()
+    return Star(batch.events, possible_matches(batch.songs, titles, titles.count()))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.errors import RejectedRowsError
 from playmart.functions.json_text import split_objects
 from playmart.operators.joins import skew_join
-from playmart.runtime import cached, materialize
+from playmart.runtime import materialize
 from playmart.sources.files import RawRecords
 from playmart.sources.records import REJECTED, SKIPPED, Source, accepted
 from playmart.warehouse import Table, TableSpec, Warehouse
@@ -34,46 +33,56 @@ REFUSED_FILES = TableSpec(
 )
 
 
-@contextmanager
-def screened(warehouse: Warehouse, source: Source, strict: bool = False) -> Iterator[DataFrame]:
-    """Parse a source once and yield its accepted rows.
+def screened(warehouse: Warehouse, source: Source, strict: bool = False) -> DataFrame:
+    """Parse a source once and return its accepted rows.
 
-    Rejected records go to the error table first or, if `strict`, raise before anything is written.
+    Rejected records go to the error table or, if `strict`, raise before any table is written.
     """
-    with cached(source.parse()) as parsed:
-        errors = source.errors(parsed)
-        if not strict:
-            warehouse.table(LOAD_ERRORS).append_new(errors)
-        elif error := errors.orderBy("file_path", "line_no").first():
-            column = f" in {error.column_name}" if error.column_name else ""
-            raise RejectedRowsError(f"{error.file_path}, line {error.line_no}: {error.reason}{column}")
-        yield accepted(parsed)
-
-
-def load_records(warehouse: Warehouse, source: Source, strict: bool = False) -> Table:
-    """Append a source's accepted records, repeats included, to its staging table."""
-    table = warehouse.table(source.spec)
-    with screened(warehouse, source, strict) as rows:
-        table.append(rows)
+    parsed = materialize(source.parse(), f"parsed-{source.dataset}")
+    errors = source.errors(parsed)
+    if not strict:
+        warehouse.table(LOAD_ERRORS).append_new(errors)
+    elif error := errors.orderBy("file_path", "line_no").first():
+        column = f" in {error.column_name}" if error.column_name else ""
+        raise RejectedRowsError(f"{error.file_path}, line {error.line_no}: {error.reason}{column}")
+    return accepted(parsed)
+
+
+def load_records(warehouse: Warehouse, source: Source, strict: bool = False, load_id: str | None = None) -> Table:
+    """Append a source's accepted records, repeats included, to its staging table, and quarantine the others.
+
+    Normally each record is read, parsed and written just once, with no cache and no shuffle of log lines. A strict
+    load, or one that resumes a `load_id`, has to see all records before it writes, and so keeps a copy.
+    """
+    table, load_id = warehouse.table(source.spec), load_id or new_load_id()
+    if strict or table.has_begun(load_id):
+        table.append_once(screened(warehouse, source, strict), load_id)
+    else:
+        parsed = table.append_parts(source.parse(), load_id)
+        warehouse.table(LOAD_ERRORS).append_new(source.errors(parsed))
     return table
 
 
+def new_load_id() -> str:
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
 def load_clean_files(warehouse: Warehouse, source: Source) -> DataFrame:
     """Load each file all or nothing, record the refused ones for redelivery, and report on every file.
 
     The table's files carry each row's origin in two further columns, which the declared table doesn't show. They
     let a later run skip the lines that are stored already, and let the report count what was really written.
     """
-    table = warehouse.table(source.spec)
-    with cached(source.parse()) as parsed:
-        lines = source.raw.locate(parsed, parsed)
-        files = materialize(_file_verdicts(lines), "file-verdicts")
-        refused = files.where(~F.col("committed"))
-        warehouse.table(REFUSED_FILES).append_new(refused)
-        clean = skew_join(accepted(lines), refused.select("file_path"), ["file_path"], "left_anti")
-        if table.has_files():
-            clean = clean.join(_stored_origins(table), ["file_path", "line_no"], "left_anti")
-        clean.select(*source.spec.columns, "file_path", "line_no").write.parquet(table.folder.uri, mode="append")
+    table, parsed = warehouse.table(source.spec), materialize(source.parse(), f"parsed-{source.dataset}")
+    lines = source.raw.locate(parsed, parsed)
+    files = materialize(_file_verdicts(lines), "file-verdicts")
+    refused = files.where(~F.col("committed"))
+    warehouse.table(REFUSED_FILES).append_new(refused)
+
+    clean = skew_join(accepted(lines), refused.select("file_path"), ["file_path"], "left_anti")
+    if table.has_files():
+        clean = clean.join(_stored_origins(table), ["file_path", "line_no"], "left_anti")
+    clean.select(*source.spec.columns, "file_path", "line_no").write.parquet(table.folder.uri, mode="append")
     loaded = _stored_origins(table).groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
     return files.join(loaded, "file_path", "left").fillna({"rows_loaded": 0})
 
@@ -87,14 +96,13 @@ def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
     objects = pieces.select("file_path", (F.col("position") + 1).cast("bigint").alias("line_no"), "text")
     # The objects of one huge file are parsed by many tasks.
     source = Source.songs(RawRecords(objects.repartition("file_path", "line_no")), dataset="bundle")
-    with cached(source.parse()) as parsed:
-        errors = source.errors(parsed)
-        warehouse.table(LOAD_ERRORS).append_new(errors)
-        clean = skew_join(accepted(parsed), errors.select("file_path").distinct(), ["file_path"], "left_anti")
-        object_no = F.col("line_no").cast("int").alias("object_no")
-        songs = materialize(clean.select("file_path", object_no, *STAGING_SONGS.columns), "bundled-songs")
-    warehouse.table(STAGING_SONGS).append(songs)
-    return songs
+    parsed = materialize(source.parse(), "parsed-bundles")
+    errors = source.errors(parsed)
+    warehouse.table(LOAD_ERRORS).append_new(errors)
+
+    clean = skew_join(accepted(parsed), errors.select("file_path").distinct(), ["file_path"], "left_anti")
+    warehouse.table(STAGING_SONGS).append(clean)
+    return clean.select("file_path", F.col("line_no").cast("int").alias("object_no"), *STAGING_SONGS.columns)
 
 
 def _file_verdicts(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def score_accounts(events: DataFrame) -> DataFrame:
     accounts = materialize(_signals(events), "account-signals")
     norms = accounts.agg(*(F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in SIGNALS)).first()
     excesses = {name: _excess(name, *(norms[name] or (0.0, 0.0))) for name in SIGNALS}
-    strongest = F.greatest(*(F.struct(excess.alias("size"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+    named = [F.struct(excess.alias("size"), F.lit(name).alias("name")) for name, excess in excesses.items()]
+    strongest = F.greatest(*named)
     score = F.sqrt(sum(excess**2 for excess in excesses.values()))
     return accounts.withColumns({"score": score, "main_signal": F.when(strongest["size"] > 0, strongest["name"])})
 
@@ -40,13 +41,13 @@ def _excess(signal: str, median: float, p90: float) -> Column:
 
 
 def _signals(events: DataFrame) -> DataFrame:
-    hour = floor_div("ts", HOUR_MS)
+    hour, place = floor_div("ts", HOUR_MS), F.when(F.isnotnull("location"), F.xxhash64("location"))
     played = (
         events.where(is_play())
         .dropna(subset=["userid", "ts"])
         .select("userid", "ts", F.xxhash64("artist", "song").alias("track"), "location", "useragent")
         .distinct()
-        .withColumns({"hour": hour, "day": floor_div(hour, 24), "place": F.when(F.isnotnull("location"), F.xxhash64("location"))})
+        .withColumns({"hour": hour, "day": floor_div(hour, 24), "place": place})
     )
     facets = ["hour", "day", "track", "location", "useragent"]
     # Each facet is counted by itself; on its rows the other facets are null.

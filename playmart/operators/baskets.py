@@ -96,7 +96,7 @@ def frequent_itemsets(
     coded = materialize(coded, "coded-baskets")
 
     pairs = frequent_pairs(coded, basket, min_count, long_basket)
-    level = pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("last"), F.col("n_both").alias("count"))
+    level = pairs.select(F.array("item_a"), "item_b", "n_both").toDF("prefix", "last", "count")
     levels = [materialize(level, "itemsets")]
     baskets = coded.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("rest"))
     occurrences = _extend(baskets.withColumn("prefix", F.array().cast("array<bigint>")))

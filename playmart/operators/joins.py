@@ -29,16 +29,20 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 
 def without(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that equal no row of `known` in their columns, nulls being equal."""
-    same = F.expr(" AND ".join(f"candidate.`{name}` <=> known.`{name}`" for name in rows.columns))
-    return rows.alias("candidate").join(known.alias("known"), same, "left_anti")
+    """The distinct rows that equal no row of `known` in their columns, nulls being equal.
+
+    One aggregation does what a distinct and an anti-join would need two shuffles for, and a row with very many
+    copies is folded before it is shuffled.
+    """
+    both = union_all([rows, known.select(*rows.columns, F.lit(True).alias("_known"))])
+    return both.groupBy(rows.columns).agg(F.max("_known").alias("_known")).where("_known IS NULL").drop("_known")
 
 
 def possible_matches(known: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
     """Cut `known` down to the rows that may equal one of `rows`, if that can be done without a shuffle.
 
-    An anti-join shuffles its right side however small the left one is. With few `rows`, their hashes are broadcast
-    to screen that side during its scan. With more, all of `known` is returned.
+    Comparing a batch with a table shuffles the table however small the batch is. With few `rows`, their hashes are
+    broadcast to screen the table during its scan. With more, all of `known` is returned.
     """
     if n_rows > MAX_BROADCAST_HASHES:
         return known

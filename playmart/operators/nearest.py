@@ -84,4 +84,5 @@ def _best_in_blocks(visits: DataFrame, barred: DataFrame, items: DataFrame, k: i
     blocks = items.select("block", "item", F.col("vector").alias("item_vector"))
     offered = visits.select(*tile).distinct().toDF(*tile).join(blocks, "block")
     asking = visits.join(barred, ["query", "block"], "left")
-    return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInPandas(best, "query int, item int, score double")
+    tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+    return tiles.applyInPandas(best, "query int, item int, score double")

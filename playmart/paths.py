@@ -22,6 +22,10 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -58,6 +62,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def count_files(self) -> int:
+        """The number of files at any depth below this folder."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -23,14 +23,12 @@ def insert(
 
     Rows that break a not-null rule are quarantined. With `strict` they are an error, and nothing is written.
     """
-    table = warehouse.table(spec)
-    actions = [lambda: write(table, star.rows(spec))]
-    if strict:
-        require_valid(star, spec)
-    elif spec.name in REJECTS:
-        actions.append(partial(quarantine, warehouse, star, spec))
-    concurrently(warehouse.spark, actions)
-    return table
+    return _write_checked(warehouse, star, spec, strict, lambda table: write(table, star.rows(spec)))
+
+
+def insert_new(warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool = False) -> Table:
+    """Like `insert`, but add only the rows that equal no stored row. Stored rows and their ids stay as they are."""
+    return _write_checked(warehouse, star, spec, strict, lambda table: table.append_new(star.valid_candidates(spec)))
 
 
 def quarantine(warehouse: Warehouse, star: Star, spec: TableSpec) -> Table:
@@ -54,3 +52,16 @@ def load_history(warehouse: Warehouse, history: Star) -> None:
         lambda: warehouse.table(STAGING_SONGS).append(history.songs),
     ]
     concurrently(warehouse.spark, [*(partial(insert, warehouse, history, spec) for spec in STAR_TABLES), *staging])
+
+
+def _write_checked(
+    warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool, write: Callable[[Table], None]
+) -> Table:
+    table = warehouse.table(spec)
+    actions = [partial(write, table)]
+    if strict:
+        require_valid(star, spec)
+    elif spec.name in REJECTS:
+        actions.append(partial(quarantine, warehouse, star, spec))
+    concurrently(warehouse.spark, actions)
+    return table

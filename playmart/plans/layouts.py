@@ -31,10 +31,5 @@ def user_buckets(songplays: Table) -> DataFrame:
 
 def year_folders(time: Table) -> DataFrame:
     """The size and span of each year's folder of the time dimension."""
-    return (
-        time.read_files()
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("n_rows"), F.min("start_time").alias("first_time"), F.max("start_time").alias("last_time")
-        )
-    )
+    span = [F.min("start_time").alias("first_time"), F.max("start_time").alias("last_time")]
+    return time.read_files().groupBy("year").agg(F.count("*").alias("n_rows"), *span)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.ingest.staging import screened
+from playmart.ingest.staging import load_records, new_load_id
 from playmart.plans.inserts import insert
 from playmart.plans.star import Star
 from playmart.quality.validation import summary, table_sizes
@@ -37,7 +36,7 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, delivery: Delivery, load_id: str | None = None, strict: bool = False):
         self.warehouse = warehouse
-        self.load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
+        self.load_id = load_id or new_load_id()
         self.strict = strict
         self._sources = {source.spec: source for source in (delivery.logs, delivery.songs)}
         self._done = f"{self.load_id}.done"
@@ -75,8 +74,7 @@ class Load:
             return
         started = time.monotonic()
         if spec in self._sources:
-            with screened(self.warehouse, self._sources[spec], self.strict) as rows:
-                self._write(table, rows)
+            load_records(self.warehouse, self._sources[spec], self.strict, self.load_id)
         else:
             insert(self.warehouse, Star.of_staging(self.warehouse), spec, self.strict, self._write)
         table.ledger.record(self._done, attempt=attempt)

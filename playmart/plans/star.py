@@ -25,6 +25,8 @@ TRACK = ["artist", "song", "seconds"]
 PLAY_FIELDS = ["page", "artist", "song", "length", "ts", "userid", "level", "sessionid", "location", "useragent"]
 # The event columns that the user dimension is made from, in its order.
 USER_FIELDS = ["userid", "firstname", "lastname", "gender", "level"]
+# The event columns that the time dimension and its reject table are made from.
+TIME_FIELDS = ["ts", "userid", "sessionid", "iteminsession", "page"]
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -59,12 +61,8 @@ def known_tracks(songs: DataFrame) -> DataFrame:
 def play_events(events: DataFrame, songs: DataFrame, matched: bool) -> DataFrame:
     """The staged plays, with their columns unchanged, that match a staged song, or else those that match none."""
     tracked = events.where(is_play()).withColumn("seconds", F.col("length").cast("bigint"))
-    return skew_join(tracked, known_tracks(songs), TRACK, "left_semi" if matched else "left_anti").select(events.columns)
-
-
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """A play gives one row for each pair of ids that its track has in the catalogue, and none without a match."""
-    return skew_join(plays(events), catalogue(songs), TRACK).select(*SONGPLAYS.inputs).distinct()
+    chosen = skew_join(tracked, known_tracks(songs), TRACK, "left_semi" if matched else "left_anti")
+    return chosen.select(events.columns)
 
 
 def user_columns() -> list[Column]:
@@ -72,32 +70,46 @@ def user_columns() -> list[Column]:
     return [F.col(logged).alias(stored) for logged, stored in zip(USER_FIELDS, USERS.columns)]
 
 
-def user_rows(events: DataFrame) -> DataFrame:
+def _songplays(star: Star) -> DataFrame:
+    """A play gives one row for each pair of ids that its track has in the catalogue, and none without a match."""
+    return skew_join(plays(star.events), catalogue(star.songs), TRACK).select(*SONGPLAYS.inputs)
+
+
+def _users(star: Star) -> DataFrame:
     """Logged-out events have no user; they are no error."""
-    return events.where(F.col("userid").isNotNull()).select(user_columns()).distinct()
+    return star.events.where(F.col("userid").isNotNull()).select(user_columns())
 
 
-def song_rows(songs: DataFrame) -> DataFrame:
-    return songs.select(*SONGS.columns).distinct()
+def _songs(star: Star) -> DataFrame:
+    return star.songs.select(*SONGS.columns)
 
 
-def artist_rows(songs: DataFrame) -> DataFrame:
+def _artists(star: Star) -> DataFrame:
     attributes = [F.col(f"artist_{name}").alias(name) for name in ("name", "location", "latitude", "longitude")]
-    return songs.select("artist_id", *attributes).distinct()
+    return star.songs.select("artist_id", *attributes)
 
 
-def time_rows(events: DataFrame) -> DataFrame:
-    """Every second at which anything was logged, on any page."""
-    seconds = events.select(to_second("ts").alias("start_time")).distinct()
+def _seconds(star: Star) -> DataFrame:
+    """Every second at which anything was logged, on any page. Its fields are worked out once, not for each event."""
+    seconds = star.events.select(to_second("ts").alias("start_time")).distinct()
     return seconds.withColumns(calendar_fields("start_time"))
 
 
+_DERIVATIONS = {
+    SONGPLAYS.name: _songplays,
+    USERS.name: _users,
+    SONGS.name: _songs,
+    ARTISTS.name: _artists,
+    TIME.name: _seconds,
+}
+
+
 @dataclass(frozen=True)
 class Star:
-    """The tables that a set of staged events and songs gives rise to, as queries."""
+    """The tables that a set of staged events and songs gives rise to, as queries. Only the facts need both."""
 
-    events: DataFrame
-    songs: DataFrame
+    events: DataFrame | None = None
+    songs: DataFrame | None = None
 
     @classmethod
     def of_history(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -109,23 +121,20 @@ class Star:
         return cls(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
     def candidates(self, spec: TableSpec) -> DataFrame:
-        """A star table's rows before its not-null rules apply."""
-        builders = {
-            SONGPLAYS.name: lambda: songplay_rows(self.events, self.songs),
-            USERS.name: lambda: user_rows(self.events),
-            SONGS.name: lambda: song_rows(self.songs),
-            ARTISTS.name: lambda: artist_rows(self.songs),
-            TIME.name: lambda: time_rows(self.events),
-        }
-        return builders[spec.name]()
+        """A star table's rows before its not-null rules apply and repeats are removed."""
+        return _DERIVATIONS[spec.name](self)
+
+    def valid_candidates(self, spec: TableSpec) -> DataFrame:
+        """The candidates that have all required columns, for writers that remove repeats themselves."""
+        return valid_rows(spec, self.candidates(spec))
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """The rows that a star table would hold, without ids."""
-        return valid_rows(spec, self.candidates(spec))
+        return self.valid_candidates(spec).distinct()
 
     def rejects(self, spec: TableSpec) -> DataFrame:
-        """The rows for a star table's entry in `REJECTS`. Their filter runs in the scan, so few are shuffled."""
+        """The candidates for a star table's entry in `REJECTS`. Their filter runs in the scan, so few are shuffled."""
         if spec.name != TIME.name:
             return violations(spec, self.candidates(spec))
         untimed = self.events.where(F.col("ts").isNull()).withColumn("violated", F.lit(TIME.primary_key))
-        return untimed.select(*REJECTS[TIME.name].columns).distinct()
+        return untimed.select(*REJECTS[TIME.name].columns)

@@ -10,7 +10,7 @@ from playmart.functions.calendar import SECOND_MS
 from playmart.functions.numbers import truncating_div
 from playmart.plans.inserts import load_history, quarantine, require_valid
 from playmart.plans.star import Star
-from playmart.quality import deliveries, keys, matching, profiling, validation
+from playmart.quality import deliveries, keys, matching, profiling, repairs, validation
 from playmart.runtime import materialize
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Warehouse, maintenance
@@ -53,7 +53,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per dimension: its rows, null keys, distinct keys and repeated keys, and whether it passed.
     """
     star = Star.of_history(spark, data_dir)
-    return keys.check_primary_keys({spec: star.candidates(spec) for spec in DIMENSIONS})
+    return keys.check_primary_keys({spec: star.candidates(spec).distinct() for spec in DIMENSIONS})
 
 
 def not_null_check(
@@ -218,6 +218,22 @@ def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.item_gaps(Dataset(spark, data_dir).log_events())
 
 
+def propose_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest whose the events without a user are: plays that the fact table refuses, and pages seen before a login.
+
+    Returns each such event with the only user that its session ever names. `basis` says if there are several or none.
+    """
+    return repairs.propose_users(Dataset(spark, data_dir).log_events())
+
+
+def propose_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest when the events with a missing or impossible time happened; they are lost or land in the wrong year.
+
+    Returns each such event with its `fault` and a time between those of its neighbours in the session, if it has any.
+    """
+    return repairs.propose_times(Dataset(spark, data_dir).log_events())
+
+
 def _stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:

@@ -21,7 +21,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.files import PART_MARK
 from playmart.sources.mapping import write_mapping
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 
 
 def restore_logs(dataset: Dataset) -> tuple[str, str]:

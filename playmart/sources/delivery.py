@@ -18,14 +18,14 @@ from playmart.sources.records import Source
 
 def log_source(spark: SparkSession, location: str, mapping: str) -> Source:
     """JSON-lines logs. `mapping` is the location of the list that gives the JSON path of each event column."""
-    paths = archived_mapping(spark, mapping) if _is_archive(mapping) else read_mapping(spark, mapping)
-    raw = _archived(spark, "log_lines", location) if _is_archive(location) else Prefix.of(spark, location).lines()
+    paths = archived_mapping(spark, mapping) if is_archive(mapping) else read_mapping(spark, mapping)
+    raw = _archived(spark, "log_lines", location) if is_archive(location) else Prefix.of(spark, location).lines()
     return Source.logs(raw, paths)
 
 
 def song_source(spark: SparkSession, location: str) -> Source:
     """Catalogue files of one JSON object each."""
-    if _is_archive(location):
+    if is_archive(location):
         return Source.songs(_archived(spark, "song_files", location))
     return Source.songs(Prefix.of(spark, location).whole_files())
 
@@ -47,7 +47,7 @@ class Delivery:
         return cls.at(spark, *map(Dataset(spark, data_dir).location, ("log_lines", "log_paths", "song_files")))
 
 
-def _is_archive(location: str) -> bool:
+def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(TABLE_SUFFIX)
 
 

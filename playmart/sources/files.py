@@ -8,14 +8,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from playmart.operators.joins import skew_join
 from playmart.paths import SharedPath
 
+LINES, WHOLE_FILES = "text", "binaryFile"
+
 # A restored file `<percent-encoded path>.after-<n>` holds the lines of that path that follow line n.
 PART_MARK = ".after-"
 _PART_SUFFIX = re.escape(PART_MARK) + r"(-?\d+)$"
 
+# Spark plans a task for every 32 tiny files, and starting it then costs more than reading them.
+_SMALL_FILE_SCANS_PER_TASK = 64
+
+
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that is dated a week before the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 def _already_located(some: DataFrame, every: DataFrame) -> DataFrame:
     return some
@@ -26,7 +38,7 @@ class RawRecords:
     """Unparsed records, in the column `text` of `rows`.
 
     `locate(some, every)` gives `some` of the rows their `file_path` and `line_no`. It is a separate step because
-    numbering lines costs a join that only rejected lines need. Both arguments must come from one cached scan.
+    numbering lines costs a join that only rejected lines need. Both arguments must come from one stored scan.
     """
 
     rows: DataFrame
@@ -53,9 +65,15 @@ class Prefix:
     def covers_anything(self) -> bool:
         return self._pattern().matches_anything()
 
-    def lines(self) -> RawRecords:
-        """One record per line. Large files are read in blocks, by many tasks."""
-        rows = self._scan("text").select(
+    def arrivals(self, file_format: str, files_per_batch: int) -> DataFrame:
+        """A stream of the files as `LINES` or `WHOLE_FILES`, whose batches the method of that name reads."""
+        schema = self.root.spark.read.load([], file_format).schema
+        reader = file_stream(self.root.spark, schema, files_per_batch).option("recursiveFileLookup", True)
+        return reader.load(self._pattern().uri, file_format).select("*", "_metadata")
+
+    def lines(self, batch: DataFrame | None = None) -> RawRecords:
+        """One record per line of all files, or of a batch of them. Large files are read in blocks, by many tasks."""
+        rows = (batch or self._scan(LINES)).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -63,9 +81,10 @@ class Prefix:
         )
         return RawRecords(rows, self._locate_lines)
 
-    def whole_files(self) -> RawRecords:
+    def whole_files(self, batch: DataFrame | None = None) -> RawRecords:
         """One record per file, gathered from the many small reads into partitions of a useful size."""
-        rows = self._scan("binaryFile").select(
+        files, cores = batch or self._scan(WHOLE_FILES), self.root.spark.sparkContext.defaultParallelism
+        rows = files.coalesce(max(cores, files.rdd.getNumPartitions() // _SMALL_FILE_SCANS_PER_TASK)).select(
             self.file_path(F.col("_metadata.file_path")).alias("file_path"),
             F.lit(1).cast("bigint").alias("line_no"),
             F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("modified_at"),

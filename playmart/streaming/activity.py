@@ -43,7 +43,7 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def apply_batch(hours: DataFrame, label: str) -> None:
         warehouse.replace(HOURLY_ACTIVITY, hours)
 
-    return StreamJob(warehouse, "count_hours", counts, apply_batch, output_mode="complete")
+    return StreamJob(warehouse.table(HOURLY_ACTIVITY), "count_hours", counts, apply_batch, output_mode="complete")
 
 
 def set_aside_late(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -52,4 +52,4 @@ def set_aside_late(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def apply_batch(batch: DataFrame, label: str) -> None:
         warehouse.table(LATE_EVENTS).append_once(batch, label)
 
-    return StreamJob(warehouse, "set_aside_late", events.where(_is_late()), apply_batch)
+    return StreamJob(warehouse.table(LATE_EVENTS), "set_aside_late", events.where(_is_late()), apply_batch)

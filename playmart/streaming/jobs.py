@@ -13,7 +13,7 @@ from playmart.quality.validation import table_sizes
 from playmart.sources.dataset import as_records, as_staged
 from playmart.streaming import activity, loading, trending, visits
 from playmart.streaming.runner import Follower
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAR_TABLES
+from playmart.warehouse.schema import SONGPLAYS_BY_MONTH, STAR_TABLES
 
 
 def stream_load_events(
@@ -64,10 +64,8 @@ def stream_star_refresh(
     A play whose song isn't known yet waits for it without limit. Returns each star table's row count.
     """
     follower = Follower(spark, data_dir, warehouse_dir, every)
-    for spec in (SONGPLAYS_BY_MONTH, *DIMENSIONS):
-        follower.warehouse.table(spec)
     events, songs = follower.stream("log_events", loading.STAR_FIELDS), follower.stream("song_records")
-    follower.run(loading.refresh_star(follower.warehouse, as_staged(events), as_staged(songs)))
+    follower.run(*loading.refresh_star(follower.warehouse, as_staged(events), as_staged(songs)))
     return table_sizes(follower.warehouse, STAR_TABLES).drop("table_no")
 
 

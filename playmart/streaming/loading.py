@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
+from playmart.incremental.facts import MATCH_FIELDS, match_both_ways
 from playmart.incremental.star import merge_table
 from playmart.ingest.staging import LOAD_ERRORS
 from playmart.operators.joins import union_all
-from playmart.plans.star import PLAY_FIELDS, USER_FIELDS, Star, play_events, user_columns
+from playmart.plans.star import PLAY_FIELDS, TIME_FIELDS, USER_FIELDS, Star, user_columns
 from playmart.runtime import cached, concurrently
 from playmart.sources.files import RawRecords
 from playmart.sources.records import Source, accepted
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse import TableSpec, Warehouse
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS_BY_MONTH, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.warehouse.schema import ARTISTS, SONGPLAYS_BY_MONTH, SONGS, STAGING_EVENTS, TIME, USERS
 
 STAGED_LINES = TableSpec("staging_event_lines", {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns})
 USER_VERSIONS = TableSpec("user_versions", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"})
 
 # The event columns that the five star tables and their reject tables need.
-STAR_FIELDS = [*PLAY_FIELDS, *USER_FIELDS, "iteminsession"]
-_MATCH_FIELDS = ["artist_name", "title", "duration", "song_id", "artist_id"]
-
-# The two sides of the match as streamed so far. A matched play stays too, since a later song may match it again.
-WAITING_PLAYS = TableSpec("waiting_plays", {name: STAGING_EVENTS.columns[name] for name in PLAY_FIELDS})
-KNOWN_SONGS = TableSpec("known_songs", {name: STAGING_SONGS.columns[name] for name in _MATCH_FIELDS})
+STAR_FIELDS = [*PLAY_FIELDS, *USER_FIELDS, *TIME_FIELDS]
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str]) -> StreamJob:
@@ -44,7 +39,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str])
             ]
             concurrently(warehouse.spark, writes)
 
-    return StreamJob(warehouse, "stage_lines", source.parse(), apply_batch)
+    return StreamJob(warehouse.table(STAGED_LINES), "stage_lines", source.parse(), apply_batch)
 
 
 def feed_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> StreamJob:
@@ -53,7 +48,7 @@ def feed_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) ->
     def apply_batch(batch: DataFrame, label: str) -> None:
         merge_table(warehouse, Star(batch, songs), SONGPLAYS_BY_MONTH)
 
-    return StreamJob(warehouse, "feed_songplays", events.where(is_play()), apply_batch)
+    return StreamJob(warehouse.table(SONGPLAYS_BY_MONTH), "feed_songplays", events.where(is_play()), apply_batch)
 
 
 def track_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -67,37 +62,35 @@ def track_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     seen = events.dropna(subset="userid").select(
         *user_columns(), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")
     )
-    return StreamJob(warehouse, "track_users", seen, apply_batch)
+    return StreamJob(warehouse.table(USER_VERSIONS), "track_users", seen, apply_batch)
 
 
-def refresh_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> StreamJob:
-    """Keep all five star tables up to date from streams of staged events and songs, whichever comes first.
+def refresh_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame, name: str = "refresh") -> list[StreamJob]:
+    """One job for each star table, to keep it up to date from streams of staged events and songs.
 
-    The two streams run as one query, so no play and song can pass each other unseen.
+    Their progress is saved under `name`, so other streams into the same warehouse need another one.
     """
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            new_events, new_songs = batch.where("is_event"), batch.where("NOT is_event")
-            new = Star(new_events.selectExpr(*events.columns), new_songs.selectExpr(*songs.columns))
-            dimensions = (partial(merge_table, warehouse, new, spec) for spec in DIMENSIONS)
-            concurrently(warehouse.spark, [partial(_match_both_ways, warehouse, new, label), *dimensions])
+    def feed(spec: TableSpec, side: str, stream: DataFrame) -> StreamJob:
+        def apply_batch(batch: DataFrame, label: str) -> None:
+            merge_table(warehouse, Star(**{side: batch}), spec)
 
-    both = union_all([events.withColumn("is_event", F.lit(True)), songs.withColumn("is_event", F.lit(False))])
-    return StreamJob(warehouse, "refresh_star", both, apply_batch)
+        return StreamJob(warehouse.table(spec), f"{name}_{spec.name}", stream, apply_batch)
 
+    return [
+        _join_streams(warehouse, events.where(is_play()).select(PLAY_FIELDS), songs.select(MATCH_FIELDS), name),
+        feed(USERS, "events", events.select(USER_FIELDS)),
+        feed(TIME, "events", events.select(TIME_FIELDS)),
+        feed(SONGS, "songs", songs),
+        feed(ARTISTS, "songs", songs),
+    ]
 
-def _match_both_ways(warehouse: Warehouse, batch: Star, label: str) -> None:
-    """Match against all songs both the batch's plays and the earlier plays that one of its new songs wakes.
 
-    The songs are recorded last, so that they still count as new if the batch has to be run again.
-    """
-    waiting, known = warehouse.table(WAITING_PLAYS), warehouse.table(KNOWN_SONGS)
-    new_plays = batch.events.where(is_play()).selectExpr(*PLAY_FIELDS)
-    with known.missing(batch.songs.selectExpr(*_MATCH_FIELDS).distinct()) as unknown, cached(unknown) as new_songs:
-        played = new_plays
-        # Counting also tells Spark their size, so a few new songs wake their plays without a shuffle of all others.
-        if waiting.has_files() and new_songs.count():
-            played = played.unionByName(play_events(waiting.read(), new_songs, matched=True))
-        merge_table(warehouse, Star(played, known.read().unionByName(new_songs)), SONGPLAYS_BY_MONTH)
-        concurrently(warehouse.spark, [lambda: waiting.append_once(new_plays, label), lambda: known.append(new_songs)])
+def _join_streams(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, name: str) -> StreamJob:
+    """The two streams run as one query, so no play and song can pass each other unseen."""
+
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        match_both_ways(warehouse, Star(batch.where("is_play"), batch.where("NOT is_play")), label)
+
+    both = union_all([plays.withColumn("is_play", F.lit(True)), songs.withColumn("is_play", F.lit(False))])
+    return StreamJob(warehouse.table(SONGPLAYS_BY_MONTH), f"{name}_songplays", both, apply_batch)

@@ -12,24 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.paths import SharedPath, WorkFolder
 from playmart.sources.dataset import SCHEMAS, Dataset
-from playmart.warehouse import Warehouse
+from playmart.sources.files import file_stream
+from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.ledger import Ledger
 
 # A backlog is worked off in several batches, so that a stop never costs all the work done so far.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_POLL_SECONDS = 10
+_POLL_SECONDS = 2
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches. Progress is saved in the warehouse under `name`.
+    """A stream and what to do with each of its batches.
 
+    Progress is saved under `name` with the `target` table, so the stream starts over if that table is dropped.
     `apply_batch` also gets a label for the batch, which is the same if the batch has to be run again.
     """
 
-    warehouse: Warehouse
+    target: Table
     name: str
     stream: DataFrame
     apply_batch: Callable[[DataFrame, str], None]
@@ -40,13 +42,26 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.warehouse.folder / f"_checkpoints/{self.name}").uri)
+            .option("checkpointLocation", (self.target.ledger.folder / f"checkpoints/{self.name}").uri)
             .foreachBatch(lambda batch, batch_id: self.apply_batch(batch, f"{self.name}-{batch_id}"))
             .trigger(**trigger)
             .start()
         )
 
 
+def run_jobs(jobs: Sequence[StreamJob], every: str | None = None) -> None:
+    """Run jobs side by side from their saved progress. If one fails, all stop."""
+    queries = []
+    try:
+        queries.extend(job.start(every) for job in jobs)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class Follower:
     """Follows a data folder until it has caught up or, with `every`, until it is stopped."""
 
@@ -61,22 +76,12 @@ class Follower:
         folder = SharedPath(self.dataset.spark, self.dataset.location(table))
         if not folder.is_folder():
             folder = self._in_pieces(table, rows)
-        n_files = len(self.dataset.spark.read.schema(rows.schema).parquet(folder.uri).inputFiles())
-        per_batch = MAX_FILES_PER_BATCH if self.every else min(math.ceil(n_files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
-        reader = self.dataset.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(per_batch, 1))
-        return reader.parquet(folder.uri)
+        backlog_share = min(math.ceil(folder.count_files() / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+        per_batch = MAX_FILES_PER_BATCH if self.every else max(backlog_share, 1)
+        return file_stream(self.dataset.spark, rows.schema, per_batch).parquet(folder.uri)
 
     def run(self, *jobs: StreamJob) -> None:
-        """Run the jobs side by side from their saved progress. If one fails, all stop."""
-        queries = []
-        try:
-            queries.extend(job.start(self.every) for job in jobs)
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        finally:
-            for query in queries:
-                query.stop()
+        run_jobs(jobs, self.every)
 
     def _in_pieces(self, table: str, rows: DataFrame) -> SharedPath:
         """A file stream takes whole files, so a table that is a single file is cut up first, once per warehouse."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS, HOUR_MS, to_second, week_of
+from playmart.functions.calendar import DAY_MS, HOUR_MS, to_second, utc_date, week_of, week_start
 from playmart.functions.events import named_plays
 from playmart.functions.numbers import floor_div
-from playmart.incremental.batches import distinct_dates
+from playmart.operators.joins import possible_matches, union_all
 from playmart.operators.ranking import top_k
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse import TableSpec, Warehouse
+from playmart.warehouse import Table, TableSpec, Warehouse
 
 SLIDE_MS = 6 * HOUR_MS
 TREND_FIELDS = ["page", "userid", "ts", "artist", "song"]
@@ -26,29 +26,39 @@ TRENDING_ARTISTS = TableSpec(
 
 
 def track_trends(warehouse: Warehouse, events: DataFrame, places: int = 10) -> StreamJob:
-    """Keep a chart for every window. A batch renews only the windows that its plays fall in."""
+    """Keep a chart for every window.
+
+    Counts only ever grow, so an artist can enter a chart only through a new play. A batch therefore recounts just
+    the artists and days around its new plays, and ranks these against the stored charts.
+    """
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         seen = warehouse.table(SEEN_PLAYS)
-        seen.append_new(batch.distinct())
+        seen.append_new(batch, label)
+        recounted = _counts_in_windows(_plays_around(seen, seen.read_files(label)))
+        # A window without a new play may be recounted in part. That count is too low to change its chart.
+        contenders = (
+            union_all([recounted, warehouse.table(TRENDING_ARTISTS).read()])
+            .groupBy("window_start", "artist")
+            .agg(F.greatest(F.sum("count"), F.max("n_plays")).alias("n_plays"))
+        )
+        warehouse.replace(TRENDING_ARTISTS, top_k(contenders, ["window_start"], [F.desc("n_plays"), "artist"], places))
+
+    return StreamJob(warehouse.table(TRENDING_ARTISTS), "track_trends", named_plays(events), apply_batch)
 
-        # A play's windows lie within a day of it.
-        reach = F.explode(F.array(*(F.expr(week_of(f"ts + {shift}")) for shift in (-DAY_MS, DAY_MS))))
-        stale = _window_counts(batch, []).select("window_start")
-        counts = _window_counts(seen.read_partitions(distinct_dates(batch, reach)), ["artist"])
-        charts = top_k(counts, ["window_start"], [F.desc("n_plays"), "artist"], places)
-        kept = warehouse.table(TRENDING_ARTISTS).read().join(stale, "window_start", "left_anti")
-        warehouse.replace(TRENDING_ARTISTS, kept.unionByName(charts.join(stale, "window_start", "left_semi")))
 
-    return StreamJob(warehouse, "track_trends", named_plays(events), apply_batch)
+def _plays_around(seen: Table, new_plays: DataFrame) -> DataFrame:
+    """At least all stored plays that share their artist and a window with a new play."""
+    day = utc_date("ts")
+    played = new_plays.select("artist", day.alias("day")).distinct()
+    reach = played.withColumn("day", F.explode(F.array(*(F.date_add("day", shift) for shift in (-1, 0, 1)))))
+    weeks = dict(reach.groupBy(week_start("day")).count().collect())
+    return possible_matches(seen.read_partitions(weeks).withColumn("day", day), reach, sum(weeks.values()))
 
 
-def _window_counts(played: DataFrame, keys: list[str]) -> DataFrame:
+def _counts_in_windows(played: DataFrame) -> DataFrame:
     """Plays are counted per six hours first, and only these counts are copied into their four windows."""
-    slots = played.groupBy((floor_div("ts", SLIDE_MS) * SLIDE_MS).alias("slot"), *keys).count()
+    slots = played.groupBy((floor_div("ts", SLIDE_MS) * SLIDE_MS).alias("slot"), "artist").count()
     starts = F.sequence(F.col("slot") - DAY_MS + SLIDE_MS, "slot", F.lit(SLIDE_MS))
-    return (
-        slots.withColumn("start", F.explode(starts))
-        .groupBy(to_second("start").alias("window_start"), *keys)
-        .agg(F.sum("count").alias("n_plays"))
-    )
+    in_windows = slots.withColumn("start", F.explode(starts))
+    return in_windows.select(to_second("start").alias("window_start"), "artist", "count")

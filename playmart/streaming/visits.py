@@ -31,16 +31,18 @@ def track_visits(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         spans = _half_hours(batch).unionByName(weeks.table.read_partitions(reopened).drop("end_week"))
         weeks.revise(_join_spans(spans), reopened, label)
 
-    return StreamJob(warehouse, "track_visits", events.dropna(subset=["userid", "ts"]), apply_batch)
+    return StreamJob(warehouse.table(VISITS), "track_visits", events.dropna(subset=["userid", "ts"]), apply_batch)
 
 
-def _weeks_in_reach(visits: Table, events: DataFrame) -> list[dt.date]:
-    """The folders that may hold a visit of one of the events. One time span per week is collected from either side."""
-    if not visits.has_files():
-        return []
+def _weeks_in_reach(visits: Table, events: DataFrame) -> set[dt.date]:
+    """The folders in which the events' visits may end up, and those with a visit that the events may extend.
+
+    One time span per week is collected from either side.
+    """
     arrived = events.groupBy(F.expr(week_of("ts"))).agg(F.min("ts") - IDLE_MS, F.max("ts") + IDLE_MS).collect()
     stored = visits.read().groupBy("end_week").agg(F.min("first_ts"), F.max("last_ts")).collect()
-    return [week for week, first, last in stored if any(start <= last and first <= end for _, start, end in arrived)]
+    touched = {week for week, first, last in stored if any(start <= last and first <= end for _, start, end in arrived)}
+    return touched | {week for week, _, _ in arrived}
 
 
 def _half_hours(events: DataFrame) -> DataFrame:

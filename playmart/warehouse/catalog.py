@@ -46,7 +46,7 @@ class Warehouse:
             raise FileExistsError(f"table {spec.name} already exists in {self.folder.uri}")
         versions = self._versions_of(spec.name)
         draft = versions.draft()
-        (draft / "rows").make_folder()
+        _rows_folder(spec, draft).make_folder()
         versions.switch_to(draft, self._declare(spec, draft))
         return self.open(spec)
 
@@ -124,7 +124,7 @@ class Warehouse:
             spec=spec,
             name=f"{self.database}.`{sql_name}`",
             version=version.name,
-            folder=version / "rows",
+            folder=_rows_folder(spec, version),
             buckets=declaration["buckets"],
             ledger=Ledger(self.folder / spec.name / "_ledgers" / declaration["ledger"]),
         )
@@ -150,6 +150,10 @@ class Warehouse:
         self.spark.sql(_create_statement(table))
 
 
+def _rows_folder(spec: TableSpec, version: SharedPath) -> SharedPath:
+    return version / (f"rows/{spec.shown_part}" if spec.shown_part else "rows")
+
+
 def _create_statement(table: Table) -> str:
     spec = table.spec
     clauses = [f"CREATE TABLE IF NOT EXISTS {table.name} ({ddl(spec.columns)}) USING {spec.file_format}"]

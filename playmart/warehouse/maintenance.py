@@ -28,10 +28,8 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
         file_path="string",
         file_size="bigint",
     )
-    places = (
-        table.read_files().select(F.lit(table.spec.name).alias("table_name"), "_metadata.file_path", "_metadata.file_size")
-        for table in tables
-    )
+    place = ["_metadata.file_path", "_metadata.file_size"]
+    places = (table.read_files().select(F.lit(table.spec.name).alias("table_name"), *place) for table in tables)
     files = union_all([listed, *places]).groupBy(*listed.columns).count()
     size = F.col("file_size")
     return files.groupBy("table_name").agg(

@@ -33,19 +33,19 @@ class PartitionRewriter:
     def revise(self, rows: DataFrame, partitions: Collection = (), label: str | None = None) -> None:
         """Replace the partitions that `rows` fall in with `rows`.
 
-        Of the given `partitions`, those that get no rows are emptied. A revision with a `label` is applied at
-        most once, which makes merges that add up counts safe to replay.
+        If `partitions` are given, those that get no rows are emptied, and rows for any other one are an error. A
+        revision with a `label` is applied at most once, which makes merges that add up counts safe to replay.
         """
         label = label or uuid.uuid4().hex
         if self.has_revision(label):
             return
         spec, draft = self.table.spec, WorkFolder(self._drafts, label)
         rows.select(*spec.inputs).write.parquet((draft / "rows").uri)
-        emptied = set(partitions)
-        if emptied:
-            filled = spec.with_derived(self._read_draft(draft.name)).select(spec.partition_by[0]).distinct()
-            emptied -= {value for (value,) in filled.collect()}
-        self.table.ledger.record(f"{label}.drafted", draft=draft.name, emptied=sorted(map(str, emptied)))
+        filled = self._partitions_in(draft.name) if partitions else set()
+        if strays := filled.difference(partitions):
+            raise ValueError(f"the revision would overwrite partition {min(strays)} of {spec.name} unasked")
+        emptied = sorted(str(value) for value in partitions if value not in filled)
+        self.table.ledger.record(f"{label}.drafted", draft=draft.name, emptied=emptied)
         self._publish(label)
         draft.remove()
 
@@ -56,5 +56,10 @@ class PartitionRewriter:
             self.table.empty_partition(value)
         self.table.ledger.record(f"{label}.published")
 
+    def _partitions_in(self, draft: str) -> set:
+        spec = self.table.spec
+        values = spec.with_derived(self._read_draft(draft)).select(spec.partition_by[0]).distinct()
+        return {value for (value,) in values.collect()}
+
     def _read_draft(self, name: str) -> DataFrame:
         return self.table.spark.read.schema(ddl(self.table.spec.inputs)).parquet((self._drafts / name / "rows").uri)

@@ -18,7 +18,8 @@ class TableSpec:
     A primary key must not be null, but it may repeat: validation reports repeats and no load removes them.
     With `identity`, the key is assigned when rows are written; so are the `derived` columns, from their SQL
     expressions. `replicated` declares a dimension that is meant to be copied to all nodes; Spark does so in a
-    join for as long as its size allows.
+    join for as long as its size allows. A table with a `shown_part`, such as `verdict=accepted`, is just that
+    folder of a partitioned write, so the write that fills it can set other rows aside at no further cost.
     """
 
     name: str
@@ -31,6 +32,7 @@ class TableSpec:
     partition_by: Sequence[str] = ()
     sort_by: str | None = None
     replicated: bool = False
+    shown_part: str | None = None
     file_format: str = "parquet"
 
     @property
@@ -90,6 +92,7 @@ STAGING_EVENTS = TableSpec(
         "useragent": "string",
         "userid": "bigint",
     },
+    shown_part="verdict=accepted",
 )
 
 STAGING_SONGS = TableSpec(
@@ -106,6 +109,7 @@ STAGING_SONGS = TableSpec(
         "duration": WHOLE,
         "year": "int",
     },
+    shown_part="verdict=accepted",
 )
 
 SONGPLAYS = TableSpec(

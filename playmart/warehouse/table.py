@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import possible_matches, without
 from playmart.paths import SharedPath
-from playmart.runtime import cached, ddl, materialize
+from playmart.runtime import cached, ddl, materialize, sql_string
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import TableSpec
 
 # Up to this size, comparing a batch with the whole table costs less than working out which part matters.
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
+_FILE_NAME_OPTION = "mapreduce.output.basename"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,50 +45,68 @@ class Table:
         """The rows whose first partition column has one of these values. No other folder is listed or read."""
         return self.read().where(F.col(self.spec.partition_by[0]).isin(list(values)))
 
-    def read_files(self) -> DataFrame:
-        """The rows with their `_metadata`, read straight from the files, so that no task gets a whole bucket."""
-        return self.spark.read.load(self.folder.uri, self.spec.file_format, ddl(self.spec.columns))
+    def read_files(self, label: str | None = None) -> DataFrame:
+        """The rows with their `_metadata`, read straight from the files, so that no task gets a whole bucket.
+
+        With a `label`, only the files that were written under it are read.
+        """
+        return self._reader(label).load(self.folder.uri, self.spec.file_format, ddl(self.spec.columns))
 
     def has_files(self) -> bool:
         return (self.folder / "[^_.]*").matches_anything()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. They become visible when the write commits, and not at all if it fails."""
-        self._arranged(rows).write.insertInto(self.name)
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, in files named after `label`. They become visible when the write commits, and never if it fails."""
+        if label is None:
+            self._arranged(rows).write.insertInto(self.name)
+        else:
+            target = f"{self.name} WITH ('{_FILE_NAME_OPTION}' = {sql_string(_file_prefix(label))})"
+            rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._arranged(rows))
+
+    def has_begun(self, label: str) -> bool:
+        """Whether `append_once` or `append_parts` has been called with this label, however far it got."""
+        return f"{label}.begun" in self.ledger
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, repeats included, so that calling again with the same rows and `label` adds nothing.
 
-        The new files are named after the label. If an earlier call stopped during or after its commit, they show
-        which rows it left, and only the others are written.
+        If an earlier call stopped during or after its commit, its files show which rows it left, and only the
+        others are written.
         """
-        begun = f"{label}.begun"
-        if begun in self.ledger:
+        if self.has_begun(label):
             self.find_partitions()
-            from_this_call = F.col("_metadata.file_name").rlike(rf"^{re.escape(label)}-\d+-[0-9a-f]{{8}}-")
-            landed = self.read_files().where(from_this_call)
             columns = list(self.spec.inputs)
-            rows = materialize(rows.select(columns).exceptAll(landed.select(columns)), "remainder")
+            rows = materialize(rows.select(columns).exceptAll(self.read_files(label).select(columns)), "remainder")
         else:
-            self.ledger.record(begun)
-        statement = f"INSERT INTO {self.name} WITH ('mapreduce.output.basename' = '{label}') SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=self._arranged(rows))
+            self.ledger.record(f"{label}.begun")
+        self.append(rows, label)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of the distinct `rows` that are not stored yet, so repeating the call adds nothing."""
+    def append_parts(self, rows: DataFrame, label: str) -> DataFrame:
+        """In one pass, add the rows of the table's `shown_part` and store the others beside it.
+
+        Returns all of them as written, with any further columns. Use `append_once` to finish a stopped call.
+        """
+        column, _, _ = self.spec.shown_part.partition("=")
+        self.ledger.record(f"{label}.begun")
+        writer = rows.write.option(_FILE_NAME_OPTION, _file_prefix(label))
+        writer.parquet(self.folder.parent.uri, mode="append", partitionBy=column)
+        return self._reader(label).schema(rows.schema).parquet(self.folder.parent.uri)
+
+    def append_new(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add, once each, those of `rows` that are not stored yet, so repeating the call adds nothing."""
         with self.missing(rows) as new_rows:
-            self.append(new_rows)
+            self.append(new_rows, label)
 
     @contextmanager
     def missing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Yield those of `rows` that equal no stored row, ids aside.
+        """Yield the distinct `rows` that equal no stored row, ids aside.
 
         Of a large table, only the partitions that the rows fall in are read, and a small batch screens these
         before the shuffle.
         """
         rows = rows.selectExpr(*self.spec.inputs)
         if not self.has_files():
-            yield rows
+            yield rows.distinct()
         elif self.folder.size() <= SMALL_TABLE_BYTES:
             yield without(rows, self.read())
         else:
@@ -128,6 +147,9 @@ class Table:
         note.write_text(str(highest + 1))
         return highest + 1
 
+    def _reader(self, label: str | None) -> DataFrameReader:
+        return self.spark.read.option("pathGlobFilter", f"{_file_prefix(label)}*") if label else self.spark.read
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Complete the rows and bring those that share a file together.
 
@@ -149,3 +171,8 @@ class Table:
             # Numbered after the last shuffle, so a retried task cannot hand out another task's ids.
             rows = rows.withColumn(spec.primary_key, F.monotonically_increasing_id() + self.next_id())
         return rows.selectExpr(*(name for name in spec.columns if name not in spec.partition_by), *spec.partition_by)
+
+
+def _file_prefix(label: str) -> str:
+    """Labels have no tilde, so one label's prefix never starts another's."""
+    return f"{label}~"

@@ -31,7 +31,8 @@ _ARROW_TYPES = {
 def event(**fields):
     """A play of `song()`, with some fields changed."""
     track = {"artist": "Ana", "song": "Intro", "length": 200.2, "page": "NextSong"}
-    return {**track, "ts": NEW_YEAR, "userid": 1, "sessionid": 1, "level": "free", "log_day": dt.date(2021, 1, 1)} | fields
+    context = {"ts": NEW_YEAR, "userid": 1, "sessionid": 1, "level": "free", "log_day": dt.date(2021, 1, 1)}
+    return track | context | fields
 
 
 def song(**fields):
@@ -109,6 +110,24 @@ def write_odd_folder(folder, seed=0, n_events=1_500):
     )
 
 
+def write_sparse_folder(folder, seed=0, n_events=96):
+    """A data folder of few events in random order, around the ends of weeks, so that no batch resembles another."""
+    rng = random.Random(seed)
+    artists, midnights = [f"Artist {number}" for number in range(16)], [-11, -4, -3, 3, 3, 3, 3, 3, 4, 10]
+    events = [
+        event(
+            artist=rng.choice(artists),
+            userid=rng.randint(1, 3),
+            level=rng.choice(["free", "paid"]),
+            ts=NEW_YEAR + rng.choice(midnights) * DAY_MS + rng.randint(-12, 12) * HOUR_MS // 4,
+            log_day=dt.date(2021, rng.randint(1, 5), 1),
+        )
+        for _ in range(n_events)
+    ]
+    songs = [song(song_id=f"S{number}", artist_name=rng.choice(artists)) for number in range(24)]
+    return write_folder(folder, log_events=events, song_records=songs)
+
+
 _ARTISTS = ["Ana", "ana ", "Bo", "Ｚed", "\U0001d49cce", ""]
 _TITLES = ["Intro", "Café", "Café", 'a}{"b']
 _LENGTHS = [199.5, 200.0, 200.49, 202.0, -0.5, 0.0]

@@ -33,6 +33,18 @@ def test_a_vacuum_undoes_a_double_load_in_the_star(spark, warehouse, options, tm
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("free", "Intro", 5)]
 
 
+def test_a_second_sync_changes_nothing(warehouse, options):
+    for command in (["sync", *options], ["sync", *options], ["validate", *options[:2], "--fail-on-duplicates"]):
+        assert main(command) == 0
+    assert warehouse.read(SONGPLAYS).count() == 1
+
+
+def test_a_sync_after_a_reset_starts_over(warehouse, options):
+    for command in (["sync", *options], ["reset", *options[:2]], ["sync", *options]):
+        assert main(command) == 0
+    assert warehouse.read(SONGPLAYS).count() == warehouse.read(USERS).count() == 1
+
+
 def test_a_mistyped_prefix_stops_a_refresh_before_the_reset(warehouse, options, capsys):
     assert main(["refresh", *options]) == 0
     assert main(["refresh", *options[:-1], options[-1] + "_typo"]) == 1
@@ -42,7 +54,8 @@ def test_a_mistyped_prefix_stops_a_refresh_before_the_reset(warehouse, options,
 
 def test_a_job_writes_its_tables_and_its_result(spark, small_dir, warehouse, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["run", "build_users", "--data", small_dir, "--warehouse", warehouse.folder.uri, "--output", output]) == 0
+    locations = ["--data", small_dir, "--warehouse", warehouse.folder.uri, "--output", output]
+    assert main(["run", "build_users", *locations]) == 0
     assert spark.read.parquet(output).count() == warehouse.read(USERS).count() > 0
 
 

@@ -2,12 +2,14 @@ import datetime as dt
 
 import pytest
 
+from playmart.expected import expected_sql
 from playmart.functions.calendar import DAY_MS
 from playmart.incremental import facts, jobs, users
+from playmart.incremental.star import with_played_songs
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY
-from tests.compare import assert_rows, duck_rows, files_of, rows_of
-from tests.samples import NEW_YEAR, event, events_frame, song, star_of
+from tests.compare import assert_matches_sql, assert_rows, duck_rows, files_of, rows_of
+from tests.samples import NEW_YEAR, event, events_frame, song, star_of, write_sparse_folder
 
 JANUARY, FEBRUARY = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
 
@@ -43,6 +45,14 @@ def test_a_delivery_adds_nothing_the_second_time(spark, odd_dir, warehouse):
     assert rows_of(warehouse.read(SONGPLAYS)) == stored
 
 
+def test_a_large_catalogue_is_screened_without_losing_a_match(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("playmart.incremental.star.SMALL_CATALOGUE_ROWS", 0)
+    batch = star_of(spark, [event(), event(song="Seen", page="Home")], [song(), song(title="Seen"), song(title=None)])
+    assert rows_of(with_played_songs(batch).songs, "title") == [("Intro",)]
+    stored = jobs.incremental_songplays(spark, odd_dir, warehouse.folder.uri)
+    assert_rows(stored.select(*SONGPLAYS.inputs), duck_rows(odd_dir, "FROM songplays"))
+
+
 def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, warehouse):
     def on_day(day, **fields):
         return event(ts=NEW_YEAR + (day - 1) * DAY_MS, **fields)
@@ -53,7 +63,8 @@ def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, warehouse):
     late = star_of(spark, [on_day(2), on_day(3, userid=2), on_day(4)], [song()])
     facts.backfill(warehouse, late)
     files_after = files_of(table)
-    assert {name.split("/")[-2] for name in files_before & files_after} == {f"play_date=2021-01-0{day}" for day in (1, 2)}
+    untouched = {name.split("/")[-2] for name in files_before & files_after}
+    assert untouched == {"play_date=2021-01-01", "play_date=2021-01-02"}
     assert sorted(row.play_date.day for row in table.read().collect()) == [1, 2, 3, 3, 4]
     facts.backfill(warehouse, late)
     assert files_of(table) == files_after
@@ -92,7 +103,14 @@ def test_a_late_row_splits_a_stored_version(spark, warehouse):
         )
 
 
+@pytest.mark.parametrize("job", [jobs.user_level_history, jobs.upsert_current_users, jobs.backfill_songplay_days])
+def test_sparse_batches_in_random_order_give_the_same_result(spark, tmp_path, job):
+    data_dir = write_sparse_folder(tmp_path / "sparse")
+    assert_matches_sql(job(spark, data_dir), data_dir, expected_sql(job))
+
+
 def test_merging_the_same_song_files_again_changes_no_attribute(spark, odd_dir, warehouse):
     first = rows_of(jobs.upsert_song_catalog(spark, odd_dir, warehouse.folder.uri))
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
-    assert_rows(jobs.upsert_song_catalog(spark, odd_dir, warehouse.folder.uri), [(*row[:-1], "unchanged") for row in first])
+    second = jobs.upsert_song_catalog(spark, odd_dir, warehouse.folder.uri)
+    assert_rows(second, [(*row[:-1], "unchanged") for row in first])

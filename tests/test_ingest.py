@@ -50,8 +50,9 @@ def test_one_bad_object_refuses_its_whole_bundle(spark, warehouse):
         "bad year": good + '{"year": "?"}',
     }
     files = {"good": f"\n{good}{good}\n{{}}", "blank": " ", **refused}
-    loaded = staging.load_bundles(warehouse, literal_rows(spark, list(files.items()), file_path="string", text="string"))
-    assert rows_of(loaded, "file_path", "object_no", "title") == [("good", 1, "}{"), ("good", 2, "}{"), ("good", 3, None)]
+    bundles = literal_rows(spark, list(files.items()), file_path="string", text="string")
+    loaded = rows_of(staging.load_bundles(warehouse, bundles), "file_path", "object_no", "title")
+    assert loaded == [("good", 1, "}{"), ("good", 2, "}{"), ("good", 3, None)]
     assert warehouse.read(STAGING_SONGS).count() == 3
     assert {row.file_path for row in warehouse.read(staging.LOAD_ERRORS).collect()} == set(refused)
 

@@ -3,12 +3,12 @@
 import pytest
 
 from playmart.errors import RejectedRowsError
-from playmart.ingest.staging import LOAD_ERRORS
+from playmart.ingest.staging import LOAD_ERRORS, load_records
 from playmart.plans import jobs
 from playmart.plans.load import Load, refresh
 from playmart.sources.archive import restore_logs, restore_songs
 from playmart.sources.dataset import Dataset
-from playmart.sources.delivery import Delivery
+from playmart.sources.delivery import Delivery, log_source
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS
 from tests.compare import assert_rows, duck_rows, rows_of
@@ -56,23 +56,29 @@ def test_a_second_load_doubles_the_rows_and_a_refresh_undoes_that(warehouse, del
 
 
 @pytest.mark.parametrize(
-    ("table_name", "step_no", "rows_committed"), [("users", 4, 0), ("songplays", 3, 2), ("staging_events", 1, 1)]
+    ("table_name", "step_no", "writer", "rows_committed"),
+    [
+        ("users", 4, "append_once", 0),
+        ("songplays", 3, "append_once", 2),
+        ("staging_events", 1, "append_parts", 1),
+        ("staging_events", 1, "append_parts", len(LINES)),
+    ],
 )
 def test_a_stopped_load_resumes_without_losing_or_doubling_rows(
-    warehouse, delivery, monkeypatch, table_name, step_no, rows_committed
+    warehouse, delivery, monkeypatch, table_name, step_no, writer, rows_committed
 ):
-    append_once = Table.append_once
+    append = getattr(Table, writer)
 
     def append_and_stop(table, rows, label):
         if table.spec.name != table_name:
-            return append_once(table, rows, label)
-        append_once(table, rows.limit(rows_committed), label)
+            return append(table, rows, label)
+        append(table, rows.limit(rows_committed), label)
         raise ConnectionError
 
     Load(warehouse, delivery, "earlier").run()
     load = Load(warehouse, delivery, "nightly")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append_once", append_and_stop)
+        patch.setattr(Table, writer, append_and_stop)
         load.run(in_order=True)
     for _ in range(2):
         load.run()
@@ -80,6 +86,16 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(
     assert warehouse.read(LOAD_ERRORS).count() == 2
 
 
+def test_each_load_reports_its_own_errors_at_their_lines(spark, settings, warehouse, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    for bad_lines in ([1, 17, 40], [23]):
+        lines = ["not json" if number in bad_lines else log_line() * (number % 5 > 0) for number in range(1, 41)]
+        logs, mapping, _ = write_delivery(tmp_path / "raw", lines, [])
+        load_records(warehouse, log_source(spark, logs, mapping))
+    assert sorted(row.line_no for row in warehouse.read(LOAD_ERRORS).collect()) == [1, 17, 23, 40]
+    assert warehouse.sql("SELECT * FROM staging_events").count() == 30 + 31
+
+
 def test_a_strict_load_names_the_first_bad_record_and_writes_nothing(warehouse, delivery):
     load = Load(warehouse, delivery, strict=True)
     with pytest.raises(RejectedRowsError, match="log_data/2021/01/a.json, line 4: malformed"):

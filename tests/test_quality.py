@@ -3,10 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.errors import RejectedRowsError
+from playmart.functions.calendar import MINUTE_MS
 from playmart.plans.inserts import load_history
-from playmart.quality import deliveries, jobs, validation
+from playmart.quality import deliveries, jobs, repairs, validation
+from playmart.sources.dataset import Dataset
 from playmart.warehouse.schema import SONGPLAYS
 from tests.compare import assert_rows, duck_rows, edit_distance, rows_of
 from tests.samples import event, events_frame, song, star_of
@@ -29,7 +32,8 @@ def test_cardinalities_are_close(spark, data_dir):
     report = {row.key_name: row for row in jobs.approx_key_cardinality(spark, data_dir).collect()}
     assert report.keys() == keys.keys()
     for name, key in keys.items():
-        ((n_rows, n_distinct),) = duck_rows(data_dir, f"SELECT count(k), count(DISTINCT k) FROM (SELECT {key}) AS t (k)")
+        statement = f"SELECT count(k), count(DISTINCT k) FROM (SELECT {key}) AS t (k)"
+        ((n_rows, n_distinct),) = duck_rows(data_dir, statement)
         assert report[name].n_rows == n_rows
         assert report[name].n_distinct == pytest.approx(n_distinct, rel=0.03)
 
@@ -57,8 +61,9 @@ def test_near_matches_agree_with_comparing_everything(spark, data_dir):
     def plain(text):
         return text.strip(" ").lower()
 
-    tracks = duck_rows(data_dir, "SELECT artist, song, seconds FROM plays EXCEPT SELECT artist, song, seconds FROM records")
-    records = [row for row in duck_rows(data_dir, "SELECT artist, song, seconds, song_id FROM records") if None not in row]
+    key = "artist, song, seconds"
+    tracks = duck_rows(data_dir, f"SELECT {key} FROM plays EXCEPT SELECT {key} FROM records")
+    records = [row for row in duck_rows(data_dir, f"SELECT {key}, song_id FROM records") if None not in row]
     expected = []
     for artist, song, seconds in (track for track in tracks if None not in track):
         candidates = [
@@ -76,10 +81,26 @@ def test_near_matches_agree_with_comparing_everything(spark, data_dir):
 def test_the_volume_check_flags_missing_small_and_large_deliveries(spark):
     first_day, sizes = dt.date(2021, 1, 4), [9] * 7 + [0, 5, 14, 6, 13, 9, 9, 9]
     events = [event(log_day=first_day + dt.timedelta(day)) for day, size in enumerate(sizes) for _ in range(size)]
-    verdicts = [row.verdict for row in deliveries.volume_check(events_frame(spark, events)).orderBy("log_day").collect()]
+    report = deliveries.volume_check(events_frame(spark, events))
+    verdicts = [row.verdict for row in report.orderBy("log_day").collect()]
     assert verdicts == ["no_baseline"] * 7 + ["missing", "low", "high"] + ["usual"] * 5
 
 
+def test_proposals_restore_values_that_were_held_out(spark, medium_dir):
+    place = ["sessionid", "iteminsession"]
+    events, is_held_out = Dataset(spark, medium_dir).log_events(), F.pmod(F.xxhash64(*place), F.lit(20)) == 0
+    truth = events.where(is_held_out).select(*place, "userid", "ts").dropna().distinct()
+
+    def without(column):
+        return events.withColumn(column, F.when(~is_held_out, F.col(column)))
+
+    users = truth.join(repairs.propose_users(without("userid")), [*place, "ts"])
+    assert users.where("proposed_userid = userid").count() > 0.9 * users.count()
+    assert users.where("proposed_userid != userid").count() < 0.01 * users.count()
+    times = truth.join(repairs.propose_times(without("ts")).drop("ts"), [*place, "userid"])
+    assert times.where(f"abs(proposed_ts - ts) < {10 * MINUTE_MS}").count() > 0.9 * times.count()
+
+
 def test_the_audit_finds_missing_unexpected_and_repeated_rows(spark, warehouse):
     for userids in ([1, 2], [2]):
         load_history(warehouse, star_of(spark, [event(userid=userid) for userid in userids], [song()]))

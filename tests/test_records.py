@@ -54,7 +54,8 @@ REFUSED = [
     ("song", json.dumps("é" * 128 + "x"), "too_long"),
 ]
 
-MALFORMED = ["17", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+NOT_ONE_OBJECT = ["17", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}"]
+MALFORMED = [*NOT_ONE_OBJECT, "{", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
 
 
 def parse(spark, texts, mapping=MAPPING):

@@ -1,6 +1,8 @@
 """Restarts and late rows. That the streams end at the right result is tested with all other jobs."""
 
 import datetime as dt
+import json
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -11,11 +13,15 @@ from pyspark.errors import StreamingQueryException
 from playmart.expected import expected_sql
 from playmart.functions.calendar import DAY_MS
 from playmart.ingest.staging import LOAD_ERRORS
+from playmart.plans.star import Star
+from playmart.quality.validation import audit
+from playmart.sources.files import Prefix
 from playmart.streaming import activity, jobs, loading, trending, visits
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse.schema import REJECTS, SONGPLAYS, TIME
+from playmart.streaming.sync import sync
+from playmart.warehouse.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
 from tests.compare import assert_matches_sql, files_of, rows_of
-from tests.samples import MAPPING, NEW_YEAR, arrow_table, event, log_line, song
+from tests.samples import MAPPING, NEW_YEAR, arrow_table, event, log_line, song, write_files, write_sparse_folder
 
 
 class GrowingFolder:
@@ -59,9 +65,9 @@ def after_each_batch(action):
 
 
 @contextmanager
-def stopped_in_second_batch():
+def stopped_in_second_batch(job_name=""):
     def stop(batch, label):
-        if label.endswith("-1"):
+        if label.endswith(f"{job_name}-1"):
             raise ConnectionError("stopped for the test")
 
     with after_each_batch(stop), pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -108,6 +114,15 @@ def test_a_batch_that_runs_twice_counts_once(warehouse, folder, job, expected):
         assert rows_of(warehouse.read(spec), column) == [(value,) for value in values]
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.stream_listening_sessions, jobs.stream_trending_artists, jobs.stream_star_refresh]
+)
+def test_many_sparse_batches_in_random_order_give_the_same_result(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("playmart.streaming.runner.CATCH_UP_BATCHES", 8)
+    data_dir = write_sparse_folder(tmp_path / "sparse")
+    assert_matches_sql(job(spark, data_dir), data_dir, expected_sql(job))
+
+
 def test_a_backlog_in_one_file_is_resumed_at_the_stopped_batch(spark, odd_dir, warehouse):
     with stopped_in_second_batch():
         jobs.stream_listening_sessions(spark, odd_dir, warehouse.folder.uri)
@@ -145,6 +160,44 @@ def test_a_late_event_joins_two_visits_across_the_end_of_a_week(warehouse, folde
     assert len(files_before & files_of(warehouse.open(visits.VISITS))) == 1
 
 
+def test_a_visit_after_a_lull_keeps_the_earlier_visits_of_its_week(folder):
+    for ts in (NEW_YEAR, NEW_YEAR + DAY_MS):
+        folder.add(log_events=[event(ts=ts)])
+        stored = folder.catch_up(jobs.stream_listening_sessions)
+    assert rows_of(stored, "first_ts") == [(NEW_YEAR,), (NEW_YEAR + DAY_MS,)]
+
+
+def test_a_late_play_lifts_an_artist_into_its_own_charts_only(warehouse, folder):
+    rivals = [event(artist=f"Rival {number}", userid=userid) for number in range(10) for userid in (1, 2)]
+    folder.add(log_events=[*rivals, event(artist="Zed"), event(artist="Zed", userid=2)])
+    assert folder.catch_up(jobs.stream_trending_artists).where("artist = 'Zed'").isEmpty()
+    folder.add(log_events=[event(artist="Zed"), event(artist="Zed", ts=NEW_YEAR - 3 * trending.SLIDE_MS)])
+    charts = folder.catch_up(jobs.stream_trending_artists).where("artist = 'Zed' AND n_plays > 1")
+    assert rows_of(charts) == [(dt.datetime(2020, 12, 31, 6), 1, "Zed", 3)]
+
+
+@pytest.mark.parametrize("stopped_job", ["stage_logs", "stage_songs", "sync_songplays"])
+def test_a_sync_loads_each_raw_file_once_and_equals_a_rebuild(spark, warehouse, tmp_path, stopped_job):
+    def catch_up():
+        sync(warehouse, Prefix.of(spark, f"{tmp_path}/raw/log"), MAPPING, Prefix.of(spark, f"{tmp_path}/raw/songs/"))
+
+    write_files(tmp_path / "raw", {"log/a/1.json": log_line(song="Later"), "songs/1.json": json.dumps(song())})
+    catch_up()
+    # The first line is broken on purpose; it is made up for the test.
+    later = {"log_retry/2.json": f"{{broken\n{log_line(userid=2)}", "songs/B/2.json": json.dumps(song(title="Later"))}
+    write_files(tmp_path / "raw", later)
+    os.utime(tmp_path / "raw/log_retry/2.json", (1, 1))
+    with stopped_in_second_batch(stopped_job):
+        catch_up()
+    for _ in range(2):
+        catch_up()
+        assert rows_of(warehouse.read(STAGING_EVENTS), "userid") == [(1,), (2,)]
+    assert rows_of(warehouse.read(SONGPLAYS), "user_id") == [("1",), ("2",)]
+    assert rows_of(warehouse.read(LOAD_ERRORS), "file_path", "line_no") == [("log_retry/2.json", 1)]
+    drift = audit(warehouse, Star.of_staging(warehouse))
+    assert rows_of(drift, "n_missing", "n_unexpected", "n_repeated") == [(0, 0, 0)] * 5
+
+
 def test_batches_run_with_adaptive_execution(folder):
     seen = []
     folder.add(log_events=[event()])

@@ -150,7 +150,7 @@ def test_a_large_table_is_compared_only_where_the_new_rows_fall(spark, warehouse
     (monday,) = (uri for uri in files_of(table) if str(MONDAY) in uri)
     local_path(monday).write_text("made unreadable for the test")
     rows = [(TUESDAY, 2), (TUESDAY, None), (TUESDAY, 3), (WEDNESDAY, 2)]
-    for batch in (rows, rows, []):
+    for batch in (rows * 2, rows, []):
         table.append_new(daily(spark, *batch))
     assert_rows(table.read_partitions([TUESDAY, WEDNESDAY]), rows)
 
@@ -170,6 +170,13 @@ def test_a_revision_replaces_and_empties_only_its_partitions(spark, warehouse):
     assert_rows(table.read_files().select("day", "n"), [(MONDAY, 2), (WEDNESDAY, 3)])
 
 
+def test_a_revision_may_not_reach_beyond_its_partitions(spark, warehouse):
+    table = warehouse.replace(DAILY, daily(spark, (MONDAY, 1), (TUESDAY, 2)))
+    with pytest.raises(ValueError, match=str(TUESDAY)):
+        PartitionRewriter(table).revise(daily(spark, (TUESDAY, 3)), [MONDAY])
+    assert_rows(PartitionRewriter(table).table.read(), [(MONDAY, 1), (TUESDAY, 2)])
+
+
 def test_an_interrupted_revision_is_completed_by_the_next_writer(spark, warehouse, tmp_path, monkeypatch):
     def lose_the_partition(table, rows):
         table.empty_partition(MONDAY)
