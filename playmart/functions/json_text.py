@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from playmart.functions.text import is_blank
+from playmart.runtime import sql_string
 
 # Any keys; strings come unescaped and other values as their JSON text.
 ANY_OBJECT = MapType(StringType(), StringType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken_"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Random, so that no record can close the envelope early by holding this key itself.
+_END_KEY = secrets.token_hex(8)
 
 
 def with_json_object(rows: DataFrame, text: str, shape: DataType, name: str) -> DataFrame:
     """Add column `name`: `text` read as `shape`, or null unless the text is exactly one JSON object.
 
-    `from_json` stops after the first value and ignores what follows. So the text is parsed inside an envelope
-    whose last key is only reached if the text leaves nothing over.
+    `from_json` stops after the first value and ignores what follows. So the text is parsed as the first of two
+    members of an envelope; the second follows it directly only if the text leaves nothing over.
     """
-    envelope = F.concat(F.lit('{"_values_":['), F.col(text), F.lit('],"_closed_":true}'))
-    schema = StructType().add("_values_", ArrayType(shape)).add("_closed_", BooleanType()).add("_broken_", StringType())
-    parsed = F.col(name)
-    is_single = parsed["_broken_"].isNull() & parsed["_closed_"] & (F.size(parsed["_values_"]) == 1)
+    envelope = F.concat(F.lit('{"members":{"record":'), F.col(text), F.lit(f',"{_END_KEY}":null}}}}'))
+    schema = StructType().add("members", MapType(StringType(), shape)).add("_broken_", StringType())
+    is_single = f"{name}._broken_ IS NULL AND map_keys({name}.members) = array('record', '{_END_KEY}')"
     # Filters are not pushed through explode, so none of them gets its own copy of the parser.
     rows = rows.withColumn(name, F.explode(F.array(F.from_json(envelope, schema, _STRICT))))
-    return rows.withColumn(name, F.when(is_single, F.get(parsed["_values_"], 0)))
+    return rows.withColumn(name, F.expr(f"CASE WHEN {is_single} THEN {name}.members['record'] END"))
+
+
+def verbatim_member(text: str, key: str) -> str:
+    """SQL for a member of the JSON object in column `text`, with every number in it made a string just as written.
+
+    `from_json` alone takes numbers through a double, which turns 1.50 into 1.5 and drops digits.
+    """
+    up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+    quoted = f"""regexp_replace({text}, {sql_string(up_to_number)}, '$1"$2"')"""
+    field = "`" + key.replace("`", "``") + "`"
+    return f"from_json({quoted}, {sql_string(f'{field} string')}).{field}"
 
 
 def split_objects(text: Column | str) -> Column:

@@ -9,7 +9,6 @@ import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_start
 
@@ -22,4 +21,4 @@ def distinct_dates(rows: DataFrame, date: Column | str) -> list[dt.date]:
 def monthly_batches(events: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
     """Each delivery month's first day and events, oldest first."""
     for month in distinct_dates(events, month_start("log_day")):
-        yield month, events.where(F.col("log_day").between(month, F.last_day(F.lit(month))))
+        yield month, events.where(f"log_day BETWEEN DATE '{month}' AND last_day(DATE '{month}')")

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import truncating_div
 from playmart.operators.joins import skew_join
 
 
@@ -19,7 +20,7 @@ def edit_distance_join(
 ) -> DataFrame:
     """Pairs with equal `keys` whose texts are at most `max_edits` code points apart, with that `distance`.
 
-    No such pair is missed. A pair appears once for each segment that it shares.
+    No such pair is missed. A pair appears once for each place at which it shares a segment.
     """
     segments = range(max_edits + 1)
     own = [(segment, 0, 0) for segment in segments]
@@ -32,20 +33,18 @@ def edit_distance_join(
         if abs(longer_by - shift) <= max_edits - segment
     ]
     pairs = skew_join(
-        probes.withColumn("_segment", _signatures(probe_text, sought, len(segments))),
-        targets.withColumn("_segment", _signatures(target_text, own, len(segments))),
+        _with_segments(probes, probe_text, sought, len(segments)),
+        _with_segments(targets, target_text, own, len(segments)),
         [*keys, "_segment"],
     )
     measured = pairs.withColumn("distance", F.levenshtein(probe_text, target_text, max_edits))
     return measured.where(F.col("distance") >= 0).drop("_segment")
 
 
-def _signatures(text: str, placements: Sequence[tuple[int, int, int]], n_segments: int) -> Column:
-    """One row for each segment that `text` would share with a target that is `longer_by` shorter."""
-    hashes = []
-    for segment, longer_by, shift in placements:
-        length = f"(char_length({text}) - {longer_by})"
-        start, end = (f"({length} * {edge} div {n_segments})" for edge in (segment, segment + 1))
-        piece = f"substr({text}, CAST({start} + {shift + 1} AS int), CAST({end} - {start} AS int))"
-        hashes.append(f"xxhash64({length}, {segment}, {piece})")
-    return F.explode(F.array_distinct(F.expr(f"array({', '.join(hashes)})")))
+def _with_segments(rows: DataFrame, text: str, placements: Sequence[tuple[int, ...]], n_segments: int) -> DataFrame:
+    """One row for each segment that `text` would share, `shift` further on, with a target `longer_by` shorter."""
+    placed = rows.selectExpr("*", f"inline(array({', '.join(map(str, placements))})) AS (_number, _longer_by, _shift)")
+    length, number = F.char_length(text) - F.col("_longer_by"), F.col("_number")
+    start, end = (truncating_div(length.cast("bigint") * edge, n_segments).cast("int") for edge in (number, number + 1))
+    piece = F.substr(text, start + F.col("_shift") + 1, end - start)
+    return placed.select(*rows.columns, F.xxhash64(length, number, piece).alias("_segment"))

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from playmart.functions.json_text import with_json_object
+from playmart.functions.json_text import verbatim_member, with_json_object
 from playmart.functions.numbers import WHOLE, round_whole
-from playmart.functions.text import is_blank, is_too_long
+from playmart.functions.text import MAX_TEXT_BYTES, is_blank
+from playmart.runtime import sql_string
 from playmart.sources.files import RawRecords
 from playmart.sources.mapping import JsonPath
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
@@ -59,28 +60,24 @@ class Source:
 
         Rejected records also have `reason`, `column_name` and `raw_text`. Works on streams too.
         """
-        keys, columns, text = self.keys, self.spec.columns, F.col("text")
-        records = with_json_object(self.raw.rows, "text", _strings(keys), "_record")
+        keys, types = self.keys, self.spec.columns
+        fields = [_Field(name, types[name], path, keys.index(path.key)) for name, path in self.paths.items()]
         # Keys may differ by case alone, which field names may not.
-        fields = {key: f"key_{position}" for position, key in enumerate(keys)}
-        records = records.withColumn("_record", F.col("_record").cast(_strings(list(fields.values()))))
-
-        values, rounded, faults = {}, {}, []
-        for name, path in self.paths.items():
-            found = F.col(f"_record.{fields[path.key]}")
-            found = F.get_json_object(found, path.below) if path.below else found
-            values[name] = _convert(found, columns[name])
-            if columns[name] == WHOLE:
-                rounded[name] = _whole_number(F.col(name), found, text, path)
-            faults.append(_fault(found, name, columns[name]))
-
-        malformed = F.when(F.col("_record").isNull() & ~is_blank(text), _finding(None, "malformed"))
-        checked = records.withColumns(values).withColumns(rounded).withColumn("_fault", F.coalesce(malformed, *faults))
-        is_rejected = F.col("_fault").isNotNull()
-        verdict = F.when(is_rejected, REJECTED).when(F.col("_record").isNull(), SKIPPED).otherwise(ACCEPTED)
-        return checked.select(
-            "*", verdict.alias("verdict"), "_fault.*", F.when(is_rejected, text).alias("raw_text")
-        ).drop("text", "_record", "_fault")
+        by_position = _strings([f"key_{number}" for number in range(len(keys))])
+        malformed = F.when(F.col("_record").isNull() & ~is_blank("text"), F.expr(_finding(None, "malformed")))
+        checked = (
+            with_json_object(self.raw.rows, "text", _strings(keys), "_record")
+            .withColumn("_record", F.col("_record").cast(by_position))
+            .selectExpr("*", *(f"{field.first_value} AS {field.name}" for field in fields))
+            .withColumns({field.name: field.final_value() for field in fields})
+            .withColumn("_fault", F.coalesce(malformed, F.expr(f"coalesce({', '.join(f.fault for f in fields)})")))
+        )
+        return checked.selectExpr(
+            "* EXCEPT (text, _record, _fault)",
+            f"IF(_fault IS NOT NULL, '{REJECTED}', IF(_record IS NULL, '{SKIPPED}', '{ACCEPTED}')) AS verdict",
+            "_fault.*",
+            "IF(_fault IS NOT NULL, text, NULL) AS raw_text",
+        )
 
     def errors(self, parsed: DataFrame) -> DataFrame:
         """The rejected ones of this source's parsed records, with their place."""
@@ -97,31 +94,52 @@ def _strings(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _convert(found: Column, sql_type: str) -> Column:
-    """The value of the text `found`, or null if it has none. A number that is yet to be rounded comes as a double."""
-    if sql_type == "string":
-        return found
-    if sql_type == WHOLE:
-        return F.when(found.rlike(_NUMBER), found.try_cast("double"))
-    return F.when(found.rlike(_INTEGER), found.try_cast(sql_type))
+def _finding(column_name: str | None, reason: str) -> str:
+    column = f"'{column_name}'" if column_name else "CAST(NULL AS string)"
+    return f"named_struct('column_name', {column}, 'reason', '{reason}')"
 
 
-def _whole_number(nearest: Column, found: Column, record: Column, path: JsonPath) -> Column:
-    """Round the `nearest` double. Where its lost digits could change the result, the record is read again."""
-    size = F.abs(nearest)
-    exact = found.try_cast(WHOLE)
-    if not path.below:
-        exact = F.coalesce(F.from_json(record, StructType().add(path.key, DecimalType(18, 0)))[path.key], exact)
-    return F.when((size < 1e15) & (size % 1 != 0.5), round_whole(nearest)).when(size <= 1e18, exact)
+@dataclass(frozen=True)
+class _Field:
+    """The SQL that fills and checks one staging column, in the order in which `Source.parse` applies it."""
 
+    name: str
+    sql_type: str
+    path: JsonPath
+    key_no: int
 
-def _fault(found: Column, name: str, sql_type: str) -> Column:
-    """What is wrong with the converted column `name`, or null."""
-    if sql_type == "string":
-        return F.when(is_too_long(found), _finding(name, "too_long"))
-    return F.when(F.isnull(name) & (F.trim(found) != ""), _finding(name, "bad_number"))
+    @property
+    def first_value(self) -> str:
+        """Null if the text is no value of the type. A number that is yet to be rounded comes as a double."""
+        if self.sql_type == "string":
+            return self._text
+        pattern, sql_type = (_NUMBER, "double") if self.sql_type == WHOLE else (_INTEGER, self.sql_type)
+        return f"IF({self._text} RLIKE {sql_string(pattern)}, try_cast({self._text} AS {sql_type}), NULL)"
+
+    def final_value(self) -> Column:
+        """Where the first value may have lost digits that matter, which is rare, the record is read again."""
+        name, verbatim = self.name, self._below(verbatim_member("text", self.path.key))
+        if self.sql_type == "string":
+            # Text that starts like a number sorts between these two.
+            return F.expr(f"IF({name} >= '-' AND {name} < ':', {verbatim}, {name})")
+        if self.sql_type == WHOLE:
+            is_clear = F.expr(f"abs({name}) < 1e15 AND abs({name} - rint({name})) != 0.5")
+            exact = F.expr(f"IF(abs({name}) <= 1e18, try_cast({verbatim} AS {WHOLE}), NULL)")
+            return F.when(is_clear, round_whole(name)).otherwise(exact)
+        return F.col(name)
 
+    @property
+    def fault(self) -> str:
+        """What is wrong with the final value, or null."""
+        if self.sql_type == "string":
+            reason, test = "too_long", f"octet_length({self.name}) > {MAX_TEXT_BYTES}"
+        else:
+            reason, test = "bad_number", f"{self.name} IS NULL AND trim({self._text}) != ''"
+        return f"IF({test}, {_finding(self.name, reason)}, NULL)"
 
-def _finding(column_name: str | None, reason: str) -> Column:
-    column = f"'{column_name}'" if column_name else "CAST(NULL AS string)"
-    return F.expr(f"named_struct('column_name', {column}, 'reason', '{reason}')")
+    @property
+    def _text(self) -> str:
+        return self._below(f"_record.key_{self.key_no}")
+
+    def _below(self, member: str) -> str:
+        return f"get_json_object({member}, {sql_string(self.path.below)})" if self.path.below else member

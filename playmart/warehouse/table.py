@@ -43,7 +43,10 @@ class Table:
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows whose first partition column has one of these values. No other folder is listed or read."""
-        return self.read().where(F.col(self.spec.partition_by[0]).isin(list(values)))
+        column = self.spec.partition_by[0]
+        # As text, because PySpark's date literals fail before the year 1000, where a wrong clock can put an event.
+        wanted = [f"CAST({sql_string(str(value))} AS {self.spec.columns[column]})" for value in values]
+        return self.read().where(f"{column} IN ({', '.join(wanted)})" if wanted else "false")
 
     def read_files(self, label: str | None = None) -> DataFrame:
         """The rows with their `_metadata`, read straight from the files, so that no task gets a whole bucket.

@@ -111,7 +111,7 @@ def write_odd_folder(folder, seed=0, n_events=1_500):
 
 
 def write_sparse_folder(folder, seed=0, n_events=96):
-    """A data folder of few events in random order, around the ends of weeks, so that no batch resembles another."""
+    """A data folder of few events in random order: most around the ends of weeks, some with absurd clocks."""
     rng = random.Random(seed)
     artists, midnights = [f"Artist {number}" for number in range(16)], [-11, -4, -3, 3, 3, 3, 3, 3, 4, 10]
     events = [
@@ -124,6 +124,9 @@ def write_sparse_folder(folder, seed=0, n_events=96):
         )
         for _ in range(n_events)
     ]
+    for day in (dt.date(999, 3, 1), dt.date(1582, 10, 12), dt.date(9999, 12, 31)):
+        for record in rng.sample(events, 4):
+            record["ts"] = midnight_ms(day)
     songs = [song(song_id=f"S{number}", artist_name=rng.choice(artists)) for number in range(24)]
     return write_folder(folder, log_events=events, song_records=songs)
 

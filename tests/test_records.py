@@ -30,6 +30,9 @@ CONVERTED = [
     ("song", '""', ""),
     ("song", r'" aé\n"', " aé\n"),
     ("song", "1999", "1999"),
+    ("song", "4.20", "4.20"),
+    ("song", "-12345678.5e0", "-12345678.5e0"),
+    ("song", r'"7 \"1.50\""', '7 "1.50"'),
     ("song", "true", "true"),
     ("song", '{"a":[1,"b"]}', '{"a":[1,"b"]}'),
     ("song", json.dumps("é" * 128), "é" * 128),
@@ -54,7 +57,7 @@ REFUSED = [
     ("song", json.dumps("é" * 128 + "x"), "too_long"),
 ]
 
-NOT_ONE_OBJECT = ["17", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}"]
+NOT_ONE_OBJECT = ["17", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{}],"a":[1', '{},"a":{}', '{}},"a":{"b":1']
 MALFORMED = [*NOT_ONE_OBJECT, "{", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
 
 
