@@ -51,13 +51,13 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame, batch_date: dt.date) -> None:
-    """Revise the history of each user in a batch, from that user's earliest event in the batch onward."""
-    sightings = warehouse.table(LEVEL_SIGHTINGS)
+    """Revise each user's history from their first event in the batch that their current version doesn't explain."""
+    sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.table(LEVEL_HISTORY).read()
     seen = events.select(F.col("userid").alias("user_id"), "ts", "level").dropna()
     sightings.append_once(seen, f"batch-{batch_date}")
 
-    earliest = materialize(seen.groupBy("user_id").agg(F.min("ts").alias("since")), "batch-users")
-    stored = skew_join(warehouse.table(LEVEL_HISTORY).read(), earliest, ["user_id"], "left")
+    earliest = materialize(_first_surprises(seen, history), "revised-users")
+    stored = skew_join(history, earliest, ["user_id"], "left")
     firm_starts = stored.where(F.col("valid_from_ts") < F.col("since")).withColumnRenamed("valid_from_ts", "ts")
     open_sightings = skew_join(sightings.read(), earliest, ["user_id"]).where(F.col("ts") >= F.col("since"))
     revised = level_versions(firm_starts.select(*seen.columns).unionByName(open_sightings.select(*seen.columns)))
@@ -79,3 +79,15 @@ def level_versions(sightings: DataFrame) -> DataFrame:
         F.col("next.ts").alias("valid_to_ts"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def _first_surprises(seen: DataFrame, history: DataFrame) -> DataFrame:
+    """(user_id, since) for the users who were seen before their current version began, or at another level."""
+    return (
+        seen.groupBy("user_id", "level")
+        .agg(F.min("ts").alias("ts"))
+        .join(history.where("is_current"), ["user_id", "level"], "left")
+        .where("valid_from_ts IS NULL OR ts < valid_from_ts")
+        .groupBy("user_id")
+        .agg(F.min("ts").alias("since"))
+    )

@@ -42,43 +42,41 @@ def top_inner_products(
     def search(visits: DataFrame) -> DataFrame:
         return _best_in_blocks(visits, barred, items, k)
 
-    first = materialize(search(queries.withColumn("block", F.lit(0).cast("bigint"))), "first-block")
-    kth_scores = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+    first_visits = queries.withColumns({"block": F.lit(0).cast("bigint"), "floor": F.lit(-math.inf)})
+    first = materialize(search(first_visits), "first-block")
+    kth_scores = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
 
     # The longest item of blocks 1, 2, 4, 8 and so on: a few dozen numbers at most.
     bounds = items.where((position % block_size == 0) & (F.bit_count("block") == 1)).select("block", "length").collect()
-    stops = [F.when(F.col("kth") >= F.col("length") * length, block) for block, length in sorted(bounds)]
+    stops = [F.when(F.col("floor") >= F.col("length") * length, block) for block, length in sorted(bounds)]
     end = F.coalesce(*stops, F.lit(math.ceil(items.count() / block_size))).cast("bigint")
     further = (
         queries.withColumn("length", norm("vector"))
         .join(kth_scores, "query", "left")
+        .fillna({"floor": -math.inf})
         .where(end > 1)
-        .select(*queries.columns, F.explode(F.sequence(F.lit(1), end - 1)).alias("block"))
+        .select(*queries.columns, "floor", F.explode(F.sequence(F.lit(1), end - 1)).alias("block"))
     )
     return top_k(first.unionByName(search(further)), ["query"], [F.desc("score"), "item"], k)
 
 
 def _best_in_blocks(visits: DataFrame, barred: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Multiply each shard of queries with each block that it visits; both are of bounded size."""
+    """The best scores above each visit's `floor`. A task holds one shard of queries and one block at a time."""
 
     # Nested, so that executors get the function with the task and need no copy of the package.
     def best(asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("item")
-        ids = block["item"].to_numpy()
-        scores = np.stack(asking["vector"]).astype(float) @ np.stack(block["item_vector"]).astype(float).T
-        for row, barred_ids in enumerate(asking["barred"]):
+        ids, traits = block["item"].to_numpy(), np.stack(block["item_vector"]).astype(float)
+        found = []
+        for query, vector, floor, barred_ids in asking[["query", "vector", "floor", "barred"]].itertuples(index=False):
+            scores = traits @ vector
             if barred_ids is not None:
-                scores[row, np.searchsorted(ids, barred_ids)] = -np.inf
-        n_best = min(k, len(ids))
-        columns = np.argpartition(-scores, n_best - 1, axis=1)[:, :n_best]
-        found = pd.DataFrame(
-            {
-                "query": np.repeat(asking["query"].to_numpy(), n_best),
-                "item": ids[columns].ravel(),
-                "score": np.take_along_axis(scores, columns, axis=1).ravel(),
-            }
-        )
-        return found[np.isfinite(found["score"])]
+                scores[np.searchsorted(ids, barred_ids)] = -np.inf
+            better = np.flatnonzero(scores > floor)
+            if len(better) > k:
+                better = better[np.argpartition(-scores[better], k - 1)[:k]]
+            found += zip([query] * len(better), ids[better].tolist(), scores[better].tolist())
+        return pd.DataFrame(found, columns=["query", "item", "score"])
 
     tile = ["block", "shard"]
     blocks = items.select("block", "item", F.col("vector").alias("item_vector"))

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
+from playmart.functions.calendar import epoch_seconds
+from playmart.functions.numbers import as_column
 from playmart.operators.joins import union_all
 from playmart.runtime import literal_rows
 from playmart.warehouse import TableSpec
+from playmart.warehouse.schema import TIME
 
 
 def key_statistics(rows: DataFrame, key: str) -> DataFrame:
@@ -59,13 +62,16 @@ def coverage(songplays: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) ->
 
     The join's size is the sum over keys of fact rows times dimension rows, so the join itself is never run.
     """
-    used = F.array(*(F.struct(_name(spec), _as_text(spec.primary_key)) for spec in dimensions))
+
+    def key(spec: TableSpec) -> list[Column]:
+        # Printing a number is several times cheaper than printing a timestamp.
+        value = epoch_seconds(spec.primary_key) if spec.name == TIME.name else spec.primary_key
+        return [_name(spec), _as_text(value)]
+
+    used = F.array(*(F.struct(*key(spec)) for spec in dimensions))
     mentions = [
         songplays.select(F.inline(used), F.lit(1).alias("in_fact")),
-        *(
-            rows.select(_name(spec), _as_text(spec.primary_key), F.lit(1).alias("in_dimension"))
-            for spec, rows in dimensions.items()
-        ),
+        *(rows.select(*key(spec), F.lit(1).alias("in_dimension")) for spec, rows in dimensions.items()),
         literal_rows(songplays.sparkSession, [(spec.name,) for spec in dimensions], table_name="string"),
     ]
     per_key = (
@@ -110,5 +116,5 @@ def _name(spec: TableSpec) -> Column:
     return F.lit(spec.name).alias("table_name")
 
 
-def _as_text(key: str) -> Column:
-    return F.col(key).cast("string").alias("key_value")
+def _as_text(key: Column | str) -> Column:
+    return as_column(key).cast("string").alias("key_value")

@@ -43,7 +43,8 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def apply_batch(hours: DataFrame, label: str) -> None:
         warehouse.replace(HOURLY_ACTIVITY, hours)
 
-    return StreamJob(warehouse.table(HOURLY_ACTIVITY), "count_hours", counts, apply_batch, output_mode="complete")
+    table = warehouse.table(HOURLY_ACTIVITY)
+    return StreamJob(table, "count_hours", counts, apply_batch, output_mode="complete", state_partitions=4)
 
 
 def set_aside_late(warehouse: Warehouse, events: DataFrame) -> StreamJob:

@@ -21,6 +21,7 @@ CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _POLL_SECONDS = 2
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class StreamJob:
     """A stream and what to do with each of its batches.
 
     Progress is saved under `name` with the `target` table, so the stream starts over if that table is dropped.
-    `apply_batch` also gets a label for the batch, which is the same if the batch has to be run again.
+    `apply_batch` also gets a label for the batch, which is the same if the batch has to be run again. A stream
+    with little state names its `state_partitions`; otherwise each batch writes a state file per shuffle partition.
     """
 
     target: Table
@@ -36,17 +38,27 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes'; without one, catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.target.ledger.folder / f"checkpoints/{self.name}").uri)
             .foreachBatch(lambda batch, batch_id: self.apply_batch(batch, f"{self.name}-{batch_id}"))
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(usual)))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_jobs(jobs: Sequence[StreamJob], every: str | None = None) -> None:

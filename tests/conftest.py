@@ -11,6 +11,10 @@ from tests import samples
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # The tests run thousands of tiny jobs, which would each claim memory pages of 64 MB.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         # Neither UTC nor whole hours from it, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

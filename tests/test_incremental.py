@@ -103,6 +103,12 @@ def test_a_late_row_splits_a_stored_version(spark, warehouse):
         )
 
 
+def test_rows_that_only_confirm_a_version_still_tell_where_it_resumes(spark, warehouse):
+    for day, (ts, level) in enumerate([(10, "free"), (30, "free"), (20, "paid")], 1):
+        users.merge_level_history(warehouse, events_frame(spark, [event(ts=ts, level=level)]), JANUARY.replace(day=day))
+    assert rows_of(warehouse.read(users.LEVEL_HISTORY), "version", "valid_from_ts") == [(1, 10), (2, 20), (3, 30)]
+
+
 @pytest.mark.parametrize("job", [jobs.user_level_history, jobs.upsert_current_users, jobs.backfill_songplay_days])
 def test_sparse_batches_in_random_order_give_the_same_result(spark, tmp_path, job):
     data_dir = write_sparse_folder(tmp_path / "sparse")

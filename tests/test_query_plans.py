@@ -9,6 +9,7 @@ from playmart.analytics import jobs as analytics
 from playmart.operators.joins import skew_join
 from playmart.plans.inserts import insert
 from playmart.plans.star import Star
+from playmart.sources.delivery import Delivery
 from playmart.warehouse.schema import SONGPLAYS, USERS
 from tests.compare import final_plan
 
@@ -44,6 +45,13 @@ def test_the_fact_build_prunes_its_scan_and_forces_no_broadcast(spark, settings,
     assert not re.search("Broadcast|Python|firstname|registration", plan)
 
 
+def test_the_parser_is_small_enough_to_be_compiled_to_machine_code(spark, settings, small_dir, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    Delivery.archived_in(spark, small_dir).logs.parse().explain("codegen")
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
 def test_a_replicated_dimension_is_broadcast_only_while_it_is_small(spark, settings, small_dir, warehouse):
     for spec in (SONGPLAYS, USERS):
         insert(warehouse, Star.of_history(spark, small_dir), spec)

@@ -20,7 +20,7 @@ from playmart.streaming import activity, jobs, loading, trending, visits
 from playmart.streaming.runner import StreamJob
 from playmart.streaming.sync import sync
 from playmart.warehouse.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
-from tests.compare import assert_matches_sql, files_of, rows_of
+from tests.compare import assert_matches_sql, files_of, local_path, rows_of
 from tests.samples import MAPPING, NEW_YEAR, arrow_table, event, log_line, song, write_files, write_sparse_folder
 
 
@@ -176,8 +176,7 @@ def test_a_late_play_lifts_an_artist_into_its_own_charts_only(warehouse, folder)
     assert rows_of(charts) == [(dt.datetime(2020, 12, 31, 6), 1, "Zed", 3)]
 
 
-@pytest.mark.parametrize("stopped_job", ["stage_logs", "stage_songs", "sync_songplays"])
-def test_a_sync_loads_each_raw_file_once_and_equals_a_rebuild(spark, warehouse, tmp_path, stopped_job):
+def test_a_sync_loads_each_raw_file_once_and_equals_a_rebuild(spark, warehouse, tmp_path):
     def catch_up():
         sync(warehouse, Prefix.of(spark, f"{tmp_path}/raw/log"), MAPPING, Prefix.of(spark, f"{tmp_path}/raw/songs/"))
 
@@ -187,8 +186,9 @@ def test_a_sync_loads_each_raw_file_once_and_equals_a_rebuild(spark, warehouse,
     later = {"log_retry/2.json": f"{{broken\n{log_line(userid=2)}", "songs/B/2.json": json.dumps(song(title="Later"))}
     write_files(tmp_path / "raw", later)
     os.utime(tmp_path / "raw/log_retry/2.json", (1, 1))
-    with stopped_in_second_batch(stopped_job):
-        catch_up()
+    for stopped_job in ("stage_logs", "stage_songs", "sync_songplays"):
+        with stopped_in_second_batch(stopped_job):
+            catch_up()
     for _ in range(2):
         catch_up()
         assert rows_of(warehouse.read(STAGING_EVENTS), "userid") == [(1,), (2,)]
@@ -198,6 +198,14 @@ def test_a_sync_loads_each_raw_file_once_and_equals_a_rebuild(spark, warehouse,
     assert rows_of(drift, "n_missing", "n_unexpected", "n_repeated") == [(0, 0, 0)] * 5
 
 
+def test_hourly_counts_keep_few_state_files_however_wide_the_shuffles_are(spark, settings, warehouse, folder):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    folder.add(log_events=[event()])
+    folder.catch_up(jobs.stream_hourly_activity)
+    assert len(list(local_path(warehouse.folder.uri).rglob("*.delta"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_batches_run_with_adaptive_execution(folder):
     seen = []
     folder.add(log_events=[event()])
