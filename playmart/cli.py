@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from playmart.errors import RejectedRowsError
 from playmart.incremental.star import merge_delivery
+from playmart.plans.inserts import load_history
 from playmart.plans.load import Load, refresh
 from playmart.plans.star import Star
 from playmart.quality import validation
 from playmart.registry import all_jobs
-from playmart.runtime import materialize
 from playmart.session import build_session
 from playmart.sources.delivery import Delivery, is_archive
 from playmart.sources.files import Prefix
@@ -66,15 +66,21 @@ def _load(args: argparse.Namespace) -> None:
     _show(load.progress().orderBy("step_no"))
 
 
+def _seed(args: argparse.Namespace) -> None:
+    """Append the history of a data folder, which is typed already, to all seven tables."""
+    warehouse = _warehouse(args)
+    load_history(warehouse, Star.of_history(warehouse.spark, args.data))
+    _show(validation.table_sizes(warehouse).orderBy("table_no"))
+
+
 def _validate(args: argparse.Namespace) -> int:
     """Report table sizes and the most repeated keys."""
     warehouse = _warehouse(args)
     _show(validation.table_sizes(warehouse).orderBy("table_no"))
-    duplicates = materialize(validation.duplicate_keys(warehouse), "duplicate-keys")
-    _show(duplicates.orderBy("table_name", "place"))
-    affected = validation.count_tables(duplicates)
-    print(f"tables with duplicate keys: {affected}")
-    return 1 if affected and args.fail_on_duplicates else 0
+    duplicates = validation.find_duplicates(warehouse)
+    _show(duplicates.worst_keys.orderBy("table_name", "place"))
+    print(f"tables with duplicate keys: {duplicates.n_tables}")
+    return 1 if duplicates.n_tables and args.fail_on_duplicates else 0
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -198,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--songs", required=True, help="path prefix of the one-song JSON files")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")
 
@@ -210,13 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_refresh, _merge):
         add(command, warehouse, delivery, strict)
     add(_sync, warehouse, delivery)
+    add(_seed, warehouse, data)
     for command in (_audit, _vacuum, _storage):
         add(command, warehouse)
     add(_sql, warehouse, output).add_argument("query")
     add(_jobs).add_argument("job", nargs="?")
-    run = add(_run, output)
+    run = add(_run, data, output)
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
     run.add_argument("--warehouse", dest="warehouse_dir", help="folder for the job's tables; temporary by default")
     run.add_argument("--strict", action="store_true", default=None, help="fail on a rejected row")
     run.add_argument("--cutoff", type=dt.date.fromisoformat, help="cutoff date of a model or backfill")

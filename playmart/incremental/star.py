@@ -19,10 +19,11 @@ SMALL_CATALOGUE_ROWS = 2_000_000
 _SEEDED = "history.done"
 
 
-def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> None:
-    """Merge a raw delivery into the star. After a stop, simply run it again."""
-    events, songs = (screened(warehouse, source, strict) for source in (delivery.logs, delivery.songs))
-    merge_staged(warehouse, Star(events, songs), strict)
+def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> Star:
+    """Merge a raw delivery into the star, and return its accepted records. After a stop, simply run it again."""
+    new = Star(*(screened(warehouse, source, strict) for source in (delivery.logs, delivery.songs)))
+    merge_staged(warehouse, new, strict)
+    return new
 
 
 def seed_from_history(warehouse: Warehouse, history: Star) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +37,13 @@ def recommend(warehouse: Warehouse, songplays: DataFrame, places: int = 10, rank
     )
     cells = skew_join(skew_join(listens, users, ["user_id"]), songs, ["song_id"]).select("query", "item", "strength")
     cells = materialize(cells, "listen-matrix")
-    model = factorise(cells, rank, confidence=2.0, regularisation=0.1)
 
-    folder = save_model(warehouse, "recommendations", model)
+    folder = save_model(warehouse, "recommendations", factorise(cells, rank, confidence=2.0, regularisation=0.1))
     users.toDF("id", "user_id").write.parquet((folder / "user_ids").uri)
     songs.toDF("id", "song_id").write.parquet((folder / "song_ids").uri)
 
+    # The fitted factors are only cached; with the saved ones, a lost executor doesn't repeat the training.
+    model = ALSModel.load((folder / "model").uri)
     tastes, traits = model.userFactors.toDF("query", "vector"), model.itemFactors.toDF("item", "vector")
     best = top_inner_products(tastes, traits, cells.select("query", "item"), places)
     return skew_join(best.join(users, "query"), songs, ["item"]).select(*RECOMMENDATIONS.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from playmart.errors import RejectedRowsError
 from playmart.plans.star import Star
 from playmart.runtime import concurrently
 from playmart.warehouse import Table, TableSpec, Warehouse
-from playmart.warehouse.schema import REJECTS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.warehouse.schema import ALL_TABLES, REJECTS, STAGING_EVENTS, STAGING_SONGS
 
 Write = Callable[[Table, DataFrame], None]
 
@@ -45,13 +45,17 @@ def require_valid(star: Star, spec: TableSpec) -> None:
         raise RejectedRowsError(f"a row for {spec.name} has no {missing}")
 
 
-def load_history(warehouse: Warehouse, history: Star) -> None:
-    """Append to all seven tables from events and songs that are typed already."""
-    staging = [
-        lambda: warehouse.table(STAGING_EVENTS).append(history.events),
-        lambda: warehouse.table(STAGING_SONGS).append(history.songs),
-    ]
-    concurrently(warehouse.spark, [*(partial(insert, warehouse, history, spec) for spec in STAR_TABLES), *staging])
+def load_history(warehouse: Warehouse, history: Star, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
+    """Append to the staging and star tables from events and songs that are typed already."""
+    staged = {STAGING_EVENTS: history.events, STAGING_SONGS: history.songs}
+
+    def fill(spec: TableSpec) -> None:
+        if spec in staged:
+            warehouse.table(spec).append(staged[spec])
+        else:
+            insert(warehouse, history, spec)
+
+    concurrently(warehouse.spark, (partial(fill, spec) for spec in specs))
 
 
 def _write_checked(

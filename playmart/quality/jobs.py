@@ -1,51 +1,21 @@
-"""Quality jobs on the history in a data folder. Without `warehouse_dir` they use a temporary warehouse."""
+"""Quality jobs on the history in a data folder. Without `warehouse_dir` they use a temporary warehouse.
 
-from __future__ import annotations
+The checks on stored tables are in `playmart.quality.validation`.
+"""
 
-import logging
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.calendar import SECOND_MS
 from playmart.functions.numbers import truncating_div
-from playmart.plans.inserts import load_history, quarantine, require_valid
+from playmart.plans.inserts import quarantine, require_valid
 from playmart.plans.star import Star
-from playmart.quality import deliveries, keys, matching, profiling, repairs, validation
-from playmart.runtime import materialize
+from playmart.quality import deliveries, keys, matching, profiling, repairs
 from playmart.sources.dataset import Dataset
-from playmart.warehouse import Warehouse, maintenance
+from playmart.warehouse import Warehouse
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, STAR_TABLES
 
-log = logging.getLogger(__name__)
-
-
-def validate_table_sizes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count the rows of the seven stored tables, the quickest sign that a load did or didn't do its work.
-
-    The warehouse at `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
-    """
-    return validation.table_sizes(_stored_tables(spark, data_dir, warehouse_dir))
-
-
-def validate_duplicate_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Find the primary-key values that a stored star table holds more than once; joins on them multiply rows.
-
-    Returns the five worst of each table with their counts, and logs how many tables have any. The warehouse at
-    `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
-    """
-    report = materialize(validation.duplicate_keys(_stored_tables(spark, data_dir, warehouse_dir)), "duplicate-keys")
-    if affected := validation.count_tables(report):
-        log.warning("%d of %d star tables have duplicate keys", affected, len(STAR_TABLES))
-    return report
-
-
-def table_storage_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show each stored table's rows, bytes and files, and how many of these are small, to tell when to vacuum.
-
-    The warehouse at `warehouse_dir` is only read. Without one, the history is first loaded into a trial warehouse.
-    """
-    return maintenance.storage_report(_stored_tables(spark, data_dir, warehouse_dir))
-
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before anything is written, whether each dimension's key would be a true primary key.
@@ -232,10 +202,3 @@ def propose_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each such event with its `fault` and a time between those of its neighbours in the session, if it has any.
     """
     return repairs.propose_times(Dataset(spark, data_dir).log_events())
-
-
-def _stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, warehouse_dir)
-    if warehouse_dir is None:
-        load_history(warehouse, Star.of_history(spark, data_dir))
-    return warehouse

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +13,34 @@ from playmart.functions.aggregates import total
 from playmart.operators.joins import union_all
 from playmart.plans.star import Star
 from playmart.quality.keys import key_statistics
+from playmart.runtime import materialize
 from playmart.warehouse import TableSpec, Warehouse
 from playmart.warehouse.admin import row_counts
 from playmart.warehouse.schema import ALL_TABLES, STAR_TABLES
 
+log = logging.getLogger(__name__)
+
+
+class Duplicates(NamedTuple):
+    """The (table_name, key_name, place, key_value, cnt) of the worst keys, and how many tables have any."""
+
+    worst_keys: DataFrame
+    n_tables: int
+
 
 def table_sizes(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """The row count of each table, as (table_no, table_name, n_rows)."""
     return row_counts({spec.name: warehouse.read(spec) for spec in specs})
 
 
-def duplicate_keys(warehouse: Warehouse, limit: int = 5) -> DataFrame:
-    """Each star table's most repeated primary-key values. Ties go to the smaller key."""
-    return union_all(_most_repeated(spec, warehouse.read(spec), limit) for spec in STAR_TABLES)
-
-
-def count_tables(report: DataFrame) -> int:
-    """How many tables a report, such as `duplicate_keys`, has findings for."""
-    return report.select("table_name").distinct().count()
+def find_duplicates(warehouse: Warehouse, limit: int = 5) -> Duplicates:
+    """Find each star table's most repeated primary-key values; joins on them multiply rows. Ties go to the smaller."""
+    repeated = union_all(_most_repeated(spec, warehouse.read(spec), limit) for spec in STAR_TABLES)
+    worst_keys = materialize(repeated, "duplicate-keys")
+    n_tables = len({name for (name,) in worst_keys.select("table_name").collect()})
+    if n_tables:
+        log.warning("%d of %d star tables have duplicate keys", n_tables, len(STAR_TABLES))
+    return Duplicates(worst_keys, n_tables)
 
 
 def summary(warehouse: Warehouse) -> DataFrame:

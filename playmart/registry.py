@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +13,14 @@ PACKAGES = ("plans", "ingest", "quality", "incremental", "streaming", "analytics
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. Each takes a session and a data folder, and may have further options."""
-    modules = [importlib.import_module(f"playmart.{package}.jobs") for package in PACKAGES]
+    return jobs_in(f"playmart.{package}.jobs" for package in PACKAGES)
+
+
+def jobs_in(module_names: Iterable[str]) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: member
-        for module in modules
+        for module in map(importlib.import_module, module_names)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,6 +3,7 @@ import pytest
 from playmart.cli import main
 from playmart.registry import all_jobs
 from playmart.warehouse.schema import SONGPLAYS, USERS
+from tests.compare import assert_rows, duck_rows
 from tests.samples import log_line, song, write_delivery
 
 
@@ -52,6 +53,11 @@ def test_a_mistyped_prefix_stops_a_refresh_before_the_reset(warehouse, options,
     assert warehouse.read(SONGPLAYS).count() == 1
 
 
+def test_a_seed_fills_the_star_from_the_history(small_dir, warehouse):
+    assert main(["seed", "--data", small_dir, "--warehouse", warehouse.folder.uri]) == 0
+    assert_rows(warehouse.read(SONGPLAYS).drop("songplay_id"), duck_rows(small_dir, "FROM songplays"))
+
+
 def test_a_job_writes_its_tables_and_its_result(spark, small_dir, warehouse, tmp_path):
     output = str(tmp_path / "result")
     locations = ["--data", small_dir, "--warehouse", warehouse.folder.uri, "--output", output]

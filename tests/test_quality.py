@@ -110,9 +110,20 @@ def test_the_audit_finds_missing_unexpected_and_repeated_rows(spark, warehouse):
     assert {row[0]: row[1:] for row in rows_of(report)} == expected
 
 
-def test_validation_leaves_a_given_warehouse_as_it_is(spark, odd_dir, warehouse):
+def test_validation_leaves_a_given_warehouse_as_it_is(spark, warehouse):
     load_history(warehouse, star_of(spark, [event()], [song()]))
-    assert rows_of(jobs.validate_table_sizes(spark, odd_dir, warehouse.folder.uri), "n_rows") == [(1,)] * 7
+    assert validation.find_duplicates(warehouse).n_tables == 0
+    assert rows_of(validation.table_sizes(warehouse), "n_rows") == [(1,)] * 7
+
+
+def test_the_five_most_repeated_keys_are_reported_with_ties_in_numeric_order(spark, warehouse):
+    versions = {100: 3, 9: 2, 10: 2, 11: 2, 12: 2, 13: 2, 1: 1}
+    events = [event(userid=userid, firstname=str(name)) for userid, count in versions.items() for name in range(count)]
+    load_history(warehouse, star_of(spark, events, [song(), song(year=1999)]))
+    worst_keys, n_tables = validation.find_duplicates(warehouse)
+    users = [("users", "user_id", place, str(key), versions[key]) for place, key in enumerate([100, 9, 10, 11, 12], 1)]
+    assert_rows(worst_keys, [*users, ("songs", "song_id", 1, "S1", 2)])
+    assert n_tables == 2
 
 
 def test_a_strict_null_check_fails_before_any_fact_is_written(spark, odd_dir, warehouse):
