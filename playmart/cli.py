@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from playmart.errors import RejectedRowsError
 from playmart.incremental.star import merge_delivery
+from playmart.ingest.compaction import COMPACTED_SONGS, UNCOMPACTED_FILES, compact
 from playmart.plans.inserts import load_history
 from playmart.plans.load import Load, refresh
 from playmart.plans.star import Star
 from playmart.quality import validation
 from playmart.registry import all_jobs
 from playmart.session import build_session
-from playmart.sources.delivery import Delivery, is_archive
+from playmart.sources.delivery import SONG_FORMATS, Delivery, is_archive, song_source
 from playmart.sources.files import Prefix
 from playmart.sources.mapping import read_mapping
 from playmart.streaming.sync import sync
@@ -99,13 +100,22 @@ def _sync(args: argparse.Namespace) -> None:
     """Load the raw files that no earlier sync has loaded, and bring the star up to date."""
     if any(map(is_archive, (args.logs, args.mapping, args.songs))):
         raise argparse.ArgumentError(None, "sync reads JSON files; use load or merge for archives")
-    _require_sources(args)
+    _require_files(args, args.logs, args.mapping, args.songs)
     warehouse = _warehouse(args)
     logs, songs = (Prefix.of(warehouse.spark, location) for location in (args.logs, args.songs))
     sync(warehouse, logs, read_mapping(warehouse.spark, args.mapping), songs)
     _show(validation.table_sizes(warehouse).orderBy("table_no"))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Pack one-song files into a few large ones, which load much faster."""
+    _require_files(args, args.songs)
+    warehouse = _warehouse(args)
+    compact(warehouse, song_source(warehouse.spark, args.songs).raw.rows)
+    print(f"files left out and listed in {UNCOMPACTED_FILES.name}: {warehouse.read(UNCOMPACTED_FILES).count()}")
+    print(f"load the others with: --song-format compacted --songs {warehouse.open(COMPACTED_SONGS).folder.uri}/")
+
+
 def _audit(args: argparse.Namespace) -> None:
     """Compare the star, row by row, with what the staging tables give."""
     warehouse = _warehouse(args)
@@ -162,13 +172,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
-    _require_sources(args)
-    return Delivery.at(build_session(args.master), args.logs, args.mapping, args.songs)
+    _require_files(args, args.logs, args.mapping, args.songs)
+    return Delivery.at(build_session(args.master), args.logs, args.mapping, args.songs, args.song_format)
 
 
-def _require_sources(args: argparse.Namespace) -> None:
+def _require_files(args: argparse.Namespace, *locations: str) -> None:
     """A mistyped prefix must not pass for an empty delivery, least of all before a reset."""
-    for location in (args.logs, args.mapping, args.songs):
+    for location in locations:
         if not Prefix.of(build_session(args.master), location).covers_anything():
             raise FileNotFoundError(f"nothing found at {location}")
 
@@ -198,12 +208,14 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
     warehouse.add_argument("--buckets", type=int, help="buckets of new distributed tables; by default one per core")
-    delivery = argparse.ArgumentParser(add_help=False)
+    songs = argparse.ArgumentParser(add_help=False)
+    songs.add_argument("--songs", required=True, help="path prefix of the JSON catalogue files")
+    delivery = argparse.ArgumentParser(add_help=False, parents=[songs])
     delivery.add_argument("--logs", required=True, help="path prefix of the JSON-lines log files")
     delivery.add_argument("--mapping", required=True, help="JSON file with the path of each event column")
-    delivery.add_argument("--songs", required=True, help="path prefix of the one-song JSON files")
-    strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--song-format", choices=SONG_FORMATS, default="single", help="by default one song per file")
+    rules.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
     output = argparse.ArgumentParser(add_help=False)
@@ -211,13 +223,14 @@ def _parser() -> argparse.ArgumentParser:
 
     reset = add(_reset, warehouse)
     reset.add_argument("--by-month", action="store_true", help="also split the fact table by month, for faster merges")
-    load = add(_load, warehouse, delivery, strict)
+    load = add(_load, warehouse, delivery, rules)
     load.add_argument("--load-id", help="name under which a stopped load can be resumed")
     validate = add(_validate, warehouse)
     validate.add_argument("--fail-on-duplicates", action="store_true", help="exit with 1 if keys repeat")
     for command in (_refresh, _merge):
-        add(command, warehouse, delivery, strict)
+        add(command, warehouse, delivery, rules)
     add(_sync, warehouse, delivery)
+    add(_compact, warehouse, songs)
     add(_seed, warehouse, data)
     for command in (_audit, _vacuum, _storage):
         add(command, warehouse)

@@ -1,7 +1,4 @@
-"""Packing one-record files into a few JSON-lines files, so that later loads needn't open millions of files.
-
-Each line is `{"file_path":<source path>,"record":<the source object>}`.
-"""
+"""Packing one-record files into a few JSON-lines files, so that later loads needn't open millions of files."""
 
 from __future__ import annotations
 
@@ -16,6 +13,7 @@ from playmart.functions.json_text import ANY_OBJECT, string_members, with_json_o
 from playmart.functions.text import is_blank
 from playmart.runtime import cached
 from playmart.sources.files import RawRecords
+from playmart.sources.packed import compacted_line, compacted_records
 from playmart.warehouse import TableSpec, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -24,8 +22,6 @@ MIN_RECORDS_PER_FILE = 1_000
 COMPACTED_SONGS = TableSpec("compacted_songs", {"line": "string"}, file_format="text")
 UNCOMPACTED_FILES = TableSpec("uncompacted_files", {"file_path": "string", "reason": "string"})
 
-_RECORD_KEY = ',"record":'
-
 
 def compact(warehouse: Warehouse, files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Replace the contents of the compacted folder with the (file_path, text) files that are one JSON object each.
@@ -38,11 +34,8 @@ def compact(warehouse: Warehouse, files: DataFrame, target_bytes: int = TARGET_F
         n_records, n_bytes = objects.agg(F.count("*"), total(F.octet_length("text"))).first()
         wanted = max(math.ceil(n_bytes / target_bytes), warehouse.spark.sparkContext.defaultParallelism)
         n_files = max(1, min(wanted, n_records // MIN_RECORDS_PER_FILE))
-
-        # In valid JSON, line breaks occur only between tokens, so the record stays exactly what it was.
-        head = F.regexp_replace(F.to_json(F.struct("file_path")), r"\}\z", _RECORD_KEY)
-        line = F.concat(head, F.translate("text", "\r\n", "  "), F.lit("}"))
-        warehouse.table(COMPACTED_SONGS).overwrite(objects.repartition(n_files, "file_path").withColumn("line", line))
+        lines = objects.repartition(n_files, "file_path").select(compacted_line().alias("line"))
+        warehouse.table(COMPACTED_SONGS).overwrite(lines)
 
         reason = F.when(is_blank("text"), "blank").otherwise("malformed")
         warehouse.replace(UNCOMPACTED_FILES, checked.where("NOT is_object").withColumn("reason", reason))
@@ -51,15 +44,7 @@ def compact(warehouse: Warehouse, files: DataFrame, target_bytes: int = TARGET_F
 def read_compacted(warehouse: Warehouse) -> RawRecords:
     """The compacted records under their source paths, ready for `Source.songs`, with each one's `output_file`."""
     lines = warehouse.open(COMPACTED_SONGS).read_files()
-    record = rf'(?s)^\{{"file_path":"(?:[^"\\]++|\\.)*+"{_RECORD_KEY}(.*)\}}\z'
-    return RawRecords(
-        lines.select(
-            F.get_json_object("line", "$.file_path").alias("file_path"),
-            F.lit(1).cast("bigint").alias("line_no"),
-            F.regexp_extract("line", record, 1).alias("text"),
-            F.col("_metadata.file_name").alias("output_file"),
-        )
-    )
+    return compacted_records(lines.selectExpr("line AS text", "_metadata.file_name AS output_file"))
 
 
 def contents(compacted: RawRecords) -> DataFrame:

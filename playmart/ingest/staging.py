@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import RejectedRowsError
-from playmart.functions.json_text import split_objects
 from playmart.operators.joins import skew_join
 from playmart.runtime import materialize
-from playmart.sources.files import RawRecords
+from playmart.sources.packed import bundled_records
 from playmart.sources.records import REJECTED, SKIPPED, Source, accepted
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.schema import STAGING_SONGS
@@ -92,10 +91,7 @@ def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
 
     Returns the loaded songs with their file and `object_no`. In the error table, `line_no` is that number.
     """
-    pieces = bundles.select("file_path", F.posexplode(split_objects("text")).alias("position", "text"))
-    objects = pieces.select("file_path", (F.col("position") + 1).cast("bigint").alias("line_no"), "text")
-    # The objects of one huge file are parsed by many tasks.
-    source = Source.songs(RawRecords(objects.repartition("file_path", "line_no")), dataset="bundle")
+    source = Source.songs(bundled_records(bundles), dataset="bundle")
     parsed = materialize(source.parse(), "parsed-bundles")
     errors = source.errors(parsed)
     warehouse.table(LOAD_ERRORS).append_new(errors)

@@ -1,6 +1,6 @@
 """Model jobs on the history in a data folder. Without `warehouse_dir` they save to a temporary warehouse.
 
-Nothing at or after a job's `cutoff` reaches its model, so the rest of the history can serve to judge it.
+Nothing at or after a job's `cutoff` reaches its model, so the rest of the history can serve to test it.
 """
 
 from __future__ import annotations

@@ -13,8 +13,12 @@ from playmart.runtime import spread
 from playmart.sources.dataset import TABLE_SUFFIX, Dataset, archived_mapping, as_records, read_table
 from playmart.sources.files import Prefix, RawRecords
 from playmart.sources.mapping import read_mapping
+from playmart.sources.packed import bundled_records, compacted_records
 from playmart.sources.records import Source
 
+# One JSON object per file, or the two kinds of file that `playmart.sources.packed` describes.
+SONG_FORMATS = ("single", "bundled", "compacted")
+
 
 def log_source(spark: SparkSession, location: str, mapping: str) -> Source:
     """JSON-lines logs. `mapping` is the location of the list that gives the JSON path of each event column."""
@@ -23,11 +27,15 @@ def log_source(spark: SparkSession, location: str, mapping: str) -> Source:
     return Source.logs(raw, paths)
 
 
-def song_source(spark: SparkSession, location: str) -> Source:
-    """Catalogue files of one JSON object each."""
-    if is_archive(location):
-        return Source.songs(_archived(spark, "song_files", location))
-    return Source.songs(Prefix.of(spark, location).whole_files())
+def song_source(spark: SparkSession, location: str, song_format: str = "single") -> Source:
+    """Catalogue files in one of the `SONG_FORMATS`."""
+    if song_format == "single":
+        return Source.songs(_whole_files(spark, "song_files", location))
+    if song_format == "bundled":
+        return Source.songs(bundled_records(_whole_files(spark, "song_bundles", location).rows), dataset="bundle")
+    if song_format == "compacted":
+        return Source.songs(compacted_records(Prefix.of(spark, location).lines().rows.select("text")))
+    raise ValueError(f"the song format must be one of {', '.join(SONG_FORMATS)}")
 
 
 @dataclass(frozen=True)
@@ -38,8 +46,8 @@ class Delivery:
     songs: Source
 
     @classmethod
-    def at(cls, spark: SparkSession, logs: str, mapping: str, songs: str) -> Delivery:
-        return cls(log_source(spark, logs, mapping), song_source(spark, songs))
+    def at(cls, spark: SparkSession, logs: str, mapping: str, songs: str, song_format: str = "single") -> Delivery:
+        return cls(log_source(spark, logs, mapping), song_source(spark, songs, song_format))
 
     @classmethod
     def archived_in(cls, spark: SparkSession, data_dir: str) -> Delivery:
@@ -51,5 +59,9 @@ def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(TABLE_SUFFIX)
 
 
+def _whole_files(spark: SparkSession, name: str, location: str) -> RawRecords:
+    return _archived(spark, name, location) if is_archive(location) else Prefix.of(spark, location).whole_files()
+
+
 def _archived(spark: SparkSession, name: str, location: str) -> RawRecords:
     return RawRecords(spread(as_records(read_table(spark, name, location)), "file_path", "line_no"))

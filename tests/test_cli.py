@@ -1,10 +1,12 @@
+import json
+
 import pytest
 
 from playmart.cli import main
 from playmart.registry import all_jobs
 from playmart.warehouse.schema import SONGPLAYS, USERS
 from tests.compare import assert_rows, duck_rows
-from tests.samples import log_line, song, write_delivery
+from tests.samples import log_line, song, write_delivery, write_files
 
 
 @pytest.fixture
@@ -53,6 +55,16 @@ def test_a_mistyped_prefix_stops_a_refresh_before_the_reset(warehouse, options,
     assert warehouse.read(SONGPLAYS).count() == 1
 
 
+def test_compacted_and_bundled_songs_load_like_single_ones(warehouse, options, tmp_path, capsys):
+    assert main(["compact", *options[:2], *options[4:6]]) == 0
+    compacted = capsys.readouterr().out.rpartition("with: ")[2].split()
+    write_files(tmp_path, {"bulk/1.json": json.dumps(song(title="Other"), indent=1) + json.dumps(song(song_id="S2"))})
+    bundled = ["--song-format", "bundled", "--songs", f"{tmp_path}/bulk"]
+    for songs, song_id in ((compacted, "S1"), (bundled, "S2")):
+        assert main(["refresh", *options, *songs]) == 0
+        assert_rows(warehouse.read(SONGPLAYS).select("song_id"), [(song_id,)])
+
+
 def test_a_seed_fills_the_star_from_the_history(small_dir, warehouse):
     assert main(["seed", "--data", small_dir, "--warehouse", warehouse.folder.uri]) == 0
     assert_rows(warehouse.read(SONGPLAYS).drop("songplay_id"), duck_rows(small_dir, "FROM songplays"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.ingest import compaction, jobs, staging
 from playmart.runtime import literal_rows
+from playmart.sources.delivery import song_source
 from playmart.sources.files import Prefix
 from playmart.sources.records import Source, accepted
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
@@ -87,6 +88,12 @@ def test_compaction_keeps_every_object_and_replaces_earlier_output(spark, small_
     assert_rows(reloaded.select("file_path", *STAGING_SONGS.columns), duck_rows(odd_dir, "FROM loaded_songs"))
 
 
+def test_other_files_do_not_pass_for_compacted_ones(spark, tmp_path):
+    write_files(tmp_path, {"songs/1.json": '{"song_id": "S1"}'})
+    with pytest.raises(Exception, match="not a line of a compacted file"):
+        song_source(spark, f"{tmp_path}/songs", "compacted").parse().collect()
+
+
 def test_compacted_files_are_never_tiny(spark, warehouse):
     files = spark.range(3_500).select(F.col("id").cast("string").alias("file_path"), F.lit("{}").alias("text"))
     compaction.compact(warehouse, files, target_bytes=1)
