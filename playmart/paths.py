@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,10 @@ class SharedPath:
         """Whether the path, taken as a glob pattern, finds a file or folder."""
         return bool(self._fs.globStatus(self._path))
 
+    def matches(self, limit: int) -> list[str]:
+        """The first files and folders that the path finds as a glob pattern."""
+        return [status.getPath().toString() for status in islice(self._fs.globStatus(self._path) or [], limit)]
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -6,8 +6,7 @@ WITH judged AS (
 )
 SELECT suspect.*, (min(other.ts) + max(other.ts)) >> 1 AS proposed_ts
 FROM judged AS suspect
-LEFT JOIN (FROM judged WHERE fault IS NULL) AS other
-    ON other.userid = suspect.userid AND other.sessionid = suspect.sessionid
-    AND abs(other.iteminsession::BIGINT - suspect.iteminsession) = 1
+LEFT JOIN (SELECT *, iteminsession::BIGINT + unnest([-1, 1]) AS beside FROM judged WHERE fault IS NULL) AS other
+    ON other.userid = suspect.userid AND other.sessionid = suspect.sessionid AND other.beside = suspect.iteminsession
 WHERE suspect.fault IS NOT NULL
 GROUP BY ALL

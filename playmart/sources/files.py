@@ -22,6 +22,7 @@ _PART_SUFFIX = re.escape(PART_MARK) + r"(-?\d+)$"
 
 # Spark plans a task for every 32 tiny files, and starting it then costs more than reading them.
 _SMALL_FILE_SCANS_PER_TASK = 64
+_FEW_MATCHES = 100
 
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
@@ -99,11 +100,14 @@ class Prefix:
         return F.when(stored.rlike(_PART_SUFFIX), original).otherwise(stored)
 
     def _pattern(self) -> SharedPath:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", (self.root / self.text).uri)
-        return SharedPath(self.root.spark, literal + "*")
+        start = _as_glob((self.root / self.text).uri)
+        # Spark doesn't hide a folder that the pattern itself finds.
+        return SharedPath(self.root.spark, start + ("[^_.]*" if start.endswith("/") else "*"))
 
     def _scan(self, file_format: str) -> DataFrame:
-        paths = [self._pattern().uri] if self.covers_anything() else []
+        # Spark logs a misleading FileNotFoundException for a pattern, so a few matches are named one by one.
+        found = self._pattern().matches(_FEW_MATCHES + 1)
+        paths = list(map(_as_glob, found)) if len(found) <= _FEW_MATCHES else [self._pattern().uri]
         return self.root.spark.read.load(paths, file_format, recursiveFileLookup=True)
 
     def _locate_lines(self, some: DataFrame, every: DataFrame) -> DataFrame:
@@ -121,5 +125,9 @@ class Prefix:
         return located.drop("uri", "block", "serial", "shift")
 
 
+def _as_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

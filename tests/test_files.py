@@ -32,6 +32,13 @@ def test_a_prefix_is_plain_text_at_any_depth(spark, tmp_path, text, expected):
     assert [path for path, *_ in located_lines(Prefix(SharedPath(spark, root), text))] == expected
 
 
+@pytest.mark.parametrize("n_files", [2, 120])
+def test_a_prefix_covers_every_file_but_unfinished_uploads(spark, tmp_path, n_files):
+    names = sorted(f"{number}.json" for number in range(n_files))
+    write_files(tmp_path, dict.fromkeys([*names, "_temporary/0/a.json", ".staging/b.json", "_SUCCESS"], "x"))
+    assert [path for path, *_ in located_lines(Prefix.of(spark, f"{tmp_path}/"))] == names
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 1_000)]
