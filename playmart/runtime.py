@@ -51,6 +51,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting_at_most(spark: SparkSession, name: str, limit: int) -> Iterator[None]:
+    """Lower a numeric setting of the session for a while, if it is higher than `limit`."""
+    usual = int(spark.conf.get(name))
+    if usual <= limit:
+        yield
+        return
+    spark.conf.set(name, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan that has fewer partitions than there are cores out by `keys`, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

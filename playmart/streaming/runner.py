@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.paths import SharedPath, WorkFolder
+from playmart.runtime import setting_at_most
 from playmart.sources.dataset import SCHEMAS, Dataset
 from playmart.sources.files import file_stream
 from playmart.warehouse import Table, Warehouse
@@ -21,7 +22,6 @@ CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _POLL_SECONDS = 2
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,8 @@ class StreamJob:
         if self.state_partitions is None:
             return writer.start()
         # A query copies the session's settings as it starts.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(usual)))
-        try:
+        with setting_at_most(self.stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
             return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_jobs(jobs: Sequence[StreamJob], every: str | None = None) -> None:

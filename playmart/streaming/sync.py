@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from playmart.ingest.staging import load_records
+from playmart.runtime import setting_at_most
 from playmart.sources.files import LINES, WHOLE_FILES, Prefix, file_stream
 from playmart.sources.records import Source
 from playmart.streaming.loading import refresh_star
@@ -16,6 +17,8 @@ from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
 
 # These hold one record each.
 SONG_FILES_PER_BATCH = 1_000_000
+# By default, a stream starts a task for every file of a batch just to look it up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def sync(warehouse: Warehouse, logs: Prefix, mapping: Sequence[str], songs: Prefix) -> None:
@@ -32,9 +35,14 @@ def sync(warehouse: Warehouse, logs: Prefix, mapping: Sequence[str], songs: Pref
         load_records(warehouse, Source.songs(songs.whole_files(batch)), load_id=label)
 
     staged_events, staged_songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
-    # One after the other, because both write to the error table.
-    run_jobs([StreamJob(staged_events, "stage_logs", logs.arrivals(LINES, MAX_FILES_PER_BATCH), stage_logs)])
-    run_jobs([StreamJob(staged_songs, "stage_songs", songs.arrivals(WHOLE_FILES, SONG_FILES_PER_BATCH), stage_songs)])
+    staging = [
+        StreamJob(staged_events, "stage_logs", logs.arrivals(LINES, MAX_FILES_PER_BATCH), stage_logs),
+        StreamJob(staged_songs, "stage_songs", songs.arrivals(WHOLE_FILES, SONG_FILES_PER_BATCH), stage_songs),
+    ]
+    with setting_at_most(warehouse.spark, _LISTING_TASKS, warehouse.spark.sparkContext.defaultParallelism):
+        # One after the other, because both write to the error table.
+        for job in staging:
+            run_jobs([job])
     run_jobs(refresh_star(warehouse, _appended_rows(staged_events), _appended_rows(staged_songs), name="sync"))
 
 
