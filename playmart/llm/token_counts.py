@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import as_lists, as_structs, list_sizes, offsets_of, owners, ranges, sums
 from playmart.llm.texts import batched, share, tokenizer_file, whole_text
 
-# How byte-level BPE vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text before merging. White space is first taken in blocks, which changes no
+# match but keeps a huge run of it from overflowing the regex engine's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64})*\s+(?!\S)|\s+"""
 
 # A token belongs to the sections that hold one of its characters, which each rule picks from its start and end.
 # Between two sections, `middle` chooses the one with more of the token, and the earlier one in a tie.
