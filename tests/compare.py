@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -10,6 +11,9 @@ import pytest
 from playmart.expected import with_shared_relations
 from playmart.sources.dataset import SCHEMAS
 
+# The types that DuckDB names differently. It sums integers into 128 bits, where Spark has 64.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+
 
 def connect(data_dir):
     connection = duckdb.connect()
@@ -38,8 +42,13 @@ def assert_rows(frame, expected):
 
 
 def assert_matches_sql(frame, data_dir, statement):
-    relation = connect(data_dir).sql(statement)
-    assert frame.columns == relation.columns
+    assert_matches_relation(frame, connect(data_dir).sql(statement))
+
+
+def assert_matches_relation(frame, relation):
+    """The frame has the columns, types and rows of a DuckDB result."""
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    assert frame.dtypes == list(zip(relation.columns, types))
     assert_rows(frame, relation.fetchall())
 
 
@@ -53,6 +62,19 @@ def files_of(table):
     return set(table.read_files().inputFiles())
 
 
+@contextmanager
+def unreadable(uris):
+    """Fail whatever reads these files meanwhile. They must all still be there afterwards."""
+    contents = {path: path.read_bytes() for path in map(local_path, uris)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def local_path(uri):
     return Path(unquote(urlparse(uri).path))
 
