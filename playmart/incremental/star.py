@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from playmart.ingest.staging import screened
+from playmart.ingest.staging import screened, screened_songs
 from playmart.operators.joins import possible_matches
 from playmart.plans.inserts import insert_new
 from playmart.plans.star import Star, plays
@@ -13,15 +13,12 @@ from playmart.sources.delivery import Delivery
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, SONGPLAYS_BY_MONTH, STAGING_SONGS
 
-# Up to this size, matching a batch with the whole catalogue costs less than working out which part matters.
-SMALL_CATALOGUE_ROWS = 2_000_000
-
 _SEEDED = "history.done"
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> Star:
     """Merge a raw delivery into the star, and return its accepted records. After a stop, simply run it again."""
-    new = Star(*(screened(warehouse, source, strict) for source in (delivery.logs, delivery.songs)))
+    new = Star(screened(warehouse, delivery.logs, strict), screened_songs(warehouse, delivery.song_files, strict))
     merge_staged(warehouse, new, strict)
     return new
 
@@ -52,8 +49,6 @@ def merge_table(warehouse: Warehouse, new: Star, spec: TableSpec, strict: bool =
 
 
 def with_played_songs(batch: Star) -> Star:
-    """Screen a large catalogue by the batch's titles as it is scanned, so a small batch doesn't shuffle all of it."""
-    if batch.songs.count() <= SMALL_CATALOGUE_ROWS:
-        return batch
+    """Screen the catalogue by the batch's titles as it is scanned, so a small batch doesn't shuffle all of it."""
     titles = plays(batch.events).selectExpr("artist AS artist_name", "song AS title").distinct()
     return Star(batch.events, possible_matches(batch.songs, titles, titles.count()))

@@ -20,10 +20,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     usual shape of a lookup. Joining on a hash of the keys as well keeps the shuffles from being shared, and
     lets the sort compare numbers instead of text.
     """
-    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
-    for key in keys:
-        if row_types[key] != lookup_types[key]:
-            raise TypeError(f"join key {key} is {row_types[key]} on one side and {lookup_types[key]} on the other")
+    _require_same_types(rows, lookup, keys)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -44,6 +41,7 @@ def possible_matches(known: DataFrame, rows: DataFrame, n_rows: int) -> DataFram
     Comparing a batch with a table shuffles the table however small the batch is. With few `rows`, their hashes are
     broadcast to screen the table during its scan. With more, all of `known` is returned.
     """
+    _require_same_types(rows, known, rows.columns)
     if n_rows > MAX_BROADCAST_HASHES:
         return known
     row_hash = F.xxhash64(*rows.columns)
@@ -53,3 +51,11 @@ def possible_matches(known: DataFrame, rows: DataFrame, n_rows: int) -> DataFram
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"join key {key} is {left_types[key]} on one side and {right_types[key]} on the other")

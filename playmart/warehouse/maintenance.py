@@ -19,21 +19,16 @@ SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 
 def storage_report(warehouse: Warehouse) -> DataFrame:
-    """For every stored table: its rows, and the number and sizes of the files that hold any."""
+    """For every stored table: its rows, and the number and sizes of its files, those without rows included."""
     tables = warehouse.tables()
-    listed = literal_rows(
-        warehouse.spark,
-        [(table.spec.name, None, None) for table in tables],
-        table_name="string",
-        file_path="string",
-        file_size="bigint",
-    )
-    place = ["_metadata.file_path", "_metadata.file_size"]
-    places = (table.read_files().select(F.lit(table.spec.name).alias("table_name"), *place) for table in tables)
-    files = union_all([listed, *places]).groupBy(*listed.columns).count()
-    size = F.col("file_size")
-    return files.groupBy("table_name").agg(
-        total("count", where=size.isNotNull()).alias("n_rows"),
+    names = [(table.spec.name, None, None) for table in tables]
+    parts = [literal_rows(warehouse.spark, names, table_name="string", length="bigint", is_row="int")]
+    for table in tables:
+        name = F.lit(table.spec.name).alias("table_name")
+        parts += [table.file_sizes().select(name, "length"), table.read_files().select(name, F.lit(1).alias("is_row"))]
+    size, by_table = F.col("length"), union_all(parts).groupBy("table_name")
+    return by_table.agg(
+        F.count("is_row").alias("n_rows"),
         F.count(size).alias("n_files"),
         F.count_if(size < SMALL_FILE_BYTES).alias("n_small_files"),
         total(size).alias("n_bytes"),

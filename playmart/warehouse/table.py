@@ -15,9 +15,6 @@ from playmart.runtime import cached, ddl, materialize, sql_string
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import TableSpec
 
-# Up to this size, comparing a batch with the whole table costs less than working out which part matters.
-SMALL_TABLE_BYTES = 64 * 1024 * 1024
-
 _FILE_NAME_OPTION = "mapreduce.output.basename"
 
 
@@ -55,6 +52,14 @@ class Table:
         """
         return self._reader(label).load(self.folder.uri, self.spec.file_format, ddl(self.spec.columns))
 
+    def file_sizes(self) -> DataFrame:
+        """The `length` in bytes of each file, from a listing, so that files without rows count too."""
+        return self.spark.read.load(self.folder.uri, "binaryFile", recursiveFileLookup=True).select("length")
+
+    def partition_values(self) -> list[str]:
+        """The values of the first partition column that have a folder, as text."""
+        return [name.partition("=")[2] for name in self.folder.names() if "=" in name]
+
     def has_files(self) -> bool:
         return (self.folder / "[^_.]*").matches_anything()
 
@@ -98,26 +103,29 @@ class Table:
     def append_new(self, rows: DataFrame, label: str | None = None) -> None:
         """Add, once each, those of `rows` that are not stored yet, so repeating the call adds nothing."""
         with self.missing(rows) as new_rows:
-            self.append(new_rows, label)
+            if self.spec.dist_key:
+                self.append(new_rows, label)
+                return
+            # A write without buckets or partitions leaves a file even if it has no rows.
+            with cached(new_rows):
+                if not new_rows.isEmpty():
+                    self.append(new_rows.hint("rebalance"), label)
 
     @contextmanager
     def missing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Yield the distinct `rows` that equal no stored row, ids aside.
+        """Yield the distinct `rows`, in the table's types, that equal no stored row, ids aside.
 
-        Of a large table, only the partitions that the rows fall in are read, and a small batch screens these
-        before the shuffle.
+        Only the partitions that the rows fall in are read, and a small batch screens these before the shuffle.
         """
-        rows = rows.selectExpr(*self.spec.inputs)
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.inputs.items()))
         if not self.has_files():
             yield rows.distinct()
-        elif self.folder.size() <= SMALL_TABLE_BYTES:
-            yield without(rows, self.read())
-        else:
-            with cached(rows):
-                partition = list(self.spec.partition_by[:1])
-                sizes = self.spec.with_derived(rows).groupBy(partition).count().collect()
-                stored = self.read_partitions([size[0] for size in sizes]) if partition else self.read()
-                yield without(rows, possible_matches(stored, rows, sum(size["count"] for size in sizes)))
+            return
+        with cached(rows):
+            partition = list(self.spec.partition_by[:1])
+            sizes = self.spec.with_derived(rows).groupBy(partition).count().collect()
+            stored = self.read_partitions([size[0] for size in sizes]) if partition else self.read()
+            yield without(rows, possible_matches(stored, rows, sum(size["count"] for size in sizes)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace in place the partitions that `rows` fall in, or everything if the table has no partitions."""

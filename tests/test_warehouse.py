@@ -142,8 +142,7 @@ def test_a_labelled_append_adds_only_what_its_earlier_attempts_left_out(spark, w
 
 
 @pytest.mark.parametrize("max_hashes", [0, 1_000])
-def test_a_large_table_is_compared_only_where_the_new_rows_fall(spark, warehouse, monkeypatch, max_hashes):
-    monkeypatch.setattr("playmart.warehouse.table.SMALL_TABLE_BYTES", 0)
+def test_a_table_is_compared_only_where_the_new_rows_fall(spark, warehouse, monkeypatch, max_hashes):
     monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", max_hashes)
     table = warehouse.create(DAILY)
     table.append(daily(spark, (MONDAY, 1), (TUESDAY, 2), (TUESDAY, None)))
@@ -160,6 +159,22 @@ def test_a_large_table_is_compared_only_where_the_new_rows_fall(spark, warehouse
     assert_rows(unpartitioned.read().select("key"), [(key,) for key in range(9)])
 
 
+def test_merging_rows_of_a_narrower_type_again_adds_neither_rows_nor_files(spark, warehouse):
+    table = warehouse.create(PLAIN)
+    for _ in range(3):
+        table.append_new(spark.range(1).selectExpr("7 AS id"))
+    assert_rows(table.read(), [(7,)])
+    assert len(files_of(table)) == 1
+
+
+def test_the_storage_report_counts_files_without_rows(spark, warehouse):
+    table = warehouse.create(PLAIN)
+    for n_rows in (2, 0, 0):
+        table.append(spark.range(n_rows, numPartitions=1))
+    sizes = [local_path(uri).stat().st_size for uri in files_of(table)]
+    assert_rows(maintenance.storage_report(warehouse), [("plain", 2, 3, 3, sum(sizes), max(sizes))])
+
+
 def test_a_revision_replaces_and_empties_only_its_partitions(spark, warehouse):
     table = warehouse.create(DAILY)
     PartitionRewriter(table).revise(daily(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
