@@ -8,6 +8,7 @@ See Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,9 @@ from playmart.runtime import materialize
 ITEMS_PER_BLOCK = 2_048
 QUERIES_PER_SHARD = 4_096
 
+_TILE = ("block", "shard")
+_FOUND = "query int, item int, score double"
+
 
 def top_inner_products(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_size: int = ITEMS_PER_BLOCK
@@ -39,11 +43,12 @@ def top_inner_products(
     n_shards = math.ceil(queries.count() / QUERIES_PER_SHARD) or 1
     queries = queries.withColumn("shard", F.pmod(F.xxhash64("query"), F.lit(n_shards)))
 
-    def search(visits: DataFrame) -> DataFrame:
-        return _best_in_blocks(visits, barred, items, k)
-
-    first_visits = queries.withColumns({"block": F.lit(0).cast("bigint"), "floor": F.lit(-math.inf)})
-    first = materialize(search(first_visits), "first-block")
+    # Every query visits the first block, which is small enough to go with the tasks.
+    blocks, best = items.select("block", "item", F.col("vector").alias("item_vector")), _tile_search(k)
+    longest = queries.sparkSession.sparkContext.broadcast(blocks.where("block = 0").toArrow().to_pandas())
+    first_visits = queries.withColumn("floor", F.lit(-math.inf)).join(barred.where("block = 0"), "query", "left")
+    by_shard = first_visits.repartition(n_shards, "shard").groupBy("shard")
+    first = materialize(by_shard.applyInPandas(lambda asking: best(asking, longest.value), _FOUND), "first-block")
     kth_scores = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
 
     # The longest item of blocks 1, 2, 4, 8 and so on: a few dozen numbers at most.
@@ -57,30 +62,29 @@ def top_inner_products(
         .where(end > 1)
         .select(*queries.columns, "floor", F.explode(F.sequence(F.lit(1), end - 1)).alias("block"))
     )
-    return top_k(first.unionByName(search(further)), ["query"], [F.desc("score"), "item"], k)
+    offered = skew_join(further.select(*_TILE).distinct().toDF(*_TILE), blocks, ["block"])
+    tiles = further.join(barred, ["query", "block"], "left").groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
+    return top_k(first.unionByName(tiles.applyInPandas(best, _FOUND)), ["query"], [F.desc("score"), "item"], k)
 
 
-def _best_in_blocks(visits: DataFrame, barred: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The best scores above each visit's `floor`. A task holds one shard of queries and one block at a time."""
+def _tile_search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function from one shard of queries and one block of items to each query's best scores above its `floor`."""
 
     # Nested, so that executors get the function with the task and need no copy of the package.
     def best(asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if block.empty:
+            return pd.DataFrame()
         block = block.sort_values("item")
-        ids, traits = block["item"].to_numpy(), np.stack(block["item_vector"]).astype(float)
-        found = []
-        for query, vector, floor, barred_ids in asking[["query", "vector", "floor", "barred"]].itertuples(index=False):
-            scores = traits @ vector
-            if barred_ids is not None:
-                scores[np.searchsorted(ids, barred_ids)] = -np.inf
-            better = np.flatnonzero(scores > floor)
-            if len(better) > k:
-                better = better[np.argpartition(-scores[better], k - 1)[:k]]
-            found += zip([query] * len(better), ids[better].tolist(), scores[better].tolist())
-        return pd.DataFrame(found, columns=["query", "item", "score"])
-
-    tile = ["block", "shard"]
-    blocks = items.select("block", "item", F.col("vector").alias("item_vector"))
-    offered = visits.select(*tile).distinct().toDF(*tile).join(blocks, "block")
-    asking = visits.join(barred, ["query", "block"], "left")
-    tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    return tiles.applyInPandas(best, "query int, item int, score double")
+        ids, barred = block["item"].to_numpy(), asking["barred"].reset_index(drop=True).explode().dropna()
+        scores = np.stack(asking["vector"]).astype(float) @ np.stack(block["item_vector"]).T
+        scores[barred.index, ids.searchsorted(barred.to_numpy(ids.dtype))] = -np.inf
+        rows, floors, found = np.arange(len(asking)), asking["floor"].to_numpy(), []
+        # The first maximum is that of the smallest item, so ties are broken as in the final ranking.
+        for _ in range(k):
+            top = scores.argmax(axis=1)
+            leaders = pd.DataFrame({"query": asking["query"].to_numpy(), "item": ids[top], "score": scores[rows, top]})
+            found.append(leaders[leaders["score"] > floors])
+            scores[rows, top] = -np.inf
+        return pd.concat(found)
+
+    return best

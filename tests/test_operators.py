@@ -17,7 +17,7 @@ from playmart.operators.ranking import number_rows
 from playmart.operators.sequences import steps, with_next, with_previous, with_running_total
 from playmart.operators.similarity import edit_distance_join
 from playmart.runtime import literal_rows
-from tests.compare import assert_rows, edit_distance, rows_of
+from tests.compare import assert_rows, edit_distance, final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +150,20 @@ def test_top_inner_products_are_exact(spark, block_size):
         block_size,
     )
     assert_rows(found, expected)
+
+
+def test_the_first_block_is_scored_in_several_tasks_without_a_cross_join(spark, monkeypatch):
+    first_passes = []
+
+    def watched(rows, label):
+        first_passes.append((final_plan(rows), rows.select(F.spark_partition_id()).distinct().count()))
+        return rows
+
+    monkeypatch.setattr("playmart.operators.nearest.materialize", watched)
+    monkeypatch.setattr("playmart.operators.nearest.QUERIES_PER_SHARD", 10)
+    vectors = spark.range(100).selectExpr("CAST(id AS int)", "array(1D, 0D) AS vector")
+    excluded = literal_rows(spark, [], query="int", item="int")
+    found = top_inner_products(vectors.toDF("query", "vector"), vectors.toDF("item", "vector"), excluded, 2)
+    ((plan, n_tasks),) = first_passes
+    assert n_tasks > 2 and "NestedLoop" not in plan and "Cartesian" not in plan
+    assert rows_of(found.groupBy("item", "place").count()) == [(0, 1, 100), (1, 2, 100)]
