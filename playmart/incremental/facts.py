@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import is_play
+from playmart.functions.events import is_play, played_track
 from playmart.incremental.batches import distinct_dates
 from playmart.incremental.star import merge_table, with_played_songs
+from playmart.operators.joins import skew_join
 from playmart.plans.inserts import quarantine
-from playmart.plans.star import PLAY_FIELDS, Star, play_events
+from playmart.plans.star import PLAY_FIELDS, TRACK, Star, known_tracks, play_events
 from playmart.runtime import concurrently, materialize
-from playmart.warehouse import Table, TableSpec, Warehouse
+from playmart.warehouse import TableSpec, Warehouse
 from playmart.warehouse.revisions import PartitionRewriter
 from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY, SONGPLAYS_BY_MONTH, STAGING_EVENTS, STAGING_SONGS
 
@@ -21,26 +22,32 @@ PENDING_PLAYS = TableSpec("pending_plays", {name: STAGING_EVENTS.columns[name] f
 
 MATCH_FIELDS = ["artist_name", "title", "duration", "song_id", "artist_id"]
 # Both sides of the match as they have arrived so far. A matched play stays too, since a later song may match it again.
-WAITING_PLAYS = TableSpec("waiting_plays", PENDING_PLAYS.columns)
+WAITING_PLAYS = TableSpec("waiting_plays", {**PENDING_PLAYS.columns, "batch": "string"}, partition_by=("batch",))
 KNOWN_SONGS = TableSpec("known_songs", {name: STAGING_SONGS.columns[name] for name in MATCH_FIELDS})
+# The hashes of the tracks in each batch of waiting plays.
+PLAYED_TRACKS = TableSpec("played_tracks", {"track": "bigint", "batch": "string"})
 
 _MERGED = "merged-"
-_MATCHING = "matching.started"
 
 
 def merge_batch(warehouse: Warehouse, batch: Star, batch_date: dt.date) -> None:
-    """Add a batch's new songplays, unless the batch is recorded as finished. Their ids exceed all earlier ones."""
+    """Add a batch's new songplays, whose ids exceed all earlier ones.
+
+    A batch is recorded with a digest of its events. So an unchanged one is skipped, and a grown one merged again.
+    """
     table = warehouse.table(SONGPLAYS_BY_MONTH)
-    if f"{_MERGED}{batch_date}" not in table.ledger:
+    n_events, checksum = batch.events.agg(F.count("*"), F.sum(F.xxhash64(*PLAY_FIELDS).cast("decimal(28)"))).first()
+    entry = f"{_MERGED}{batch_date}_{n_events}_{checksum}"
+    if entry not in table.ledger:
         merge_table(warehouse, batch, SONGPLAYS_BY_MONTH)
-        table.ledger.record(f"{_MERGED}{batch_date}", next_id=table.next_id())
+        table.ledger.record(entry, next_id=table.next_id(), place=len(table.ledger.entries()), date=str(batch_date))
 
 
 def with_first_batch(warehouse: Warehouse) -> DataFrame:
     """The stored songplays with the batch that added each, which follows from the ids recorded per batch."""
     table = warehouse.table(SONGPLAYS_BY_MONTH)
-    entries = [entry for entry in table.ledger.entries() if entry.startswith(_MERGED)]
-    batches = sorted((table.ledger[entry]["next_id"], entry.removeprefix(_MERGED)) for entry in entries)
+    merges = [table.ledger[entry] for entry in table.ledger.entries() if entry.startswith(_MERGED)]
+    batches = [(merge["next_id"], merge["date"]) for merge in sorted(merges, key=lambda merge: merge["place"])]
     candidates = [F.when(F.col("songplay_id") < next_id, batch_date) for next_id, batch_date in batches]
     first_batch = F.coalesce(*candidates, F.lit(None)).cast("date")
     return table.read().select(*SONGPLAYS.columns, first_batch.alias("first_batch"))
@@ -91,25 +98,22 @@ def rematch(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
 def match_both_ways(warehouse: Warehouse, batch: Star, label: str) -> None:
     """Add the songplays of a batch's plays with all songs so far, and of its new songs with all plays so far.
 
-    Both are stored under `label` first and matched from these files. So a batch that runs again finds the same songs
-    new, and Spark knows their size: a few new songs wake their plays without a shuffle of all others.
+    Both are stored under `label` first and matched from these files, so a batch that runs again finds the same songs
+    new. Of the earlier plays, only the batches that played a new song's track are read.
     """
-    waiting, known = _match_sides(warehouse)
-    earlier_plays = waiting.read_files()
+    waiting, played, known = warehouse.companions(SONGPLAYS_BY_MONTH, WAITING_PLAYS, PLAYED_TRACKS, KNOWN_SONGS)
+    new_plays = batch.events.where(is_play()).withColumn("batch", F.lit(label))
+    tracks = new_plays.select(F.xxhash64(*played_track()).alias("track"), "batch").distinct()
     landings = [
-        lambda: waiting.append_once(batch.events.where(is_play()), label),
+        lambda: waiting.append_once(new_plays, label),
+        lambda: played.append_once(tracks, label),
         lambda: known.append_new(batch.songs, label),
     ]
     concurrently(warehouse.spark, landings)
-    woken = play_events(earlier_plays, known.read_files(label), matched=True)
-    merge_table(warehouse, Star(waiting.read_files(label).unionByName(woken), known.read()), SONGPLAYS_BY_MONTH)
-
-
-def _match_sides(warehouse: Warehouse) -> tuple[Table, Table]:
-    """The tables of plays and songs so far. A new fact table doesn't inherit those of a dropped one."""
-    ledger = warehouse.table(SONGPLAYS_BY_MONTH).ledger
-    if _MATCHING not in ledger:
-        warehouse.drop(WAITING_PLAYS)
-        warehouse.drop(KNOWN_SONGS)
-        ledger.record(_MATCHING)
-    return warehouse.table(WAITING_PLAYS), warehouse.table(KNOWN_SONGS)
+
+    new_songs = known.read_files(label)
+    sung = skew_join(played.read(), known_tracks(new_songs).select(F.xxhash64(*TRACK).alias("track")), ["track"])
+    # At most one row for each batch so far.
+    earlier = {holder for (holder,) in sung.select("batch").distinct().collect()} - {label}
+    woken = play_events(waiting.read_partitions(earlier), new_songs, matched=True)
+    merge_table(warehouse, Star(waiting.read_partitions([label]).unionByName(woken), known.read()), SONGPLAYS_BY_MONTH)

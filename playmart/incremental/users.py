@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart.functions.calendar import DAY_MS
+from playmart.operators.joins import skew_join, union_all
 from playmart.operators.sequences import with_next, with_previous, with_running_total
 from playmart.plans.star import user_columns
 from playmart.runtime import materialize
-from playmart.warehouse import TableSpec, Warehouse
+from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.schema import USERS
 
 CURRENT_USERS = TableSpec(
@@ -34,7 +35,13 @@ LEVEL_HISTORY = TableSpec(
 )
 
 # Every moment at which a level was seen. A late row can split a version, and only these tell where it resumes.
-LEVEL_SIGHTINGS = TableSpec("level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"})
+_PERIOD_MS = 30 * DAY_MS
+LEVEL_SIGHTINGS = TableSpec(
+    "level_sightings",
+    {"user_id": "bigint", "ts": "bigint", "level": "string", "period": "bigint"},
+    derived={"period": f"ts div {_PERIOD_MS}"},
+    partition_by=("period",),
+)
 
 # What makes one of a user's rows later than another. Every column takes part, so ties cannot depend on arrival.
 _RECENCY = ["last_ts", "last_item", "level", "last_name", "first_name", "gender"]
@@ -51,17 +58,21 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame, batch_date: dt.date) -> None:
-    """Revise each user's history from their first event in the batch that their current version doesn't explain."""
+    """Revise the history of the users whose events in the batch their current version doesn't explain.
+
+    Their stored versions stand for their earlier events, except in the periods in which the batch contradicts one.
+    """
     sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.table(LEVEL_HISTORY).read()
     seen = events.select(F.col("userid").alias("user_id"), "ts", "level").dropna()
     sightings.append_once(seen, f"batch-{batch_date}")
 
-    earliest = materialize(_first_surprises(seen, history), "revised-users")
-    stored = skew_join(history, earliest, ["user_id"], "left")
-    firm_starts = stored.where(F.col("valid_from_ts") < F.col("since")).withColumnRenamed("valid_from_ts", "ts")
-    open_sightings = skew_join(sightings.read(), earliest, ["user_id"]).where(F.col("ts") >= F.col("since"))
-    revised = level_versions(firm_starts.select(*seen.columns).unionByName(open_sightings.select(*seen.columns)))
-    warehouse.replace(LEVEL_HISTORY, stored.where(F.col("since").isNull()).drop("since").unionByName(revised))
+    spans = LEVEL_SIGHTINGS.with_derived(seen).groupBy("user_id", F.col("level").alias("seen_level"), "period")
+    spans = materialize(spans.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), "level-spans")
+    revised = materialize(_surprising_users(spans, history), "revised-users")
+    starts = history.select("user_id", F.col("valid_from_ts").alias("ts"), "level")
+    evidence = union_all([starts, seen, _disputed_sightings(sightings, spans, history).drop("period")])
+    versions = level_versions(skew_join(evidence, revised, ["user_id"], "left_semi"))
+    warehouse.replace(LEVEL_HISTORY, skew_join(history, revised, ["user_id"], "left_anti").unionByName(versions))
 
 
 def level_versions(sightings: DataFrame) -> DataFrame:
@@ -81,13 +92,21 @@ def level_versions(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _first_surprises(seen: DataFrame, history: DataFrame) -> DataFrame:
-    """(user_id, since) for the users who were seen before their current version began, or at another level."""
-    return (
-        seen.groupBy("user_id", "level")
-        .agg(F.min("ts").alias("ts"))
-        .join(history.where("is_current"), ["user_id", "level"], "left")
-        .where("valid_from_ts IS NULL OR ts < valid_from_ts")
-        .groupBy("user_id")
-        .agg(F.min("ts").alias("since"))
+def _surprising_users(spans: DataFrame, history: DataFrame) -> DataFrame:
+    """The users who are new, or were seen before their current version began or at another level."""
+    compared = spans.join(history.where("is_current"), "user_id", "left")
+    return compared.where("seen_level IS DISTINCT FROM level OR first_ts < valid_from_ts").select("user_id").distinct()
+
+
+def _disputed_sightings(sightings: Table, spans: DataFrame, history: DataFrame) -> DataFrame:
+    """A user's sightings from the period in which a version is contradicted to the one in which it ends."""
+    disputes = skew_join(history, spans, ["user_id"]).where(
+        "seen_level <> level AND last_ts >= valid_from_ts AND (is_current OR first_ts < valid_to_ts)"
     )
+    first = F.expr(f"greatest(first_ts, valid_from_ts) div {_PERIOD_MS}")
+    last = F.expr(f"valid_to_ts div {_PERIOD_MS}")
+    stored = F.lit(sightings.partition_values()).cast("array<bigint>")
+    periods = F.filter(stored, lambda period: period.between(first, F.coalesce(last, period)))
+    wanted = materialize(disputes.select("user_id", F.explode(periods).alias("period")).distinct(), "disputes")
+    in_dispute = [period for (period,) in wanted.select("period").distinct().collect()]
+    return skew_join(sightings.read_partitions(in_dispute), wanted, ["user_id", "period"], "left_semi")

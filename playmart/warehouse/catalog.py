@@ -61,6 +61,15 @@ class Warehouse:
         """The table, created first if it is absent."""
         return self._find(spec.name) or self.create(spec)
 
+    def companions(self, owner: TableSpec, *specs: TableSpec) -> list[Table]:
+        """Tables that hold the working state of `owner`. A new owner doesn't inherit the rows of a dropped one's."""
+        ledger = self.table(owner).ledger
+        for spec in specs:
+            if f"{spec.name}.adopted" not in ledger:
+                self.drop(spec)
+                ledger.record(f"{spec.name}.adopted")
+        return [self.table(spec) for spec in specs]
+
     def tables(self) -> list[Table]:
         """All stored tables, whichever job wrote them."""
         return [table for name in self._table_names() if (table := self._find(name))]
@@ -102,6 +111,11 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
+    def remove_replaced(self) -> None:
+        """Remove at once the versions that this object has both written and replaced. No query may still read one."""
+        for versions in self._versions.values():
+            versions.remove_own(keep=1)
+
     def unused_folders(self) -> list[str]:
         """The folders that no table uses any more. They are safe to delete while no job is running."""
         return [version.uri for name in self._table_names() for version in self._versions_of(name).unused()]

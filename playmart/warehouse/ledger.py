@@ -29,6 +29,15 @@ class Ledger:
     def record(self, entry: str, **details) -> None:
         self._file(entry).publish_text(json.dumps(details))
 
+    def latest(self) -> dict | None:
+        """The last state that `record_next` was given."""
+        entries = self.entries()
+        return self[entries[-1]] if entries else None
+
+    def record_next(self, **state) -> None:
+        """Record a numbered entry, in a ledger that holds nothing but the successive states of one thing."""
+        self.record(f"{len(self.entries()):08d}", **state)
+
     def _file(self, entry: str) -> SharedPath:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", entry):
             raise ValueError(f"{entry!r} must be made of letters, digits, dots, dashes and underscores")

@@ -40,7 +40,11 @@ class Versions:
         """Make a draft current. Of the versions made in this run, the one before it stays for running queries."""
         Ledger(draft).record(_DECLARED, **declaration)
         self._made_here.append(draft)
-        while len(self._made_here) > 2:
+        self.remove_own(keep=2)
+
+    def remove_own(self, keep: int) -> None:
+        """Remove the versions that were made in this run, but for the last `keep`."""
+        while len(self._made_here) > keep:
             self._made_here.pop(0).remove()
 
     def drop(self) -> None:

@@ -8,7 +8,7 @@ from playmart.incremental import facts, jobs, users
 from playmart.incremental.star import with_played_songs
 from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_DAY
-from tests.compare import assert_matches_sql, assert_rows, duck_rows, files_of, rows_of
+from tests.compare import assert_matches_sql, assert_rows, duck_rows, files_of, rows_of, unreadable
 from tests.samples import NEW_YEAR, event, events_frame, song, star_of, write_sparse_folder
 
 JANUARY, FEBRUARY = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
@@ -45,8 +45,16 @@ def test_a_delivery_adds_nothing_the_second_time(spark, odd_dir, warehouse):
     assert rows_of(warehouse.read(SONGPLAYS)) == stored
 
 
-def test_a_large_catalogue_is_screened_without_losing_a_match(spark, odd_dir, warehouse, monkeypatch):
-    monkeypatch.setattr("playmart.incremental.star.SMALL_CATALOGUE_ROWS", 0)
+def test_a_month_that_has_grown_is_merged_again(spark, warehouse, monkeypatch):
+    for n_events in (1, 3):
+        batch = star_of(spark, [event(userid=userid) for userid in range(n_events)], [song()])
+        facts.merge_batch(warehouse, batch, JANUARY)
+    monkeypatch.delattr(facts, "merge_table")
+    facts.merge_batch(warehouse, batch, JANUARY)
+    assert rows_of(facts.with_first_batch(warehouse), "user_id", "first_batch") == [(user, JANUARY) for user in "012"]
+
+
+def test_the_catalogue_is_screened_without_losing_a_match(spark, odd_dir, warehouse):
     batch = star_of(spark, [event(), event(song="Seen", page="Home")], [song(), song(title="Seen"), song(title=None)])
     assert rows_of(with_played_songs(batch).songs, "title") == [("Intro",)]
     stored = jobs.incremental_songplays(spark, odd_dir, warehouse.folder.uri)
@@ -109,6 +117,16 @@ def test_rows_that_only_confirm_a_version_still_tell_where_it_resumes(spark, war
     assert rows_of(warehouse.read(users.LEVEL_HISTORY), "version", "valid_from_ts") == [(1, 10), (2, 20), (3, 30)]
 
 
+def test_a_change_of_level_reads_no_sightings_of_earlier_periods(spark, warehouse):
+    users.merge_level_history(warehouse, events_frame(spark, [event()]), JANUARY)
+    later = NEW_YEAR + 90 * DAY_MS
+    with unreadable(files_of(warehouse.open(users.LEVEL_SIGHTINGS))):
+        events = [event(ts=later, level="paid"), event(ts=5, level="paid")]
+        users.merge_level_history(warehouse, events_frame(spark, events), FEBRUARY)
+    starts = rows_of(warehouse.read(users.LEVEL_HISTORY), "version", "valid_from_ts")
+    assert starts == [(1, 5), (2, NEW_YEAR), (3, later)]
+
+
 @pytest.mark.parametrize("job", [jobs.user_level_history, jobs.upsert_current_users, jobs.backfill_songplay_days])
 def test_sparse_batches_in_random_order_give_the_same_result(spark, tmp_path, job):
     data_dir = write_sparse_folder(tmp_path / "sparse")
