@@ -16,8 +16,12 @@ ANY_OBJECT = MapType(StringType(), StringType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken_"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-# Random, so that no record can close the envelope early by holding this key itself.
-_END_KEY = secrets.token_hex(8)
+_NO_NUMBER = rf'"{_STRING_CONTENT}"|[^"0-9-]++'
+_NUMBER_LIKE = "[0-9-][0-9.eE+-]"
+# Spark's parser refuses a record with a longer number.
+_MAX_NUMBER_LENGTH = 1_000
+# Random, so that no record can hold this text itself.
+_MARK = secrets.token_hex(8)
 
 
 def with_json_object(rows: DataFrame, text: str, shape: DataType, name: str) -> DataFrame:
@@ -26,23 +30,30 @@ def with_json_object(rows: DataFrame, text: str, shape: DataType, name: str) ->
     `from_json` stops after the first value and ignores what follows. So the text is parsed as the first of two
     members of an envelope; the second follows it directly only if the text leaves nothing over.
     """
-    envelope = F.concat(F.lit('{"members":{"record":'), F.col(text), F.lit(f',"{_END_KEY}":null}}}}'))
+    envelope = F.concat(F.lit('{"members":{"record":'), _quote_long_numbers(F.col(text)), F.lit(f',"{_MARK}":null}}}}'))
     schema = StructType().add("members", MapType(StringType(), shape)).add("_broken_", StringType())
-    is_single = f"{name}._broken_ IS NULL AND map_keys({name}.members) = array('record', '{_END_KEY}')"
+    is_single = f"{name}._broken_ IS NULL AND map_keys({name}.members) = array('record', '{_MARK}')"
     # Filters are not pushed through explode, so none of them gets its own copy of the parser.
     rows = rows.withColumn(name, F.explode(F.array(F.from_json(envelope, schema, _STRICT))))
     return rows.withColumn(name, F.expr(f"CASE WHEN {is_single} THEN {name}.members['record'] END"))
 
 
-def verbatim_member(text: str, key: str) -> str:
-    """SQL for a member of the JSON object in column `text`, with every number in it made a string just as written.
+def verbatim_value(text: str, key: str, below: str | None = None) -> str:
+    """SQL for a member of the JSON object in column `text`, or a path `below` it, with every number just as written.
 
-    `from_json` alone takes numbers through a double, which turns 1.50 into 1.5 and drops digits.
+    `from_json` alone takes numbers through a double, which turns 1.50 into 1.5 and drops digits. So they pass
+    through it as marked strings.
     """
-    up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
-    quoted = f"""regexp_replace({text}, {sql_string(up_to_number)}, '$1"$2"')"""
+    up_to_number = rf'\G((?:{_NO_NUMBER})*+)({_NUMBER_LIKE}*+)'
+    marked = f"""regexp_replace({text}, {sql_string(up_to_number)}, '$1"{_MARK}$2"')"""
     field = "`" + key.replace("`", "``") + "`"
-    return f"from_json({quoted}, {sql_string(f'{field} string')}).{field}"
+    value = at_path(f"from_json({marked}, {sql_string(f'{field} string')}).{field}", below)
+    return f"""regexp_replace({value}, '"?{_MARK}([^"]*)"?', '$1')"""
+
+
+def at_path(value: str, path: str | None) -> str:
+    """SQL for the part of a JSON value that a path names, or for all of it."""
+    return f"get_json_object({value}, {sql_string(path)})" if path else value
 
 
 def split_objects(text: Column | str) -> Column:
@@ -60,7 +71,16 @@ def string_members(text: Column | str, keys: list[str]) -> list[Column]:
 
     `from_json` reads 12 and "12" alike, so every string is first given a prefix that no other value starts with.
     """
-    marked = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"~$1"')
+    marked = _quote_long_numbers(F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"~$1"'))
     parsed = F.from_json(marked, ", ".join(f"`~{key}` string" for key in keys), _STRICT)
     values = {key: parsed[f"~{key}"] for key in keys}
     return [F.when(value.startswith("~"), F.substr(value, F.lit(2))).alias(key) for key, value in values.items()]
+
+
+def _quote_long_numbers(text: Column) -> Column:
+    """Turn the valid numbers that are too long for the parser into strings. Short texts aren't even looked at."""
+    ends = "(?![0-9.eE+-])"
+    passed_over = f"{_NO_NUMBER}|{_NUMBER_LIKE}{{0,{_MAX_NUMBER_LENGTH - 1}}}+{ends}"
+    value = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{ends}(?!\s*+:)"
+    quoted = F.regexp_replace(text, rf"\G((?:{passed_over})*+)({value})", '$1"$2"')
+    return F.when(F.octet_length(text) > _MAX_NUMBER_LENGTH, quoted).otherwise(text)

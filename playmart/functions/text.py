@@ -16,6 +16,10 @@ def is_blank(text: Column | str) -> Column:
     return F.octet_length(F.btrim(text, F.lit(" \t\r\n"))) == 0
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
+
+
 def is_too_long(text: Column | str) -> Column:
     return F.octet_length(text) > MAX_TEXT_BYTES
 

@@ -14,11 +14,15 @@ from playmart.sources.files import Prefix
 from playmart.sources.records import Source
 
 
-def prefix_coverage(prefix: Prefix) -> DataFrame:
-    """The files that a prefix covers, with their number of non-blank lines, if they have any."""
+def prefix_coverage(prefix: Prefix, text: str) -> DataFrame:
+    """The files that a prefix covers, with their number of non-blank lines, if they have any.
+
+    `text` is the prefix in terms of the original paths, which differ from the stored ones of some restored files.
+    """
     stored_files = prefix.lines().rows.where(~is_blank("text")).groupBy("uri").count()
     files = stored_files.groupBy(prefix.file_path(F.col("uri")).alias("file_path"))
-    return files.agg(F.sum("count").alias("n_records")).select(F.lit(prefix.text).alias("prefix"), "*")
+    counts = files.agg(F.sum("count").alias("n_records")).where(F.col("file_path").startswith(text))
+    return counts.select(F.lit(text).alias("prefix"), "*")
 
 
 def key_drift(source: Source) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import RejectedRowsError
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import skew_join, union_all
 from playmart.runtime import materialize
-from playmart.sources.packed import bundled_records
-from playmart.sources.records import REJECTED, SKIPPED, Source, accepted
+from playmart.sources.delivery import SongFiles
+from playmart.sources.records import REJECTED, SKIPPED, Source, accepted, hidden_file_errors
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.schema import STAGING_SONGS
 
@@ -38,15 +39,15 @@ def screened(warehouse: Warehouse, source: Source, strict: bool = False) -> Data
     Rejected records go to the error table or, if `strict`, raise before any table is written.
     """
     parsed = materialize(source.parse(), f"parsed-{source.dataset}")
-    errors = source.errors(parsed)
-    if not strict:
-        warehouse.table(LOAD_ERRORS).append_new(errors)
-    elif error := errors.orderBy("file_path", "line_no").first():
-        column = f" in {error.column_name}" if error.column_name else ""
-        raise RejectedRowsError(f"{error.file_path}, line {error.line_no}: {error.reason}{column}")
+    _quarantine(warehouse, source.errors(parsed), strict)
     return accepted(parsed)
 
 
+def screened_songs(warehouse: Warehouse, files: SongFiles, strict: bool = False) -> DataFrame:
+    """`screened` for a catalogue delivery, which is listed and parsed part by part."""
+    return union_all([screened(warehouse, files.source(part), strict) for part in files.parts()])
+
+
 def load_records(warehouse: Warehouse, source: Source, strict: bool = False, load_id: str | None = None) -> Table:
     """Append a source's accepted records, repeats included, to its staging table, and quarantine the others.
 
@@ -62,6 +63,26 @@ def load_records(warehouse: Warehouse, source: Source, strict: bool = False, loa
     return table
 
 
+def load_songs(warehouse: Warehouse, files: SongFiles, strict: bool = False, load_id: str | None = None) -> Table:
+    """`load_records` for a catalogue delivery, whose parts are listed and committed one after another.
+
+    The parts are recorded, so that a resumed `load_id` cuts the delivery the same way and skips the finished ones.
+    """
+    table, load_id = warehouse.table(STAGING_SONGS), load_id or new_load_id()
+    if f"{load_id}.parts" not in table.ledger:
+        table.ledger.record(f"{load_id}.parts", **{f"{load_id}.{n}": part for n, part in enumerate(files.parts())})
+    parts = table.ledger[f"{load_id}.parts"]
+    labels = [label for label in parts if f"{label}.staged" not in table.ledger]
+    checked = {label: screened(warehouse, files.source(parts[label]), strict) for label in labels if strict}
+    for label in labels:
+        if strict:
+            table.append_once(checked[label], label)
+        else:
+            load_records(warehouse, files.source(parts[label]), load_id=label)
+        table.ledger.record(f"{label}.staged")
+    return table
+
+
 def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex[:12]}"
 
@@ -77,6 +98,7 @@ def load_clean_files(warehouse: Warehouse, source: Source) -> DataFrame:
     files = materialize(_file_verdicts(lines), "file-verdicts")
     refused = files.where(~F.col("committed"))
     warehouse.table(REFUSED_FILES).append_new(refused)
+    report_hidden(warehouse, source.dataset, source.raw.hidden_files)
 
     clean = skew_join(accepted(lines), refused.select("file_path"), ["file_path"], "left_anti")
     if table.has_files():
@@ -86,19 +108,32 @@ def load_clean_files(warehouse: Warehouse, source: Source) -> DataFrame:
     return files.join(loaded, "file_path", "left").fillna({"rows_loaded": 0})
 
 
-def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
-    """Load (file_path, text) files that hold several songs in a row, each file all or nothing.
+def load_bundles(warehouse: Warehouse, source: Source, strict: bool = False) -> DataFrame:
+    """Load a source in the `bundled` format, each file all or nothing. With `strict`, one refused file stops all.
 
-    Returns the loaded songs with their file and `object_no`. In the error table, `line_no` is that number.
+    Returns the loaded rows with their file and `object_no`. In the error table, `line_no` is that number.
     """
-    source = Source.songs(bundled_records(bundles), dataset="bundle")
-    parsed = materialize(source.parse(), "parsed-bundles")
-    errors = source.errors(parsed)
-    warehouse.table(LOAD_ERRORS).append_new(errors)
-
-    clean = skew_join(accepted(parsed), errors.select("file_path").distinct(), ["file_path"], "left_anti")
-    warehouse.table(STAGING_SONGS).append(clean)
-    return clean.select("file_path", F.col("line_no").cast("int").alias("object_no"), *STAGING_SONGS.columns)
+    parsed, file = materialize(source.parse(), "parsed-bundles"), ["file_path", "file_key"]
+    _quarantine(warehouse, source.errors(parsed), strict)
+    refused = parsed.where(F.col("verdict") == REJECTED).select(file).distinct()
+    clean = skew_join(accepted(parsed), refused, file, "left_anti")
+    warehouse.table(source.spec).append(clean)
+    return clean.select("file_path", F.col("line_no").alias("object_no"), *source.spec.columns)
+
+
+def report_hidden(warehouse: Warehouse, dataset: str, paths: Sequence[str]) -> None:
+    """Note in the error table the files that a load had to pass over because of their names."""
+    if paths:
+        errors = hidden_file_errors(warehouse.spark, paths).withColumn("dataset", F.lit(dataset))
+        warehouse.table(LOAD_ERRORS).append_new(errors)
+
+
+def _quarantine(warehouse: Warehouse, errors: DataFrame, strict: bool) -> None:
+    if not strict:
+        warehouse.table(LOAD_ERRORS).append_new(errors)
+    elif error := errors.orderBy("file_path", "line_no").first():
+        column = f" in {error.column_name}" if error.column_name else ""
+        raise RejectedRowsError(f"{error.file_path}, line {error.line_no}: {error.reason}{column}")
 
 
 def _file_verdicts(lines: DataFrame) -> DataFrame:

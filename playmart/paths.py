@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +29,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._hadoop("fs.Path")(self.uri)
 
     @cached_property
     def _fs(self):
@@ -53,9 +53,22 @@ class SharedPath:
         """Whether the path, taken as a glob pattern, finds a file or folder."""
         return bool(self._fs.globStatus(self._path))
 
-    def matches(self, limit: int) -> list[str]:
-        """The first files and folders that the path finds as a glob pattern."""
-        return [status.getPath().toString() for status in islice(self._fs.globStatus(self._path) or [], limit)]
+    def matches(self) -> dict[str, bool]:
+        """The last name of everything that the path finds as a glob pattern, and whether that is a folder."""
+        statuses = self._fs.globStatus(self._path)
+        found = zip(self._paths_of(statuses), statuses) if statuses else []
+        return {path.rpartition("/")[2]: status.isDirectory() for path, status in found}
+
+    def files_below(self) -> list[str]:
+        """The relative paths of the files at any depth below this folder, hidden ones included."""
+        base = self.absolute().uri.rstrip("/") + "/"
+        if base.startswith("file:"):
+            # Hadoop's recursive listing starts a process for every local file, to ask for its permissions.
+            top = base.removeprefix("file:")
+            return [os.path.join(folder, name)[len(top) :] for folder, _, names in os.walk(top) for name in names]
+        listed = self._hadoop("util.functional.RemoteIterators").toList(self._fs.listFiles(self._path, True))
+        statuses = self._hadoop("util.GenericsUtil").toArray(self._hadoop("fs.FileStatus")._java_lang_class, listed)
+        return [path[len(base) :] for path in self._paths_of(statuses) if path]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
@@ -67,6 +80,9 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_ms(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def count_files(self) -> int:
         """The number of files at any depth below this folder."""
         return self._fs.getContentSummary(self._path).getFileCount()
@@ -95,6 +111,14 @@ class SharedPath:
         if not self._fs.rename(draft._path, self._path):
             raise OSError(f"could not write {self.uri}")
 
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths of a Java array of file statuses, fetched in one call instead of one each."""
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        return getattr(self.spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0")
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 class WorkFolder(SharedPath):
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.ingest.staging import load_records, new_load_id
+from playmart.ingest.staging import LOAD_ERRORS, REFUSED_FILES, load_records, load_songs, new_load_id
 from playmart.plans.inserts import insert
 from playmart.plans.star import Star
 from playmart.quality.validation import summary, table_sizes
@@ -18,7 +18,7 @@ from playmart.sources.delivery import Delivery
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.admin import reset
 from playmart.warehouse.ledger import Ledger
-from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.warehouse.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ class Load:
         self.warehouse = warehouse
         self.load_id = load_id or new_load_id()
         self.strict = strict
-        self._sources = {source.spec: source for source in (delivery.logs, delivery.songs)}
+        self._delivery = delivery
         self._done = f"{self.load_id}.done"
 
     def run(self, in_order: bool = False) -> None:
@@ -73,8 +73,10 @@ class Load:
         if self._done in table.ledger:
             return
         started = time.monotonic()
-        if spec in self._sources:
-            load_records(self.warehouse, self._sources[spec], self.strict, self.load_id)
+        if spec is STAGING_EVENTS:
+            load_records(self.warehouse, self._delivery.logs, self.strict, self.load_id)
+        elif spec is STAGING_SONGS:
+            load_songs(self.warehouse, self._delivery.song_files, self.strict, self.load_id)
         else:
             insert(self.warehouse, Star.of_staging(self.warehouse), spec, self.strict, self._write)
         table.ledger.record(self._done, attempt=attempt)
@@ -85,7 +87,12 @@ class Load:
 
 
 def refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> DataFrame:
-    """Reset the warehouse, load the delivery and return the validation summary. A failed stage stops the rest."""
-    reset(warehouse)
+    """Reset the warehouse, load the delivery and return the validation summary. A failed stage stops the rest.
+
+    What earlier loads rejected is dropped too. The fact table keeps the layout that it was created with.
+    """
+    for spec in (LOAD_ERRORS, REFUSED_FILES, *REJECTS.values()):
+        warehouse.drop(spec)
+    reset(warehouse, warehouse.open(SONGPLAYS).spec if warehouse.exists(SONGPLAYS) else SONGPLAYS)
     Load(warehouse, delivery, strict=strict).run()
     return summary(warehouse)

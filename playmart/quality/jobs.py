@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.calendar import SECOND_MS
 from playmart.functions.numbers import truncating_div
-from playmart.plans.inserts import quarantine, require_valid
+from playmart.plans.inserts import require_valid
 from playmart.plans.star import Star
 from playmart.quality import deliveries, keys, matching, profiling, repairs
+from playmart.runtime import materialize
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Warehouse
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, STAR_TABLES
+from playmart.warehouse.schema import DIMENSIONS, REJECTS, SONGPLAYS, STAR_TABLES
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,16 @@ def not_null_check(
 ) -> DataFrame:
     """Find the matched plays that the fact table refuses because they have no time or no user.
 
-    They are stored in `rejected_songplays` and returned; `violated` says what is missing. With `strict`, the first
+    They are added to `rejected_songplays` and returned; `violated` says what is missing. With `strict`, the first
     one raises an error instead.
     """
     star = Star.of_history(spark, data_dir)
     if strict:
         require_valid(star, SONGPLAYS)
-    return quarantine(Warehouse(spark, warehouse_dir), star, SONGPLAYS).read()
+    spec = REJECTS[SONGPLAYS.name]
+    refused = materialize(star.rejects(SONGPLAYS).select(*spec.columns).distinct(), "refused-plays")
+    Warehouse(spark, warehouse_dir).table(spec).append_new(refused)
+    return refused
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

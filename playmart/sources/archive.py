@@ -6,12 +6,14 @@ import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
@@ -42,42 +44,60 @@ def restore_songs(dataset: Dataset) -> str:
 def restore_files(records: DataFrame, root: SharedPath, lines_per_part: int = LINES_PER_PART) -> int:
     """Write (file_path, line_no, text) rows as files under the new folder `root`, and return how many there are.
 
-    Spark's writers choose their own file names, so the executors write these through Arrow. A long file is
-    written in parts, by several tasks. A path that Spark would skip or misread, or that would lead out of `root`,
-    is percent-encoded. `Prefix` undoes both when it reports where a record came from.
+    A long file is written in parts, by several tasks. `Prefix` undoes that when it reports a record's place.
+    """
+    parts = records.withColumn("lines_before", floor_div(F.col("line_no") - 1, lines_per_part) * lines_per_part)
+    previous = F.lag("line_no").over(Window.partitionBy("file_path", "lines_before").orderBy("line_no"))
+    n_breaks = F.col("line_no") - F.coalesce(previous, F.col("lines_before") + 1)
+    return write_parts(parts, F.concat(F.repeat(F.lit("\n"), n_breaks.cast("int")), "text"), root)
+
+
+def write_parts(rows: DataFrame, content: Column, root: SharedPath) -> int:
+    """Write a file for each (file_path, lines_before): the `content` of its rows in the order of their line_no.
+
+    Spark's writers choose their own file names, so the executors write these through Arrow. A path that Spark would
+    skip or misread, or that would lead out of `root`, is percent-encoded, which `Prefix` undoes too.
     """
     root_uri = quote(re.sub(r"^s3a:", "s3:", root.absolute().uri), safe=":/@")
+    encode = path_encoder()
 
     # Nested, so that executors get these functions with the task and need no copy of the package.
-    def stored_name(path: str, lines_before: int) -> str:
-        encoded = re.sub(r"(?:^|(?<=/))[._/]|/$", lambda found: f"%{ord(found[0]):02X}", quote(path))
-        is_plain = encoded == path and path.endswith(".json") and lines_before == 0
-        return path if is_plain else f"{encoded}{PART_MARK}{lines_before}"
+    def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        """Each file's stored name and its bytes in the batch, in which they already lie one after another."""
+        paths, parts, texts = batch.columns
+        changes = pc.indices_nonzero(pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(parts[1:], parts[:-1])))
+        starts = [0, *(row + 1 for row in changes.to_pylist())]
+        joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], texts), pa.scalar(b"", texts.type))
+        for path, lines_before, text in zip(paths.take(starts).to_pylist(), parts.take(starts).to_pylist(), joined):
+            encoded = re.sub("/$", "%2F", encode(path))
+            is_plain = encoded == path and path.endswith(".json") and lines_before == 0
+            yield path if is_plain else f"{encoded}{PART_MARK}{lines_before}", text.as_buffer()
 
-    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         n_files = 0
-        for (path, lines_before), lines in itertools.groupby(rows, key=lambda row: row[:2]):
-            target = posixpath.join(base, stored_name(path, lines_before))
-            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
+        for name, pieces in itertools.groupby(itertools.chain.from_iterable(map(slices, batches)), itemgetter(0)):
+            target = posixpath.join(base, name)
+            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
             files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(draft, buffer_size=1 << 16) as out:
-                current_line = lines_before + 1
-                for *_, line_no, text in lines:
-                    out.write(("\n" * (line_no - current_line) + text).encode())
-                    current_line = line_no
+            with files.open_output_stream(draft) as out:
+                out.writelines(piece for _, piece in pieces)
             files.move(draft, target)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
-    lines_before = (floor_div(F.col("line_no") - 1, lines_per_part) * lines_per_part).alias("lines_before")
     # Creating a file costs more than its few bytes suggest, so the number of tasks must not follow the bytes alone.
-    n_tasks = max(records.rdd.getNumPartitions(), records.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     written = (
-        records.select("file_path", lines_before, "line_no", "text")
-        .repartition(n_tasks, "file_path", "lines_before")
-        .sortWithinPartitions("file_path", "line_no")
-        .mapInArrow(write_parts, "n_files bigint")
+        rows.repartition(n_tasks, "file_path", "lines_before")
+        .withColumn("content", content.cast("binary"))
+        .sortWithinPartitions("file_path", "lines_before", "line_no")
+        .select("file_path", "lines_before", "content")
+        .mapInArrow(write, "n_files bigint")
     )
     return written.agg(F.sum("n_files")).first()[0] or 0
+
+
+def path_encoder() -> Callable[[str], str]:
+    """How restored files are named. The start of a path gives the start of its name, so prefixes can be encoded too."""
+    return lambda path: re.sub(r"(?:^|(?<=/))[._/]", lambda found: f"%{ord(found[0]):02X}", quote(path))

@@ -5,37 +5,72 @@ A location is a path prefix of JSON files or, if it ends in `.parquet`, a table
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from playmart.runtime import spread
 from playmart.sources.dataset import TABLE_SUFFIX, Dataset, archived_mapping, as_records, read_table
-from playmart.sources.files import Prefix, RawRecords
+from playmart.sources.files import LINES, WHOLE_FILES, Prefix, RawRecords
 from playmart.sources.mapping import read_mapping
 from playmart.sources.packed import bundled_records, compacted_records
 from playmart.sources.records import Source
 
-# One JSON object per file, or the two kinds of file that `playmart.sources.packed` describes.
+# One JSON object per file or line, or the kinds of file that `playmart.sources.packed` describes.
 SONG_FORMATS = ("single", "bundled", "compacted")
+LOG_FORMATS = ("lines", "bundled")
 
 
-def log_source(spark: SparkSession, location: str, mapping: str) -> Source:
-    """JSON-lines logs. `mapping` is the location of the list that gives the JSON path of each event column."""
+def log_source(spark: SparkSession, location: str, mapping: str, log_format: str = "lines") -> Source:
+    """Logs in one of the `LOG_FORMATS`. `mapping` is the location of the list of each event column's JSON path."""
     paths = archived_mapping(spark, mapping) if is_archive(mapping) else read_mapping(spark, mapping)
-    raw = _archived(spark, "log_lines", location) if is_archive(location) else Prefix.of(spark, location).lines()
-    return Source.logs(raw, paths)
+    if is_archive(location):
+        return Source.logs(_archived(spark, "log_lines", location), paths)
+    return Source.logs(records_under(Prefix.of(spark, location), log_format), paths)
 
 
 def song_source(spark: SparkSession, location: str, song_format: str = "single") -> Source:
-    """Catalogue files in one of the `SONG_FORMATS`."""
-    if song_format == "single":
-        return Source.songs(_whole_files(spark, "song_files", location))
-    if song_format == "bundled":
-        return Source.songs(bundled_records(_whole_files(spark, "song_bundles", location).rows), dataset="bundle")
-    if song_format == "compacted":
-        return Source.songs(compacted_records(Prefix.of(spark, location).lines().rows.select("text")))
-    raise ValueError(f"the song format must be one of {', '.join(SONG_FORMATS)}")
+    """Catalogue files in one of the `SONG_FORMATS`, all in one scan."""
+    return SongFiles(spark, location, song_format).source()
+
+
+def records_under(prefix: Prefix, file_format: str, batch: DataFrame | None = None) -> RawRecords:
+    """The records of all files under a prefix, or of a batch of its arrivals."""
+    if file_format not in (*SONG_FORMATS, *LOG_FORMATS):
+        raise ValueError(f"there is no file format {file_format}")
+    raw = prefix.lines(batch) if reading_unit(file_format) == LINES else prefix.whole_files(batch)
+    if file_format == "compacted":
+        return replace(compacted_records(raw.rows.select("text")), hidden_files=raw.hidden_files)
+    return bundled_records(raw) if file_format == "bundled" else raw
+
+
+def reading_unit(file_format: str) -> str:
+    return LINES if file_format in ("lines", "compacted") else WHOLE_FILES
+
+
+@dataclass(frozen=True)
+class SongFiles:
+    """A catalogue delivery. It may have more files than can be listed at once, so nothing is listed until asked for."""
+
+    spark: SparkSession
+    location: str
+    song_format: str = "single"
+
+    def parts(self) -> list[str | None]:
+        """The prefixes by which to load it one after another; just None if one scan will do."""
+        prefixes = [] if is_archive(self.location) else Prefix.of(self.spark, self.location).parts()
+        return [prefix.text for prefix in prefixes] if len(prefixes) > 1 else [None]
+
+    def source(self, part: str | None = None) -> Source:
+        is_bundled = self.song_format == "bundled"
+        if is_archive(self.location):
+            raw = _archived(self.spark, "song_bundles" if is_bundled else "song_files", self.location)
+            raw = bundled_records(raw) if is_bundled else raw
+        else:
+            prefix = Prefix.of(self.spark, self.location)
+            raw = records_under(replace(prefix, text=part or prefix.text), self.song_format)
+        return Source.songs(raw, dataset="bundle" if is_bundled else "song")
 
 
 @dataclass(frozen=True)
@@ -43,11 +78,23 @@ class Delivery:
     """The raw logs and catalogue records of one load."""
 
     logs: Source
-    songs: Source
+    song_files: SongFiles
+
+    @cached_property
+    def songs(self) -> Source:
+        return self.song_files.source()
 
     @classmethod
-    def at(cls, spark: SparkSession, logs: str, mapping: str, songs: str, song_format: str = "single") -> Delivery:
-        return cls(log_source(spark, logs, mapping), song_source(spark, songs, song_format))
+    def at(
+        cls,
+        spark: SparkSession,
+        logs: str,
+        mapping: str,
+        songs: str,
+        song_format: str = "single",
+        log_format: str = "lines",
+    ) -> Delivery:
+        return cls(log_source(spark, logs, mapping, log_format), SongFiles(spark, songs, song_format))
 
     @classmethod
     def archived_in(cls, spark: SparkSession, data_dir: str) -> Delivery:
@@ -59,9 +106,5 @@ def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(TABLE_SUFFIX)
 
 
-def _whole_files(spark: SparkSession, name: str, location: str) -> RawRecords:
-    return _archived(spark, name, location) if is_archive(location) else Prefix.of(spark, location).whole_files()
-
-
 def _archived(spark: SparkSession, name: str, location: str) -> RawRecords:
     return RawRecords(spread(as_records(read_table(spark, name, location)), "file_path", "line_no"))

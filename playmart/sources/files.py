@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,17 @@ _PART_SUFFIX = re.escape(PART_MARK) + r"(-?\d+)$"
 # Spark plans a task for every 32 tiny files, and starting it then costs more than reading them.
 _SMALL_FILE_SCANS_PER_TASK = 64
 _FEW_MATCHES = 100
+# Spark holds the list of a scan's files in one process, at about a kilobyte each.
+MAX_FILES_PER_SCAN = 1_000_000
+
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))")
+_VISIBLE = "{[^_.]*,_*=*}"
+# Commit markers, checksums and unfinished uploads, which are no data.
+_BOOKKEEPING = re.compile(
+    r"(?:^|/)(?:_SUCCESS|_(?:started|committed)_\d+|_temporary|_spark_metadata|\.(?:spark-|hive-)?staging[^/]*)(?:/|$)"
+    r"|(?:^|/)[._][^/]*\.(?:crc|tmp)$"
+)
 
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
@@ -40,18 +53,20 @@ class RawRecords:
 
     `locate(some, every)` gives `some` of the rows their `file_path` and `line_no`. It is a separate step because
     numbering lines costs a join that only rejected lines need. Both arguments must come from one stored scan.
+    `hidden_files` belong to the source too, but couldn't be read.
     """
 
     rows: DataFrame
     locate: Callable[[DataFrame, DataFrame], DataFrame] = _already_located
+    hidden_files: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Prefix:
     """The files at any depth under `root` whose relative path starts with `text`, as in an object store.
 
-    The text may end inside a name: `log_data` covers `log_data_retry/` too, while `log_data/` doesn't. As everywhere
-    in Spark, names that start with a dot or an underscore count as hidden.
+    The text may end inside a name: `log_data` covers `log_data_retry/` too, while `log_data/` doesn't. Spark cannot
+    read names that start with a dot or an underscore, so the loads report such files as errors.
     """
 
     root: SharedPath
@@ -66,6 +81,29 @@ class Prefix:
     def covers_anything(self) -> bool:
         return self._pattern().matches_anything()
 
+    def hidden_files(self) -> list[str]:
+        """The covered files that Spark passes over, other than commit markers, checksums and unfinished uploads."""
+        hidden = []
+        for name, is_folder in self._matches().items():
+            path = posixpath.join(posixpath.dirname(self.text), name)
+            if is_folder:
+                below = (self.root / path).files_below()
+                hidden += [f"{path}/{file}" for file in below if _HIDDEN.search(f"{name}/{file}")]
+            elif _HIDDEN.match(name):
+                hidden.append(path)
+        return sorted(path for path in hidden if not _BOOKKEEPING.search(path))
+
+    def parts(self) -> list[Prefix]:
+        """Longer prefixes that cover the same files, each with few enough of them to be listed at once."""
+        (folder, _, start), matches = self.text.rpartition("/"), self._matches()
+        visible = filterfalse(_HIDDEN.match, matches)
+        sizes = ((self.root / folder / name).count_files() if matches[name] else 1 for name in visible)
+        names_a_file = matches.get(start) is False
+        if names_a_file or all(n_files <= MAX_FILES_PER_SCAN for n_files in accumulate(sizes)):
+            return [self]
+        following = sorted({f"{name}/"[len(start)] for name in matches})
+        return [part for character in following for part in replace(self, text=self.text + character).parts()]
+
     def arrivals(self, file_format: str, files_per_batch: int) -> DataFrame:
         """A stream of the files as `LINES` or `WHOLE_FILES`, whose batches the method of that name reads."""
         schema = self.root.spark.read.load([], file_format).schema
@@ -80,7 +118,7 @@ class Prefix:
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
         )
-        return RawRecords(rows, self._locate_lines)
+        return RawRecords(rows, self._locate_lines, () if batch else self.hidden_files())
 
     def whole_files(self, batch: DataFrame | None = None) -> RawRecords:
         """One record per file, gathered from the many small reads into partitions of a useful size."""
@@ -91,7 +129,7 @@ class Prefix:
             F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("modified_at"),
             F.col("content").cast("string").alias("text"),
         )
-        return RawRecords(rows.hint("rebalance"))
+        return RawRecords(rows.hint("rebalance"), hidden_files=() if batch else self.hidden_files())
 
     def file_path(self, uri: Column) -> Column:
         """The path, relative to the root, of the file that Spark reports as `uri`."""
@@ -99,15 +137,21 @@ class Prefix:
         original = _unescape(F.regexp_replace(stored, _PART_SUFFIX, ""))
         return F.when(stored.rlike(_PART_SUFFIX), original).otherwise(stored)
 
-    def _pattern(self) -> SharedPath:
+    def _matches(self) -> dict[str, bool]:
+        """The names that continue the text's last one, and whether each is a folder."""
+        found = self._pattern(with_hidden=True).matches()
+        return {name: is_folder for name, is_folder in found.items() if not _BOOKKEEPING.search(name)}
+
+    def _pattern(self, with_hidden: bool = False) -> SharedPath:
         start = _as_glob((self.root / self.text).uri)
         # Spark doesn't hide a folder that the pattern itself finds.
-        return SharedPath(self.root.spark, start + ("[^_.]*" if start.endswith("/") else "*"))
+        return SharedPath(self.root.spark, start + ("*" if with_hidden or not start.endswith("/") else _VISIBLE))
 
     def _scan(self, file_format: str) -> DataFrame:
         # Spark logs a misleading FileNotFoundException for a pattern, so a few matches are named one by one.
-        found = self._pattern().matches(_FEW_MATCHES + 1)
-        paths = list(map(_as_glob, found)) if len(found) <= _FEW_MATCHES else [self._pattern().uri]
+        folder = self.root / posixpath.dirname(self.text)
+        found = [folder / name for name in filterfalse(_HIDDEN.match, self._matches())]
+        paths = [_as_glob(path.uri) for path in found] if len(found) <= _FEW_MATCHES else [self._pattern().uri]
         return self.root.spark.read.load(paths, file_format, recursiveFileLookup=True)
 
     def _locate_lines(self, some: DataFrame, every: DataFrame) -> DataFrame:

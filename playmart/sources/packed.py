@@ -1,4 +1,4 @@
-"""Files that hold many catalogue records each.
+"""Files that hold many records each.
 
 A bundle is a run of JSON objects without commas or an array. A compacted file has one line for each file that it
 replaces: `{"file_path":<source path>,"record":<the source object>}`.
@@ -6,6 +6,8 @@ replaces: `{"file_path":<source path>,"record":<the source object>}`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ _RECORD_KEY = ',"record":'
 _COMPACTED_LINE = rf'(?s)^\{{"file_path":"(?:[^"\\]++|\\.)*+"{_RECORD_KEY}(.+)\}}\z'
 
 
-def bundled_records(bundles: DataFrame) -> RawRecords:
-    """The objects of (file_path, text) bundles, with their position from 1 as `line_no`."""
-    pieces = bundles.select("file_path", F.posexplode(split_objects("text")).alias("position", "text"))
-    objects = pieces.select("file_path", (F.col("position") + 1).cast("bigint").alias("line_no"), "text")
+def bundled_records(files: RawRecords) -> RawRecords:
+    """The objects of whole files of any shape, with their position from 1 as `line_no`.
+
+    One object, JSON lines and a bundle are all runs of objects. `file_key` tells apart files that share a path.
+    """
+    pieces = F.posexplode(split_objects("text")).alias("position", "text")
+    objects = files.rows.withColumn("file_key", F.xxhash64("text")).select("file_path", "file_key", pieces)
+    objects = objects.withColumn("line_no", (F.col("position") + 1).cast("bigint")).drop("position")
     # The objects of one huge file are parsed by many tasks.
-    return RawRecords(objects.repartition("file_path", "line_no"))
+    return replace(files, rows=objects.repartition("file_path", "line_no"))
 
 
 def compacted_line() -> Column:

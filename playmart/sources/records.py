@@ -2,7 +2,8 @@
 
 Blank records are skipped. A record is rejected as 'malformed' unless it is exactly one JSON object, and otherwise
 for its first column that is 'too_long' or holds a 'bad_number'. Missing keys, JSON nulls and empty strings in numeric
-columns are nulls, not errors. Numbers may be quoted, and a non-string in a text column gives its JSON text.
+columns are nulls, not errors. Numbers may be quoted, and a non-string in a text column gives its JSON text. A
+byte-order mark before a record is ignored, whether it comes from a file or an archive.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from playmart.functions.json_text import verbatim_member, with_json_object
+from playmart.functions.json_text import at_path, verbatim_value, with_json_object
 from playmart.functions.numbers import WHOLE, round_whole
-from playmart.functions.text import MAX_TEXT_BYTES, is_blank
-from playmart.runtime import sql_string
+from playmart.functions.text import MAX_TEXT_BYTES, is_blank, without_byte_order_mark
+from playmart.operators.joins import union_all
+from playmart.runtime import literal_rows, sql_string
 from playmart.sources.files import RawRecords
 from playmart.sources.mapping import JsonPath
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
@@ -65,8 +67,9 @@ class Source:
         # Keys may differ by case alone, which field names may not.
         by_position = _strings([f"key_{number}" for number in range(len(keys))])
         malformed = F.when(F.col("_record").isNull() & ~is_blank("text"), F.expr(_finding(None, "malformed")))
+        unmarked = self.raw.rows.withColumn("text", without_byte_order_mark(F.col("text")))
         checked = (
-            with_json_object(self.raw.rows, "text", _strings(keys), "_record")
+            with_json_object(unmarked, "text", _strings(keys), "_record")
             .withColumn("_record", F.col("_record").cast(by_position))
             .selectExpr("*", *(f"{field.first_value} AS {field.name}" for field in fields))
             .withColumns({field.name: field.final_value() for field in fields})
@@ -80,12 +83,21 @@ class Source:
         )
 
     def errors(self, parsed: DataFrame) -> DataFrame:
-        """The rejected ones of this source's parsed records, with their place."""
+        """This source's rejected records with their place, and the files that couldn't be read."""
         located = self.raw.locate(parsed.where(F.col("verdict") == REJECTED), parsed)
+        if self.raw.hidden_files:
+            located = union_all([located, hidden_file_errors(parsed.sparkSession, self.raw.hidden_files)])
         dataset = F.lit(self.dataset).alias("dataset")
         return located.select(dataset, "file_path", "line_no", "column_name", "reason", "raw_text")
 
 
+def hidden_file_errors(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """An error at line 0 for each file that Spark doesn't read because of its name."""
+    rows = [(path, 0, None, "hidden_name", None) for path in paths]
+    columns = dict.fromkeys(["file_path", "line_no", "column_name", "reason", "raw_text"], "string")
+    return literal_rows(spark, rows, **columns | {"line_no": "bigint"})
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == ACCEPTED).drop("verdict", "column_name", "reason", "raw_text")
 
@@ -118,10 +130,11 @@ class _Field:
 
     def final_value(self) -> Column:
         """Where the first value may have lost digits that matter, which is rare, the record is read again."""
-        name, verbatim = self.name, self._below(verbatim_member("text", self.path.key))
+        name, verbatim = self.name, verbatim_value("text", self.path.key, self.path.below)
         if self.sql_type == "string":
-            # Text that starts like a number sorts between these two.
-            return F.expr(f"IF({name} >= '-' AND {name} < ':', {verbatim}, {name})")
+            # Text that starts like a number, an array or an object sorts between the characters of a pair.
+            may_hold_number = " OR ".join(f"{name} >= '{a}' AND {name} < '{b}'" for a, b in ("-:", "[]", "{|"))
+            return F.expr(f"IF({may_hold_number}, {verbatim}, {name})")
         if self.sql_type == WHOLE:
             is_clear = F.expr(f"abs({name}) < 1e15 AND abs({name} - rint({name})) != 0.5")
             exact = F.expr(f"IF(abs({name}) <= 1e18, try_cast({verbatim} AS {WHOLE}), NULL)")
@@ -139,7 +152,4 @@ class _Field:
 
     @property
     def _text(self) -> str:
-        return self._below(f"_record.key_{self.key_no}")
-
-    def _below(self, member: str) -> str:
-        return f"get_json_object({member}, {sql_string(self.path.below)})" if self.path.below else member
+        return at_path(f"_record.key_{self.key_no}", self.path.below)

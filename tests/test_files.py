@@ -39,6 +39,18 @@ def test_a_prefix_covers_every_file_but_unfinished_uploads(spark, tmp_path, n_fi
     assert [path for path, *_ in located_lines(Prefix.of(spark, f"{tmp_path}/"))] == names
 
 
+@pytest.mark.parametrize("text", ["", "log", "log/", "log/_", "log/_late/", "log/x"])
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_every_covered_file_is_either_read_or_reported(spark, tmp_path, text, scheme):
+    data = ["log/a.json", "log/_b.json", "log/_late/c.json", "log/_late/.d", "log/x/.y/e.json", "log/x/_f g.json"]
+    write_files(tmp_path, dict.fromkeys([*data, "log/_SUCCESS", "log/x/_temporary/0/a.json", "log/.part.tmp"], "x"))
+    mount = f"mount{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./raw", tmp_path.as_uri())
+    prefix = Prefix(SharedPath(spark, tmp_path if scheme == "file" else f"viewfs://{mount}/raw"), text)
+    read = [path for path, *_ in located_lines(prefix)]
+    assert sorted(read + prefix.hidden_files()) == sorted(path for path in data if path.startswith(text))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 1_000)]
@@ -49,7 +61,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, settings, t
     assert located_lines(prefix) == [*expected, ("small.json", 1, "only")]
 
 
-def test_restored_lines_keep_their_paths_and_numbers(spark, tmp_path):
+def test_restored_lines_keep_their_paths_and_numbers(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     paths = ["plain/a.json", "_hidden/.b.json", "../out.json", "/abs", "a b+%41:é*.json", "x.gz", "y.after-3", "plain"]
     lines = [(path, number, f"{path} {number}") for path in paths for number in (1, 2, 4, 11, 10**12)]
     archive = literal_rows(spark, lines, file_path="string", line_no="bigint", text="string")

@@ -5,14 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.ingest import compaction, jobs, staging
+from playmart.errors import RejectedRowsError
+from playmart.ingest import bundles, compaction, jobs, staging
 from playmart.runtime import literal_rows
-from playmart.sources.delivery import song_source
-from playmart.sources.files import Prefix
+from playmart.sources.delivery import SongFiles, song_source
+from playmart.sources.files import Prefix, RawRecords
+from playmart.sources.packed import bundled_records
 from playmart.sources.records import Source, accepted
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
 from tests.compare import assert_rows, duck_rows, rows_of
-from tests.samples import MAPPING, log_line, write_files
+from tests.samples import MAPPING, log_line, write_delivery, write_files, write_folder
 
 
 def objects_in(text):
@@ -51,11 +53,52 @@ def test_one_bad_object_refuses_its_whole_bundle(spark, warehouse):
         "bad year": good + '{"year": "?"}',
     }
     files = {"good": f"\n{good}{good}\n{{}}", "blank": " ", **refused}
-    bundles = literal_rows(spark, list(files.items()), file_path="string", text="string")
-    loaded = rows_of(staging.load_bundles(warehouse, bundles), "file_path", "object_no", "title")
+    archive = literal_rows(spark, [*files.items(), ("good", "{")], file_path="string", text="string")
+    source = Source.songs(bundled_records(RawRecords(archive)))
+    with pytest.raises(RejectedRowsError, match="array, line 1: malformed"):
+        staging.load_bundles(warehouse, source, strict=True)
+    loaded = rows_of(staging.load_bundles(warehouse, source), "file_path", "object_no", "title")
     assert loaded == [("good", 1, "}{"), ("good", 2, "}{"), ("good", 3, None)]
     assert warehouse.read(STAGING_SONGS).count() == 3
-    assert {row.file_path for row in warehouse.read(staging.LOAD_ERRORS).collect()} == set(refused)
+    assert {row.file_path for row in warehouse.read(staging.LOAD_ERRORS).collect()} == {*refused, "good"}
+
+
+def test_log_objects_may_span_and_share_lines(warehouse, tmp_path):
+    lines = [log_line() + log_line(userid=2).replace(", ", ",\n"), log_line(userid=3, song="}{")]
+    logs, mapping, _ = write_delivery(tmp_path / "raw", lines, [])
+    loaded = bundles.load_log_files(warehouse, logs, mapping)
+    assert rows_of(loaded, "object_no", "userid") == [(1, 1), (2, 2), (3, 3)]
+    assert warehouse.read(STAGING_EVENTS).count() == 3
+
+
+def test_prefixes_find_odd_names_in_an_archive_and_in_a_real_folder(spark, tmp_path):
+    paths = ["log/a b.json", "log/é.json", "log/_x", "log/other.json"]
+    data_dir = write_folder(tmp_path, log_lines=[{"file_path": path, "line_no": 1, "line_text": "x"} for path in paths])
+    prefixes = ["log/a b", "log/é", "log/_", "log/_x."]
+    assert_rows(jobs.load_log_prefix(spark, data_dir, prefixes), list(zip(prefixes[:3], paths, [1] * 3)))
+    write_files(tmp_path / "raw", {"log/a b/c.json": "x\ny"})
+    assert_rows(jobs.load_log_prefix(spark, data_dir, prefixes, f"{tmp_path}/raw"), [("log/a b", "log/a b/c.json", 2)])
+
+
+def test_a_large_catalogue_is_listed_and_resumed_in_parts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.sources.files.MAX_FILES_PER_SCAN", 2)
+    names = ["A/A/1", "A/A/2", "A/B/1", "B1"]
+    write_files(tmp_path / "songs", {name: json.dumps({"title": name}) for name in [*names, "A/_3"]})
+    files, load_records = SongFiles(spark, f"{tmp_path}/songs"), staging.load_records
+    assert files.parts() == ["songs/A/A", "songs/A/B", "songs/A/_", "songs/B"]
+
+    def load_and_stop(warehouse, source, load_id):
+        load_records(warehouse, source, load_id=load_id)
+        if load_id.endswith(".1"):
+            raise ConnectionError
+
+    with pytest.raises(RejectedRowsError, match="songs/A/_3, line 0: hidden_name"):
+        staging.load_songs(warehouse, files, strict=True)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(staging, "load_records", load_and_stop)
+        staging.load_songs(warehouse, files, load_id="nightly")
+    assert rows_of(staging.load_songs(warehouse, files, load_id="nightly").read(), "title") == list(zip(names))
+    assert rows_of(warehouse.read(staging.LOAD_ERRORS), "file_path") == [("songs/A/_3",)]
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])

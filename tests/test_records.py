@@ -5,10 +5,10 @@ import json
 import pytest
 
 from playmart.runtime import literal_rows
-from playmart.sources.files import RawRecords
+from playmart.sources.files import Prefix, RawRecords
 from playmart.sources.mapping import JsonPath
 from playmart.sources.records import Source
-from tests.samples import MAPPING
+from tests.samples import MAPPING, write_files
 
 CONVERTED = [
     ("userId", '""', None),
@@ -35,6 +35,11 @@ CONVERTED = [
     ("song", r'"7 \"1.50\""', '7 "1.50"'),
     ("song", "true", "true"),
     ("song", '{"a":[1,"b"]}', '{"a":[1,"b"]}'),
+    ("song", '{"a":1e400}', '{"a":1e400}'),
+    ("song", '[1.50, 1e2, 12345678901234567890.123, "2.50"]', '[1.50,1e2,12345678901234567890.123,"2.50"]'),
+    ("song", '"[1.50, 2]"', "[1.50, 2]"),
+    ("song", f'"x", "other": [-{"9" * 1_001}.5, 1, {"9" * 2_000}]', "x"),
+    ("length", "2.5" + "0" * 1_001, 3),
     ("song", json.dumps("é" * 128), "é" * 128),
 ]
 
@@ -52,6 +57,8 @@ REFUSED = [
     ("length", '"1d"', "bad_number"),
     ("length", "[1]", "bad_number"),
     ("length", "1e400", "bad_number"),
+    ("length", "9" * 1_001, "bad_number"),
+    ("song", "9" * 1_001, "too_long"),
     ("length", '"1e99999999"', "bad_number"),
     ("length", "999999999999999999.5", "bad_number"),
     ("song", json.dumps("é" * 128 + "x"), "too_long"),
@@ -59,6 +66,7 @@ REFUSED = [
 
 NOT_ONE_OBJECT = ["17", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{}],"a":[1', '{},"a":{}', '{}},"a":{"b":1']
 MALFORMED = [*NOT_ONE_OBJECT, "{", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+MALFORMED += ['{"a": 0' + "1" * 1_001 + "}", "{" + "1" * 1_001 + ": 1}"]
 
 
 def parse(spark, texts, mapping=MAPPING):
@@ -86,6 +94,13 @@ def test_blank_records_are_skipped(spark):
     assert [row.verdict for row in parse(spark, ["", " \t\r\n", " "])] == ["skipped", "skipped", "rejected"]
 
 
+def test_a_byte_order_mark_is_ignored_in_files_and_archives_alike(spark, tmp_path):
+    texts = ['\ufeff{"song": "\ufeff"}'] * 2
+    write_files(tmp_path, {"log.json": "\n".join(texts)})
+    from_file = Source.logs(Prefix.of(spark, f"{tmp_path}/").lines(), MAPPING).parse().collect()
+    assert [(row.verdict, row.song) for row in from_file + parse(spark, texts)] == [("accepted", "\ufeff")] * 4
+
+
 def test_the_first_failing_column_is_named(spark):
     (row,) = parse(spark, ['{"userId": "x", "status": "x", "ts": "x"}'])
     assert row.column_name == "status"
