@@ -3,3 +3,7 @@
 
 class RejectedRowsError(ValueError):
     """A strict load or insert met a row that it would otherwise have quarantined."""
+
+
+class SourceError(ValueError):
+    """A stream cannot follow its source without losing rows or keeping wrong ones."""

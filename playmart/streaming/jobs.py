@@ -49,11 +49,12 @@ def stream_users(
 ) -> DataFrame:
     """Maintain `user_versions`: the rows of the user dimension, each with the first and last time it was logged.
 
-    A late event may move a row's first time back. Returns the table.
+    A late event may move a row's first time back. Small batches wait in `user_version_changes` until they are worth
+    a rewrite. Returns the table with these applied.
     """
     follower = Follower(spark, data_dir, warehouse_dir, every)
     follower.run(loading.track_users(follower.warehouse, follower.stream("log_events", [*USER_FIELDS, "ts"])))
-    return follower.warehouse.table(loading.USER_VERSIONS).read()
+    return loading.user_versions(follower.warehouse)
 
 
 def stream_star_refresh(

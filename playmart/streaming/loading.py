@@ -22,6 +22,8 @@ from playmart.warehouse.schema import ARTISTS, SONGPLAYS_BY_MONTH, SONGS, STAGIN
 
 STAGED_LINES = TableSpec("staging_event_lines", {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns})
 USER_VERSIONS = TableSpec("user_versions", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"})
+USER_CHANGES = TableSpec("user_version_changes", USER_VERSIONS.columns)
+FOLDING_SHARE = 0.25
 
 # The event columns that the five star tables and their reject tables need.
 STAR_FIELDS = [*PLAY_FIELDS, *USER_FIELDS, *TIME_FIELDS]
@@ -51,13 +53,25 @@ def feed_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) ->
     return StreamJob(warehouse.table(SONGPLAYS_BY_MONTH), "feed_songplays", events.where(is_play()), apply_batch)
 
 
+def user_versions(warehouse: Warehouse) -> DataFrame:
+    """The table that `track_users` keeps, with the changes that it hasn't folded in yet."""
+    (changes,) = warehouse.companions(USER_VERSIONS, USER_CHANGES)
+    return _spans(warehouse.read(USER_VERSIONS).unionByName(changes.read()))
+
+
 def track_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Keep every version of every user, with when it was first and last seen."""
+    """Keep every version of every user, with when it was first and last seen.
+
+    A batch only appends its own users to a table of changes. These are folded in once they have grown to a share of
+    the main table, so rewriting it costs no more over time than a multiple of the batches. Repeats do no harm.
+    """
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        versions = batch.unionByName(warehouse.table(USER_VERSIONS).read()).groupBy(*USERS.columns)
-        spans = versions.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        warehouse.replace(USER_VERSIONS, spans)
+        (changes,) = warehouse.companions(USER_VERSIONS, USER_CHANGES)
+        changes.append(_spans(batch))
+        if changes.folder.size() >= FOLDING_SHARE * warehouse.open(USER_VERSIONS).folder.size():
+            warehouse.replace(USER_VERSIONS, user_versions(warehouse))
+            warehouse.replace(USER_CHANGES, batch.limit(0))
 
     seen = events.dropna(subset="userid").select(
         *user_columns(), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")
@@ -86,6 +100,10 @@ def refresh_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame, name
     ]
 
 
+def _spans(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*USERS.columns).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def _join_streams(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, name: str) -> StreamJob:
     """The two streams run as one query, so no play and song can pass each other unseen."""
 

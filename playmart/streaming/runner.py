@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.paths import SharedPath, WorkFolder
-from playmart.runtime import setting_at_most
+from playmart.errors import SourceError
+from playmart.paths import SharedPath
+from playmart.runtime import materialize, setting_at_most
 from playmart.sources.dataset import SCHEMAS, Dataset
 from playmart.sources.files import file_stream
 from playmart.warehouse import Table, Warehouse
@@ -20,6 +21,8 @@ from playmart.warehouse.ledger import Ledger
 # A backlog is worked off in several batches, so that a stop never costs all the work done so far.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# The folder of a warehouse that holds the copies of one-file sources.
+REPLAYS = "_replays"
 
 _POLL_SECONDS = 2
 
@@ -80,9 +83,12 @@ class Follower:
     def stream(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
         """A table's files as they arrive. A batch function cannot prune the scan, so name the `columns` it needs."""
         rows = self.dataset.table(table).selectExpr(*dict.fromkeys(columns or SCHEMAS[table]))
-        folder = SharedPath(self.dataset.spark, self.dataset.location(table))
-        if not folder.is_folder():
-            folder = self._in_pieces(table, rows)
+        source = SharedPath(self.dataset.spark, self.dataset.location(table)).absolute()
+        is_folder = source.is_folder()
+        if self.every and not is_folder:
+            raise SourceError(f"{source.uri} is a single file; only a folder can be followed at an interval")
+        self._stay_with(table, uri=source.uri, is_folder=is_folder)
+        folder = source if is_folder else self._in_pieces(table, source, rows)
         backlog_share = min(math.ceil(folder.count_files() / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
         per_batch = MAX_FILES_PER_BATCH if self.every else max(backlog_share, 1)
         return file_stream(self.dataset.spark, rows.schema, per_batch).parquet(folder.uri)
@@ -90,13 +96,31 @@ class Follower:
     def run(self, *jobs: StreamJob) -> None:
         run_jobs(jobs, self.every)
 
-    def _in_pieces(self, table: str, rows: DataFrame) -> SharedPath:
-        """A file stream takes whole files, so a table that is a single file is cut up first, once per warehouse."""
-        copies = Ledger(self.warehouse.folder / "_replays")
-        entry = f"{table}-{hashlib.sha256(rows.schema.json().encode()).hexdigest()[:8]}"
-        if entry not in copies:
-            pieces = WorkFolder(copies.folder, entry)
-            n_pieces = CATCH_UP_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet((pieces / "rows").uri)
-            copies.record(entry, folder=pieces.name)
-        return copies.folder / copies[entry]["folder"] / "rows"
+    def _stay_with(self, table: str, **source) -> None:
+        """Saved progress belongs to one source. With another, the tables would mix the rows of both."""
+        followed = Ledger(self.warehouse.folder / "_sources")
+        if table not in followed:
+            followed.record(table, **source)
+        elif followed[table] != source:
+            kind = "folder" if followed[table]["is_folder"] else "file"
+            raise SourceError(f"this warehouse follows the {kind} {followed[table]['uri']}; use a new one for others")
+
+    def _in_pieces(self, table: str, source: SharedPath, rows: DataFrame) -> SharedPath:
+        """A file stream takes whole files, so a table that is a single file is copied in pieces first.
+
+        If the file has changed since, the rows that it has gained become further pieces.
+        """
+        columns = hashlib.sha256(rows.schema.json().encode()).hexdigest()[:8]
+        copies = Ledger(self.warehouse.folder / f"{REPLAYS}/{table}-{columns}")
+        pieces, state = copies.folder / "rows", {"size": source.size(), "modified_ms": source.modified_ms()}
+        if copies.latest() == state:
+            return pieces
+        if pieces.exists():
+            copied = rows.sparkSession.read.schema(rows.schema).parquet(pieces.uri)
+            if not copied.exceptAll(rows).isEmpty():
+                raise SourceError(f"{source.uri} has lost rows that were streamed already; use a new warehouse")
+            rows = materialize(rows.exceptAll(copied), "gained-rows")
+        n_pieces = CATCH_UP_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet(pieces.uri, mode="append")
+        copies.record_next(**state)
+        return pieces

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.ingest.staging import load_records
+from playmart.ingest.staging import load_records, report_hidden
 from playmart.runtime import setting_at_most
-from playmart.sources.files import LINES, WHOLE_FILES, Prefix, file_stream
+from playmart.sources.delivery import reading_unit, records_under
+from playmart.sources.files import Prefix, file_stream
 from playmart.sources.records import Source
 from playmart.streaming.loading import refresh_star
 from playmart.streaming.runner import MAX_FILES_PER_BATCH, StreamJob, run_jobs
@@ -21,7 +22,14 @@ SONG_FILES_PER_BATCH = 1_000_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def sync(warehouse: Warehouse, logs: Prefix, mapping: Sequence[str], songs: Prefix) -> None:
+def sync(
+    warehouse: Warehouse,
+    logs: Prefix,
+    mapping: Sequence[str],
+    songs: Prefix,
+    song_format: str = "single",
+    log_format: str = "lines",
+) -> None:
     """Stage the files that are new under the two prefixes, and carry the newly staged rows on into the star.
 
     Afterwards the star holds exactly what one load of all files would give, in whatever order they came and
@@ -29,20 +37,24 @@ def sync(warehouse: Warehouse, logs: Prefix, mapping: Sequence[str], songs: Pref
     """
 
     def stage_logs(batch: DataFrame, label: str) -> None:
-        load_records(warehouse, Source.logs(logs.lines(batch), mapping), load_id=label)
+        load_records(warehouse, Source.logs(records_under(logs, log_format, batch), mapping), load_id=label)
 
     def stage_songs(batch: DataFrame, label: str) -> None:
-        load_records(warehouse, Source.songs(songs.whole_files(batch)), load_id=label)
+        load_records(warehouse, Source.songs(records_under(songs, song_format, batch)), load_id=label)
 
     staged_events, staged_songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
+    new_logs = logs.arrivals(reading_unit(log_format), MAX_FILES_PER_BATCH)
+    new_songs = songs.arrivals(reading_unit(song_format), SONG_FILES_PER_BATCH)
     staging = [
-        StreamJob(staged_events, "stage_logs", logs.arrivals(LINES, MAX_FILES_PER_BATCH), stage_logs),
-        StreamJob(staged_songs, "stage_songs", songs.arrivals(WHOLE_FILES, SONG_FILES_PER_BATCH), stage_songs),
+        StreamJob(staged_events, "stage_logs", new_logs, stage_logs),
+        StreamJob(staged_songs, "stage_songs", new_songs, stage_songs),
     ]
     with setting_at_most(warehouse.spark, _LISTING_TASKS, warehouse.spark.sparkContext.defaultParallelism):
         # One after the other, because both write to the error table.
         for job in staging:
             run_jobs([job])
+    report_hidden(warehouse, "log", logs.hidden_files())
+    report_hidden(warehouse, "song", songs.hidden_files())
     run_jobs(refresh_star(warehouse, _appended_rows(staged_events), _appended_rows(staged_songs), name="sync"))
 
 

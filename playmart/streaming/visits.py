@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import MINUTE_MS, week_of
 from playmart.functions.events import is_play
 from playmart.functions.numbers import floor_div
+from playmart.runtime import cached
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse import Table, TableSpec, Warehouse
+from playmart.warehouse import TableSpec, Warehouse
+from playmart.warehouse.ledger import Ledger
 from playmart.warehouse.revisions import PartitionRewriter
 
 IDLE_MS = 30 * MINUTE_MS
@@ -27,22 +29,38 @@ def track_visits(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         weeks = PartitionRewriter(warehouse.table(VISITS))
-        reopened = _weeks_in_reach(weeks.table, batch)
-        spans = _half_hours(batch).unionByName(weeks.table.read_partitions(reopened).drop("end_week"))
-        weeks.revise(_join_spans(spans), reopened, label)
+        spans_by_week = Ledger(weeks.table.ledger.folder / "weeks")
+        stored = spans_by_week.latest() or _week_spans(weeks.table.read())
+        with cached(_half_hours(batch)) as arrived:
+            reopened = _weeks_in_reach(stored, _week_spans(VISITS.with_derived(arrived)))
+            weeks.revise(_merged(weeks.table.read_partitions(reopened), arrived), reopened, label)
+        untouched = {week: span for week, span in stored.items() if dt.date.fromisoformat(week) not in reopened}
+        spans_by_week.record_next(**untouched, **_week_spans(weeks.table.read_partitions(reopened)))
 
     return StreamJob(warehouse.table(VISITS), "track_visits", events.dropna(subset=["userid", "ts"]), apply_batch)
 
 
-def _weeks_in_reach(visits: Table, events: DataFrame) -> set[dt.date]:
-    """The folders in which the events' visits may end up, and those with a visit that the events may extend.
+def _week_spans(visits: DataFrame) -> dict[str, list[int]]:
+    """The first and last time in each week's folder. They are noted, so that a batch needn't scan the table."""
+    spans = visits.groupBy("end_week").agg(F.min("first_ts"), F.max("last_ts")).collect()
+    return {week.isoformat(): span for week, *span in spans}
 
-    One time span per week is collected from either side.
-    """
-    arrived = events.groupBy(F.expr(week_of("ts"))).agg(F.min("ts") - IDLE_MS, F.max("ts") + IDLE_MS).collect()
-    stored = visits.read().groupBy("end_week").agg(F.min("first_ts"), F.max("last_ts")).collect()
-    touched = {week for week, first, last in stored if any(start <= last and first <= end for _, start, end in arrived)}
-    return touched | {week for week, _, _ in arrived}
+
+def _weeks_in_reach(stored: dict[str, list[int]], arrived: dict[str, list[int]]) -> set[dt.date]:
+    """The folders in which new events' visits may end up, and those with a visit that the events may extend."""
+    touched = {
+        week
+        for week, (first, last) in stored.items()
+        if any(start - IDLE_MS <= last and first <= end + IDLE_MS for start, end in arrived.values())
+    }
+    return set(map(dt.date.fromisoformat, touched | arrived.keys()))
+
+
+def _merged(visits: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Only the visits of users with new spans are sorted and joined again."""
+    visits, users = visits.select(*VISITS.inputs), arrived.select("userid").distinct()
+    rejoined = _join_spans(visits.join(users, "userid", "left_semi").unionByName(arrived))
+    return visits.join(users, "userid", "left_anti").unionByName(rejoined.drop("visit_no"))
 
 
 def _half_hours(events: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.errors import SourceError
 from playmart.expected import expected_sql
 from playmart.functions.calendar import DAY_MS
+from playmart.incremental.facts import WAITING_PLAYS
 from playmart.ingest.staging import LOAD_ERRORS
 from playmart.plans.star import Star
 from playmart.quality.validation import audit
@@ -20,7 +22,8 @@ from playmart.streaming import activity, jobs, loading, trending, visits
 from playmart.streaming.runner import StreamJob
 from playmart.streaming.sync import sync
 from playmart.warehouse.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
-from tests.compare import assert_matches_sql, files_of, local_path, rows_of
+from tests import samples
+from tests.compare import assert_matches_sql, files_of, local_path, rows_of, unreadable
 from tests.samples import MAPPING, NEW_YEAR, arrow_table, event, log_line, song, write_files, write_sparse_folder
 
 
@@ -133,6 +136,72 @@ def test_a_backlog_in_one_file_is_resumed_at_the_stopped_batch(spark, odd_dir, w
     assert_matches_sql(result, odd_dir, expected_sql(jobs.stream_listening_sessions))
 
 
+def test_a_one_file_source_that_grows_is_followed(spark, warehouse, tmp_path):
+    for n_events in (1, 3, 3):
+        data_dir = samples.write_folder(tmp_path / "data", log_events=[event()] * n_events)
+        stored = jobs.stream_listening_sessions(spark, data_dir, warehouse.folder.uri)
+        assert rows_of(stored, "n_events") == [(n_events,)]
+
+
+def test_a_source_that_cannot_be_followed_is_refused(spark, warehouse, tmp_path):
+    def follow(folder_name, userid, **options):
+        data_dir = samples.write_folder(tmp_path / folder_name, log_events=[event(userid=userid)])
+        jobs.stream_users(spark, data_dir, warehouse.folder.uri, **options)
+
+    follow("data", 1)
+    with pytest.raises(SourceError, match="single file"):
+        follow("data", 1, every="1 second")
+    with pytest.raises(SourceError, match="has lost rows"):
+        follow("data", 2)
+    with pytest.raises(SourceError, match="follows the file"):
+        follow("other", 1)
+
+
+def test_a_small_batch_of_users_leaves_the_main_table_alone(spark, warehouse):
+    def apply(first_id, end, ts):
+        names = [f"'x' AS {name}" for name in ("first_name", "last_name", "gender", "level")]
+        times = [f"{ts} AS {name}" for name in ("first_ts", "last_ts")]
+        job.apply_batch(spark.range(first_id, end).selectExpr("id AS user_id", *names, *times), "batch")
+
+    job = loading.track_users(warehouse, samples.events_frame(spark, []))
+    apply(0, 50_000, ts=5)
+    with unreadable(files_of(warehouse.open(loading.USER_VERSIONS))):
+        apply(-1, 1, ts=3)
+    spans = loading.user_versions(warehouse).where("user_id < 2")
+    assert rows_of(spans, "user_id", "first_ts", "last_ts") == [(-1, 3, 3), (0, 3, 5), (1, 5, 5)]
+    apply(0, 30_000, ts=7)
+    assert warehouse.read(loading.USER_CHANGES).isEmpty() and warehouse.read(loading.USER_VERSIONS).count() == 50_001
+
+
+def test_a_new_song_reads_only_the_batches_that_played_it(warehouse, folder):
+    folder.add(log_events=[event(song="Other")])
+    folder.catch_up(jobs.stream_star_refresh)
+    with unreadable(files_of(warehouse.open(WAITING_PLAYS))):
+        for tables in ({"log_events": [event()]}, {"song_records": [song()]}):
+            folder.add(**tables)
+            folder.catch_up(jobs.stream_star_refresh)
+    assert warehouse.read(SONGPLAYS).count() == 1
+
+
+def test_new_visits_read_no_other_week(warehouse, folder):
+    folder.add(log_events=[event(ts=NEW_YEAR - 20 * DAY_MS)])
+    folder.catch_up(jobs.stream_listening_sessions)
+    with unreadable(files_of(warehouse.open(visits.VISITS))):
+        for userid in (1, 2):
+            folder.add(log_events=[event(userid=userid)])
+            stored = folder.catch_up(jobs.stream_listening_sessions)
+    assert rows_of(stored, "userid") == [(1,), (1,), (2,)]
+
+
+def test_a_sync_takes_bundles_and_reports_hidden_files(spark, warehouse, tmp_path):
+    songs = json.dumps(song(), indent=1) + json.dumps(song(song_id="S2"))
+    write_files(tmp_path / "raw", {"log/1": log_line() + log_line(userid=2), "songs/1": songs, "songs/_2": songs})
+    logs, songs = (Prefix.of(spark, f"{tmp_path}/raw/{name}") for name in ("log", "songs"))
+    sync(warehouse, logs, MAPPING, songs, song_format="bundled", log_format="bundled")
+    assert warehouse.read(SONGPLAYS).count() == 4
+    assert rows_of(warehouse.read(LOAD_ERRORS), "file_path", "reason") == [("songs/_2", "hidden_name")]
+
+
 def test_a_job_with_an_interval_takes_up_files_that_come_while_it_runs(warehouse, folder):
     folder.add(log_events=[event(userid=1)])
     with after_each_batch(lambda batch, label: folder.add(log_events=[event(userid=2)])), stopped_in_second_batch():
