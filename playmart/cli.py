@@ -11,16 +11,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.errors import RejectedRowsError
+from playmart.errors import RejectedRowsError, SourceError
 from playmart.incremental.star import merge_delivery
 from playmart.ingest.compaction import COMPACTED_SONGS, UNCOMPACTED_FILES, compact
+from playmart.plans.erasure import erase_accounts, remaining_copies
 from playmart.plans.inserts import load_history
 from playmart.plans.load import Load, refresh
 from playmart.plans.star import Star
 from playmart.quality import validation
 from playmart.registry import all_jobs
 from playmart.session import build_session
-from playmart.sources.delivery import SONG_FORMATS, Delivery, is_archive, song_source
+from playmart.sources.delivery import LOG_FORMATS, SONG_FORMATS, Delivery, is_archive, song_source
 from playmart.sources.files import Prefix
 from playmart.sources.mapping import read_mapping
 from playmart.streaming.sync import sync
@@ -34,6 +35,7 @@ _JOB_OPTIONS = {
     "cutoff": "--cutoff",
     "buckets": "--buckets",
     "prefixes": "--prefix",
+    "root": "--root",
     "every": "--every",
 }
 
@@ -48,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except argparse.ArgumentError as error:
         parser.error(str(error))
-    except (RejectedRowsError, FileNotFoundError) as error:
+    except (RejectedRowsError, SourceError, FileNotFoundError) as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
 
@@ -103,7 +105,7 @@ def _sync(args: argparse.Namespace) -> None:
     _require_files(args, args.logs, args.mapping, args.songs)
     warehouse = _warehouse(args)
     logs, songs = (Prefix.of(warehouse.spark, location) for location in (args.logs, args.songs))
-    sync(warehouse, logs, read_mapping(warehouse.spark, args.mapping), songs)
+    sync(warehouse, logs, read_mapping(warehouse.spark, args.mapping), songs, args.song_format, args.log_format)
     _show(validation.table_sizes(warehouse).orderBy("table_no"))
 
 
@@ -127,6 +129,17 @@ def _vacuum(args: argparse.Namespace) -> None:
     _show(maintenance.vacuum(_warehouse(args)))
 
 
+def _erase(args: argparse.Namespace) -> int:
+    """Remove accounts from all tables. Exits with 1 while folders that you must delete may still hold their rows."""
+    warehouse = _warehouse(args)
+    counts = erase_accounts(warehouse, warehouse.spark.read.parquet(args.users))
+    _show(counts.groupBy("table_name").sum("rows_before", "rows_after").orderBy("table_name"))
+    copies = remaining_copies(warehouse)
+    for folder in copies:
+        print(f"still to delete: {folder}")
+    return 1 if copies else 0
+
+
 def _storage(args: argparse.Namespace) -> None:
     """Report each table's files, and list the folders that no table uses any more."""
     warehouse = _warehouse(args)
@@ -173,7 +186,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 def _delivery(args: argparse.Namespace) -> Delivery:
     _require_files(args, args.logs, args.mapping, args.songs)
-    return Delivery.at(build_session(args.master), args.logs, args.mapping, args.songs, args.song_format)
+    spark = build_session(args.master)
+    return Delivery.at(spark, args.logs, args.mapping, args.songs, args.song_format, args.log_format)
 
 
 def _require_files(args: argparse.Namespace, *locations: str) -> None:
@@ -213,8 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False, parents=[songs])
     delivery.add_argument("--logs", required=True, help="path prefix of the JSON-lines log files")
     delivery.add_argument("--mapping", required=True, help="JSON file with the path of each event column")
+    delivery.add_argument("--song-format", choices=SONG_FORMATS, default="single", help="bundled reads any shape")
+    delivery.add_argument("--log-format", choices=LOG_FORMATS, default="lines", help="bundled reads any shape")
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--song-format", choices=SONG_FORMATS, default="single", help="by default one song per file")
     rules.add_argument("--strict", action="store_true", help="fail on a rejected row instead of quarantining it")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with log_events.parquet and the other source tables")
@@ -234,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_seed, warehouse, data)
     for command in (_audit, _vacuum, _storage):
         add(command, warehouse)
+    add(_erase, warehouse).add_argument("--users", required=True, help="Parquet table with the column user_id")
     add(_sql, warehouse, output).add_argument("query")
     add(_jobs).add_argument("job", nargs="?")
     run = add(_run, data, output)
@@ -243,5 +259,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cutoff", type=dt.date.fromisoformat, help="cutoff date of a model or backfill")
     run.add_argument("--buckets", type=int, help="buckets of a layout job")
     run.add_argument("--prefix", dest="prefixes", action="append", help="path prefix to look at; may be repeated")
+    run.add_argument("--root", help="folder of raw files to look at instead of the archived ones")
     run.add_argument("--every", help="interval at which a stream keeps running, such as '5 minutes'")
     return parser

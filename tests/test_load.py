@@ -1,16 +1,22 @@
 """The load job, and its restarts. The broken records here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.errors import RejectedRowsError
+from playmart.ingest.jobs import load_error_report
 from playmart.ingest.staging import LOAD_ERRORS, load_records
 from playmart.plans import jobs
+from playmart.plans.erasure import erase_accounts, remaining_copies
 from playmart.plans.load import Load, refresh
+from playmart.quality.jobs import not_null_check
+from playmart.runtime import literal_rows
 from playmart.sources.archive import restore_logs, restore_songs
 from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import Delivery, log_source
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS
+from playmart.warehouse.admin import reset
+from playmart.warehouse.schema import DIMENSIONS, REJECTS, SONGPLAYS, SONGPLAYS_BY_MONTH
 from tests.compare import assert_rows, duck_rows, rows_of
 from tests.samples import log_line, song, write_delivery
 
@@ -55,6 +61,42 @@ def test_a_second_load_doubles_the_rows_and_a_refresh_undoes_that(warehouse, del
     assert sorted(row.n_rows for row in refresh(warehouse, delivery).collect()) == sorted(SIZES)
 
 
+def test_a_refresh_forgets_earlier_rejects_and_keeps_the_split_by_month(spark, warehouse, delivery, tmp_path):
+    reset(warehouse, SONGPLAYS_BY_MONTH)
+    refresh(warehouse, Delivery.at(spark, *write_delivery(tmp_path / "old", ["{", log_line(userid=None)], [song()])))
+    refresh(warehouse, delivery)
+    assert rows_of(warehouse.read(LOAD_ERRORS), "dataset", "line_no") == [("log", 4), ("song", 1)]
+    assert warehouse.read(REJECTS["songplays"]).isEmpty() and "play_month" in warehouse.read(SONGPLAYS).columns
+
+
+@pytest.mark.parametrize("report", [load_error_report, not_null_check])
+def test_a_report_in_a_used_warehouse_is_about_its_own_input(spark, warehouse, odd_dir, empty_dir, report):
+    first, other, again = (rows_of(report(spark, data, warehouse.folder.uri)) for data in (odd_dir, empty_dir, odd_dir))
+    assert first and again == first and other == []
+
+
+def test_an_erased_account_is_in_no_file_and_all_other_rows_stay(spark, warehouse, tmp_path):
+    leaver = {"userid": 9, "firstname": "Leaver", "location": "Leaver Lane"}
+    lines = [*LINES, log_line(**leaver), log_line(**leaver, ts=None), log_line(**leaver, status="x")]
+    Load(warehouse, Delivery.at(spark, *write_delivery(tmp_path / "raw", lines, [song()]))).run()
+    before = {table.spec.name: rows_of(table.read()) for table in warehouse.tables()}
+    accounts = literal_rows(spark, [(9,), (9,), (None,), (404,)], user_id="int")
+
+    counts = erase_accounts(warehouse, accounts).where("rows_before <> rows_after")
+    losers = {"load_errors", "rejected_songplays", "rejected_time", "songplays", "staging_events", "users"}
+    assert {(row.table_name, row.user_id, row.rows_after) for row in counts.collect()} == {(n, 9, 0) for n in losers}
+    assert not any("Leaver" in str(pq.ParquetFile(file).read().to_pylist()) for file in tmp_path.rglob("*.parquet"))
+    for name in losers - {"rejected_time"}:
+        assert_rows(warehouse.sql(f"TABLE {name}"), [row for row in before[name] if "Leaver" not in str(row)])
+    assert warehouse.open(SONGPLAYS).spec.bucket_by == "user_id" and remaining_copies(warehouse) == []
+
+    later_run = Warehouse(spark, warehouse.folder.uri)
+    erase_accounts(later_run, accounts)
+    assert remaining_copies(later_run) == []
+    erase_accounts(later_run, literal_rows(spark, [(3,)], user_id="int"))
+    assert [folder.split("/")[-2] for folder in remaining_copies(later_run)] == ["staging_events", "users"]
+
+
 @pytest.mark.parametrize(
     ("table_name", "step_no", "writer", "rows_committed"),
     [
