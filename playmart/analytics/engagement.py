@@ -15,6 +15,7 @@ from playmart.functions.events import is_error, is_play, played_track
 from playmart.functions.text import device_kind
 from playmart.operators.joins import skew_join, union_all
 from playmart.operators.sequences import with_running_total
+from playmart.runtime import materialize
 
 # Longer than the whole calendar, yet short enough to be counted in milliseconds.
 _ENDLESS_SECONDS = 10**12
@@ -76,7 +77,8 @@ def funnel(events: DataFrame) -> DataFrame:
         .groupBy("userid")
         .agg(F.min("ts").alias("entered_at"), F.min("ts").alias("reached_at"))
     )
-    saw_offer = next_step(listened, "Upgrade")
+    listened = materialize(listened, "free-listeners")
+    saw_offer = materialize(next_step(listened, "Upgrade"), "saw-offer")
     steps = [listened, saw_offer, next_step(saw_offer, "ConfirmUpgrade")]
     step, days = F.col("step"), (F.col("reached_at") - F.col("entered_at")) / DAY_MS
     return (
