@@ -6,15 +6,17 @@ the relations that the shared files below define.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _SHARED_RELATIONS = ("sources/sql/parsed_records.sql", "plans/sql/star_tables.sql", "analytics/sql/logged_plays.sql")
 
 
 def expected_sql(job: Callable) -> str | None:
     """The complete statement for a job function, or None if its result cannot be stated exactly."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return with_shared_relations(statement.read_text()) if statement.is_file() else None
 
 
