@@ -12,7 +12,13 @@ from playmart.expected import with_shared_relations
 from playmart.sources.dataset import SCHEMAS
 
 # The types that DuckDB names differently. It sums integers into 128 bits, where Spark has 64.
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def connect(data_dir):
