@@ -10,51 +10,20 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from playmart.llm.arrays import as_lists, as_structs, chunks, list_sizes, offsets_of, owners, ranges
+from playmart.llm.arrays import as_lists, as_structs, list_sizes, offsets_of, owners, ranges
 from playmart.llm.numbering import number_within, unpack
 from playmart.llm.packing_plan import Pattern, plan_sequences
-from playmart.llm.texts import WordMemo, batched, non_empty, share, tokenizer_file, whole_text
+from playmart.llm.text_encoder import TextEncoder
+from playmart.llm.texts import batched, share, whole_text
 from playmart.runtime import materialize
 
 CAPACITY = 4_096
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 1 << 22
-_BYTES_PER_CALL = 1 << 13
-
-
-class TextEncoder:
-    """A `tokenizers` vocabulary. One that drops white space is asked only about words that it hasn't seen lately."""
-
-    def __init__(self, vocabulary: str):
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file(vocabulary))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        spaced, *words = self._encode_texts(["A \tb\nc.\r\n d\v\fe ", "A", "b", "c.", "d", "e"]).to_pylist()
-        self._memo = WordMemo(self._encode_words) if spaced == sum(words, []) else None
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._memo:
-            return self._memo.encode(*non_empty(pc.ascii_split_whitespace(texts)))
-        return self._encode_texts(texts.to_pylist())
-
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = []
-        for part in chunks(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            some = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            encoded.append(as_lists(np.array(encoding.ids, np.int32), sizes))
-        return pa.concat_arrays(encoded)
 
 
 def cut_pieces(

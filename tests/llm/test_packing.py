@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import jobs, packing
 from playmart.llm.packing_plan import Supply, best_fit, plan_sequences
+from playmart.llm.text_encoder import TextEncoder
 from playmart.llm.texts import WordMemo, split_words, tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, read, texts_frame
@@ -58,9 +59,9 @@ def test_assembled_sequences_hold_every_document(spark, tokenize):
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers_own(vocabulary):
-    tokenizer, encoder = Tokenizer.from_buffer(tokenizer_file(vocabulary)), packing.TextEncoder(vocabulary)
+    tokenizer, encoder = Tokenizer.from_buffer(tokenizer_file(vocabulary)), TextEncoder(vocabulary)
     fragments = st.sampled_from(["'", "s", "RE", " ", "\n", ".", "7", "é", "\u0301", "<|endoftext|>"])
-    fragments |= st.text(max_size=2)
+    fragments |= st.text(max_size=2) | st.text(st.characters(max_codepoint=255), max_size=3)
 
     @settings(database=None, deadline=None)
     @given(st.lists(st.lists(fragments).map("".join) | st.sampled_from(ODD_TEXTS[1:10]), min_size=1))
