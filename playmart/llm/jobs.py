@@ -18,7 +18,6 @@ from playmart.llm.language import LanguageModel
 from playmart.llm.near_duplicates import duplicate_classes
 from playmart.llm.quality_model import QualityModel
 from playmart.llm.search import nearest_neighbours
-from playmart.llm.texts import whole_text
 from playmart.llm.token_counts import count_tokens
 from playmart.llm.training import is_held_out
 from playmart.runtime import materialize, spread
@@ -92,10 +91,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = sentence_pieces.load_model()
-    decoded = sentence_pieces.decode(sentence_pieces.encode(_documents(spark, data_dir), model), model)
-    round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip)
+    encoded = sentence_pieces.encode(_documents(spark, data_dir), sentence_pieces.load_model())
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

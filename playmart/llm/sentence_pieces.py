@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm.arrays import as_lists, list_sizes, offsets_of, sums
+from playmart.llm.arrays import as_lists, as_structs, list_sizes, offsets_of, sums
 from playmart.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel
 from playmart.llm.texts import WordMemo, batched, code_points, share, tokenizer_file, whole_text
 from playmart.llm.viterbi import NO_PIECE, Lattice
@@ -63,16 +63,43 @@ class PieceEncoder:
         return as_lists(ids[stays], sums(stays, sizes))
 
 
+class PieceDecoder:
+    """Looks up the bytes of ids. Each piece has a second entry, for when it opens a text and so loses its space."""
+
+    def __init__(self, model: PieceModel):
+        surfaces = [_surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
+        opening = [
+            surface[1:] if model.adds_leading_space and piece.startswith(SPACE) else surface
+            for piece, surface in zip(model.pieces, surfaces)
+        ]
+        self._spellings, self._unknown = pa.array(surfaces + opening, pa.binary()), model.unknown_id
+        self._is_visible = np.array(model.kinds) != CONTROL
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        pieces, n_pieces = lists.flatten().fill_null(self._unknown).to_numpy(), len(self._is_visible)
+        pieces = np.where((pieces >= 0) & (pieces < n_pieces), pieces, self._unknown).astype(np.int64)
+        visible = self._is_visible[pieces]
+        pieces, sizes = pieces[visible], sums(visible, list_sizes(lists))
+        pieces[_firsts(sizes)] += n_pieces
+        return pc.binary_join(as_lists(self._spellings.take(pieces), sizes), pa.scalar(b""))
+
+
 def encode(docs: DataFrame, model: PieceModel, text: Column | str = "text") -> DataFrame:
-    """Add `ids`, the pieces of the whole text, without marks for its start or end.
+    """Add `ids`, the pieces of the whole text without marks for its start or end, and whether they `round_trip` to it.
 
     A null or empty text has no ids. A character that no piece covers is spelled in bytes if the model has byte
     pieces; if not, each run of such characters is the unknown piece. Where paths of a unigram model tie, the longer
     last piece wins. Repeated rows stay repeated.
     """
-    shared = share(docs.sparkSession, PieceEncoder(model))
-    ids = batched(lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES)
-    return docs.withColumn("ids", ids(whole_text(text)))
+    shared = share(docs.sparkSession, (PieceEncoder(model), PieceDecoder(model)))
+
+    def checked_ids(texts: pa.Array) -> pa.Array:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        return as_structs(ids=ids, round_trip=pc.equal(decoder.decode(ids), texts.cast(pa.binary())))
+
+    encoded = batched(checked_ids, "ids array<int>, round_trip boolean", _CHUNK_BYTES)(whole_text(text))
+    return docs.withColumns({"ids": encoded["ids"], "round_trip": encoded["round_trip"]})
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: Column | str = "ids") -> DataFrame:
@@ -81,24 +108,9 @@ def decode(rows: DataFrame, model: PieceModel, ids: Column | str = "ids") -> Dat
     Null or no ids give an empty text, and so do control pieces. An id that is null, unknown or out of range gives
     `UNKNOWN_TEXT`. Bytes that aren't UTF-8 give U+FFFD.
     """
-    surfaces = [_surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
-    opening = [
-        surface[1:] if model.adds_leading_space and piece.startswith(SPACE) else surface
-        for piece, surface in zip(model.pieces, surfaces)
-    ]
-    shared = share(rows.sparkSession, (pa.array(surfaces + opening, pa.binary()), np.array(model.kinds) != CONTROL))
-    n_pieces, unknown = len(surfaces), model.unknown_id
-
-    def spell(lists: pa.ListArray) -> pa.Array:
-        spellings, is_visible = shared.value
-        pieces = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = np.where((pieces >= 0) & (pieces < n_pieces), pieces, unknown).astype(np.int64)
-        visible = is_visible[pieces]
-        pieces, sizes = pieces[visible], sums(visible, list_sizes(lists))
-        pieces[_firsts(sizes)] += n_pieces
-        return pc.binary_join(as_lists(spellings.take(pieces), sizes), pa.scalar(b""))
-
-    return rows.withColumn("decoded", F.make_valid_utf8(batched(spell, "binary")(ids).cast("string")))
+    shared = share(rows.sparkSession, PieceDecoder(model))
+    spelled = batched(lambda lists: shared.value.decode(lists), "binary")(ids)
+    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
 
 def _surface(piece: str, kind: int) -> bytes:
