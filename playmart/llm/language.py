@@ -24,6 +24,7 @@ from playmart.operators.ranking import top_k
 UNDETERMINED = "und"
 
 _GRAM_BITS = 44
+_WINDOW = 1 << 15
 _GRAMS_PER_PRODUCT = 16_384
 _LANDMARK_CHARS = 4_096
 
@@ -35,13 +36,10 @@ def has_letter() -> Column:
 def spectra(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams of 1 to `longest` lower-case characters, as text numbers and hashes."""
     points, sizes = code_points(pc.utf8_lower(texts).to_pylist())
-    letters, text_bits = mix(points + GOLDEN), owners(sizes).astype(np.uint64) << _GRAM_BITS
-    keys, grams = [], np.zeros(len(points), np.uint64)
-    for last in range(longest):
-        ends = text_bits[last:]
-        grams = grams[: len(ends)] * GOLDEN + letters[last:]
-        keys.append((ends | grams >> (64 - _GRAM_BITS))[ends == text_bits[: len(ends)]])
-    distinct, _ = counted(np.concatenate(keys))
+    text_bits = owners(sizes).astype(np.uint64) << _GRAM_BITS
+    # Overlapping windows, so that sorting needs little memory however long a text is.
+    windows = (slice(start, start + _WINDOW + longest - 1) for start in range(0, len(points) + 1, _WINDOW))
+    distinct, _ = counted(np.concatenate([_gram_keys(points[part], text_bits[part], longest) for part in windows]))
     return (distinct >> _GRAM_BITS).astype(np.int64), distinct & np.uint64((1 << _GRAM_BITS) - 1)
 
 
@@ -142,6 +140,16 @@ class LanguageModel:
         return F.when(has_letter(), batched(best, "lang_pred string, score double")(whole_text())).otherwise(unknown)
 
 
+def _gram_keys(points: np.ndarray, text_bits: np.ndarray, longest: int) -> np.ndarray:
+    """The distinct hashes of the n-grams that lie within one text, each below the bits of that text's number."""
+    keys, letters, grams = [], mix(points + GOLDEN), np.zeros(len(points), np.uint64)
+    for last in range(longest):
+        ends = text_bits[last:]
+        grams = grams[: len(ends)] * GOLDEN + letters[last:]
+        keys.append((ends | grams >> (64 - _GRAM_BITS))[ends == text_bits[: len(ends)]])
+    return counted(np.concatenate(keys))[0]
+
+
 def _solve_ridge(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The landmarks' coefficients in each regression, leaving out the directions in which landmarks coincide."""
     values, vectors = np.linalg.eigh(among_landmarks)
