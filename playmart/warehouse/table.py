@@ -65,11 +65,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, in files named after `label`. They become visible when the write commits, and never if it fails."""
-        if label is None:
-            self._arranged(rows).write.insertInto(self.name)
-        else:
-            target = f"{self.name} WITH ('{_FILE_NAME_OPTION}' = {sql_string(_file_prefix(label))})"
-            rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._arranged(rows))
+        self._insert(self._arranged(rows), label)
 
     def has_begun(self, label: str) -> bool:
         """Whether `append_once` or `append_parts` has been called with this label, however far it got."""
@@ -107,9 +103,10 @@ class Table:
                 self.append(new_rows, label)
                 return
             # A write without buckets or partitions leaves a file even if it has no rows.
+            arranged = self._arranged(new_rows.hint("rebalance"))
             with cached(new_rows):
                 if not new_rows.isEmpty():
-                    self.append(new_rows.hint("rebalance"), label)
+                    self._insert(arranged, label)
 
     @contextmanager
     def missing(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -161,6 +158,13 @@ class Table:
     def _reader(self, label: str | None) -> DataFrameReader:
         return self.spark.read.option("pathGlobFilter", f"{_file_prefix(label)}*") if label else self.spark.read
 
+    def _insert(self, arranged: DataFrame, label: str | None) -> None:
+        if label is None:
+            arranged.write.insertInto(self.name)
+        else:
+            target = f"{self.name} WITH ('{_FILE_NAME_OPTION}' = {sql_string(_file_prefix(label))})"
+            arranged.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=arranged)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Complete the rows and bring those that share a file together.
 
