@@ -122,8 +122,11 @@ class LanguageModel:
         guess = self._guess(docs)
         return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.2) -> DataFrame:
-        """The rows that have a letter and score at least `min_score`; the former alone if nothing was learned."""
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.35) -> DataFrame:
+        """The rows that have a letter and score at least `min_score`; the former alone if nothing was learned.
+
+        The default rejects unknown scripts and fragments too short to tell, but keeps an even mix of two languages.
+        """
         lettered = docs.where(has_letter())
         return lettered.where(self._guess(docs)["score"] >= min_score) if self.outputs else lettered
 
