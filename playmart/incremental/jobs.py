@@ -46,8 +46,8 @@ def append_new_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def incremental_songplays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the fact table one delivery month at a time; a play that comes again in a later month is not added twice.
 
-    Finished months are recorded and skipped after a restart. Returns the table, with the month that added each
-    row as `first_batch`. Later months get higher ids.
+    Finished months are recorded and skipped after a restart, unless their events have changed. Returns the table,
+    with the month that added each row as `first_batch`. Later months get higher ids.
     """
     warehouse, history = Warehouse(spark, warehouse_dir), Star.of_history(spark, data_dir)
     for month, events in monthly_batches(history.events):

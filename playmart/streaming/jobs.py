@@ -2,6 +2,7 @@
 
 Progress is saved in the warehouse. So with a `warehouse_dir`, a job that is run again, after a stop or when more
 files have arrived, carries on where it left off. With `every`, such as '5 minutes', it keeps running at that interval.
+A table that is a single file may gain rows between runs, but cannot be followed with `every`.
 """
 
 from __future__ import annotations

@@ -36,6 +36,13 @@ def test_a_vacuum_undoes_a_double_load_in_the_star(spark, warehouse, options, tm
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("free", "Intro", 5)]
 
 
+def test_an_erasure_names_the_older_folders_that_must_go(spark, warehouse, options, tmp_path, capsys):
+    spark.range(1, 2).toDF("user_id").write.parquet(f"{tmp_path}/leavers")
+    assert main(["load", *options]) == 0
+    assert main(["erase", *options[:2], "--users", f"{tmp_path}/leavers"]) == 1
+    assert warehouse.read(USERS).isEmpty() and capsys.readouterr().out.count("still to delete: ") == 3
+
+
 def test_a_second_sync_changes_nothing(warehouse, options):
     for command in (["sync", *options], ["sync", *options], ["validate", *options[:2], "--fail-on-duplicates"]):
         assert main(command) == 0
