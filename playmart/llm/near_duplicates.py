@@ -64,7 +64,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_mass: int) -> DataFr
     roots = component_roots(_hub_links(members, texts, similarity))
     unsettled = _in_open_buckets(_with_root(members.where("node <> hub"), roots))
     if not unsettled.isEmpty():
-        unsettled = _in_open_buckets(unsettled.join(_able_to_link(unsettled, texts, similarity), "node", "left_semi"))
+        unsettled = _in_open_buckets(_able_to_link(unsettled, texts, similarity))
     if not unsettled.isEmpty():
         roots = component_roots(roots.union(_tile_links(unsettled, texts, similarity, block_mass)))
 
@@ -104,13 +104,22 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that have at least the threshold's share of their shingles in common with other classes."""
+    """The members that a bound on similarity still allows a link to another class in their bucket.
+
+    Such a pair has no more in common than the shingles that a member has `shared` with any other class. The partner
+    adds to the union at least its further shingles, and at least those that it shares with no other class.
+    """
     occurrences = batched(lambda some: as_lists(*similarity.occurrences(some)), "array<bigint>")
-    nodes = members.groupBy("node").agg(F.min("root").alias("root"), F.min("mass").alias("mass"))
+    nodes = members.groupBy("node").agg(F.min("root").alias("root"))
     held = nodes.join(texts, "node").select("node", "root", F.explode(occurrences("text")).alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    shared = skew_join(held.drop("root"), holders.where("is_shared"), ["shingle"], "left_semi").groupBy("node").count()
-    return nodes.join(shared, "node").where(F.col("count") / F.col("mass") >= similarity.threshold).select("node")
+    holders = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
+    shared = skew_join(held, holders, ["shingle"], "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
+
+    hopeful = members.join(shared, "node").where(F.expr("shared / mass") >= similarity.threshold)
+    hopeful = materialize(hopeful, "shared-shingles")
+    least = hopeful.groupBy("bucket").agg(F.expr("min(mass) AS least_mass"), F.expr("min(mass - shared) AS least_own"))
+    bound = F.expr("shared / (mass + greatest(least_mass - shared, least_own))")
+    return skew_join(hopeful, least, ["bucket"]).where(bound >= similarity.threshold).select(members.columns)
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_mass: int) -> DataFrame:
