@@ -1,9 +1,10 @@
 """Exact top-k inner products as a join over Voronoi cells.
 
-Queries and items are grouped by the pivot nearest to their direction. Each cell is summarised: by its best few items,
-and by how far its queries stray from the pivot and the least that their k-th scores can be. An item is copied only to
-the cells in which it could reach that score, and each cell is then solved alone. The scheme is that of Lu, Shen, Chen
-and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", VLDB 2012, with angles as distances.
+Queries and items go to the cell of the pivot nearest to their direction. Each cell is summarised: by its best few
+items, and by how far its queries stray from the pivot and the least that their k-th scores can be. A cell needs only
+the items that could reach that score. Neighbouring cells form a group, an item is copied once to each group that needs
+it, and each cell is then solved alone. The scheme is that of Lu, Shen, Chen and Ooi, "Efficient Processing of k
+Nearest Neighbor Joins using MapReduce", VLDB 2012, with angles as distances.
 
 Vectors without clusters allow no pruning; the work is then all queries times all items, in tiles of bounded size.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +28,10 @@ from playmart.operators.ranking import top_k
 from playmart.runtime import materialize
 
 MAX_PIVOTS = 1_024
-QUERIES_PER_TILE = 8_192
+QUERIES_PER_TILE = 32_768
 COMPONENTS_PER_TILE = 1 << 22
 
+_TILE = ("group", "part", "lane")
 _SAMPLES_PER_PIVOT = 16
 _SCORES_PER_PRODUCT = 1 << 21
 _ITEMS_PER_BUNDLE = 2_048
@@ -64,17 +66,22 @@ def nearest_neighbours(
 
     width = max(1, query_width, item_width)
     pivots = choose_pivots(queries, n_pivots or min(MAX_PIVOTS, max(4, math.isqrt(n_queries) // 2)), width)
-    placed, cells = group_queries(queries, items, pivots, k)
-
-    # A crowded cell is cut into parts, and all items into lanes, so that no tile outgrows a task.
-    n_parts = F.lit(np.ceil(cells.n_queries / queries_per_tile).astype(int).tolist())[F.col("cell")]
-    n_lanes = math.ceil(n_items * width / components_per_tile)
-    asking = placed.withColumn("part", F.pmod(F.hash("query"), n_parts))
-    asking = asking.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    offered = replicate(items, cells, n_lanes).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    tiles = asking.groupBy("cell", "part", "lane").cogroup(offered.groupBy("cell", "part", "lane"))
+    placed, cells = summarise_cells(queries, items, pivots, k)
+
+    # A crowded group is cut into parts, and all items into lanes, so that no tile outgrows a task.
+    groups = cells.groups(queries_per_tile)
+    n_parts = F.lit(np.ceil(np.bincount(groups, cells.n_queries) / queries_per_tile).astype(int).tolist())
+    n_parts, spark = n_parts[F.col("group")], items.sparkSession
+    n_lanes = max(spark.sparkContext.defaultParallelism, math.ceil(n_items * width / components_per_tile))
+    asking = (
+        placed.withColumn("group", F.lit(groups.tolist())[F.col("cell")])
+        .withColumn("part", F.pmod(F.hash("query"), n_parts))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    )
+    offered = replicate(items, cells, groups, n_lanes).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    tiles, shared = asking.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE)), share(spark, cells)
     found = tiles.applyInArrow(
-        lambda some_queries, bundles: _solve(some_queries, bundles, width, k),
+        lambda some_queries, bundles: _solve(some_queries, bundles, shared.value, k),
         f"query bigint, query_id bigint, vec_id bigint, score {number_type}",
     )
     best = top_k(found, ["query"], [F.desc("score"), "vec_id"], k)
@@ -90,10 +97,23 @@ class Cells:
     radius: np.ndarray
     floor: np.ndarray
 
-    def needing(self, vectors: np.ndarray) -> np.ndarray:
-        """For each item and cell, whether the item can be among the best of one of the cell's queries."""
-        least_angle = np.maximum(_angles(vectors, self.pivots) - self.radius - _SLACK, 0)
-        return _lengths(vectors)[:, None] * (np.cos(least_angle) + _SLACK) >= self.floor
+    def needing(self, vectors: np.ndarray, cells: Iterable[int]) -> Iterator[np.ndarray]:
+        """For each of the cells, which items can be among the best of one of its queries."""
+        lengths, directions = _lengths(vectors), _directions(vectors)
+        for cell in cells:
+            angles = np.arccos((directions @ self.pivots[cell]).clip(-1, 1))
+            least_angle = np.maximum(angles - self.radius[cell] - _SLACK, 0)
+            yield lengths * (np.cos(least_angle) + _SLACK) >= self.floor[cell]
+
+    def groups(self, max_queries: int) -> np.ndarray:
+        """Each cell's group. The fullest cell left takes its nearest ones along, for as long as their queries fit."""
+        groups = np.full(len(self.pivots), -1)
+        while len(left := np.flatnonzero(groups < 0)):
+            seed = left[self.n_queries[left].argmax()]
+            nearest = left[np.lexsort((-self.pivots[left] @ self.pivots[seed], left != seed))]
+            n_fitting = np.count_nonzero(self.n_queries[nearest].cumsum() <= max_queries)
+            groups[nearest[: max(1, n_fitting)]] = groups.max() + 1
+        return groups
 
 
 def choose_pivots(queries: DataFrame, n_pivots: int, width: int) -> np.ndarray:
@@ -112,7 +132,7 @@ def choose_pivots(queries: DataFrame, n_pivots: int, width: int) -> np.ndarray:
     return pivots
 
 
-def group_queries(queries: DataFrame, items: DataFrame, pivots: np.ndarray, k: int) -> tuple[DataFrame, Cells]:
+def summarise_cells(queries: DataFrame, items: DataFrame, pivots: np.ndarray, k: int) -> tuple[DataFrame, Cells]:
     """Store the queries with their `cell` and a unique `query` number, and summarise the cells.
 
     The k + 1 items that reach furthest along each pivot are witnesses: no query's k-th score is below its k-th
@@ -131,7 +151,7 @@ def group_queries(queries: DataFrame, items: DataFrame, pivots: np.ndarray, k: i
 
     def place_queries(vectors: pa.Array, ids: pa.Array) -> pa.Array:
         vectors, (witness_ids, witnesses) = _matrix(vectors, width), shared_witnesses.value
-        angles = _angles(vectors, shared_pivots.value)
+        angles = np.arccos((_directions(vectors) @ shared_pivots.value.T).clip(-1, 1))
         scores = _directions(vectors) @ witnesses.T - _SLACK * _lengths(witnesses)
         scores[ids.to_numpy()[:, None] == witness_ids] = -np.inf
         floor = np.partition(scores, -k)[:, -k] if len(witnesses) >= k else np.full(len(ids), -np.inf)
@@ -146,8 +166,8 @@ def group_queries(queries: DataFrame, items: DataFrame, pivots: np.ndarray, k: i
     return placed.drop("angle", "floor"), cells
 
 
-def replicate(items: DataFrame, cells: Cells, n_lanes: int = 1) -> DataFrame:
-    """The items that each cell needs, as (cell, lane, ids, vectors) bundles in the narrowest type that is exact.
+def replicate(items: DataFrame, cells: Cells, groups: np.ndarray, n_lanes: int) -> DataFrame:
+    """The items that each group needs, as (group, lane, ids, vectors) bundles in the narrowest type that is exact.
 
     An item's lane doesn't depend on the order of rows, so a repeated task sends it the same way again.
     """
@@ -155,12 +175,12 @@ def replicate(items: DataFrame, cells: Cells, n_lanes: int = 1) -> DataFrame:
 
     def bundles_of(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, vectors = some["id"].to_numpy(), _matrix(some["vector"], shared.value.pivots.shape[1])
-        needs, vectors = shared.value.needing(vectors).T, _narrowed(vectors)
-        for cell in np.flatnonzero(needs.any(1)).astype(np.int32):
-            packed = io.BytesIO()
-            np.save(packed, vectors[needs[cell]])
-            columns = [[cell], some["lane"][:1], [ids[needs[cell]]], [packed.getvalue()]]
-            yield pa.record_batch(columns, ["cell", "lane", "ids", "vectors"])
+        needs, vectors = np.array(list(shared.value.needing(vectors, range(len(groups))))), _narrowed(vectors)
+        for group in np.unique(groups[needs.any(1)]).astype(np.int32):
+            needed, packed = needs[groups == group].any(0), io.BytesIO()
+            np.save(packed, vectors[needed])
+            columns = [[group], some["lane"][:1], [ids[needed]], [packed.getvalue()]]
+            yield pa.record_batch(columns, ["group", "lane", "ids", "vectors"])
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,37 +191,46 @@ def replicate(items: DataFrame, cells: Cells, n_lanes: int = 1) -> DataFrame:
 
     laned = items.withColumn("lane", F.pmod(F.hash("id", F.spark_partition_id()), F.lit(n_lanes)))
     laned = laned.repartition("lane").sortWithinPartitions("lane")
-    return laned.mapInArrow(bundles, "cell int, lane int, ids array<bigint>, vectors binary")
+    return laned.mapInArrow(bundles, "group int, lane int, ids array<bigint>, vectors binary")
 
 
-def _solve(queries: pa.Table, bundles: pa.Table, width: int, k: int) -> pa.Table:
-    """The best `k` of one tile's items for each of its queries."""
-    asking, query_ids = _matrix(queries["vector"].combine_chunks(), width), queries["id"].to_numpy()
+def _solve(queries: pa.Table, bundles: pa.Table, cells: Cells, k: int) -> pa.Table:
+    """For each query of a tile, the best `k` of the tile's items that its cell needs."""
+    asking = _matrix(queries["vector"].combine_chunks(), cells.pivots.shape[1])
+    query, query_ids, query_cells = (queries[name].to_numpy() for name in ("query", "id", "cell"))
     ids = bundles["ids"].combine_chunks().flatten().to_numpy()
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, asking.dtype))]
-    if len(ids) and len(asking):
-        order = ids.argsort()
-        ids, k = ids[order], min(k, len(ids))
-        vectors = np.concatenate([np.load(io.BytesIO(packed)) for packed in bundles["vectors"].to_pylist()])[order]
-        for part, products in _products(asking, vectors):
-            is_other = query_ids[part, None] != ids
-            products[~is_other] = products.min()
-            kth = np.partition(products, -k)[:, [-k]]
-            above, tied = products > kth, (products == kth) & is_other
-            row, column = np.nonzero(above | (tied & (tied.cumsum(1) <= k - above.sum(1, keepdims=True))))
-            found.append((row + part.start, column, products[row, column]))
+    if len(ids):
+        vectors = np.concatenate([np.load(io.BytesIO(packed)) for packed in bundles["vectors"].to_pylist()])
+        vectors, ids, present = vectors[ids.argsort()], np.sort(ids), np.unique(query_cells)
+        for cell, is_needed in zip(present, cells.needing(vectors, present)):
+            rows, columns = np.flatnonzero(query_cells == cell), np.flatnonzero(is_needed)
+            leaders = _leaders(asking[rows], query_ids[rows], vectors[columns], ids[columns], k)
+            found += [(rows[row], columns[column], score) for row, column, score in leaders]
     row, column, score = map(np.concatenate, zip(*found))
-    query = queries["query"].to_numpy()[row]
-    return pa.table({"query": query, "query_id": query_ids[row], "vec_id": ids[column], "score": score})
+    return pa.table({"query": query[row], "query_id": query_ids[row], "vec_id": ids[column], "score": score})
+
 
+def _leaders(
+    queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The (query, item, score) of each query's `k` greatest products; of equal ones, those of the first items.
 
-def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """All inner products, a few queries at a time. Integers are multiplied as doubles where that is exact."""
-    fits_double = queries.dtype.kind == "f" or _lengths(queries).max() * _lengths(items).max() < 2**52
+    Integers are multiplied as doubles where that is exact, and else without a limit on their size.
+    """
+    fits_double = queries.dtype.kind == "f" or _lengths(queries).max() * _lengths(items).max(initial=0) < 2**52
     exact_type, limit = (float, np.inf) if fits_double else (object, np.iinfo(np.int64).max)
     items = items.astype(exact_type)
     for part in chunks(np.full(len(queries), len(items)), _SCORES_PER_PRODUCT):
-        yield part, (queries[part].astype(exact_type) @ items.T).clip(-limit, limit).astype(queries.dtype)
+        products = queries[part].astype(exact_type) @ items.T
+        products[query_ids[part, None] == ids] = -np.inf
+        rows = np.arange(len(products))
+        for _ in range(min(k, len(items))):
+            columns = products.argmax(1)
+            scores = products[rows, columns]
+            products[rows, columns] = -np.inf
+            exists = scores > -np.inf
+            yield part.start + rows[exists], columns[exists], scores[exists].clip(-limit, limit).astype(queries.dtype)
 
 
 def _usable(rows: DataFrame, number_type: str) -> DataFrame:
@@ -230,7 +259,3 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     """The vectors at unit length. Zero stays zero, and so is at a right angle to everything."""
     lengths = _lengths(vectors)
     return vectors / np.where(lengths > 0, lengths, 1)[:, None]
-
-
-def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.arccos((_directions(vectors) @ pivots.T).clip(-1, 1))

@@ -54,11 +54,13 @@ def test_pruning_loses_no_neighbour(spark, n_pivots):
     items = [(vec_id, [x * (1 + vec_id % 3) for x in vector]) for vec_id, vector in clustered(400)]
     queries = items[::10] + [(-1, [-1.0] * 8)]
     frames = [vectors_frame(spark, rows, "double") for rows in (queries, items)]
-    assert_rows(search.nearest_neighbours(*frames, k=3, n_pivots=n_pivots), brute_force(queries, items, 3))
+    found = search.nearest_neighbours(*frames, k=3, n_pivots=n_pivots, queries_per_tile=12)
+    assert_rows(found, brute_force(queries, items, 3))
 
 
-def test_an_item_of_a_cluster_goes_to_about_one_cell(spark):
+def test_an_item_of_a_cluster_goes_to_about_one_group(spark):
     items = vectors_frame(spark, clustered(800), "double").toDF("id", "vector")
     queries = items.where("id % 5 = 0")
-    _, cells = search.group_queries(queries, items, search.choose_pivots(queries, 8, width=8), k=3)
-    assert search.replicate(items, cells).agg(F.sum(F.size("ids"))).first()[0] <= 800
+    _, cells = search.summarise_cells(queries, items, search.choose_pivots(queries, 8, width=8), k=3)
+    replicas = search.replicate(items, cells, cells.groups(max_queries=1), n_lanes=2)
+    assert replicas.select("group").distinct().count() == 8 and replicas.agg(F.sum(F.size("ids"))).first()[0] <= 800
