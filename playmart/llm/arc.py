@@ -15,7 +15,7 @@ from datetime import datetime
 from playmart.llm.warc import open_archive, read_up_to
 
 # The header line of each version. Old crawlers left spaces in addresses and content types.
-_START = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>.*?)"
+_START = rb"(?P<url>[^ ]+(?: [^ ]*)*?) (?P<ip>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>[^ ]*(?: [^ ]*)*?)"
 _SINCE_2 = rb" (?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\S+) (?P<filename>\S+)"
 _END = rb" (?P<length>\d{1,18})\r?\n"
 HEADER_LINES = {1: re.compile(_START + _END), 2: re.compile(_START + _SINCE_2 + _END)}

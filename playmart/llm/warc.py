@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -15,6 +15,7 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _READ_BYTES = 1 << 24
 
@@ -35,7 +36,8 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that readers can seek to it. Fields without a value are left out."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
-    return gzip.compress(f"{VERSION}\r\n{head}\r\n".encode() + block + b"\r\n\r\n", compresslevel=4, mtime=0)
+    member = zlib.compressobj(level=4, wbits=_GZIP_FORMAT)
+    return member.compress(f"{VERSION}\r\n{head}\r\n".encode() + block + b"\r\n\r\n") + member.flush()
 
 
 def parse_records(content: bytes | None) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -59,7 +61,7 @@ def parse_records(content: bytes | None) -> Iterator[tuple[dict[str, str], bytes
 def open_archive(content: bytes | None) -> BinaryIO:
     """A stream that decompresses as it is read."""
     raw = io.BytesIO(content or b"")
-    return gzip.open(raw) if content and content.startswith(_GZIP_MAGIC) else raw
+    return io.BufferedReader(_GzipMembers(raw)) if content and content.startswith(_GZIP_MAGIC) else raw
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -69,3 +71,27 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
         parts.append(part)
         length -= len(part)
     return b"".join(parts)
+
+
+class _GzipMembers(io.RawIOBase):
+    """Reads gzip members one after another. The `gzip` module copies its large buffer at the end of each small one."""
+
+    def __init__(self, compressed: BinaryIO):
+        self._compressed, self._pending, self._member = compressed, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            given = self._pending or self._compressed.read(io.DEFAULT_BUFFER_SIZE)
+            if not given and not self._member:
+                return 0
+            member = self._member or zlib.decompressobj(_GZIP_FORMAT)
+            data = member.decompress(given, len(buffer))
+            if not given and not data:
+                raise EOFError("the file ends inside a gzip member")
+            self._member, self._pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+        buffer[: len(data)] = data
+        return len(data)
