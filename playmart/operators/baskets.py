@@ -86,8 +86,7 @@ def frequent_itemsets(
     """Every set of two or more items in at least `min_count` baskets, as (sorted `items`, n_baskets).
 
     Starts from the frequent pairs and grows sets one item at a time, only by items that formed a frequent set
-    with the same prefix. A basket is held as an array of its frequent items, of which there are at most
-    (rows of `members`) / `min_count`: a constant when `min_count` is a fixed share of the baskets.
+    with the same prefix. No row holds more items than `long_basket`, or than one item has frequent partners.
     """
     counts = members.groupBy("item").count().where(F.col("count") >= min_count)
     # Rare items get the low codes and so start the sets, which leaves a popular item little to be extended by.
@@ -98,8 +97,7 @@ def frequent_itemsets(
     pairs = frequent_pairs(coded, basket, min_count, long_basket)
     level = pairs.select(F.array("item_a"), "item_b", "n_both").toDF("prefix", "last", "count")
     levels = [materialize(level, "itemsets")]
-    baskets = coded.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("rest"))
-    occurrences = _extend(baskets.withColumn("prefix", F.array().cast("array<bigint>")))
+    occurrences = _first_occurrences(coded, basket, levels[0], long_basket)
     while not (extensions := _extensions(levels[-1])).isEmpty():
         viable = skew_join(occurrences, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", "lasts"))
         occurrences = materialize(_extend(viable), "itemset-occurrences")
@@ -115,6 +113,23 @@ def frequent_itemsets(
     )
 
 
+def _first_occurrences(members: DataFrame, basket: Sequence[str], pairs: DataFrame, long_basket: int) -> DataFrame:
+    """Each item of each basket as a `prefix`, with the `rest` of the basket that may extend it.
+
+    A long basket is never gathered. Each of its items looks up its partners from the frequent `pairs` there, so the
+    basket costs at most a row for each such pair instead of the square of its length.
+    """
+    long = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > long_basket)
+    rest = F.sort_array(F.collect_list("item")).alias("rest")
+    short = skew_join(members, long, basket, "left_anti").groupBy(*basket).agg(rest)
+
+    in_long = skew_join(members, long, basket, "left_semi")
+    partners = pairs.select("prefix", F.col("last").alias("item"))
+    wanted = skew_join(in_long.select(*basket, F.array("item").alias("prefix")), partners, ["prefix"])
+    found = skew_join(wanted, in_long, [*basket, "item"], "left_semi").groupBy(*basket, "prefix").agg(rest)
+    return _extend(short.withColumn("prefix", F.array().cast("array<bigint>"))).union(found.select("prefix", "rest"))
+
+
 def _extensions(level: DataFrame) -> DataFrame:
     """The prefixes that at least two items complete to a frequent set. Only these can start a larger one."""
     return level.groupBy("prefix").agg(F.collect_list("last").alias("lasts")).where(F.size("lasts") > 1)

@@ -111,6 +111,14 @@ def test_frequent_itemsets_of_every_size_are_found(spark):
     assert_rows(frequent_itemsets(members_of(spark, baskets), ["basket"], 5, long_basket=6), expected)
 
 
+def test_a_giant_basket_of_frequent_items_is_not_expanded_into_its_suffixes(spark):
+    giant = spark.range(100_000).selectExpr("-1 AS basket", "CAST(id AS string) AS item")
+    lone = spark.range(200_000).selectExpr("CAST(id + 10 AS int) AS basket", "CAST(id div 2 AS string) AS item")
+    members = giant.union(lone).union(members_of(spark, [["1", "2", "3"]] * 2))
+    expected = [(list(items), 3) for size in (2, 3) for items in combinations("123", size)]
+    assert_rows(frequent_itemsets(members, ["basket"], 3), expected)
+
+
 def test_components_span_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800), (800, 801)]
