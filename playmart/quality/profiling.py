@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from playmart.runtime import literal_rows
 # The field of a profiled cell that holds a value of each type.
 _VALUE_FIELDS = {"string": "text", "int": "integer", "bigint": "integer", "double": "fraction"}
 _FIELD_TYPES = {"text": "string", "integer": "bigint", "fraction": "double"}
+# How many groups the scan's tasks form for merging their frequent-items summaries.
+_SUMMARY_LANES = 128
 
 
 def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
@@ -79,11 +82,11 @@ def play_length_quantiles(events: DataFrame, percents: Sequence[int] = (10, 50,
 def heavy_tracks(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The tracks with at least `min_share` of all staged plays, with their exact counts.
 
-    A frequent-items summary of 2 / `min_share` counters names the suspects and misses none. Only they are then
-    counted, so the long tail of tracks is never shuffled.
+    Frequent-items summaries name the suspects and miss none. Only they are then counted, so the long tail of
+    tracks is never shuffled.
     """
     played = events.where(is_play()).select(played_track()).dropna().withColumn("track", F.xxhash64(*TRACK))
-    suspects = played.freqItems(["track"], min_share / 2).select(F.explode("track_freqItems").alias("suspect"))
+    suspects = _suspects(played, min_share)
     flagged = played.join(F.broadcast(suspects), F.col("track") == F.col("suspect"), "left")
     counts = flagged.groupBy(F.when(F.col("suspect").isNotNull(), F.struct(*TRACK)).alias("track")).count()
     counted_suspect = F.when(F.col("track").isNotNull(), F.struct("track.*", F.col("count").alias("n_events")))
@@ -93,3 +96,17 @@ def heavy_tracks(events: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(F.col("n_events") / F.col("n_plays") >= min_share)
         .drop("n_plays")
     )
+
+
+def _suspects(played: DataFrame, min_share: float) -> DataFrame:
+    """Values of `track` that include all with `min_share` of the rows; at most 2 / `min_share` from each lane.
+
+    A track with that share of all rows has it in some lane, so no task has to merge the summaries of all lanes.
+    With this many counters, an estimate is off by less than half the share.
+    """
+    n_leaders = math.ceil(2 / min_share)
+    lanes = played.groupBy(F.spark_partition_id() % _SUMMARY_LANES).agg(
+        F.count("*").alias("n_rows"), F.expr(f"approx_top_k(track, {n_leaders}, {4 * n_leaders}) AS leaders")
+    )
+    leaders = lanes.select("n_rows", F.inline("leaders")).where(F.col("count") / F.col("n_rows") >= min_share / 2)
+    return leaders.select(F.col("item").alias("suspect")).distinct()

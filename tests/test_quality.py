@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.errors import RejectedRowsError
 from playmart.functions.calendar import MINUTE_MS
 from playmart.plans.inserts import load_history
-from playmart.quality import deliveries, jobs, repairs, validation
+from playmart.quality import deliveries, jobs, profiling, repairs, validation
 from playmart.sources.dataset import Dataset
 from playmart.warehouse.schema import SONGPLAYS
 from tests.compare import assert_rows, duck_rows, edit_distance, rows_of
@@ -57,6 +57,14 @@ def test_heavy_tracks_are_all_found_with_exact_counts(spark, data_dir):
     assert_rows(jobs.approx_heavy_tracks(spark, data_dir), duck_rows(data_dir, statement))
 
 
+def test_heavy_tracks_at_the_threshold_are_found_in_a_long_tail(spark):
+    """One track is spread evenly over the tasks, one lies in a single task, and one is a play short."""
+    title = """CASE WHEN id % 500 = 0 THEN 'even' WHEN id <= 400 THEN 'local' WHEN id % 500 = 1 THEN 'short'
+        ELSE CAST(id AS string) END AS song"""
+    events = spark.range(200_000, numPartitions=8).selectExpr("'NextSong' page", "'a' artist", "1D length", title)
+    assert rows_of(profiling.heavy_tracks(events), "song", "n_events") == [("even", 400), ("local", 400)]
+
+
 def test_near_matches_agree_with_comparing_everything(spark, data_dir):
     def plain(text):
         return text.strip(" ").lower()
