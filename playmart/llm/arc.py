@@ -7,12 +7,11 @@ the version, which decides what the other fields are.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from playmart.llm.warc import open_archive, read_up_to
+from playmart.llm.warc import BROKEN_MEMBER, open_archive, read_up_to
 
 # The header line of each version. Old crawlers left spaces in addresses and content types.
 _START = rb"(?P<url>[^ ]+(?: [^ ]*)*?) (?P<ip>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>[^ ]*(?: [^ ]*)*?)"
@@ -42,7 +41,7 @@ class ArcFile:
     """The records of a plain or gzipped file, or of several files joined together.
 
     Lines that should be a header but aren't are passed over up to the next header, and counted in `skipped_bytes`.
-    Broken compression ends the file and sets `error`.
+    A broken gzip member costs only its own records, and the first one sets `error`.
     """
 
     def __init__(self, content: bytes | None):
@@ -52,19 +51,20 @@ class ArcFile:
         self.error: str | None = None
 
     def __iter__(self) -> Iterator[ArcRecord]:
-        try:
-            yield from self._records()
-        except (OSError, EOFError, zlib.error) as error:
-            self.error = str(error)
-
-    def _records(self) -> Iterator[ArcRecord]:
         stream, version, offset = open_archive(self._content), 1, 0
-        while line := stream.readline():
-            # A description comes before its version is known; the shorter form finds the length in both.
-            describes = line.startswith(DESCRIPTION.encode())
-            header, block = _parse_header(line, 1 if describes else version), b""
+        while True:
+            try:
+                line = stream.readline()
+                # A description comes before its version is known; the shorter form finds the length in both.
+                describes = line.startswith(DESCRIPTION.encode())
+                header = _parse_header(line, 1 if describes else version)
+                block = read_up_to(stream, int(header[0]["length"])) if header else b""
+            except BROKEN_MEMBER as error:
+                self.error = self.error or str(error)
+                continue
+            if not line:
+                return
             if header:
-                block = read_up_to(stream, int(header[0]["length"]))
                 if describes and (declared := _VERSION.match(block)):
                     version = int(declared[1])
                     header = _parse_header(line, version) or header

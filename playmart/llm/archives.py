@@ -95,6 +95,7 @@ def read_records(warc_files: DataFrame, with_payloads: bool = True) -> DataFrame
     The columns are path, record_id, url, date, http_head, payload_bytes, payload_digest, record_type, refers_to,
     is_intact (the block has its declared length and SHA-1) and payload. Digests are computed from what is stored,
     except for a revisit, which has an empty payload and declares the digest of the record that it `refers_to`.
+    A file that isn't WARC, or whose compression is broken, fails the read.
     """
 
     def records(path: str, content: bytes | None) -> Iterator[tuple]:

@@ -13,8 +13,9 @@ from typing import BinaryIO
 VERSION = "WARC/1.1"
 HTTP_RESPONSE = "application/http; msgtype=response"
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+BROKEN_MEMBER = (EOFError, zlib.error)
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _READ_BYTES = 1 << 24
@@ -59,9 +60,9 @@ def parse_records(content: bytes | None) -> Iterator[tuple[dict[str, str], bytes
 
 
 def open_archive(content: bytes | None) -> BinaryIO:
-    """A stream that decompresses as it is read."""
-    raw = io.BytesIO(content or b"")
-    return io.BufferedReader(_GzipMembers(raw)) if content and content.startswith(_GZIP_MAGIC) else raw
+    """A stream that decompresses as it is read. After raising `BROKEN_MEMBER`, it goes on with the next member."""
+    content = content or b""
+    return io.BufferedReader(_GzipMembers(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -76,22 +77,31 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
 class _GzipMembers(io.RawIOBase):
     """Reads gzip members one after another. The `gzip` module copies its large buffer at the end of each small one."""
 
-    def __init__(self, compressed: BinaryIO):
-        self._compressed, self._pending, self._member = compressed, b"", None
+    def __init__(self, content: bytes):
+        self._content, self._position, self._member, self._member_start = content, 0, None, 0
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._inflate(len(buffer))
+        except BROKEN_MEMBER:
+            following = self._content.find(_GZIP_MAGIC, self._member_start + 1)
+            self._member, self._position = None, following if following >= 0 else len(self._content)
+            raise
+        buffer[: len(data)] = data
+        return len(data)
+
+    def _inflate(self, limit: int) -> bytes:
         data = b""
-        while not data:
-            given = self._pending or self._compressed.read(io.DEFAULT_BUFFER_SIZE)
-            if not given and not self._member:
-                return 0
-            member = self._member or zlib.decompressobj(_GZIP_FORMAT)
-            data = member.decompress(given, len(buffer))
+        while not data and (self._member or self._position < len(self._content)):
+            if not self._member:
+                self._member, self._member_start = zlib.decompressobj(_GZIP_FORMAT), self._position
+            member, given = self._member, self._content[self._position : self._position + io.DEFAULT_BUFFER_SIZE]
+            data = member.decompress(given, limit)
             if not given and not data:
                 raise EOFError("the file ends inside a gzip member")
-            self._member, self._pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
-        buffer[: len(data)] = data
-        return len(data)
+            self._member, unread = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            self._position += len(given) - len(unread)
+        return data

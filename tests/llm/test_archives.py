@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -104,6 +105,22 @@ def test_damage_is_reported_and_costs_no_readable_record(spark, tmp_path):
     assert b"WARC-Truncated" in gzip.decompress(next(tmp_path.glob("cut-*")).read_bytes())
 
 
+@pytest.mark.parametrize("size", [50, 100_000])
+@pytest.mark.parametrize(
+    "damage",
+    [lambda member: member[: len(member) // 2], lambda member: member[:10] + b"\xff" * 9 + member[19:], bytes.swapcase],
+    ids=["cut", "overwritten", "garbled"],
+)
+def test_records_after_a_broken_gzip_member_are_kept(damage, size):
+    blocks = [random.Random(seed).randbytes(size).hex().encode() for seed in range(4)]
+    members = [gzip.compress(record(2, "http://a.example/", block), mtime=0) for block in blocks]
+    members[1] = damage(members[1])
+    source = ArcFile(gzip.compress(description(2)) + b"".join(members))
+    _, *found = source
+    assert [(page.block, page.fields["result_code"]) for page in found] == [(blocks[n], "200") for n in (0, 2, 3)]
+    assert source.error and len({page.offset for page in found}) == 3
+
+
 def test_no_files_give_no_records(spark, tmp_path):
     assert [result.count() for result in convert(spark, tmp_path / "out", [])] == [0, 0]
 
