@@ -77,6 +77,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_index(_documents(spark, data_dir))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and which documents start at which offsets."""
+    return packing.assemble_sequences(packing.place_pieces(packing.cut_pieces(_documents(spark, data_dir))))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, learned from the labels of those that are not `held_out`."""
     docs = _documents(spark, data_dir)
@@ -103,6 +108,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule, how many documents and words dropping or adding the rule would affect."""
+    return rules.ablations(rules.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel.fit(docs.where(~is_held_out()))
 

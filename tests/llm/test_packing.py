@@ -124,3 +124,13 @@ def test_exact_complements_beat_best_fit_and_cost_the_same_for_any_number_of_pie
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.place_pieces(spark.range(1).selectExpr("id AS doc_id", "0 AS piece", "9 AS length"), capacity=8)
+
+
+def test_the_sequences_hold_each_piece_where_the_index_says(spark, small_dir):
+    sequences = {row.sequence_id: row for row in jobs.training_sequences(spark, small_dir).collect()}
+    pieces = jobs.packed_documents(spark, small_dir).collect()
+    assert sum(len(row.ids) for row in sequences.values()) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        sequence = sequences[piece.sequence_id]
+        assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
+        assert zlib.crc32(sequence.ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32

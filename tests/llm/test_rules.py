@@ -40,6 +40,11 @@ def test_ablations_equal_applying_each_changed_policy(spark):
     assert rows_of(rules.ablations(ledger.limit(0))) == []
 
 
+def test_the_ablation_job_agrees_with_the_verdicts(spark, odd_corpus):
+    standard = jobs.rule_ablations(spark, odd_corpus).where(f"policy_version = {rules.STANDARD.version}")
+    assert set(rows_of(standard, "n_kept")) == {(jobs.rule_verdicts(spark, odd_corpus).where("kept").count(),)}
+
+
 def test_a_filter_on_the_verdict_still_measures_once_and_in_spark_alone(spark, small_dir):
     ledger = rules.rule_ledger(jobs.read_table(spark, small_dir, "documents"))
     plan = final_plan(rules.apply_policy(ledger).where("kept"))
