@@ -202,6 +202,23 @@ def test_a_sync_takes_bundles_and_reports_hidden_files(spark, warehouse, tmp_pat
     assert rows_of(warehouse.read(LOAD_ERRORS), "file_path", "reason") == [("songs/_2", "hidden_name")]
 
 
+@pytest.mark.parametrize("begun_by_file_stream", [False, True])
+def test_a_sync_keeps_song_paths_out_of_its_checkpoint(spark, warehouse, tmp_path, monkeypatch, begun_by_file_stream):
+    files = {f"songs/{number}/a b/{number}.json": json.dumps(song(song_id=f"S{number}")) for number in range(40)}
+    # The broken file is made up for the test.
+    write_files(tmp_path / "raw", files | {"songs_2/é+%41.json": "{broken", "songs/empty": "", "other/1": "{broken"})
+    logs, songs = (Prefix.of(spark, f"{tmp_path}/raw/{name}") for name in ("log", "songs"))
+    if begun_by_file_stream:
+        with monkeypatch.context() as patch:
+            patch.setattr("playmart.streaming.sync.is_mounted", lambda prefix: False)
+            sync(warehouse, logs, MAPPING, songs)
+    sync(warehouse, logs, MAPPING, songs)
+    assert Star.of_staging(warehouse).songs.count() == 40
+    assert rows_of(warehouse.read(LOAD_ERRORS), "file_path") == [("songs_2/é+%41.json",)]
+    (progress,) = local_path(warehouse.folder.uri).rglob("stage_songs/sources/0/0")
+    assert ("39.json" in progress.read_text()) == begun_by_file_stream
+
+
 def test_a_job_with_an_interval_takes_up_files_that_come_while_it_runs(warehouse, folder):
     folder.add(log_events=[event(userid=1)])
     with after_each_batch(lambda batch, label: folder.add(log_events=[event(userid=2)])), stopped_in_second_batch():
