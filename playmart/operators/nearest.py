@@ -2,13 +2,14 @@
 
 Items are cut into blocks by decreasing length. Each query first scores the longest items. An inner product cannot
 exceed the product of the two lengths, so the query's k-th score there tells which further blocks could still matter.
+Those are searched a span of many blocks at a time, so a query is copied once for each span and not for each block.
 See Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", SIGMOD 2015.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,14 @@ from playmart.runtime import materialize
 
 ITEMS_PER_BLOCK = 2_048
 QUERIES_PER_SHARD = 4_096
+BLOCKS_PER_SPAN = 128
+MAX_QUERIES_PER_TILE = 131_072
 
-_TILE = ("block", "shard")
+_QUERIES_PER_PRODUCT = 1_024
+_TILE = ("span", "shard")
 _FOUND = "query int, item int, score double"
+# Rounding can lift a score a little above the product of the two lengths.
+_SLACK = 1 + 1e-9
 
 
 def top_inner_products(
@@ -35,56 +41,97 @@ def top_inner_products(
 
     Ids are integers. Returns (query, item, score, place).
     """
-    position = F.col("position")
+    context = queries.sparkSession.sparkContext
     items = number_rows(items.withColumn("length", norm("vector")), [F.desc("length"), "item"], "position")
-    items = items.withColumn("block", truncating_div(position, block_size))
-    barred = skew_join(excluded, items.select("item", "block"), ["item"])
-    barred = barred.groupBy("query", "block").agg(F.collect_list("item").alias("barred"))
+    items = items.withColumn("block", truncating_div("position", block_size))
+    # The first block is a span of its own.
+    items = items.withColumn("span", truncating_div(F.col("block") + BLOCKS_PER_SPAN - 1, BLOCKS_PER_SPAN).cast("int"))
+    barred = skew_join(excluded, items.select("item", "span"), ["item"])
+    barred = barred.groupBy("query", "span").agg(F.collect_list("item").alias("barred"))
     n_shards = math.ceil(queries.count() / QUERIES_PER_SHARD) or 1
-    queries = queries.withColumn("shard", F.pmod(F.xxhash64("query"), F.lit(n_shards)))
 
     # Every query visits the first block, which is small enough to go with the tasks.
-    blocks, best = items.select("block", "item", F.col("vector").alias("item_vector")), _tile_search(k)
-    longest = queries.sparkSession.sparkContext.broadcast(blocks.where("block = 0").toArrow().to_pandas())
-    first_visits = queries.withColumn("floor", F.lit(-math.inf)).join(barred.where("block = 0"), "query", "left")
-    by_shard = first_visits.repartition(n_shards, "shard").groupBy("shard")
-    first = materialize(by_shard.applyInPandas(lambda asking: best(asking, longest.value), _FOUND), "first-block")
-    kth_scores = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-
-    # The longest item of blocks 1, 2, 4, 8 and so on: a few dozen numbers at most.
-    bounds = items.where((position % block_size == 0) & (F.bit_count("block") == 1)).select("block", "length").collect()
-    stops = [F.when(F.col("floor") >= F.col("length") * length, block) for block, length in sorted(bounds)]
-    end = F.coalesce(*stops, F.lit(math.ceil(items.count() / block_size))).cast("bigint")
-    further = (
-        queries.withColumn("length", norm("vector"))
-        .join(kth_scores, "query", "left")
-        .fillna({"floor": -math.inf})
-        .where(end > 1)
-        .select(*queries.columns, "floor", F.explode(F.sequence(F.lit(1), end - 1)).alias("block"))
-    )
-    offered = skew_join(further.select(*_TILE).distinct().toDF(*_TILE), blocks, ["block"])
-    tiles = further.join(barred, ["query", "block"], "left").groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
-    return top_k(first.unionByName(tiles.applyInPandas(best, _FOUND)), ["query"], [F.desc("score"), "item"], k)
+    blocks, best = items.select("span", "block", "item", F.col("vector").alias("item_vector")), _tile_search(k)
+    first_block = blocks.where("span = 0")
+    longest = context.broadcast(first_block.toArrow().to_pandas())
+    first_barred = excluded.join(F.broadcast(first_block.select("item")), "item")
+    first_barred = first_barred.groupBy("query").agg(F.collect_list("item").alias("barred"))
+    first_visits = queries.withColumns({"floor": F.lit(-math.inf), "shard": F.pmod(F.xxhash64("query"), n_shards)})
+    by_shard = first_visits.join(first_barred, "query", "left").repartition(n_shards, "shard").groupBy("shard")
+    found = materialize(by_shard.applyInPandas(lambda asking: best(asking, longest.value), _FOUND), "first-block")
+    kth_scores = found.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+
+    # One number for each further span: the length of its longest item.
+    bounds = [length for _, length in sorted(items.where("span > 0").groupBy("span").agg(F.max("length")).collect())]
+    if bounds:
+        asking = queries.join(kth_scores, "query", "left").fillna({"floor": -math.inf})
+        reach = F.size(F.filter(F.lit(bounds), lambda bound: F.col("length") * bound * _SLACK > F.col("floor")))
+        asking = asking.withColumn("length", norm("vector")).select(*asking.columns, reach.alias("reach"))
+        asking = materialize(asking.where("reach > 0"), "open-queries")
+        visits = asking.withColumn("span", F.explode(F.sequence(F.lit(1), "reach"))).drop("reach")
+
+        # A span is copied only as often as its own visitors need, in tiles as large as still keep all cores busy.
+        n_visits = dict(visits.groupBy("span").count().collect())
+        fair_share = sum(n_visits.values()) / context.defaultParallelism
+        per_tile = min(max(fair_share, QUERIES_PER_SHARD), MAX_QUERIES_PER_TILE)
+        copies = [math.ceil(n_visits.get(span, 0) / per_tile) for span in range(len(bounds) + 1)]
+        n_tiles = F.get(F.lit(copies), F.col("span"))
+        visits = visits.join(barred, ["query", "span"], "left")
+        visits = visits.withColumn("shard", F.pmod(F.xxhash64("query"), n_tiles).cast("int"))
+        offered = blocks.where(n_tiles > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        tiles = visits.groupBy(*_TILE).cogroup(offered.toDF(*offered.columns).groupBy(*_TILE))
+        found = found.unionByName(tiles.applyInPandas(best, _FOUND))
+    return top_k(found, ["query"], [F.desc("score"), "item"], k)
 
 
 def _tile_search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function from one shard of queries and one block of items to each query's best scores above its `floor`."""
+    """A function from some queries and one span of items to each query's best scores above its `floor`."""
 
-    # Nested, so that executors get the function with the task and need no copy of the package.
-    def best(asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if block.empty:
-            return pd.DataFrame()
-        block = block.sort_values("item")
-        ids, barred = block["item"].to_numpy(), asking["barred"].reset_index(drop=True).explode().dropna()
-        scores = np.stack(asking["vector"]).astype(float) @ np.stack(block["item_vector"]).T
-        scores[barred.index, ids.searchsorted(barred.to_numpy(ids.dtype))] = -np.inf
-        rows, floors, found = np.arange(len(asking)), asking["floor"].to_numpy(), []
-        # The first maximum is that of the smallest item, so ties are broken as in the final ranking.
+    # Nested, so that executors get these functions with the task and need no copy of the package.
+    def leaders(scores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The columns and values of the rows' best scores. The first maximum is that of the smallest item."""
+        rows = np.arange(len(scores))
         for _ in range(k):
             top = scores.argmax(axis=1)
-            leaders = pd.DataFrame({"query": asking["query"].to_numpy(), "item": ids[top], "score": scores[rows, top]})
-            found.append(leaders[leaders["score"] > floors])
+            yield top, scores[rows, top]
             scores[rows, top] = -np.inf
-        return pd.concat(found)
+
+    def search(asking: pd.DataFrame, ids: pd.Index, blocks: list[np.ndarray]) -> pd.DataFrame:
+        vectors, floors = np.stack(asking["vector"]).astype(float), asking["floor"].to_numpy()
+        lengths, barred = np.linalg.norm(vectors, axis=1) * _SLACK, asking["barred"].explode().dropna()
+        barred_rows, barred_places = barred.index.to_numpy(), ids.get_indexer(barred.to_numpy(ids.dtype))
+        kept_scores, kept_items = np.full((len(asking), k), -np.inf), np.zeros((len(asking), k), ids.dtype)
+        rows, end = np.arange(len(asking)), 0
+        for block in blocks:
+            start, end = end, end + len(block)
+            ceilings = lengths[rows] * np.linalg.norm(block, axis=1).max()
+            rows = rows[(ceilings > floors[rows]) & (ceilings >= kept_scores[rows, -1])]
+            if not len(rows):
+                break
+            scores = vectors[rows] @ block.T
+            here = np.flatnonzero((barred_places >= start) & (barred_places < end))
+            here = here[np.isin(barred_rows[here], rows)]
+            scores[rows.searchsorted(barred_rows[here]), barred_places[here] - start] = -np.inf
+            highest = scores.max(axis=1)
+            gains = (highest > floors[rows]) & (highest >= kept_scores[rows, -1])
+            gaining, (places, values) = rows[gains], zip(*leaders(scores[gains]))
+            all_scores = np.column_stack([kept_scores[gaining], *values])
+            all_items = np.column_stack([kept_items[gaining], ids.to_numpy()[start + np.column_stack(places)]])
+            # Ties are broken as in the final ranking.
+            order = np.lexsort((all_items, -all_scores))[:, :k]
+            kept_scores[gaining] = np.take_along_axis(all_scores, order, axis=1)
+            kept_items[gaining] = np.take_along_axis(all_items, order, axis=1)
+        above = (kept_scores > floors[:, None]).nonzero()
+        owners = asking["query"].to_numpy()[above[0]]
+        return pd.DataFrame({"query": owners, "item": kept_items[above], "score": kept_scores[above]})
+
+    def best(asking: pd.DataFrame, span: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or span.empty:
+            return pd.DataFrame()
+        span = span.sort_values(["block", "item"], ignore_index=True)
+        ids, vectors = pd.Index(span["item"]), np.stack(span["item_vector"]).astype(float)
+        blocks = np.split(vectors, np.flatnonzero(np.diff(span["block"])) + 1)
+        parts = (asking[at : at + _QUERIES_PER_PRODUCT] for at in range(0, len(asking), _QUERIES_PER_PRODUCT))
+        return pd.concat([search(part.reset_index(drop=True), ids, blocks) for part in parts])
 
     return best

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_fields, to_second
 from playmart.functions.events import is_play, played_track
+from playmart.functions.text import digest
 from playmart.operators.joins import skew_join
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import TableSpec, Warehouse
@@ -42,15 +43,36 @@ def plays(events: DataFrame) -> DataFrame:
     )
 
 
+def by_track_key(rows: DataFrame) -> DataFrame:
+    """Replace the `TRACK` columns by `track_key`, which costs a shuffle less than half as much."""
+    return rows.withColumn("track_key", _track_key()).drop(*TRACK)
+
+
 def catalogue(songs: DataFrame) -> DataFrame:
     """The distinct tracks of staged songs with their ids. One track may have several."""
+    return _recorded_tracks(songs).distinct()
+
+
+def keyed_catalogue(songs: DataFrame) -> DataFrame:
+    """The `catalogue` by track key, without the incomplete tracks, which match nothing."""
+    return by_track_key(_recorded_tracks(songs).dropna(subset=TRACK)).distinct()
+
+
+def _track_key() -> Column:
+    """A digest of the track, or no bytes if a part is null. The artist's length tells where the title begins."""
+    text = F.concat_ws(":", "seconds", F.octet_length("artist"), "artist", "song")
+    is_complete = F.isnotnull("artist") & F.isnotnull("song") & F.isnotnull("seconds")
+    return F.coalesce(F.when(is_complete, digest(text)), F.lit(b""))
+
+
+def _recorded_tracks(songs: DataFrame) -> DataFrame:
     return songs.select(
         F.col("artist_name").alias("artist"),
         F.col("title").alias("song"),
         F.col("duration").cast("bigint").alias("seconds"),
         "song_id",
         "artist_id",
-    ).distinct()
+    )
 
 
 def known_tracks(songs: DataFrame) -> DataFrame:
@@ -72,7 +94,8 @@ def user_columns() -> list[Column]:
 
 def _songplays(star: Star) -> DataFrame:
     """A play gives one row for each pair of ids that its track has in the catalogue, and none without a match."""
-    return skew_join(plays(star.events), catalogue(star.songs), TRACK).select(*SONGPLAYS.inputs)
+    matches = skew_join(by_track_key(plays(star.events)), keyed_catalogue(star.songs), ["track_key"])
+    return matches.select(*SONGPLAYS.inputs)
 
 
 def _users(star: Star) -> DataFrame:
