@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play, played_track
 from playmart.incremental.batches import distinct_dates
 from playmart.incremental.star import merge_table, with_played_songs
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import possible_matches, skew_join
 from playmart.plans.inserts import quarantine
-from playmart.plans.star import PLAY_FIELDS, TRACK, Star, known_tracks, play_events
+from playmart.plans.star import PLAY_FIELDS, Star, play_events
 from playmart.runtime import concurrently, materialize
 from playmart.warehouse import TableSpec, Warehouse
 from playmart.warehouse.revisions import PartitionRewriter
@@ -105,15 +105,18 @@ def match_both_ways(warehouse: Warehouse, batch: Star, label: str) -> None:
     new_plays = batch.events.where(is_play()).withColumn("batch", F.lit(label))
     tracks = new_plays.select(F.xxhash64(*played_track()).alias("track"), "batch").distinct()
     landings = [
-        lambda: waiting.append_once(new_plays, label),
+        lambda: waiting.append_once(new_plays, label, is_placed=True),
         lambda: played.append_once(tracks, label),
         lambda: known.append_new(batch.songs, label),
     ]
     concurrently(warehouse.spark, landings)
 
-    new_songs = known.read_files(label)
-    sung = skew_join(played.read(), known_tracks(new_songs).select(F.xxhash64(*TRACK).alias("track")), ["track"])
+    recorded = F.xxhash64("artist_name", "title", F.col("duration").cast("bigint")).alias("track")
+    new_tracks = known.read_files(label).select(recorded)
+    sung = materialize(skew_join(played.read().where(F.col("batch") != label), new_tracks, ["track"], "semi"), "sung")
     # At most one row for each batch so far.
-    earlier = {holder for (holder,) in sung.select("batch").distinct().collect()} - {label}
-    woken = play_events(waiting.read_partitions(earlier), new_songs, matched=True)
+    earlier = dict(sung.groupBy("batch").count().collect())
+    # A play that is woken needlessly only gives songplays that are stored already.
+    sleeping = waiting.read_partitions(earlier).withColumn("track", F.xxhash64(*played_track()))
+    woken = possible_matches(sleeping, sung.select("track"), sum(earlier.values())).drop("track")
     merge_table(warehouse, Star(waiting.read_partitions([label]).unionByName(woken), known.read()), SONGPLAYS_BY_MONTH)

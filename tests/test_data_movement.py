@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from playmart.incremental.facts import match_both_ways
+from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
 from playmart.runtime import literal_rows
 from playmart.warehouse.schema import SONGPLAYS
@@ -67,3 +69,24 @@ def test_track_keys_tell_apart_names_that_join_to_the_same_text(spark):
     events = [event(artist=artist, song=title, userid=n) for n, (artist, title) in enumerate(names)]
     songs = [song(artist_name=artist, title=title, song_id=str(n)) for n, (artist, title) in enumerate(names)]
     assert rows_of(star_of(spark, events, songs).rows(SONGPLAYS), "user_id", "song_id") == [(n, n) for n in "0145"]
+
+
+def test_woken_plays_are_shuffled_once_to_be_matched_and_once_to_be_stored(spark, warehouse, shuffled):
+    match_both_ways(warehouse, star_of(spark, many_plays(2_000), []), "batch-0")
+    with shuffled() as moved:
+        match_both_ways(warehouse, star_of(spark, [], [song()]), "batch-1")
+    assert warehouse.read(SONGPLAYS).count() == 2_000
+    assert 2_000 < moved.rows < 5_000
+
+
+def test_new_plays_are_kept_waiting_without_a_shuffle_of_their_own(spark, warehouse, shuffled):
+    with shuffled() as moved:
+        match_both_ways(warehouse, star_of(spark, many_plays(2_000), [song()]), "batch-0")
+    assert warehouse.read(SONGPLAYS).count() == 2_000
+    assert 2_000 < moved.rows < 5_000
+
+
+def test_a_large_batch_still_screens_a_table_that_it_hardly_overlaps(spark, monkeypatch):
+    monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", 10)
+    assert rows_of(possible_matches(spark.range(1_000), spark.range(998, 2_000), 1_002)) == [(998,), (999,)]
+    assert possible_matches(spark.range(1_000), spark.range(500), 500).where("id < 500").count() == 500
