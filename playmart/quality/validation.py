@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
+from playmart.functions.text import digest
 from playmart.operators.joins import union_all
 from playmart.plans.star import Star
 from playmart.quality.keys import key_statistics
@@ -60,7 +61,7 @@ def audit(warehouse: Warehouse, expected: Star) -> DataFrame:
     `n_missing` rows are only in the rebuild and `n_unexpected` only in the table; `n_repeated` counts the further
     copies of stored rows. So `n_stored` is `n_expected - n_missing + n_unexpected + n_repeated`.
     """
-    return union_all(_compare(spec, warehouse.read(spec), expected.rows(spec)) for spec in STAR_TABLES)
+    return union_all(_compare(spec, warehouse.read(spec), expected.valid_candidates(spec)) for spec in STAR_TABLES)
 
 
 def _name(spec: TableSpec) -> Column:
@@ -88,12 +89,16 @@ def _most_repeated(spec: TableSpec, rows: DataFrame, limit: int) -> DataFrame:
 
 def _compare(spec: TableSpec, stored: DataFrame, expected: DataFrame) -> DataFrame:
     both = union_all([stored.withColumn("stored", F.lit(1)), expected.withColumn("expected", F.lit(1))])
-    per_row = both.groupBy(*spec.inputs).agg(F.count("stored").alias("copies"), F.count("expected").alias("wanted"))
+    row = list(spec.inputs)
+    if "string" in spec.inputs.values():
+        # Only counts are reported, so a digest can travel in place of a row of texts.
+        row = [digest(F.to_json(F.array(*(F.col(name).cast("string") for name in row))))]
+    per_row = both.groupBy(*row).agg(F.count("stored").alias("copies"), F.count("expected").alias("wanted"))
     copies = F.col("copies")
     return per_row.agg(
         _name(spec),
         total(copies).alias("n_stored"),
-        total("wanted").alias("n_expected"),
+        F.count_if(F.col("wanted") > 0).alias("n_expected"),
         F.count_if(copies == 0).alias("n_missing"),
         F.count_if(F.col("wanted") == 0).alias("n_unexpected"),
         total(copies - 1, where=copies > 1).alias("n_repeated"),

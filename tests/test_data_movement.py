@@ -9,8 +9,10 @@ import pytest
 from playmart.incremental.facts import match_both_ways
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
+from playmart.plans.inserts import load_history
+from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
-from playmart.warehouse.schema import SONGPLAYS
+from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
 from tests.compare import assert_rows, rows_of
 from tests.samples import NEW_YEAR, event, song, star_of
 
@@ -90,3 +92,12 @@ def test_a_large_batch_still_screens_a_table_that_it_hardly_overlaps(spark, monk
     monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", 10)
     assert rows_of(possible_matches(spark.range(1_000), spark.range(998, 2_000), 1_002)) == [(998,), (999,)]
     assert possible_matches(spark.range(1_000), spark.range(500), 500).where("id < 500").count() == 500
+
+
+def test_an_audit_folds_repeated_plays_while_it_compares_them(spark, warehouse, shuffled):
+    star = star_of(spark, [event(sessionid=n) for n in (0, *range(2_000))], [song()])
+    load_history(warehouse, star, STAR_TABLES)
+    with shuffled() as moved:
+        report = rows_of(audit(warehouse, star))
+    assert ("songplays", 2_000, 2_000, 0, 0, 0) in report
+    assert 2_000 < moved.rows < 7_000
