@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_fields
 from playmart.operators.joins import skew_join
-from playmart.warehouse.schema import SONGPLAYS, TableSpec
+from playmart.plans.star import Star, by_track_key, keyed_catalogue, plays
+from playmart.warehouse.constraints import valid_rows
+from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, USERS, TableSpec
 
 WIDE_SONGPLAYS = TableSpec(
     "wide_songplays",
@@ -24,18 +26,19 @@ WIDE_SONGPLAYS = TableSpec(
 )
 
 
-def widen(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Exactly one row per songplay.
+def widen(star: Star) -> DataFrame:
+    """The matched plays with their dimensions' attributes: exactly one distinct row per songplay.
 
-    Dimension keys repeat, so each dimension is first cut down to its smallest value per key. The time
-    dimension's attributes follow from its key, which spares that join.
+    Dimension keys repeat, so each dimension is first cut down to its smallest value per key. Songs and artists are
+    joined to the catalogue before the match, so the plays aren't shuffled for them. The time dimension's attributes
+    follow from its key, which spares that join. Repeated plays are left for the writer to remove.
     """
-    lookups = {
-        "song_id": songs.groupBy("song_id").agg(F.min("title").alias("title")),
-        "artist_id": artists.groupBy("artist_id").agg(F.min("name").alias("artist_name")),
-        "user_id": users.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(F.min("gender").alias("gender")),
-    }
-    wide = songplays
-    for key, lookup in lookups.items():
-        wide = skew_join(wide, lookup, [key], "left")
+    users, songs, artists = map(star.valid_candidates, (USERS, SONGS, ARTISTS))
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
+    genders = users.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(F.min("gender").alias("gender"))
+    tracks = skew_join(keyed_catalogue(star.songs), titles, ["song_id"], "left")
+    tracks = skew_join(tracks, names, ["artist_id"], "left")
+    played = skew_join(by_track_key(valid_rows(SONGPLAYS, plays(star.events))), genders, ["user_id"], "left")
+    wide = skew_join(played, tracks, ["track_key"])
     return wide.withColumns(calendar_fields("start_time")).select(*WIDE_SONGPLAYS.columns)

@@ -18,7 +18,7 @@ from playmart.plans.star import Star
 from playmart.quality.validation import summary, table_sizes
 from playmart.runtime import materialize
 from playmart.sources.delivery import Delivery
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 
@@ -150,6 +150,5 @@ def export_wide_songplays(spark: SparkSession, data_dir: str, warehouse_dir: str
     A plain join would count plays twice, because dimension keys repeat; here each songplay stays one row. Each run
     replaces `wide_songplays`, which has folders by year and month, and returns its rows.
     """
-    star = Star.of_history(spark, data_dir)
-    wide = widen(star.rows(SONGPLAYS), star.rows(USERS), star.rows(SONGS), star.rows(ARTISTS))
-    return Warehouse(spark, warehouse_dir).replace(WIDE_SONGPLAYS, wide).read()
+    wide = widen(Star.of_history(spark, data_dir))
+    return Warehouse(spark, warehouse_dir).replace(WIDE_SONGPLAYS, wide, Table.append_distinct).read()

@@ -10,11 +10,12 @@ from playmart.incremental.facts import match_both_ways
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
 from playmart.plans.inserts import load_history
+from playmart.plans.jobs import export_wide_songplays
 from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
 from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
 from tests.compare import assert_rows, rows_of
-from tests.samples import NEW_YEAR, event, song, star_of
+from tests.samples import NEW_YEAR, event, song, star_of, write_folder
 
 
 @pytest.fixture
@@ -101,3 +102,12 @@ def test_an_audit_folds_repeated_plays_while_it_compares_them(spark, warehouse,
         report = rows_of(audit(warehouse, star))
     assert ("songplays", 2_000, 2_000, 0, 0, 0) in report
     assert 2_000 < moved.rows < 7_000
+
+
+def test_the_export_does_not_shuffle_the_plays_for_each_dimension(spark, shuffled, tmp_path):
+    events = [*many_plays(2_000, gender="M"), *many_plays(5, gender="F")]
+    data_dir = write_folder(tmp_path / "data", log_events=events, song_records=[song(), song(title="Also")])
+    with shuffled() as moved:
+        wide = export_wide_songplays(spark, data_dir)
+    assert rows_of(wide, "title", "artist_name", "gender") == [("Also", "Ana", "F")] * 2_000
+    assert 2_000 < moved.rows < 7_000
