@@ -24,7 +24,7 @@ def embed_songs(songplays: DataFrame, songs: DataFrame, size: int = 16) -> DataF
     """A vector for every catalogue song; the inner product of two vectors is their cosine similarity.
 
     `basis` tells where it comes from: the song's own 'plays', or else the mean of its 'artist'. With 'none' it is
-    all zeros, and so similar to nothing.
+    all zeros, and so similar to nothing. Repeated `songplays` count once.
     """
     catalogue = songs.dropna(subset="song_id").groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
     catalogue = materialize(catalogue.join(_learn(songplays, size), "song_id", "left"), "song-vectors")
@@ -39,12 +39,13 @@ def embed_songs(songplays: DataFrame, songs: DataFrame, size: int = 16) -> DataF
 
 
 def _neighbour_counts(songplays: DataFrame) -> DataFrame:
-    """How often each song is played directly before or after each other one."""
+    """How often each song is played directly before or after each greater one."""
     session = ["user_id", "session_id"]
     played = songplays.select(*session, epoch_seconds("start_time").alias("second"), "song_id").dropna()
     moves = steps(materialize(played, "session-songs"), session, ["second", "song_id"], HOUR_MS // SECOND_MS)
-    both_ways = F.stack(F.lit(2), "song_id", "next.song_id", "next.song_id", "song_id").alias("song_id", "neighbour")
-    return moves.where("song_id != next.song_id").select(both_ways).groupBy("song_id", "neighbour").count()
+    ends = ["song_id", "next.song_id"]
+    pair = [F.least(*ends).alias("song_id"), F.greatest(*ends).alias("neighbour")]
+    return moves.where("song_id != next.song_id").select(pair).groupBy("song_id", "neighbour").count()
 
 
 def _learn(songplays: DataFrame, size: int) -> DataFrame:
@@ -52,10 +53,11 @@ def _learn(songplays: DataFrame, size: int) -> DataFrame:
     counts = materialize(_neighbour_counts(songplays), "song-neighbours")
     if counts.isEmpty():
         return literal_rows(songplays.sparkSession, [], song_id="string", vector="array<double>")
-    ids = matrix_ids(counts, "song_id", "id")
+    ids = matrix_ids(counts.select(F.explode(F.array("song_id", "neighbour")).alias("song_id")), "song_id", "id")
     cells = skew_join(skew_join(counts, ids, ["song_id"]), ids.toDF("neighbour_id", "neighbour"), ["neighbour"])
     cells = materialize(cells.select("id", "neighbour_id", F.log1p("count").alias("strength")), "neighbour-matrix")
-    model = factorise(cells, size, confidence=20.0, regularisation=0.1)
+    both_ways = cells.union(cells.select("neighbour_id", "id", "strength"))
+    model = factorise(both_ways, size, confidence=20.0, regularisation=0.1)
     # The matrix is symmetric, so a song's row and column factors describe the same thing.
     vectors = _mean_direction(model.userFactors.union(model.itemFactors).toDF("id", "vector"), "id", size)
     return vectors.join(ids, "id").select("song_id", "vector")

@@ -39,7 +39,7 @@ def song_embeddings(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     A song without such plays inherits its artist's mean vector, as `basis` tells. Stores and returns `song_vectors`.
     """
     star = Star.of_history(spark, data_dir)
-    vectors = embeddings.embed_songs(star.rows(SONGPLAYS), star.songs)
+    vectors = embeddings.embed_songs(star.valid_candidates(SONGPLAYS), star.songs)
     return Warehouse(spark, warehouse_dir).replace(embeddings.SONG_VECTORS, vectors).read()
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from playmart.incremental.facts import match_both_ways
+from playmart.models import embeddings
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
 from playmart.plans.inserts import load_history
@@ -111,3 +112,9 @@ def test_the_export_does_not_shuffle_the_plays_for_each_dimension(spark, shuffle
         wide = export_wide_songplays(spark, data_dir)
     assert rows_of(wide, "title", "artist_name", "gender") == [("Also", "Ana", "F")] * 2_000
     assert 2_000 < moved.rows < 7_000
+
+
+def test_neighbours_are_counted_once_for_both_directions_and_for_repeated_plays(spark):
+    events = [event(ts=NEW_YEAR + 1_000 * n, song=title) for n, title in enumerate("ABAC")]
+    star = star_of(spark, events * 2, [song(song_id=title, title=title) for title in "ABC"])
+    assert rows_of(embeddings._neighbour_counts(star.valid_candidates(SONGPLAYS))) == [("A", "B", 2), ("A", "C", 1)]
