@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import calendar_fields, to_second
 from playmart.functions.events import is_play, played_track
 from playmart.functions.text import digest
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import possible_matches, skew_join
+from playmart.runtime import materialize
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import TableSpec, Warehouse
 from playmart.warehouse.constraints import valid_rows, violations
@@ -81,9 +82,15 @@ def known_tracks(songs: DataFrame) -> DataFrame:
 
 
 def play_events(events: DataFrame, songs: DataFrame, matched: bool) -> DataFrame:
-    """The staged plays, with their columns unchanged, that match a staged song, or else those that match none."""
+    """The staged plays, with their columns unchanged, that match a staged song, or else those that match none.
+
+    The distinct tracks are matched first, so that the other plays can be dropped as they are scanned.
+    """
     tracked = events.where(is_play()).withColumn("seconds", F.col("length").cast("bigint"))
-    chosen = skew_join(tracked, known_tracks(songs), TRACK, "left_semi" if matched else "left_anti")
+    tracked = tracked.withColumn("track_key", _track_key())
+    played, known = tracked.select("track_key").distinct(), keyed_catalogue(songs).select("track_key").distinct()
+    tracks = materialize(played.join(known, "track_key", "left_semi" if matched else "left_anti"), "chosen-tracks")
+    chosen = skew_join(possible_matches(tracked, tracks, tracks.count()), tracks, ["track_key"], "left_semi")
     return chosen.select(events.columns)
 
 

@@ -12,6 +12,7 @@ from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
 from playmart.plans.inserts import load_history
 from playmart.plans.jobs import export_wide_songplays
+from playmart.plans.star import play_events
 from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
 from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
@@ -118,3 +119,10 @@ def test_neighbours_are_counted_once_for_both_directions_and_for_repeated_plays(
     events = [event(ts=NEW_YEAR + 1_000 * n, song=title) for n, title in enumerate("ABAC")]
     star = star_of(spark, events * 2, [song(song_id=title, title=title) for title in "ABC"])
     assert rows_of(embeddings._neighbour_counts(star.valid_candidates(SONGPLAYS))) == [("A", "B", 2), ("A", "C", 1)]
+
+
+def test_matched_plays_are_not_shuffled_to_find_the_unmatched_ones(spark, shuffled):
+    star = star_of(spark, [*many_plays(2_000), event(song="Later", userid=7), event(song=None, userid=8)], [song()])
+    with shuffled() as moved:
+        assert rows_of(play_events(star.events, star.songs, matched=False), "userid") == [(7,), (8,)]
+    assert 0 < moved.rows < 100
