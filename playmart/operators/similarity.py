@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import truncating_div
 from playmart.operators.joins import skew_join
+from playmart.runtime import materialize
+
+# Comparing a probe with this many targets costs less than shuffling a copy of it for each segment it might share.
+MAX_DIRECT_TARGETS = 32
 
 
 def edit_distance_join(
@@ -20,8 +24,25 @@ def edit_distance_join(
 ) -> DataFrame:
     """Pairs with equal `keys` whose texts are at most `max_edits` code points apart, with that `distance`.
 
-    No such pair is missed. A pair appears once for each place at which it shares a segment.
+    No such pair is missed. A pair may appear several times. Segments are used only for keys with many targets.
     """
+    if keys:
+        sizes = targets.groupBy(*keys).count()
+        crowded = materialize(sizes.where(F.col("count") > MAX_DIRECT_TARGETS).select(*keys), "crowded-keys")
+        pairs = skew_join(probes, skew_join(targets, crowded, keys, "left_anti"), keys)
+        if not crowded.isEmpty():
+            probes, targets = (skew_join(side, crowded, keys, "left_semi") for side in (probes, targets))
+            pairs = pairs.unionByName(_sharing_a_segment(probes, targets, keys, probe_text, target_text, max_edits))
+    else:
+        pairs = _sharing_a_segment(probes, targets, keys, probe_text, target_text, max_edits)
+    measured = pairs.withColumn("distance", F.levenshtein(probe_text, target_text, max_edits))
+    return measured.where(F.col("distance") >= 0)
+
+
+def _sharing_a_segment(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], probe_text: str, target_text: str, max_edits: int
+) -> DataFrame:
+    """Pairs with equal `keys`, once for each place at which their texts share a segment."""
     segments = range(max_edits + 1)
     own = [(segment, 0, 0) for segment in segments]
     # Some whole segment has at most `segment` edits before it and at most the other edits after it.
@@ -37,8 +58,7 @@ def edit_distance_join(
         _with_segments(targets, target_text, own, len(segments)),
         [*keys, "_segment"],
     )
-    measured = pairs.withColumn("distance", F.levenshtein(probe_text, target_text, max_edits))
-    return measured.where(F.col("distance") >= 0).drop("_segment")
+    return pairs.drop("_segment")
 
 
 def _with_segments(rows: DataFrame, text: str, placements: Sequence[tuple[int, ...]], n_segments: int) -> DataFrame:

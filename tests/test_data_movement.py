@@ -10,13 +10,14 @@ from playmart.incremental.facts import match_both_ways
 from playmart.models import embeddings
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
+from playmart.operators.similarity import edit_distance_join
 from playmart.plans.inserts import load_history
 from playmart.plans.jobs import export_wide_songplays
 from playmart.plans.star import play_events
 from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
 from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, edit_distance, rows_of
 from tests.samples import NEW_YEAR, event, song, star_of, write_folder
 
 
@@ -126,3 +127,15 @@ def test_matched_plays_are_not_shuffled_to_find_the_unmatched_ones(spark, shuffl
     with shuffled() as moved:
         assert rows_of(play_events(star.events, star.songs, matched=False), "userid") == [(7,), (8,)]
     assert 0 < moved.rows < 100
+
+
+def test_only_the_texts_of_crowded_keys_are_cut_into_segments(spark, shuffled):
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list("aaéè\U0001f3b5"), rng.integers(10))) for _ in range(1_000)]
+    rows = [(max(n // 20, 1), text) for n, text in enumerate(texts)]
+    probes = literal_rows(spark, rows, key="int", probe="string")
+    with shuffled() as moved:
+        found = rows_of(edit_distance_join(probes, probes.toDF("key", "target"), ["key"], "probe", "target", 2))
+    pairs = {(key, a, b, edit_distance(a, b)) for key, a in rows for other, b in rows if key == other}
+    assert set(found) == {pair for pair in pairs if pair[3] <= 2}
+    assert 1_000 < moved.rows < 10_000
