@@ -14,6 +14,7 @@ from playmart.runtime import concurrently, literal_rows, materialize
 from playmart.warehouse.admin import row_counts
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.schema import STAR_TABLES, TableSpec
+from playmart.warehouse.table import Table
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -53,9 +54,4 @@ def vacuum(warehouse: Warehouse, specs: Sequence[TableSpec] = STAR_TABLES) -> Da
 
 def _rewrite(warehouse: Warehouse, spec: TableSpec) -> None:
     table = warehouse.open(spec)
-    rows = table.read_files()
-    if spec.identity:
-        rows = rows.groupBy(*spec.inputs).agg(F.min(spec.primary_key).alias(spec.primary_key))
-    else:
-        rows = rows.distinct()
-    warehouse.replace(table.spec, rows)
+    warehouse.replace(table.spec, table.read_files(), Table.append_distinct)

@@ -16,6 +16,7 @@ from playmart.plans.jobs import export_wide_songplays
 from playmart.plans.star import play_events
 from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
+from playmart.warehouse.maintenance import vacuum
 from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
 from tests.compare import assert_rows, edit_distance, rows_of
 from tests.samples import NEW_YEAR, event, song, star_of, write_folder
@@ -139,3 +140,14 @@ def test_only_the_texts_of_crowded_keys_are_cut_into_segments(spark, shuffled):
     pairs = {(key, a, b, edit_distance(a, b)) for key, a in rows for other, b in rows if key == other}
     assert set(found) == {pair for pair in pairs if pair[3] <= 2}
     assert 1_000 < moved.rows < 10_000
+
+
+def test_a_vacuum_shuffles_a_table_once_and_keeps_the_lowest_ids(spark, warehouse, shuffled):
+    table = warehouse.create(SONGPLAYS)
+    table.append(star_of(spark, many_plays(2_000), [song()]).rows(SONGPLAYS))
+    first_load = rows_of(table.read())
+    table.append(star_of(spark, many_plays(100), [song()]).rows(SONGPLAYS))
+    with shuffled() as moved:
+        vacuum(warehouse, [SONGPLAYS])
+    assert rows_of(warehouse.read(SONGPLAYS)) == first_load
+    assert 2_000 < moved.rows < 3_000
