@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from playmart.ingest.staging import screened, screened_songs
 from playmart.operators.joins import possible_matches
 from playmart.plans.inserts import insert_new
 from playmart.plans.star import Star, plays
-from playmart.runtime import concurrently
+from playmart.runtime import concurrently, materialize
 from playmart.sources.delivery import Delivery
 from playmart.warehouse import Table, TableSpec, Warehouse
 from playmart.warehouse.schema import DIMENSIONS, SONGPLAYS, SONGPLAYS_BY_MONTH, STAGING_SONGS
@@ -50,5 +52,6 @@ def merge_table(warehouse: Warehouse, new: Star, spec: TableSpec, strict: bool =
 
 def with_played_songs(batch: Star) -> Star:
     """Screen the catalogue by the batch's titles as it is scanned, so a small batch doesn't shuffle all of it."""
-    titles = plays(batch.events).selectExpr("artist AS artist_name", "song AS title").distinct()
-    return Star(batch.events, possible_matches(batch.songs, titles, titles.count()))
+    titles = materialize(plays(batch.events).select(F.xxhash64("artist", "song").alias("_title")).distinct(), "titles")
+    songs = batch.songs.withColumn("_title", F.xxhash64("artist_name", "title"))
+    return Star(batch.events, possible_matches(songs, titles, titles.count()).drop("_title"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from playmart.incremental.facts import match_both_ways
+from playmart.incremental.star import merge_table
 from playmart.models import embeddings
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
@@ -17,7 +18,7 @@ from playmart.plans.star import play_events
 from playmart.quality.validation import audit
 from playmart.runtime import literal_rows
 from playmart.warehouse.maintenance import vacuum
-from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
+from playmart.warehouse.schema import SONGPLAYS, SONGPLAYS_BY_MONTH, STAR_TABLES
 from tests.compare import assert_rows, edit_distance, rows_of
 from tests.samples import NEW_YEAR, event, song, star_of, write_folder
 
@@ -151,3 +152,11 @@ def test_a_vacuum_shuffles_a_table_once_and_keeps_the_lowest_ids(spark, warehous
         vacuum(warehouse, [SONGPLAYS])
     assert rows_of(warehouse.read(SONGPLAYS)) == first_load
     assert 2_000 < moved.rows < 3_000
+
+
+def test_a_merge_gathers_the_titles_of_its_batch_once(spark, warehouse, shuffled):
+    events = [event(), event(userid=None), *(event(song=f"Unknown {n}") for n in range(2_000))]
+    with shuffled() as moved:
+        table = merge_table(warehouse, star_of(spark, events, [song()]), SONGPLAYS_BY_MONTH)
+    assert table.read().count() == 1
+    assert 2_000 < moved.rows < 5_000
