@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.ingest.staging import LOAD_ERRORS
-from playmart.operators.joins import skew_join, union_all
+from playmart.operators.joins import MAX_BROADCAST_HASHES, skew_join, union_all
 from playmart.runtime import concurrently, literal_rows, materialize
 from playmart.streaming.runner import REPLAYS
 from playmart.warehouse import Table, Warehouse
@@ -32,6 +32,7 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame, user_key: str = "u
     """
     accounts = materialize(accounts.select(F.col("user_id").cast("bigint").alias("_user")).distinct(), "accounts")
     owners = {table: owner for table in warehouse.tables() if (owner := _owner(table, user_key)) is not None}
+    are_few = accounts.count() <= MAX_BROADCAST_HASHES
 
     def counts(name: str) -> DataFrame:
         none = literal_rows(warehouse.spark, [], table_name="string", _user="bigint")
@@ -43,7 +44,11 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame, user_key: str = "u
 
     def rewrite(table: Table) -> None:
         rows = table.read_files().select("*", owners[table])
-        warehouse.replace(table.spec, skew_join(rows, accounts, ["_user"], "left_anti"))
+        if are_few:
+            # The other rows stay in the tasks that read them, and so in their partitions and buckets.
+            warehouse.replace(table.spec, rows.join(F.broadcast(accounts), "_user", "left_anti"), Table.append_placed)
+        else:
+            warehouse.replace(table.spec, skew_join(rows, accounts, ["_user"], "left_anti"))
 
     before = counts("rows_before")
     affected = {name for (name,) in before.join(accounts, "_user").select("table_name").distinct().collect()}

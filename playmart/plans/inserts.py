@@ -17,13 +17,14 @@ Write = Callable[[Table, DataFrame], None]
 
 
 def insert(
-    warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool = False, write: Write = Table.append
+    warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool = False, write: Write | None = None
 ) -> Table:
-    """Add one star table's rows with `write`, creating the table if it is absent.
+    """Add one star table's rows, with `write` if it is given, creating the table if it is absent.
 
     Rows that break a not-null rule are quarantined. With `strict` they are an error, and nothing is written.
     """
-    return _write_checked(warehouse, star, spec, strict, lambda table: write(table, star.rows(spec)))
+    write, rows = (write, star.rows(spec)) if write else (Table.append_distinct, star.valid_candidates(spec))
+    return _write_checked(warehouse, star, spec, strict, lambda table: write(table, rows))
 
 
 def insert_new(warehouse: Warehouse, star: Star, spec: TableSpec, strict: bool = False) -> Table:

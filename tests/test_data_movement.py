@@ -12,6 +12,7 @@ from playmart.models import embeddings
 from playmart.operators.joins import possible_matches
 from playmart.operators.nearest import top_inner_products
 from playmart.operators.similarity import edit_distance_join
+from playmart.plans.erasure import erase_accounts
 from playmart.plans.inserts import load_history
 from playmart.plans.jobs import export_wide_songplays
 from playmart.plans.star import play_events
@@ -160,3 +161,14 @@ def test_a_merge_gathers_the_titles_of_its_batch_once(spark, warehouse, shuffled
         table = merge_table(warehouse, star_of(spark, events, [song()]), SONGPLAYS_BY_MONTH)
     assert table.read().count() == 1
     assert 2_000 < moved.rows < 5_000
+
+
+@pytest.mark.parametrize(("max_accounts", "max_rows"), [(1, 500), (0, 5_000)])
+def test_erasing_few_accounts_shuffles_no_table(spark, warehouse, shuffled, monkeypatch, max_accounts, max_rows):
+    monkeypatch.setattr("playmart.plans.erasure.MAX_BROADCAST_HASHES", max_accounts, raising=False)
+    load_history(warehouse, star_of(spark, many_plays(2_000), [song()]), [SONGPLAYS])
+    others = rows_of(warehouse.read(SONGPLAYS).where("user_id != '1'"))
+    with shuffled() as moved:
+        erase_accounts(warehouse, literal_rows(spark, [(1,)], user_id="bigint"))
+    assert rows_of(warehouse.read(SONGPLAYS)) == others
+    assert 0 < moved.rows < max_rows
